@@ -66,7 +66,7 @@ def trip_pages(spark, **records_by_feed):
 
 
 def test_colliding_field_names_fail_the_load_and_are_recorded(spark, destination):
-    record = {"VendorID": "integer", "vendor_id": "integer"}
+    record = {"VendorID": "bigint", "vendor_id": "bigint"}
     with pytest.raises(ValueError, match="collide"):
         load_trip_pages(trip_pages(spark, feed_1=[{}]), destination, record)
     assert rows_of(destination.bookkeeping("history").read(), "status") == [("failed",)]

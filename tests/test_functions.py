@@ -1,8 +1,8 @@
 import csv
 import hashlib
 import io
-import json
 from datetime import date, datetime
+from itertools import product
 from math import inf, nan
 
 import pytest
@@ -10,9 +10,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tripyard.functions.csv_fields import FieldType, split_fields
+from tripyard.functions.csv_fields import Field, FieldType, parse_line, split_fields
 from tripyard.functions.fingerprint import fingerprint, fingerprint_texts
-from tripyard.functions.json_values import conform, descendants, parse_document
+from tripyard.functions.json_records import ANY_OBJECT, parse_as
+from tripyard.functions.json_values import conform, parse_document
 from tripyard.functions.money import money_sum, whole_cents
 from tripyard.functions.naming import snake_case, snake_case_names
 from tripyard.functions.numbers import plain_decimal, whole_number
@@ -111,6 +112,25 @@ def test_only_whole_numbers_accept_a_zero_fraction(evaluate):
     assert evaluate(FieldType.WHOLE_NUMBER.parse, "string", texts) == [3, 3, None, 3 * 10**9, None]
 
 
+def test_a_line_is_read_alike_with_and_without_quotes(evaluate):
+    """Quotes send a line past the whole-line match to be examined field by field."""
+    days = [f"{y}-{m:02d}-{d:02d}" for y, m, d in product((2024, 2025), range(14), (0, 29, 30, 31))]
+    records = [(f"{day} 23:59:59", "007", "-0.10", "null") for day in days]
+    records += [("", count, "9" * digits, "") for count in ("9" * 9, "9" * 10) for digits in (18, 400)]
+    kinds = (FieldType.TIME, FieldType.INTEGER, FieldType.DECIMAL, FieldType.TEXT)
+    fields = [Field(kind.name, kind) for kind in kinds]
+
+    def parsed(quote):
+        lines = [",".join(quote + text + quote for text in record) for record in records]
+        return evaluate(lambda line: parse_line(line, fields), "string", lines)
+
+    plain = parsed("")
+    assert plain == parsed('"')
+    real_days = 2 * (11 + 11 + 7) + 1
+    assert sum(line.reason is None for line in plain) == real_days + 1
+    assert [line.bad_column for line in plain[-4:]] == [None, "DECIMAL", "INTEGER", "INTEGER"]
+
+
 def test_a_document_must_be_the_whole_text(evaluate):
     texts = [' {"a": 1} ', '{"a": 1} x', "1, 2", "[1", "1] ", "", None]
     parsed = evaluate(lambda text: F.to_json(parse_document(text)), "string", texts)
@@ -129,27 +149,19 @@ def test_conform_coerces_nothing(evaluate):
     assert typed(["integer"]) == [None, None, None, None, None, [7], None]
 
 
-_SCALARS = st.none() | st.booleans() | st.integers(-9, 9) | st.just(0.5) | st.text("[{a", max_size=2)
-_JSON = st.recursive(
-    _SCALARS, lambda inner: st.lists(inner) | st.dictionaries(st.text("aA. '", max_size=2), inner)
-)
-_KINDS = {dict: "object", list: "array", str: "string", int: "integer", float: "float", bool: "boolean"}
-
+def test_a_mistyped_field_is_null_and_spares_its_neighbours(evaluate):
+    values = ["7", "7.0", '"7"', '""', "[7]", '{"b": 2}', str(2**63), "null"]
+    texts = [f'[{{"a": {value}, "b": 1}}, {{"A": 1}}]' for value in values]
+    parsed = evaluate(lambda text: parse_as(text, "array<struct<a: long, b: int>>"), "string", texts)
+    assert [found.fits for found in parsed] == [True, *[False] * 6, True]
+    assert [found.value for found in parsed] == [[(a, 1), (None, None)] for a in [7, *[None] * 7]]
 
-def _walk(value, path=()):
-    if isinstance(value, dict | list):
-        for key, inner in value.items() if isinstance(value, dict) else ((None, v) for v in value):
-            yield repr(([*path, key], _KINDS.get(type(inner), "null")))
-            yield from _walk(inner, (*path, key))
 
-
-@few_examples
-@given(st.lists(_JSON, min_size=10, max_size=20))
-def test_descendants_finds_every_value_at_any_depth(evaluate, values):
-    values = [*values, json.loads("[" * 40 + "1" + "]" * 40)]
-    found = evaluate(lambda text: descendants(parse_document(text)), "string", map(json.dumps, values))
-    for nodes, value in zip(found, values):
-        assert sorted(repr(tuple(node)) for node in nodes) == sorted(_walk(value))
+def test_only_one_whole_object_fits_any_object(evaluate):
+    objects = [' {"a": [1], "a": 2, "_": {}} ', "{}"]
+    others = ["{} x", "{}{}", "{},{}", "{}]}", "[{}]", "null", "7", "{'a': 1}", " ", "", None]
+    fits = evaluate(lambda text: parse_as(text, ANY_OBJECT)["fits"], "string", objects + others)
+    assert fits == [True] * len(objects) + [False] * len(others)
 
 
 def test_snake_case():

@@ -12,9 +12,10 @@ from tripyard.duckdb_sql import MINUTES, TRIPS
 from tripyard.plans.models.anomalies import trip_anomaly_scores
 from tripyard.plans.models.duration import trip_duration_model
 from tripyard.plans.models.forecast import zone_demand_forecast
-from tripyard.plans.models.rhythms import best_k_means, zone_demand_clusters
+from tripyard.plans.models.rhythms import cluster_profiles, zone_demand_clusters
 from tripyard.plans.models.tariff import fare_regression
 from tripyard.plans.models.tipping import generous_tip_classifier
+from tripyard.session import literal_rows
 
 
 @pytest.fixture(scope="module")
@@ -114,9 +115,18 @@ def test_every_zone_is_nearest_to_the_centre_of_its_own_cluster(spark, data_dir,
     assert found.centre_distance.to_numpy() == pytest.approx(distances.min(axis=1))
 
 
-def test_equal_profiles_share_a_cluster_even_if_that_leaves_too_few():
-    labels, distances = best_k_means(np.array([[1.0, 0], [0, 1], [1, 0]]), 4)
-    assert labels[0] == labels[2] != labels[1] and not distances.any()
+def test_equal_profiles_share_a_cluster_even_if_that_leaves_too_few(spark):
+    rows = [(1, [1.0, 0.0]), (2, [0.0, 1.0]), (3, [1.0, 0.0])]
+    profiles = literal_rows(spark, rows, "location_id bigint, profile array<double>")
+    assert rows_of(cluster_profiles(profiles, 4)) == [(1, 1, 0.0), (2, 2, 0.0), (3, 1, 0.0)]
+
+
+def test_no_cluster_is_empty_when_nearly_all_profiles_are_equal(spark):
+    shares = [0.5] * 60 + [0.0, 0.01, 0.9, 1.0]
+    rows = [(zone, [share, 1 - share]) for zone, share in enumerate(shares)]
+    profiles = literal_rows(spark, rows, "location_id bigint, profile array<double>")
+    first, second = (rows_of(cluster_profiles(profiles.repartition(n), 4)) for n in (1, 5))
+    assert first == second and len({cluster for _, cluster, _ in first}) == 4
 
 
 def test_planted_faults_stand_out_and_few_other_trips_do(spark, given_tables, tmp_path):

@@ -3,7 +3,7 @@
 import random
 from collections import Counter
 from datetime import timedelta
-from itertools import accumulate, groupby
+from itertools import accumulate, combinations, groupby
 from math import nan
 
 import numpy as np
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.support import after, assert_same_rows, rows_of
 from tripyard.operators import checks
+from tripyard.operators.communities import modularity_communities
 from tripyard.operators.components import connected_components
 from tripyard.operators.dedup import highest, lowest, one_per_key
 from tripyard.operators.graphs import page_rank, shortest_paths
@@ -153,6 +154,16 @@ def test_shortest_paths_prefer_fewer_legs_at_equal_cost(frame, max_matrix_nodes)
     ]
 
 
+@pytest.mark.parametrize("max_matrix_nodes", [10, 3])
+def test_communities_are_the_cliques_even_if_the_known_groups_mislead(frame, max_matrix_nodes):
+    groups = ["a", "a", "b", "b", "b", None, "a"]
+    edges = [(*pair, 4) for clique in ((0, 1, 2), (3, 4, 5)) for pair in combinations(clique, 2)]
+    edges = frame([*edges, (3, 2, 1), (1, 0, 1), (6, 6, 9)], "source long, target long, weight long")
+    nodes = frame(list(enumerate(groups)), "node long, group string")
+    found = rows_of(modularity_communities(nodes, edges, max_matrix_nodes))
+    assert found == [(0, 9, 0), (1, 9, 0), (2, 9, 0), (3, 9, 3), (4, 8, 3), (5, 8, 3)]
+
+
 def test_checks_count_violations_and_pass_over_nulls(frame):
     rows = frame([(-1.0,), (0.0,), (1.0,), (1.0,), (None,), (nan,)], "value double")
     declared = [

@@ -25,6 +25,7 @@ from tripyard.dataset import read_input
 from tripyard.fleets import GREEN, YELLOW
 from tripyard.operators.checks import CheckFailedError
 from tripyard.session import literal_rows
+from tripyard.sources.database import session_database
 from tripyard.sources.topics import FolderTopic, from_kafka_records
 from tripyard.storage.table import Table
 from tripyard.streaming import competition, duckdb_sql, ingest, publish, sessions, totals, windows
@@ -101,6 +102,29 @@ def test_restarts_replays_and_late_rides_do_not_change_the_result(city, statemen
     assert {table.read().count() for table in dead_letters if table.exists()} == {3}
 
 
+@pytest.mark.parametrize("statement", ["YELLOW_RIDES", "HOURLY_REVENUE", "CITY_SESSIONS"])
+def test_the_database_copy_follows_the_table_through_a_replay(city, statement):
+    database = session_database(city.spark)
+    for seconds in ([0, 600], [300]):
+        city.send(city.yellow, *(yellow_payload(second, None) for second in seconds))
+        city.send(city.green, *(green_payload(second, None) for second in seconds))
+        with city.job(database=database, keeps_dead_letters=False) as job:
+            table = JOBS[statement](job, city)
+        city.forget_last_batch()
+    copy = database.read_table(city.spark, Path(table.path).name)
+    assert_matches_sql(copy, duckdb_views(city.tables), getattr(duckdb_sql, statement))
+    assert not any(job.dead_letters(fleet).exists() for fleet in (YELLOW, GREEN))
+
+
+def test_a_job_in_a_new_folder_is_not_taken_for_a_replay(city, tmp_path):
+    database = session_database(city.spark)
+    city.send(city.green, green_payload(0))
+    for folder in ("first", "second"):
+        with StreamJob(city.spark, str(tmp_path / folder), database=database) as job:
+            ingest.copy_green_rides(job, city.green)
+    assert database.read_table(city.spark, "green_rides").count() == 2
+
+
 @pytest.mark.parametrize("city_wide", [True, False])
 def test_a_late_ride_joins_sessions_that_span_other_days(city, city_wide):
     bridge = 2 * 86_400

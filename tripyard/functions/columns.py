@@ -44,3 +44,8 @@ def evaluated_once(expression: Column) -> Column:
     which would parse the same text several times. It pushes none past a generator's output.
     """
     return F.explode(F.array(expression))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body` applied to `value`, which is evaluated once however often `body` refers to it."""
+    return F.get(F.transform(F.array(value), body), 0)

@@ -1,43 +1,64 @@
-"""Strict splitting and typing of CSV lines.
+"""Strict splitting, checking and typing of CSV lines.
 
 Spark's CSV reader drops empty lines, accepts numbers such as `1e3` and cannot say which field it
-failed on. Loads that account for every line read text and use these expressions instead.
+failed on. Loads that account for every line read text and use these expressions instead. One
+match of the whole line clears nearly all lines for Spark's parser, and only the others are examined
+field by field.
 """
 
+from collections.abc import Sequence
 from enum import Enum
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tripyard.functions.columns import any_of, let
 from tripyard.functions.numbers import finite
 from tripyard.functions.times import TIME_PATTERN
 
 # Possessive quantifiers keep very long fields from exhausting the regex engine's stack.
 _QUOTED = r'"(?:[^"]++|"")*+"'
 
+# A time that exists whatever the year.
+_SURE_TIME = (
+    r"[12]\d{3}-(?!02-29|02-3|0[469]-31|11-31)(?:0[1-9]|1[0-2])-(?:[12]\d|0[1-9]|3[01]) "
+    r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
+)
+
 
 class FieldType(Enum):
-    """What a field may hold: the Spark type it becomes and the pattern its text must match."""
+    """What a field may hold.
+
+    Its text must match `pattern` and stand for a value of `spark_type`. The narrower `sure_pattern`
+    covers the everyday texts, for which there is no doubt about that.
+    """
 
-    TEXT = ("string", None)
-    INTEGER = ("int", r"-?\d++")
-    WHOLE_NUMBER = ("bigint", r"-?\d++(?:\.0++)?")
-    DECIMAL = ("double", r"-?\d++(?:\.\d++)?")
-    TIME = ("timestamp_ntz", TIME_PATTERN)
+    TEXT = ("string", r"(?s).+", r"\w+")
+    INTEGER = ("int", r"-?\d+", r"\d{1,9}")
+    WHOLE_NUMBER = ("bigint", r"-?\d+(?:\.0+)?", r"\d{1,18}")
+    DECIMAL = ("double", r"-?\d+(?:\.\d+)?", r"-?\d{1,18}(?:\.\d+)?")
+    TIME = ("timestamp_ntz", TIME_PATTERN, _SURE_TIME)
 
-    def __init__(self, spark_type: str, pattern: str | None) -> None:
+    def __init__(self, spark_type: str, pattern: str, sure_pattern: str) -> None:
         self.spark_type = spark_type
         self.pattern = pattern
+        self.sure_pattern = sure_pattern
 
     def parse(self, text: Column) -> Column:
         """The typed value of a field; null if the text is empty or unfit."""
-        if self is FieldType.TEXT:
-            return F.when(text != "", text)
         digits = F.substring_index(text, ".", 1) if self is FieldType.WHOLE_NUMBER else text
         value = F.when(text.rlike(rf"^{self.pattern}\z"), digits.try_cast(self.spark_type))
         return finite(value) if self is FieldType.DECIMAL else value
 
 
+class Field(NamedTuple):
+    """One position of a line."""
+
+    name: str
+    kind: FieldType
+
+
 def split_fields(line: Column) -> Column:
     """The fields of a line, without their quotes. Lines that have none take a plain split."""
     terminated = F.concat(line, F.lit(","))
@@ -49,3 +70,57 @@ def _unquote(field: Column) -> Column:
     inner = field.substr(F.lit(2), F.length(field) - 2)
     unescaped = F.replace(inner, F.lit('""'), F.lit('"'))
     return F.when(field.rlike(rf"^{_QUOTED}\z"), unescaped).otherwise(field)
+
+
+def parse_line(line: Column, fields: Sequence[Field], header: str | None = None) -> Column:
+    """A struct of a line's `reason` and `bad_column`, and of its `values`, named by position.
+
+    `reason` is null for a good line, and otherwise `empty_line`, `repeated_header`, `field_count`
+    or `bad_value`. With the last of these, `bad_column` names the leftmost field at fault.
+    """
+    everyday = ",".join(f"(?:{field.kind.sure_pattern})?" for field in fields)
+    return (
+        F.when(line == "", _outcome("empty_line"))
+        .when(line == F.lit(header), _outcome("repeated_header"))
+        .when(line.rlike(rf"^{everyday}\z"), _outcome(values=F.from_csv(line, _type_of(fields))))
+        .otherwise(let(split_fields(line), lambda texts: _examined(texts, fields)))
+    )
+
+
+def _type_of(fields: Sequence[Field]) -> str:
+    members = (f"`{place}`: {field.kind.spark_type}" for place, field in enumerate(fields))
+    return f"struct<{', '.join(members)}>"
+
+
+def _examined(texts: Column, fields: Sequence[Field]) -> Column:
+    kinds = F.split(F.lit(" ".join(field.kind.name for field in fields)), " ")
+    first_unfit = F.array_position(F.zip_with(texts, kinds, _is_unfit), True).cast("int")
+    bad_column = F.get(F.lit([field.name for field in fields]), first_unfit - 1)
+
+    def typed(castable: Column) -> Column:
+        in_order = F.struct(*(castable[place] for place in range(len(fields))))
+        return in_order.cast(_type_of(fields))
+
+    return (
+        F.when(F.size(texts) != len(fields), _outcome("field_count"))
+        .when(first_unfit > 0, _outcome("bad_value", bad_column))
+        .otherwise(_outcome(values=let(F.zip_with(texts, kinds, _castable), typed)))
+    )
+
+
+def _castable(text: Column, kind_name: Column) -> Column:
+    """Null for an empty field, and a whole number without its `.0`."""
+    digits = F.when(kind_name == FieldType.WHOLE_NUMBER.name, F.substring_index(text, ".", 1))
+    return F.when(text != "", digits.otherwise(text))
+
+
+def _is_unfit(text: Column, kind_name: Column) -> Column:
+    fails = any_of((kind_name == kind.name) & kind.parse(text).isNull() for kind in FieldType)
+    return (text != "") & fails
+
+
+def _outcome(
+    reason: str | None = None, bad_column: Column | None = None, values: Column | None = None
+) -> Column:
+    parts = {"reason": reason, "bad_column": bad_column, "values": values}
+    return F.struct(*(F.lit(part).alias(name) for name, part in parts.items()))

@@ -33,24 +33,34 @@ def time_text(time: ColumnOrName) -> Column:
     return F.substring_index(as_column(time).cast("string"), ".", 1)
 
 
-def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
-    """The exact seconds from `start` to `end`, as a decimal with six places."""
-    return (as_column(end) - as_column(start)).try_cast("decimal(18,6)")
+def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """The exact microseconds from `start` to `end`."""
+    elapsed = as_column(end) - as_column(start)
+    return F.call_function("div", elapsed, F.expr("INTERVAL '0.000001' SECOND"))
+
+
+def _floor_divide(number: Column, divisor: int) -> Column:
+    return F.call_function("div", number - F.pmod(number, divisor), F.lit(divisor))
+
+
+def whole_seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """The seconds from `start` to `end`, rounded down."""
+    return _floor_divide(micros_between(start, end), 1_000_000)
 
 
 def minutes_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """The minutes from `start` to `end`, with their fraction."""
-    return seconds_between(start, end).cast("double") / 60
+    return micros_between(start, end) / 60_000_000
 
 
 def epoch_seconds(time: ColumnOrName) -> Column:
     """Whole seconds since 1970, rounded down."""
-    return F.floor(seconds_between(time_literal(_EPOCH), time)).cast("bigint")
+    return whole_seconds_between(time_literal(_EPOCH), time)
 
 
 def epoch_millis(time: ColumnOrName) -> Column:
     """Whole milliseconds since 1970, rounded down."""
-    return F.floor(seconds_between(time_literal(_EPOCH), time) * 1000).cast("bigint")
+    return _floor_divide(micros_between(time_literal(_EPOCH), time), 1000)
 
 
 def from_epoch_millis(millis: ColumnOrName) -> Column:

@@ -16,6 +16,10 @@ from tripyard.operators.frames import without_nan
 
 logger = logging.getLogger(__name__)
 
+OUTCOME_SCHEMA = """
+    table_name string, check_name string, column_name string, rows_checked bigint,
+    violations bigint, passed boolean"""
+
 
 class CheckFailedError(Exception):
     """A table failed a check that it is required to pass."""
@@ -76,11 +80,17 @@ def accepted_values(column: str, values: Collection | DataFrame) -> Check:
     return ColumnCheck("accepted_values", column, is_foreign)
 
 
-def run_checks(table_name: str, rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """One row per check, with `rows_checked`, `violations` and whether it `passed`."""
+def run_checks(
+    table_name: str, rows: DataFrame, checks: Sequence[Check], written: DataFrame | None = None
+) -> DataFrame:
+    """One row per check, with `rows_checked`, `violations` and whether it `passed`.
+
+    After an incremental write, `written` confines the column checks to the part of the table that
+    has changed, so that their cost follows the run and not the history. Queries see all `rows`.
+    """
     slots = {f"check_{number}": check for number, check in enumerate(checks)}
     on_columns = {slot: check for slot, check in slots.items() if isinstance(check, ColumnCheck)}
-    totals = rows.select(
+    totals = (rows if written is None else written).select(
         *(c.per_row(without_nan(rows, c.column)).alias(slot) for slot, c in on_columns.items())
     ).agg(
         F.count("*").alias("rows_checked"),
@@ -112,9 +122,11 @@ def _query_violations(rows: DataFrame, check: QueryCheck) -> Column:
     return (~answer.eqNullSafe(check.expected)).cast("bigint")
 
 
-def report_checks(table_name: str, rows: DataFrame, checks: Sequence[Check]) -> list[Row]:
+def report_checks(
+    table_name: str, rows: DataFrame, checks: Sequence[Check], written: DataFrame | None = None
+) -> list[Row]:
     """Run the checks now, log each outcome and return them all."""
-    outcomes = run_checks(table_name, rows, checks).collect()
+    outcomes = run_checks(table_name, rows, checks, written).collect()
     for outcome in outcomes:
         logger.log(logging.INFO if outcome.passed else logging.WARNING, _describe(outcome))
     return outcomes

@@ -66,7 +66,8 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 def spread(rows: DataFrame, *by: str) -> DataFrame:
     """Deal rows that are costly to process over all cores, if their scan has too few splits.
 
-    An input with a split for every core, as any large one has, is not shuffled.
+    Spark cuts even a small file into a split per core, although one row group may hold all its
+    rows. An input with several splits per core, as any large one has, is not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores, *by)
+    return rows if rows.rdd.getNumPartitions() >= 2 * cores else rows.repartition(cores, *by)

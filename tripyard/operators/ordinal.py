@@ -28,4 +28,5 @@ def with_row_index(rows: DataFrame, order: Sequence[Column], name: str = "row_in
         .select("_range", (rows_before - F.col("first")).alias("_shift"))
     )
     index = F.col("_serial") + F.col("_shift")
-    return numbered.join(shifts, "_range").select(index.alias(name), *rows.columns)
+    # There is one shift per partition of the sort, however many rows there are.
+    return numbered.join(F.broadcast(shifts), "_range").select(index.alias(name), *rows.columns)

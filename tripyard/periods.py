@@ -60,6 +60,11 @@ class Interval:
         """The window between two dates or times, given as objects or ISO text."""
         return cls(datetime.fromisoformat(str(start)), datetime.fromisoformat(str(end)))
 
+    @classmethod
+    def parse(cls, text: str) -> Interval:
+        """The window written as `start/end`."""
+        return cls.of(*text.split("/"))
+
     @property
     def last(self) -> datetime:
         """The last instant inside the window."""

@@ -15,6 +15,7 @@ from tripyard.functions.json_values import (
     member,
     parse_document,
 )
+from tripyard.operators.discovery import discover_shape, path_census
 from tripyard.operators.frames import spread, stack
 from tripyard.operators.nested import (
     LIST_INDEX,
@@ -22,13 +23,12 @@ from tripyard.operators.nested import (
     PARENT_ID,
     PATH_SEPARATOR,
     ROW_ID,
-    discover_shape,
     normalize,
-    path_census,
     row_id,
 )
 from tripyard.plans.api.loads import Destination
-from tripyard.sources.pages import OFFSET_PAGE_SIZE
+from tripyard.session import literal_rows, run_concurrently
+from tripyard.sources.pages import OFFSET_PAGE_SIZE, fetch_offset_pages
 from tripyard.storage.scratch import materialize, new_folder
 
 BOOK_LISTS = ("author_key", "author_name", "language", "ia")
@@ -54,7 +54,8 @@ _PAGE = ["search_id", "page_offset"]
 def _parsed_pages(pages: DataFrame) -> DataFrame:
     """Per page: its `num_found`, its `docs` as variants, and its `body` if that is no object."""
     content = F.col("content")
-    parsed = spread(pages, *_PAGE).withColumn("content", evaluated_once(parse_document(F.col("body"))))
+    document = evaluated_once(parse_document(F.col("body")))
+    parsed = spread(pages, *_PAGE).withColumn("content", document)
     return parsed.select(
         *_PAGE,
         is_object(content).alias("is_object"),
@@ -64,19 +65,13 @@ def _parsed_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def _documents(pages: DataFrame) -> DataFrame:
-    """Every `doc` that is an object, as a variant."""
-    listed = _parsed_pages(pages).select(F.explode("docs").alias("doc"))
-    return listed.where(is_object(F.col("doc")))
-
-
 def _typed_pages(pages: DataFrame, shape: Shape) -> DataFrame:
     """Parsed pages whose `docs` hold each typed `book`, or its `text` if it has no key."""
 
     def typed(doc: Column) -> Column:
         is_keyless = conform(member(doc, "key"), "string").isNull()
         return F.struct(
-            conform(doc, shape, number_clashes=True).alias("book"),
+            conform(doc, shape).alias("book"),
             F.when(is_keyless, F.to_json(doc)).alias("text"),
         )
 
@@ -120,7 +115,8 @@ def _audit_searches(parsed_pages: DataFrame, page_size: int) -> DataFrame:
     is_later_page = (offset > 0) & (offset < total) & (offset % page_size == 0)
     is_wanted = (offset == 0) | is_later_page.eqNullSafe(True)
     wanted = F.when(total > 0, F.expr(f"(num_found - 1) div {page_size}") + 1).otherwise(1)
-    audit = pages.drop("num_found").join(totals, "search_id", "left").groupBy("search_id", total).agg(
+    announced = pages.drop("num_found").join(totals, "search_id", "left")
+    audit = announced.groupBy("search_id", total).agg(
         wanted.alias("wanted_pages"),
         (wanted - F.count_if(is_wanted)).alias("absent_pages"),
         F.count_if(is_wanted & F.isnull("size")).alias("unreadable_pages"),
@@ -145,20 +141,39 @@ def load_books(
     absent pages are counted in `load_searches`, and the load is entered in `load_history`.
     """
     with destination.load() as load:
-        shape = discover_shape(_documents(pages), "doc", BOOK) if discover_fields else BOOK
+        shape = BOOK
+        if discover_fields:
+            shape = discover_shape(spread(pages, *_PAGE), "body", "docs", BOOK)
         typed = materialize(_typed_pages(pages, shape), "book-pages")
         books = _latest_books(typed).withColumn(LOAD_ID, F.lit(load.id))
-        tables = normalize("books", materialize(books, "books"))
-        load.replace(tables, {"rejects": _rejects(typed), "searches": _audit_searches(typed, page_size)})
+        tables, searches = run_concurrently(
+            destination.spark,
+            lambda: normalize("books", materialize(books, "books")),
+            lambda: _audit_searches(typed, page_size),
+        )
+        load.replace(tables, {"rejects": _rejects(typed), "searches": searches})
         # A list that an earlier load discovered, and this one has not, must not keep its old rows.
         for name in destination.table_names():
             if name.startswith(f"books{PATH_SEPARATOR}") and name not in tables:
                 destination.table(name).truncate()
 
 
+def load_book_api(url: str, searches: Sequence[str], destination: Destination) -> None:
+    """Fetch the hits of some searches from a URL that holds `{query}` and `{offset}`, and load them.
+
+    If a request fails for good, the load fails and the old tables stay.
+    """
+    schema = "search_id bigint, search_text string"
+    pages = fetch_offset_pages(literal_rows(destination.spark, enumerate(searches), schema), url)
+    if lost := pages.where(F.isnull("body")).first():
+        raise ConnectionError(f"no page at offset {lost.page_offset} for {lost.search_text!r}")
+    load_books(pages, destination)
+
+
 def _loaded(spark: SparkSession, data_dir: str, *, discover_fields: bool) -> Destination:
     destination = Destination(spark, new_folder(spark, "catalogue"))
-    load_books(read_input(spark, data_dir, "book_pages"), destination, discover_fields=discover_fields)
+    pages = read_input(spark, data_dir, "book_pages")
+    load_books(pages, destination, discover_fields=discover_fields)
     return destination
 
 
@@ -230,10 +245,10 @@ def book_table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def book_search_audit(
     spark: SparkSession, data_dir: str, page_size: int = OFFSET_PAGE_SIZE
 ) -> DataFrame:
-    """For each search: the pages that are absent, unreadable or surplus, and whether it is whole."""
+    """Per search: the pages that are absent, unreadable or surplus, and whether it is whole."""
     return _audit_searches(_parsed_pages(read_input(spark, data_dir, "book_pages")), page_size)
 
 
 def book_schema_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every path in the book documents, with the JSON types found there and how often."""
-    return path_census(_documents(read_input(spark, data_dir, "book_pages")), "doc")
+    return path_census(spread(read_input(spark, data_dir, "book_pages"), *_PAGE), "body", "docs")

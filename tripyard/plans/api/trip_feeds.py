@@ -5,45 +5,43 @@ no rows, if a page on the way is absent, is an error response or is no list of o
 """
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.dataset import read_input
-from tripyard.fleets import YELLOW
 from tripyard.functions.columns import evaluated_once
-from tripyard.functions.json_values import (
-    Shape,
-    conform,
-    elements,
-    is_object,
-    members,
-    parse_document,
-)
+from tripyard.functions.json_records import ANY_OBJECT, parse_as, record_type
+from tripyard.functions.naming import snake_case_names
 from tripyard.functions.times import parse_time, utc_now
 from tripyard.operators.frames import spread
 from tripyard.operators.nested import row_id
 from tripyard.operators.running import with_running_sum
 from tripyard.plans.api.loads import Destination
-from tripyard.sources.pages import FIRST_ERROR_STATUS
+from tripyard.session import literal_rows
+from tripyard.sources.pages import FIRST_ERROR_STATUS, fetch_numbered_pages
 from tripyard.storage.scratch import materialize, new_folder
 from tripyard.storage.table import Table, scratch_table
 
 logger = logging.getLogger(__name__)
 
-TRIP_RECORD: dict[str, Shape] = {
-    "VendorID": "integer",
-    "tpep_pickup_datetime": "string",
-    "tpep_dropoff_datetime": "string",
-    "passenger_count": "integer",
-    "trip_distance": "float",
-    "PULocationID": "integer",
-    "DOLocationID": "integer",
-    "payment_type": "integer",
-    "fare_amount": "float",
-    "tip_amount": "float",
-    "total_amount": "float",
-    "Airport_fee": "float",
+_TIME = "timestamp_ntz"
+
+# The keys of a record and their types. A time comes as text, written yyyy-MM-dd HH:mm:ss.
+TRIP_RECORD = {
+    "VendorID": "bigint",
+    "tpep_pickup_datetime": _TIME,
+    "tpep_dropoff_datetime": _TIME,
+    "passenger_count": "bigint",
+    "trip_distance": "double",
+    "PULocationID": "bigint",
+    "DOLocationID": "bigint",
+    "payment_type": "bigint",
+    "fare_amount": "double",
+    "tip_amount": "double",
+    "total_amount": "double",
+    "Airport_fee": "double",
 }
 
 AUDIT_SCHEMA = """
@@ -53,18 +51,28 @@ AUDIT_SCHEMA = """
 _FEEDS_PER_CHUNK = 100_000
 
 
-def _with_records(pages: DataFrame) -> DataFrame:
-    """Each page's `records`, and whether its `state` is `full`, `empty` or `broken`."""
-    records = evaluated_once(elements(parse_document(F.col("body")))).alias("records")
-    parsed = spread(pages, "feed_id", "page_no").select("feed_id", "page_no", "http_status", records)
-    readable = (F.col("http_status") < FIRST_ERROR_STATUS) & F.forall("records", is_object)
-    state = F.when(F.array_size("records") > 0, "full").otherwise("empty")
-    return parsed.select(
-        "feed_id",
-        "page_no",
-        F.when(readable, state).otherwise("broken").alias("state"),
-        F.array_size("records").alias("size"),
-        "records",
+class FailedFeedError(Exception):
+    """A strict load met a feed that does not run to its empty page."""
+
+
+def _with_records(pages: DataFrame, element_type: str) -> DataFrame:
+    """Each page's `records`, their number, and whether its `state` is full, empty or broken."""
+    body, records = F.col("body"), F.col("parsed.value")
+    # A page with a mistyped value does not fit its type, but is still a list of objects.
+    has_objects = F.col("parsed.fits") | parse_as(body, f"array<{ANY_OBJECT}>")["fits"]
+    answered = F.col("http_status") < FIRST_ERROR_STATUS
+    readable = answered & has_objects & F.forall(records, F.isnotnull)
+    state = F.when(F.array_size(records) > 0, "full").otherwise("empty")
+    return (
+        spread(pages, "feed_id", "page_no")
+        .withColumn("parsed", evaluated_once(parse_as(body, f"array<{element_type}>")))
+        .select(
+            "feed_id",
+            "page_no",
+            F.when(readable, state).otherwise("broken").alias("state"),
+            F.array_size(records).alias("size"),
+            records.alias("records"),
+        )
     )
 
 
@@ -102,27 +110,55 @@ def _loaded_pages(pages: DataFrame, outcomes: DataFrame) -> DataFrame:
     return pages.join(completed, "feed_id").where(in_walk)
 
 
-def load_trip_pages(pages: DataFrame, destination: Destination, record: Shape = TRIP_RECORD) -> None:
+def load_trip_pages(
+    pages: DataFrame,
+    destination: Destination,
+    record: Mapping[str, str] = TRIP_RECORD,
+    *,
+    strict: bool = False,
+) -> None:
     """Replace the table `trips` with the records of the completed feeds.
 
-    Failed feeds are listed in `load_failed_feeds`, and the load is entered in `load_history`.
+    Failed feeds are listed in `load_failed_feeds`; with `strict`, one of them fails the load before
+    the table has changed. The load is entered in `load_history`.
     """
     with destination.load() as load:
-        records = F.transform("records", lambda value: conform(value, record))
-        typed = materialize(_with_records(pages).withColumn("records", records), "trip-pages")
+        columns = dict(zip(snake_case_names(record), record.values(), strict=True))
+        as_sent = {key: "string" if kind == _TIME else kind for key, kind in record.items()}
+        typed = materialize(_with_records(pages, record_type(as_sent)), "trip-pages")
         outcomes = _feed_outcomes(typed)
+        failed = outcomes.where(F.col("status") == "failed")
+        _report_failures(failed, strict)
+
         place = ["feed_id", "page_no", "position"]
+        times = {name: parse_time(name) for name, kind in columns.items() if kind == _TIME}
         trips = (
             _loaded_pages(typed, outcomes)
             .select("feed_id", "page_no", F.posexplode("records").alias("position", "record"))
-            .select(*place, "record.*", row_id("trips", *place).alias("row_id"))
+            .select(*place, "record.*")
+            .toDF(*place, *columns)
+            .withColumns({**times, "row_id": row_id("trips", *place), "load_id": F.lit(load.id)})
         )
-        times = [name for name in (YELLOW.pickup, YELLOW.dropoff) if name in trips.columns]
-        trips = trips.withColumns({name: parse_time(name) for name in times})
-        failed = outcomes.where(F.col("status") == "failed")
-        load.replace({"trips": trips.withColumn("load_id", F.lit(load.id))}, {"failed_feeds": failed})
-        if failures := failed.count():
-            logger.warning("%d feeds failed and were left out of load %s", failures, load.id)
+        load.replace({"trips": trips}, {"failed_feeds": failed})
+
+
+def _report_failures(failed: DataFrame, strict: bool) -> None:
+    count, first = failed.agg(F.count("*"), F.min(F.struct("*"))).first()
+    if not count:
+        return
+    cause = f"page {first.stop_page} of feed {first.feed_id} is {first.stop_state}"
+    if strict:
+        raise FailedFeedError(cause)
+    logger.warning("%d failed feeds are left out; for one, %s", count, cause)
+
+
+def load_trip_api(url: str, destination: Destination) -> None:
+    """Fetch the pages at a URL that holds `{page}`, and perhaps `{page_size}`, and load them.
+
+    If the walk fails before its empty page, the load fails and the old table stays.
+    """
+    feeds = literal_rows(destination.spark, [(1, url)], "feed_id bigint, url string")
+    load_trip_pages(fetch_numbered_pages(feeds), destination, strict=True)
 
 
 def trip_pages_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,8 +175,8 @@ def audit_feeds(pages: DataFrame, audit: Table) -> None:
     """
     audit.create_if_absent(AUDIT_SCHEMA)
     earlier = audit.read()
-    names = F.array_distinct(F.flatten(F.transform("records", lambda r: F.map_keys(members(r)))))
-    summaries = _with_records(pages.join(earlier, "feed_id", "left_anti"))
+    names = F.array_distinct(F.flatten(F.transform("records", F.map_keys)))
+    summaries = _with_records(pages.join(earlier, "feed_id", "left_anti"), "map<string, string>")
     summaries = materialize(summaries.withColumn("names", names).drop("records"), "trip-pages")
     outcomes = _feed_outcomes(summaries)
     loaded = _loaded_pages(summaries, outcomes)

@@ -21,7 +21,7 @@ from tripyard.functions.money import money_sum
 from tripyard.operators.frames import stack
 from tripyard.periods import months_of
 from tripyard.session import literal_rows, map_concurrently
-from tripyard.sources.csv_files import write_csv_parts
+from tripyard.sources.csv_files import CsvFolder, part_size, write_csv_parts
 from tripyard.sources.trip_files import (
     MonthlyFile,
     TripArchive,
@@ -36,6 +36,8 @@ logger = logging.getLogger(__name__)
 
 MAX_ATTEMPTS = 3
 
+_HASH_BITS = 22
+
 Totals = dict[int, Row]
 
 
@@ -95,8 +97,8 @@ def _by_month(totals: DataFrame) -> Totals:
 
 
 def _row_hash(*columns: ColumnOrName) -> Column:
-    """A hash whose sum is a checksum that ignores row order and cannot overflow."""
-    return F.hash(*columns).cast("decimal(18,0)")
+    """A hash whose sum is a checksum that ignores row order, with room for trillions of rows."""
+    return F.shiftright(F.xxhash64(*columns), 64 - _HASH_BITS)
 
 
 def _year_folder(destination: str, fleet: Fleet, year: int) -> str:
@@ -165,18 +167,20 @@ def land_csv_gzip(
     def lines_of(some: list[MonthlyFile]) -> DataFrame:
         return lines.where(F.col("file_name").isin([file.name("csv") for file in some]))
 
+    per_file = lines_of(wanted).groupBy("file_name").agg(
+        F.count("*").alias("rows"), F.sum(_row_hash("line_text")).alias("checksum")
+    )
+    expected = _by_month(headers_of(wanted).join(per_file, "file_name", "left").fillna({"rows": 0}))
+    size = part_size(spark, sum(totals.rows for totals in expected.values()))
+
     def copy(some: list[MonthlyFile]) -> None:
-        write_csv_parts(lines_of(some), headers_of(some), folder, ["month"])
+        write_csv_parts(lines_of(some), headers_of(some), folder, ["month"], lines_per_part=size)
 
     def read_totals(months: list[int]) -> DataFrame:
         lake = spark.read.text(files.escape_glob(folder)).where(F.col("month").isin(months))
         return _totals_below_headers(lake)
 
-    expected = lines_of(wanted).groupBy("file_name").agg(
-        F.count("*").alias("rows"), F.sum(_row_hash("line_text")).alias("checksum")
-    )
-    expected = headers_of(wanted).join(expected, "file_name", "left").fillna({"rows": 0})
-    landing = _Landing(wanted, _by_month(expected), copy, read_totals)
+    landing = _Landing(wanted, expected, copy, read_totals)
     return literal_rows(
         spark,
         landing.statuses(landing.run(attempts), when_missing=0),
@@ -185,6 +189,15 @@ def land_csv_gzip(
     )
 
 
+def land_csv_folder(source: CsvFolder, taxi_type: str, year: int, destination: str) -> DataFrame:
+    """`land_csv_gzip` for the files in a folder, which may be compressed or not."""
+    available = source.names()
+    wanted = (file.name("csv") for file in monthly_files([taxi_type], months_of(year)))
+    names = [name for name in wanted if name in available]
+    headers = literal_rows(source.spark, source.headers(names).items(), SCHEMAS["csv_headers"])
+    return land_csv_gzip(source.lines(names), headers, taxi_type, year, destination)
+
+
 def _totals_below_headers(lake: DataFrame) -> DataFrame:
     """Per month: the lines, checksum and bytes of gzip files, without each file's first line."""
     measures = {
@@ -197,7 +210,7 @@ def _totals_below_headers(lake: DataFrame) -> DataFrame:
         "month", "value", "_metadata.file_path", F.monotonically_increasing_id().alias("serial")
     )
     per_file = lines.groupBy("month", "file_path").agg(
-        *((F.sum(value) - F.min_by(value, "serial")).alias(name) for name, value in measures.items())
+        *((F.sum(each) - F.min_by(each, "serial")).alias(name) for name, each in measures.items())
     )
     return per_file.groupBy("month").agg(*(F.sum(name).alias(name) for name in measures))
 

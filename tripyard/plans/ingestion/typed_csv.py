@@ -8,10 +8,17 @@ from pyspark.sql import functions as F
 from tripyard.dataset import read_input
 from tripyard.fleets import GREEN, YELLOW, Fleet, fleet_named
 from tripyard.functions.csv_fields import FieldType
+from tripyard.operators.frames import stack
 from tripyard.operators.running import with_running_sum
 from tripyard.periods import Month
 from tripyard.plans.ingestion.csv_formats import named_format
-from tripyard.sources.csv_files import CsvFolder, CsvFormat, parse_lines, rejected_lines
+from tripyard.sources.csv_files import (
+    CsvFolder,
+    CsvFormat,
+    files_by_header,
+    parse_lines,
+    rejected_lines,
+)
 from tripyard.sources.trip_files import MonthlyFile, monthly_files, report_missing
 from tripyard.storage.table import Table, scratch_table
 
@@ -70,7 +77,11 @@ def audit_lines(lines: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     """The lines of either fleet's files that a typed load cannot take, and why."""
     columns = {**named_format(YELLOW).columns, **named_format(GREEN).columns}
     either_fleet = CsvFormat(columns, by_name=True, undeclared=FieldType.DECIMAL)
-    return rejected_lines(parse_lines(lines, headers, either_fleet))
+    parsed = stack(
+        parse_lines(lines.where(F.col("file_name").isin(names)), either_fleet, header)
+        for header, names in files_by_header(headers).items()
+    )
+    return rejected_lines(parsed)
 
 
 def csv_reject_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,10 @@
-"""Predicting how long a trip will take from what is known when it starts."""
+"""Predicting how long a trip will take from what is known when it starts.
+
+The logarithm of the duration is a sum of effects, so that traffic scales a route's time. The
+effects are fitted from coarse to fine, each to what the earlier ones left unexplained. An unseen
+route therefore gets the time of its area, and a rare one stays close to that.
+"""
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,58 +15,85 @@ from tripyard.plans.models.training import (
     MAX_MINUTES,
     MIN_MINUTES,
     TEST_START,
-    fit_and_save,
     is_training,
     plausible_duration,
     with_minutes,
 )
-from tripyard.storage.scratch import new_folder
+from tripyard.storage.scratch import materialize, new_folder
+from tripyard.storage.table import Table
 from tripyard.zones import with_area
 
-_FEATURES = ("traffic", "area", "origin", "destination", "link")
+# The features in the order of fitting, and how many trips with no effect each value starts with.
+_PRIOR_TRIPS = {"traffic": 5.0, "area": 5.0, "link": 0.5}
 
 
-def _traffic() -> Column:
-    """The hour of the day, told apart for working days and weekends."""
-    is_weekend = F.weekday("pickup_datetime") >= 5
-    return F.concat_ws(" ", is_weekend, F.hour("pickup_datetime")).alias("traffic")
+class DurationModel:
+    """A model saved in a folder, as its base level and one table of effects per feature."""
 
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.base = Table(spark, f"{folder}/base")
+        self.effects = {feature: Table(spark, f"{folder}/{feature}") for feature in _PRIOR_TRIPS}
 
-def _with_places(rows: DataFrame, zones: DataFrame) -> DataFrame:
-    """Features from coarse to fine, so that an unseen route still has its area and its two ends."""
-    return with_area(rows, zones).withColumns({
-        "origin": F.col("pu_location_id").cast("string"),
-        "destination": F.col("do_location_id").cast("string"),
-        "link": F.concat_ws(" ", F.least(*ROUTE), F.greatest(*ROUTE)),
-    })
+    def train(self, trips: DataFrame, zones: DataFrame) -> None:
+        """Fit the `minutes` of some trips, and save the result over any earlier one.
+
+        The trips are read once. Fitting works on their sums per route and hour.
+        """
+        cells = trips.groupBy(*ROUTE, _traffic()).agg(
+            F.sum(F.ln("minutes")).alias("log_minutes"), F.count("*").alias("trips")
+        )
+        cells = materialize(_with_places(cells, zones), "duration-cells")
+        self.base.replace(cells.agg((F.sum("log_minutes") / F.sum("trips")).alias("level")))
+        cells = self._start_estimate(cells)
+        unexplained = F.sum(F.col("log_minutes") - F.col("trips") * F.col("estimate"))
+        for feature, prior in _PRIOR_TRIPS.items():
+            effect = unexplained / (F.sum("trips") + prior)
+            self.effects[feature].replace(cells.groupBy(feature).agg(effect.alias("effect")))
+            cells = self._add_effect(cells, feature)
+
+    def predict(self, trips: DataFrame, zones: DataFrame) -> DataFrame:
+        """Add `predicted_minutes`, which is null only if the model was trained on no trips."""
+        scored = self._start_estimate(_with_places(trips.select("*", _traffic()), zones))
+        for feature in _PRIOR_TRIPS:
+            scored = self._add_effect(scored, feature)
+        minutes = F.exp("estimate")
+        bounded = (
+            F.when(minutes < MIN_MINUTES, MIN_MINUTES)
+            .when(minutes > MAX_MINUTES, MAX_MINUTES)
+            .otherwise(minutes)
+        )
+        return scored.select(*trips.columns, bounded.alias("predicted_minutes"))
 
+    def _start_estimate(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("estimate", F.lit(self.base.read().first().level).cast("double"))
 
-def train_duration_model(trips: DataFrame, zones: DataFrame, path: str) -> bool:
-    """Fit the logarithm of `minutes`, so that traffic scales a route's time, and save the model."""
-    cells = trips.groupBy(*ROUTE, _traffic()).agg(
-        F.avg(F.ln("minutes")).alias("label"), F.count("*").alias("trips")
-    )
-    estimator = LinearRegression(solver="l-bfgs", maxIter=30, tol=1e-4)
-    return fit_and_save(
-        _with_places(cells, zones), _FEATURES, estimator, path, prior_trips=0.5, hash_buckets=1 << 18
-    )
+    def _add_effect(self, rows: DataFrame, feature: str) -> DataFrame:
+        """Add a feature's saved effect to `estimate`. A value that training never saw has none."""
+        joined = rows.join(self.effects[feature].read(), feature, "left")
+        estimate = F.col("estimate") + F.coalesce("effect", F.lit(0.0))
+        return joined.withColumn("estimate", estimate).drop("effect")
 
 
-def predict_durations(trips: DataFrame, zones: DataFrame, path: str) -> DataFrame:
-    """Add `predicted_minutes` from a saved model."""
-    scored = PipelineModel.load(path).transform(_with_places(trips.select("*", _traffic()), zones))
-    minutes = F.least(F.greatest(F.exp("prediction"), F.lit(MIN_MINUTES)), F.lit(MAX_MINUTES))
-    return scored.select(*trips.columns, minutes.alias("predicted_minutes"))
+def _traffic() -> Column:
+    """The hour of the day, counted from 24 at the weekend."""
+    is_weekend = F.weekday("pickup_datetime") >= 5
+    return (F.hour("pickup_datetime") + 24 * is_weekend.cast("int")).alias("traffic")
+
+
+def _with_places(rows: DataFrame, zones: DataFrame) -> DataFrame:
+    """Add the features of the route, whose two directions share one `link`."""
+    link = F.concat_ws(" ", F.least(*ROUTE), F.greatest(*ROUTE))
+    return with_area(rows, zones).withColumn("link", link)
 
 
-def trip_duration_model(spark: SparkSession, data_dir: str, test_start: str = TEST_START) -> DataFrame:
+def trip_duration_model(
+    spark: SparkSession, data_dir: str, test_start: str = TEST_START
+) -> DataFrame:
     """The actual and predicted minutes of the yellow trips from `test_start` on."""
     zones = read_input(spark, data_dir, "taxi_zones")
     trips = with_minutes(fleet_trips(spark, data_dir, YELLOW))
     trips = trips.where(plausible_duration() & all_present(*ROUTE))
-    later = trips.where(~is_training(test_start))
-    later = later.select("pickup_datetime", *ROUTE, F.col("minutes").alias("actual_minutes"))
-    path = f"{new_folder(spark, 'duration-model')}/model"
-    if not train_duration_model(trips.where(is_training(test_start)), zones, path):
-        return later.withColumn("predicted_minutes", F.lit(None).cast("double"))
-    return predict_durations(later, zones, path)
+    model = DurationModel(spark, new_folder(spark, "duration-model"))
+    model.train(trips.where(is_training(test_start)), zones)
+    later = trips.where(~is_training(test_start)).withColumnRenamed("minutes", "actual_minutes")
+    return model.predict(later.select("pickup_datetime", *ROUTE, "actual_minutes"), zones)

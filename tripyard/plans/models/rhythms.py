@@ -1,73 +1,70 @@
 """Grouping zones by the hours of the day at which they are busy."""
 
-import numpy as np
-import pyarrow as pa
+from itertools import count
+
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.dataset import all_trips, read_input
+from tripyard.storage.scratch import materialize
 
-# Spark reduces the trips to 24 counts per zone. The profiles of this many zones take 2 MB.
-MAX_ZONES = 10_000
+_HOURS = range(24)
 
-_HOURS = 24
-_RESTARTS = 16
+# Lloyd's iteration runs until the centres stand still, which takes a few dozen passes.
+_MAX_PASSES = 1000
+_STANDSTILL = 1e-9
 
+_ZONES_PER_TASK = 100_000
 
-def zone_demand_clusters(spark: SparkSession, data_dir: str, clusters: int = 4) -> DataFrame:
-    """Each zone's cluster by k-means on its shares of pickups per hour, and its distance to the centre.
 
-    A cluster is named after its lowest location id.
-    """
-    zones = read_input(spark, data_dir, "taxi_zones").select("location_id")
-    if zones.count() > MAX_ZONES:
-        raise ValueError(f"at most {MAX_ZONES} zones can be clustered")
+def hourly_profiles(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Each zone's `total_trips` and `profile`: the share of its pickups in each hour of the day."""
+    in_zone = F.col("pu_location_id").isin(zones.select("location_id"))
     pickups = (
-        all_trips(spark, data_dir)
-        .where(F.isnotnull("pickup_datetime") & F.col("pu_location_id").isin(zones))
+        trips.where(F.isnotnull("pickup_datetime") & in_zone)
         .groupBy("pu_location_id", F.hour("pickup_datetime"))
         .count()
+        .toDF("location_id", "hour", "trips")
     )
-    location, hour, trips = (column.to_numpy() for column in pickups.toArrow())
-    ids, row = np.unique(location, return_inverse=True)
-    counts = np.zeros((len(ids), _HOURS), dtype=np.int64)
-    counts[row, hour] = trips
-
-    labels, distances = best_k_means(counts / counts.sum(axis=1, keepdims=True), clusters)
-    first_members = np.unique(labels, return_index=True)[1]
-    return spark.createDataFrame(
-        pa.table({
-            "location_id": ids,
-            "total_trips": counts.sum(axis=1),
-            "cluster_id": ids[first_members[labels]],
-            "centre_distance": distances,
-        })
+    by_hour = (F.sum(F.when(F.col("hour") == hour, F.col("trips")).otherwise(0)) for hour in _HOURS)
+    profile = F.array(*(trips / F.sum("trips") for trips in by_hour))
+    return pickups.groupBy("location_id").agg(
+        F.sum("trips").alias("total_trips"), profile.alias("profile")
     )
 
 
-def best_k_means(points: np.ndarray, clusters: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each point's cluster and distance to its centre, from the tightest of several seeded runs.
+def cluster_profiles(profiles: DataFrame, clusters: int) -> DataFrame:
+    """Replace `profile` by `cluster_id`, the cluster's lowest location, and `centre_distance`.
 
-    No cluster is empty; there are fewer only if there are fewer distinct points.
+    No cluster is empty. There are fewer only if there are fewer distinct profiles.
     """
-    distinct, inverse = np.unique(points, axis=0, return_inverse=True)
-    if len(distinct) <= clusters:
-        return inverse.reshape(-1), np.zeros(len(points))
-    random = np.random.default_rng(0)
-    starts = (random.choice(distinct, clusters, replace=False) for _ in range(_RESTARTS))
-    return min((_settle(points, start) for start in starts), key=lambda run: np.sum(run[1] ** 2))
+    centred = _with_centre(materialize(profiles, "profiles"), clusters)
+    names = centred.groupBy("centre").agg(F.min("location_id").alias("cluster_id"))
+    gaps = F.zip_with("profile", "centre", lambda share, mean: share - mean)
+    distance = F.sqrt(F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap))
+    named = centred.join(names, "centre").withColumn("centre_distance", distance)
+    return named.drop("centre", "profile")
 
 
-def _settle(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Lloyd's iteration, until the centres stop moving."""
-    while True:
-        gaps = np.linalg.norm(points[:, None] - centres, axis=2)
-        labels, distances = gaps.argmin(axis=1), gaps.min(axis=1)
-        # A centre that has lost all its points starts again at the point that fits worst.
-        moved = np.array([
-            points[labels == label].mean(axis=0) if label in labels else points[distances.argmax()]
-            for label in range(len(centres))
-        ])
-        if np.array_equal(moved, centres):
-            return labels, distances
-        centres = moved
+def _with_centre(profiles: DataFrame, clusters: int) -> DataFrame:
+    zones, distinct = profiles.agg(F.count("*"), F.count_distinct("profile")).first()
+    if distinct <= clusters:
+        return profiles.withColumn("centre", F.col("profile"))
+    points = profiles.withColumn("features", array_to_vector(F.col("profile")))
+    # The first centres are drawn by position, so a fixed layout makes a rerun give the same rows.
+    laid_out = points.repartition(zones // _ZONES_PER_TASK + 1, "location_id")
+    laid_out = laid_out.sortWithinPartitions("location_id")
+    k_means = KMeans(k=clusters, maxIter=_MAX_PASSES, tol=_STANDSTILL)
+    fits = (k_means.setSeed(seed).fit(laid_out) for seed in count())
+    model = next(fit for fit in fits if sum(map(bool, fit.summary.clusterSizes)) == clusters)
+    centres = F.lit([centre.tolist() for centre in model.clusterCenters()])
+    centre = centres[F.col("prediction")].alias("centre")
+    return model.transform(points).select(*profiles.columns, centre)
+
+
+def zone_demand_clusters(spark: SparkSession, data_dir: str, clusters: int = 4) -> DataFrame:
+    """Each zone's cluster by k-means on its pickups per hour, and its distance to the centre."""
+    zones = read_input(spark, data_dir, "taxi_zones")
+    return cluster_profiles(hourly_profiles(all_trips(spark, data_dir), zones), clusters)

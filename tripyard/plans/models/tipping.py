@@ -1,7 +1,8 @@
 """Predicting whether a passenger who pays by card will tip a fifth of the fare or more."""
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,10 +11,14 @@ from tripyard.dataset import fleet_trips, read_input
 from tripyard.fleets import YELLOW
 from tripyard.functions.money import whole_cents
 from tripyard.functions.numbers import finite
-from tripyard.plans.models.training import TEST_START, fit_and_save, is_training
-from tripyard.storage.scratch import new_folder
+from tripyard.plans.models.training import TEST_START, is_training
+from tripyard.storage.scratch import materialize, new_folder
 
 _FARE_BANDS_PER_DOUBLING = 3
+_HASH_BUCKETS = 1 << 14
+
+# The ridge penalty weighs as much as this many trips, so only rare values are held near zero.
+_PRIOR_TRIPS = 5
 
 
 def _features() -> dict[str, Column]:
@@ -36,12 +41,28 @@ def card_trips(trips: DataFrame, payments: DataFrame) -> DataFrame:
 
 
 def train_tip_model(trips: DataFrame, path: str) -> bool:
-    """Fit a logistic regression to `generous`, and save it."""
+    """Fit a logistic regression to `generous` and save it at a new path; false without trips.
+
+    Trips with equal features and outcome become one weighted row, so each pass of the optimiser
+    costs the same however many trips there are.
+    """
     features = _features()
     labelled = trips.withColumns({**features, "label": F.col("generous").cast("double")})
-    cells = labelled.groupBy(*features, "label").agg(F.count("*").alias("trips"))
-    estimator = LogisticRegression(family="binomial", maxIter=30, tol=1e-4)
-    return fit_and_save(cells, list(features), estimator, path, prior_trips=5, hash_buckets=1 << 14)
+    cells = materialize(labelled.groupBy(*features, "label").count(), "tip-cells")
+    trip_count = cells.agg(F.sum("count")).first()[0]
+    if not trip_count:
+        return False
+    hasher = FeatureHasher(inputCols=[*features], outputCol="features", numFeatures=_HASH_BUCKETS)
+    regression = LogisticRegression(
+        family="binomial",
+        weightCol="count",
+        regParam=_PRIOR_TRIPS / trip_count,
+        standardization=False,
+        maxIter=30,
+        tol=1e-4,
+    )
+    Pipeline(stages=[hasher, regression]).fit(cells).save(path)
+    return True
 
 
 def predict_generous_tips(trips: DataFrame, path: str) -> DataFrame:
@@ -53,7 +74,7 @@ def predict_generous_tips(trips: DataFrame, path: str) -> DataFrame:
 def generous_tip_classifier(
     spark: SparkSession, data_dir: str, test_start: str = TEST_START
 ) -> DataFrame:
-    """The yellow card trips from `test_start` on: whether each tipped well, and how likely that was."""
+    """Whether each yellow card trip from `test_start` on tipped well, and how likely that was."""
     payments = read_input(spark, data_dir, "payment_lookup")
     trips = card_trips(fleet_trips(spark, data_dir, YELLOW), payments)
     later = trips.where(~is_training(test_start))
@@ -62,4 +83,5 @@ def generous_tip_classifier(
         scored = predict_generous_tips(later, path)
     else:
         scored = later.withColumn("probability", F.lit(None).cast("double"))
-    return scored.select("pickup_datetime", "pu_location_id", "fare_amount", "generous", "probability")
+    trip = ("pickup_datetime", "pu_location_id", "fare_amount")
+    return scored.select(*trip, "generous", "probability")

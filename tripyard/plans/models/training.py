@@ -1,16 +1,9 @@
-"""What the models share: the split by time, and linear models over categorical features."""
+"""What the models share: the split by time, and which durations they believe."""
 
-from collections.abc import Sequence
-
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripyard.functions.times import minutes_between, time_literal
-from tripyard.storage.scratch import materialize
 
 TEST_START = "2025-10-01"
 MIN_MINUTES, MAX_MINUTES = 1.0, 180.0
@@ -29,29 +22,3 @@ def with_minutes(trips: DataFrame) -> DataFrame:
 def plausible_duration() -> Column:
     """Whether a trip's `minutes` could be true."""
     return F.col("minutes").between(MIN_MINUTES, MAX_MINUTES)
-
-
-def fit_and_save(
-    cells: DataFrame,
-    features: Sequence[str],
-    estimator: LinearRegression | LogisticRegression,
-    path: str,
-    *,
-    prior_trips: float,
-    hash_buckets: int,
-) -> bool:
-    """Fit a model with one effect per value of each text feature, and save it at a new path.
-
-    `cells` has the features, a `label` and the number of `trips` that a row stands for. Each pass
-    of the optimiser then costs the same however many trips there are. The ridge penalty weighs as
-    much as `prior_trips` trips, so rare values stay near zero and common ones are left alone.
-    Returns false, and saves nothing, if there are no trips.
-    """
-    cells = materialize(cells, "training-cells")
-    trips = cells.agg(F.sum("trips")).first()[0]
-    if not trips:
-        return False
-    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=hash_buckets)
-    estimator = estimator.setWeightCol("trips").setStandardization(False)
-    Pipeline(stages=[hasher, estimator.setRegParam(prior_trips / trips)]).fit(cells).save(path)
-    return True

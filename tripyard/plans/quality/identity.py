@@ -30,12 +30,14 @@ def trip_key_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fingerprint_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load fingerprints that different yellow trips share, so that a load could drop one of them."""
-    texts = fingerprint_texts(*_TIMES)
+    """The load fingerprints that different yellow trips share, so that a load could drop one."""
+    texts = {f"text_{place}": text for place, text in enumerate(fingerprint_texts(*_TIMES))}
     # Trips with one fingerprint have the same joined text, and differ only in where it is cut.
     cuts = F.concat_ws(" ", *map(F.octet_length, texts))
-    trips = fleet_trips(spark, data_dir, YELLOW).select(
-        fingerprint(*texts).alias("unique_row_id"), cuts.alias("cuts"), "source_file"
+    trips = (
+        fleet_trips(spark, data_dir, YELLOW)
+        .withColumns(texts)
+        .select(fingerprint(*texts).alias("unique_row_id"), cuts.alias("cuts"), "source_file")
     )
     # Neither set grows with the rows of a group: a text has few cuts, and there are few files.
     groups = trips.groupBy("unique_row_id").agg(
@@ -84,6 +86,6 @@ def _repeated_versions(trips: DataFrame) -> DataFrame:
 
 
 def _key_value(key: tuple[str, ...]) -> Column:
-    """A complete key's value, in a struct that has room for either key; null if it is incomplete."""
+    """A key's value, in a struct that has room for either key; null if it is incomplete."""
     fields = (F.when(F.lit(name in key), F.col(name)).alias(name) for name in _IDENTIFYING)
     return F.when(all_present(*key), F.struct(*fields))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.dataset import all_trips, read_input
-from tripyard.functions.times import seconds_between
+from tripyard.functions.times import whole_seconds_between
 from tripyard.operators.communities import modularity_communities
 from tripyard.operators.graphs import page_rank, shortest_paths
 from tripyard.operators.quantiles import values_at
@@ -36,7 +36,7 @@ def zone_pagerank(spark: SparkSession, data_dir: str, damping: float = 0.85) ->
 
 def zone_fastest_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The least travel time between any two zones, chaining routes at their median durations."""
-    seconds = F.floor(seconds_between("pickup_datetime", "dropoff_datetime")).cast("bigint")
+    seconds = whole_seconds_between("pickup_datetime", "dropoff_datetime")
     legs = (
         _trips_between_zones(spark, data_dir)
         .select(*_ENDS, seconds.alias("seconds"))
@@ -48,7 +48,7 @@ def zone_fastest_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zone_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Service areas within which most trips stay, and which fit the trips no worse than boroughs."""
+    """Service areas within which most trips stay. They fit the trips no worse than boroughs do."""
     zones = _zone_nodes(spark, data_dir).withColumnRenamed("borough", "group")
     communities = modularity_communities(zones, _trip_counts(spark, data_dir))
     return communities.toDF("location_id", "trips", "community_id")

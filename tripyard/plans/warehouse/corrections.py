@@ -8,6 +8,7 @@ from tripyard.fleets import DECLARED_KEY, STAGING_KEY, YELLOW
 from tripyard.functions.columns import all_present
 from tripyard.functions.times import day_of
 from tripyard.operators.frames import with_finite
+from tripyard.session import run_concurrently
 from tripyard.storage.scratch import materialize
 from tripyard.storage.strategies import delete_insert, upsert
 from tripyard.storage.table import Layout, Table, scratch_table
@@ -36,10 +37,12 @@ def merge_trip_files(trips: DataFrame, target: Table, quarantine: Table) -> None
     )
     versions = materialize(versions, "versions")
 
-    conflicts = rows.join(versions.where("conflicting"), in_file, "left_semi")
-    reason = F.when(has_key, "conflicting_values").otherwise("null_key")
-    rejected = rows.where(~has_key).unionByName(conflicts).withColumn("reason", reason)
-    quarantine.overwrite_partitions(rejected, quarantine.partitions_of(versions))
+    def set_aside() -> None:
+        disputed = materialize(versions.where("conflicting").select(*in_file), "conflicts")
+        rejected = rows.where(~has_key).unionByName(rows.join(disputed, in_file, "left_semi"))
+        reason = F.when(has_key, "conflicting_values").otherwise("null_key")
+        delivered = quarantine.partitions_of(versions)
+        quarantine.overwrite_partitions(rejected.withColumn("reason", reason), delivered)
 
     latest = versions.where(~F.col("conflicting")).groupBy(*DECLARED_KEY).agg(
         F.max_by("values", "source_file").alias("values"),
@@ -47,7 +50,9 @@ def merge_trip_files(trips: DataFrame, target: Table, quarantine: Table) -> None
         F.max("source_file").alias("last_file"),
     )
     accepted = latest.select(*DECLARED_KEY, "values.*", "first_file", "last_file")
-    upsert(target, accepted, DECLARED_KEY, _keep_first_file)
+    run_concurrently(
+        target.spark, set_aside, lambda: upsert(target, accepted, DECLARED_KEY, _keep_first_file)
+    )
 
 
 def _keep_first_file(stored: Column, incoming: Column) -> dict[str, Column]:

@@ -12,7 +12,7 @@ from tripyard.dataset import all_trips, read_input
 from tripyard.fleets import TAXI_TYPES
 from tripyard.functions.money import money_sum
 from tripyard.functions.times import day_of
-from tripyard.operators.checks import non_negative, report_checks, run_checks
+from tripyard.operators.checks import OUTCOME_SCHEMA, non_negative, report_checks, run_checks
 from tripyard.operators.frames import stack
 from tripyard.periods import Interval
 from tripyard.plans.ingestion.lookups import PAYMENT_CHECKS
@@ -26,9 +26,11 @@ from tripyard.plans.warehouse.staging import (
     HISTORY_END,
     HISTORY_START,
     STAGING_CHECKS,
+    check_staging,
     stage_trips,
     staging_layout,
 )
+from tripyard.session import literal_rows, run_concurrently
 from tripyard.sources.trip_files import MonthlyFile, TripArchive, TripSource
 from tripyard.storage.scratch import materialize, new_folder
 from tripyard.storage.strategies import refresh_interval
@@ -54,11 +56,16 @@ class RunReport:
     missing_files: list[MonthlyFile]
     checks: list[Row]
 
+    def check_table(self, spark: SparkSession) -> DataFrame:
+        """The outcomes of the checks, for showing or storing."""
+        return literal_rows(spark, self.checks, OUTCOME_SCHEMA)
+
 
 class Warehouse:
-    """The raw, staging and report tables under one folder, partitioned by `grain` of pickup time."""
+    """The raw, staging and report tables in one folder, partitioned by `grain` of pickup time."""
 
     def __init__(self, spark: SparkSession, folder: str, grain: str = "month") -> None:
+        self.spark = spark
         self.raw = Table(spark, f"{folder}/raw_trips", raw_layout(grain))
         self.payments = Table(spark, f"{folder}/payment_lookup")
         self.staging = Table(spark, f"{folder}/staging_trips", staging_layout(grain))
@@ -81,32 +88,49 @@ class Warehouse:
         twice collapse in staging. A full refresh starts every table afresh from all files.
         """
         window = Interval.of(start, end)
-
-        def write(table: Table, rows: DataFrame, column: str, span: Interval) -> None:
-            if full_refresh:
-                table.replace(rows)
-            else:
-                refresh_interval(table, rows, column, span)
-
-        missing = []
-        if full_refresh:
-            reload_raw_trips(source, self.raw, taxi_types)
-        else:
-            missing = append_raw_trips(source, self.raw, window, taxi_types)
+        missing, lookup_outcomes = run_concurrently(
+            self.spark,
+            lambda: self._load_raw(source, taxi_types, window, full_refresh),
+            lambda: self._load_payments(payments),
+        )
+        self._stage(window, full_refresh)
+        staging_outcomes, report_outcomes = run_concurrently(
+            self.spark,
+            lambda: check_staging(self.staging, window),
+            lambda: self._summarize(window, full_refresh),
+        )
+        return RunReport(missing, lookup_outcomes + staging_outcomes + report_outcomes)
+
+    def _load_raw(
+        self, source: TripSource, taxi_types: Iterable[str], window: Interval, afresh: bool
+    ) -> list[MonthlyFile]:
+        if not afresh:
+            return append_raw_trips(source, self.raw, window, taxi_types)
+        reload_raw_trips(source, self.raw, taxi_types)
+        return []
+
+    def _load_payments(self, payments: DataFrame) -> list[Row]:
         self.payments.replace(payments)
-        checks = report_checks("payment_lookup", self.payments.read(), PAYMENT_CHECKS)
+        return report_checks("payment_lookup", self.payments.read(), PAYMENT_CHECKS)
 
+    def _stage(self, window: Interval, afresh: bool) -> None:
         trips = with_common_times(self.raw.read(self.raw.partitions_in(window)))
-        write(self.staging, stage_trips(trips, self.payments.read(), window), "pickup_datetime", window)
-        checks += report_checks("staging", self.staging.read(), STAGING_CHECKS)
+        staged = stage_trips(trips, self.payments.read(), window)
+        if afresh:
+            self.staging.replace(staged)
+        else:
+            refresh_interval(self.staging, staged, "pickup_datetime", window)
 
+    def _summarize(self, window: Interval, afresh: bool) -> list[Row]:
         # A report row covers a day, so a window that cuts through one still rebuilds all of it.
         days = window.whole_days()
         staged = self.staging.read(self.staging.partitions_in(days))
         summary = summarize_days(staged.where(days.contains("pickup_datetime")))
-        write(self.report, summary, "pickup_date", days)
-        checks += report_checks("report", self.report.read(), REPORT_CHECKS)
-        return RunReport(missing, checks)
+        if afresh:
+            self.report.replace(summary)
+        else:
+            refresh_interval(self.report, summary, "pickup_date", days)
+        return report_checks("report", self.report.read(), REPORT_CHECKS)
 
 
 def daily_trip_report(

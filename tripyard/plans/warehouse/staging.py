@@ -78,7 +78,13 @@ def refresh_staging(
     """Replace a window's rows in the staging table, and return the outcomes of its checks."""
     window = Interval.of(start, end)
     refresh_interval(staging, stage_trips(trips, payments, window), "pickup_datetime", window)
-    return report_checks("staging", staging.read(), STAGING_CHECKS)
+    return check_staging(staging, window)
+
+
+def check_staging(staging: Table, window: Interval) -> list[Row]:
+    """The outcomes of the staging table's checks after a window has been written."""
+    written = staging.read(staging.partitions_in(window))
+    return report_checks("staging", staging.read(), STAGING_CHECKS, written)
 
 
 def staging_trips_refresh(

@@ -3,9 +3,10 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import TypeVar
+from typing import Any, TypeVar
 
 import pyarrow as pa
+from py4j.java_gateway import JavaClass
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -21,6 +22,8 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     # The last of two equal keys in a JSON object wins, instead of the page being unreadable.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # A task that writes to a few partitions keeps a file open for each instead of sorting its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
     # Recording the Python call site of every column expression costs more than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -42,6 +45,11 @@ def is_local(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
+def java_class(spark: SparkSession, name: str) -> JavaClass:
+    """A class of the session's JVM, for file systems and JDBC, which have no Python API."""
+    return getattr(spark.sparkContext._jvm, name)
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few bookkeeping rows as a local relation, which needs no Python worker to be read."""
     struct = StructType.fromDDL(schema)
@@ -58,6 +66,11 @@ def map_concurrently(
         return [future.result() for future in futures]
 
 
+def run_concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run steps that do not depend on each other side by side, and return their results."""
+    return map_concurrently(spark, lambda step: step(), steps)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` cached for the length of the block. Lost blocks are recomputed from lineage."""

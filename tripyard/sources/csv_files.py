@@ -4,7 +4,7 @@ A *file* is either one physical file or a folder of parts that each start with t
 Either may be compressed.
 """
 
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from csv import reader as csv_reader
 from dataclasses import dataclass
@@ -13,15 +13,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripyard.functions.columns import evaluated_once
-from tripyard.functions.csv_fields import FieldType, split_fields
+from tripyard.functions.csv_fields import Field, FieldType, parse_line
 from tripyard.functions.naming import snake_case, snake_case_names
-from tripyard.session import literal_rows
+from tripyard.operators.frames import stack
 from tripyard.storage import files
 from tripyard.storage.scratch import materialize
 
 REJECT_COLUMNS = ("file_name", "line_no", "line_text", "reason", "bad_column")
 
-LINES_PER_PART = 1_000_000
+MIN_LINES_PER_PART, MAX_LINES_PER_PART = 50_000, 2_000_000
 
 _GZIP_SUFFIX = ".gz"
 
@@ -42,74 +42,40 @@ class CsvFormat:
     by_name: bool = False
     undeclared: FieldType = FieldType.TEXT
 
+    def fields(self, header: str | None) -> list[Field]:
+        """What the lines below a header hold; without a header, the columns in their own order."""
+        if header is None:
+            return [Field(*column) for column in self.columns.items()]
+        names = next(csv_reader([header]), None) or [""]
+        return [Field(name, self.columns.get(snake_case(name), self.undeclared)) for name in names]
 
-def header_names(header: str) -> list[str]:
-    """The field names in a header line."""
-    return next(csv_reader([header]), None) or [""]
 
+def files_by_header(headers: Mapping[str, str]) -> dict[str | None, list[str]]:
+    """The names of the files that have each header line; one empty group if there are no files."""
+    groups = defaultdict(list)
+    for name, header in headers.items():
+        groups[header].append(name)
+    return dict(groups) or {None: []}
 
-def parse_lines(lines: DataFrame, headers: Mapping[str, str], csv: CsvFormat) -> DataFrame:
-    """Add the typed columns, `reason` and `bad_column` to rows of `file_name` and `line_text`.
 
-    `headers` maps each file to its header line. `reason` is null for a good line, and otherwise
-    `empty_line`, `repeated_header`, `field_count` or `bad_value`. With the last of these,
-    `bad_column` names the leftmost field at fault.
+def parse_lines(lines: DataFrame, csv: CsvFormat, header: str | None = None) -> DataFrame:
+    """Add a bad line's `reason` and `bad_column`, and a good line's typed columns.
+
+    Two fields of the header that have the same name in snake case raise a `ValueError`.
     """
-    line = F.col("line_text")
-    source = lines
-    if csv.by_name:
-        types, bindings = _bind_headers(lines.sparkSession, headers, csv)
-        source = lines.join(bindings, "file_name")
-        names, is_header = F.col("_names"), line == F.col("_header")
-        positions = [F.col("_positions")[slot] for slot in range(len(types))]
-    else:
-        types = csv.columns
-        names, is_header = F.lit(list(types)), F.lit(False)
-        positions = [F.lit(position) for position in range(len(types))]
-
-    texts = [F.get("_fields", position) for position in positions]
-    typed = source.select("*", evaluated_once(split_fields(line)).alias("_fields")).withColumns(
-        {name: kind.parse(text) for (name, kind), text in zip(types.items(), texts)}
-    )
-    faults = [
-        F.when(F.isnull(name) & (text != ""), position)
-        for name, text, position in zip(types, texts, positions)
-    ]
-    reason = (
-        F.when(line == "", "empty_line")
-        .when(is_header, "repeated_header")
-        .when(F.size("_fields") != F.size(names), "field_count")
-        .when(F.isnotnull("_fault"), "bad_value")
+    fields = csv.fields(header)
+    columns = snake_case_names(field.name for field in fields)
+    found = {column: F.col("_parsed.values")[str(place)] for place, column in enumerate(columns)}
+    values = (
+        found.get(name, F.lit(None)).cast(kind.spark_type).alias(name)
+        for name, kind in csv.columns.items()
     )
-    bad_column = F.when(F.col("reason") == "bad_value", F.get(names, "_fault"))
-    return (
-        typed.withColumn("_fault", F.least(F.lit(None), *faults))
-        .withColumn("reason", reason)
-        .select(*lines.columns, "reason", bad_column.alias("bad_column"), *csv.columns)
+    parsed = evaluated_once(parse_line(F.col("line_text"), fields, header))
+    return lines.withColumn("_parsed", parsed).select(
+        *lines.columns, "_parsed.reason", "_parsed.bad_column", *values
     )
 
 
-def _bind_headers(
-    spark: SparkSession, headers: Mapping[str, str], csv: CsvFormat
-) -> tuple[dict[str, FieldType], DataFrame]:
-    """The type of every field to check, and per file the position at which each is found."""
-    types = dict(csv.columns)
-    places: dict[str, dict[str, int]] = {header: {} for header in headers.values()}
-    for header, place in places.items():
-        seen: Counter = Counter()
-        for position, name in enumerate(map(snake_case, header_names(header))):
-            seen[name] += 1
-            slot = name if name in csv.columns and seen[name] == 1 else f"_{name}_{seen[name]}"
-            types.setdefault(slot, csv.columns.get(name, csv.undeclared))
-            place[slot] = position
-    rows = [
-        (file_name, header, header_names(header), [places[header].get(slot) for slot in types])
-        for file_name, header in headers.items()
-    ]
-    schema = "file_name string, _header string, _names array<string>, _positions array<int>"
-    return types, literal_rows(spark, rows, schema)
-
-
 @dataclass(frozen=True)
 class CsvFolder:
     """A folder of headed CSV files, which go by their names without any `.gz`."""
@@ -119,38 +85,76 @@ class CsvFolder:
 
     def names(self) -> list[str]:
         """The names of the files that are there now."""
-        return list(self._paths())
+        return list(self._stored())
+
+    def headers(self, names: Sequence[str]) -> dict[str, str]:
+        """The header line of each of some files."""
+        return dict(zip(names, map(self._header, self._paths(names)), strict=True))
+
+    def lines(self, names: Sequence[str]) -> DataFrame:
+        """`file_name`, `line_no` and `line_text` of every line below the header, which is line 1."""
+        numbered = self._numbered(materialize(self._scan(names), "csv"))
+        return numbered.select("file_name", "line_no", "line_text")
 
     def read(self, names: Sequence[str], csv: CsvFormat) -> DataFrame:
-        """Every line below the headers of some files, as `parse_lines` gives it.
+        """The `lines` as `parse_lines` gives them, with `line_text` kept for bad lines only.
 
-        `line_no` counts the header as line 1, and `line_text` is kept for rejected lines only. The
-        text is decompressed and parsed once; whatever is asked of the result reads a columnar copy.
+        The text is decompressed and parsed once. Whatever is asked of the result reads a columnar
+        copy.
         """
-        paths = self._paths()
-        if absent := [name for name in names if name not in paths]:
-            raise FileNotFoundError(f"{self.path} has no {', '.join(absent)}")
-        headers = {name: self._header(paths[name]) for name in names} if csv.by_name else {}
-        for header in headers.values():
-            snake_case_names(header_names(header))
+        groups = files_by_header(self.headers(names)) if csv.by_name else {None: names}
+        parsed = stack(parse_lines(self._scan(own), csv, header) for header, own in groups.items())
+        parsed = parsed.withColumn("line_text", F.when(F.isnotnull("reason"), F.col("line_text")))
+        numbered = self._numbered(materialize(parsed, "csv"))
+        return numbered.select(*REJECT_COLUMNS, *csv.columns)
 
-        stored_name = files.entry_name(self.spark, self.path)
-        lines = self.spark.read.text([files.escape_glob(paths[name]) for name in names]).select(
-            F.regexp_replace(stored_name, rf"\{_GZIP_SUFFIX}\z", "").alias("file_name"),
+    def _scan(self, names: Sequence[str]) -> DataFrame:
+        """All lines, headers included, each with its part, its split and its order in that."""
+        paths = self._paths(names)
+        lines = self.spark.read.text([files.escape_glob(path) for path in paths]).select(
             F.col("_metadata.file_path").alias("_part"),
             F.col("_metadata.file_block_start").alias("_split"),
             F.monotonically_increasing_id().alias("_serial"),
             F.col("value").alias("line_text"),
         )
-        parsed = parse_lines(lines, headers, csv)
-        parsed = parsed.withColumn("line_text", F.when(F.isnotnull("reason"), F.col("line_text")))
-        numbered = _numbered_below_header(materialize(parsed, "csv"))
-        return numbered.select(*REJECT_COLUMNS, *csv.columns)
+        if any(path.endswith(_GZIP_SUFFIX) and files.is_file(self.spark, path) for path in paths):
+            # One task has to decompress all of such a file, but every core can share in parsing it.
+            return lines.repartition(self.spark.sparkContext.defaultParallelism, "_serial")
+        return lines
+
+    def _numbered(self, lines: DataFrame) -> DataFrame:
+        """Drop each part's first line and number the others, from one summary row per split."""
+        split = ["_part", "_split"]
+        stored_name = files.entry_name(self.spark, self.path, "_part")
+        header_lines = (F.col("_split") == 0).cast("int")
+        in_order = Window.partitionBy("file_name").orderBy(F.length("_part"), *split)
+        lines_so_far = F.sum("lines").over(in_order)
+        splits = (
+            lines.groupBy(*split)
+            .agg(
+                (F.count("*") - header_lines).alias("lines"),
+                (F.min("_serial") + header_lines).alias("_first"),
+            )
+            .withColumn("file_name", F.regexp_replace(stored_name, rf"\{_GZIP_SUFFIX}\z", ""))
+            .select(*split, "file_name", "_first", (lines_so_far - F.col("lines")).alias("_before"))
+        )
+        place = F.col("_serial") - F.col("_first")
+        return (
+            lines.join(materialize(splits, "splits"), split)
+            .where(place >= 0)
+            .withColumn("line_no", F.col("_before") + place + 2)
+        )
 
-    def _paths(self) -> dict[str, str]:
+    def _stored(self) -> dict[str, str]:
         stored = files.list_names(self.spark, self.path)
         return {name.removesuffix(_GZIP_SUFFIX): f"{self.path}/{name}" for name in stored}
 
+    def _paths(self, names: Sequence[str]) -> list[str]:
+        stored = self._stored()
+        if absent := [name for name in names if name not in stored]:
+            raise FileNotFoundError(f"{self.path} has no {', '.join(absent)}")
+        return [stored[name] for name in names]
+
     def _header(self, path: str) -> str:
         if not files.is_file(self.spark, path):
             path = f"{path}/{files.list_names(self.spark, path)[0]}"
@@ -189,42 +193,46 @@ def rejected_lines(parsed: DataFrame, *, strict: bool = False) -> DataFrame:
     return rejected
 
 
+def part_size(spark: SparkSession, total_lines: int) -> int:
+    """The lines per part that keep every core busy, but make no part tiny or huge."""
+    per_core = total_lines // spark.sparkContext.defaultParallelism
+    return min(max(per_core, MIN_LINES_PER_PART), MAX_LINES_PER_PART)
+
+
 def write_csv_parts(
     lines: DataFrame,
     targets: DataFrame,
     path: str,
     folders: Sequence[str],
     *,
-    compression: str = "gzip",
-    lines_per_part: int = LINES_PER_PART,
+    lines_per_part: int = MAX_LINES_PER_PART,
 ) -> None:
-    """Write files of unparsed lines, replacing only their own folders under `path`.
+    """Write gzip files of unparsed lines, replacing only their own folders under `path`.
 
-    `lines` has `file_name`, `line_no` and `line_text`. `targets` has one row per file to write, with
-    `file_name`, `header_text` and the `folders` columns. A file becomes numbered parts that each
-    start with its header, because one task would have to read all of a single gzip file.
+    `lines` has `file_name`, `line_no` and `line_text`. `targets` has one row per file to write,
+    with `file_name`, `header_text` and the `folders` columns. A file becomes several parts that
+    each start with its header, because one task would have to read all of a single gzip file. The
+    parts are numbered in the order of their lines.
     """
     blocks = lines.withColumn("block", F.floor(F.col("line_no") / lines_per_part))
-    lines_before = F.sum("count").over(Window.partitionBy("file_name").orderBy("block")) - F.col("count")
-    numbered_blocks = (
-        blocks.groupBy("file_name", "block")
-        .count()
-        .select("file_name", "block", F.floor(lines_before / lines_per_part).alias("part"))
+    lines_so_far = F.sum("count").over(Window.partitionBy("file_name").orderBy("block"))
+    part = F.floor((lines_so_far - F.col("count")) / lines_per_part)
+    # The plan has one row per block of lines, and gives every part a task of its own.
+    plan = materialize(
+        targets.join(blocks.groupBy("file_name", "block").count(), "file_name", "left")
+        .withColumn("part", part)
+        .withColumn("task", F.dense_rank().over(Window.orderBy("file_name", "part")) - 1),
+        "parts",
     )
-    part_label = F.format_string("%06d", F.coalesce("part", F.lit(0)))
-    parts = targets.join(numbered_blocks, "file_name", "left").withColumn("part", part_label)
-    parts = materialize(parts, "parts")
-
-    place = [*folders, "part"]
-    heads = parts.select(*place, F.col("header_text").alias("line_text")).distinct()
-    body = blocks.join(parts, ["file_name", "block"]).select(*place, "line_no", "line_text")
+    heads = plan.select(*folders, "task", F.col("header_text").alias("line_text")).distinct()
+    body = blocks.join(plan, ["file_name", "block"]).select(*heads.columns, "line_no")
     (
         body.unionByName(heads, allowMissingColumns=True)
-        .repartition(*place)
-        .sortWithinPartitions(*place, F.asc_nulls_first("line_no"))
-        .drop("line_no")
-        .write.partitionBy(*place)
-        .options(partitionOverwriteMode="dynamic", compression=compression)
+        .repartitionById(max(heads.count(), 1), "task")
+        .sortWithinPartitions(*folders, F.asc_nulls_first("line_no"))
+        .select(*folders, "line_text")
+        .write.partitionBy(*folders)
+        .options(partitionOverwriteMode="dynamic", compression="gzip")
         .mode("overwrite")
         .text(path)
     )

@@ -1,16 +1,23 @@
-"""Tables in a relational database, reached over JDBC."""
+"""Tables in a relational database, reached over JDBC.
 
-from collections.abc import Mapping, Sequence
+Spark's JDBC writer can only insert. To change rows, the executors fill a staging table side by
+side, and the database applies that table in one transaction. The statements are standard SQL.
+"""
+
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime
 from itertools import pairwise
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tripyard.operators.frames import with_finite
-from tripyard.session import is_local
+from tripyard.operators.frames import stack, with_finite
+from tripyard.session import is_local, java_class, literal_rows
 
-URL_SETTING = "spark.tripyard.jdbc.url"
+SETTINGS = "spark.tripyard.jdbc"
 CHUNK_ROWS = 100_000
 
 
@@ -22,25 +29,85 @@ class Database:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     max_connections: int = 8
 
-    def replace_table(self, rows: DataFrame, table: str, chunk_rows: int = CHUNK_ROWS) -> None:
-        """Drop and recreate a table, and send it `rows` in batches of `chunk_rows`."""
-        self._write(rows, table, "overwrite", chunk_rows)
-
-    def append_rows(self, rows: DataFrame, table: str, chunk_rows: int = CHUNK_ROWS) -> None:
-        """Add `rows` to a table, which is created if it is absent."""
-        self._write(rows, table, "append", chunk_rows)
+    def read_table(self, spark: SparkSession, table: str, slices: Sequence[str] = ()) -> DataFrame:
+        """A table, read by one task for each of the SQL conditions in `slices`."""
+        options = {"preferTimestampNTZ": "true", "fetchsize": "10000", **self.properties}
+        return spark.read.jdbc(self.url, table, predicates=list(slices) or None, properties=options)
 
-    def _write(self, rows: DataFrame, table: str, mode: str, chunk_rows: int) -> None:
+    def replace_table(self, rows: DataFrame, table: str, chunk_rows: int = CHUNK_ROWS) -> None:
+        """Recreate a table, and send it `rows` in chunks of `chunk_rows`."""
+        self._write(rows, table, "overwrite", batchsize=chunk_rows)
+
+    def upsert(
+        self, rows: DataFrame, table: str, keys: Sequence[str], withdrawn: DataFrame | None = None
+    ) -> None:
+        """Replace the row of each key in `rows`, nulls being equal, or insert it if there is none.
+
+        The stored rows whose key is in `withdrawn`, and not in `rows`, are taken out.
+        """
+        changes = [rows.withColumn("is_current", F.lit(1))]
+        if withdrawn is not None:
+            changes.append(withdrawn.select(*keys))
+        staging = self._stage(stack(changes), table, rows.columns)
+        first, *others = map(_quoted, keys)
+        same_rest = "".join(
+            f" AND (s.{key} = {table}.{key} OR s.{key} IS NULL AND {table}.{key} IS NULL)"
+            for key in others
+        )
+        columns = ", ".join(map(_quoted, rows.columns))
+        # A database can hash or index a plain equality, so null in the first key is a case apart.
+        cases = (f"s.{first} = {table}.{first}", f"s.{first} IS NULL AND {table}.{first} IS NULL")
+        with self._transaction(rows.sparkSession) as statement:
+            for same_first in cases:
+                changed = f"SELECT 1 FROM {staging} s WHERE {same_first}{same_rest}"
+                statement.execute(f"DELETE FROM {table} WHERE EXISTS ({changed})")
+            current = f'SELECT {columns} FROM {staging} WHERE "is_current" = 1'
+            statement.execute(f"INSERT INTO {table} ({columns}) {current}")
+
+    def append_once(self, rows: DataFrame, table: str, batch: str) -> None:
+        """Add a named batch to a table, unless `<table>_batches` shows that it is there."""
+        spark, ledger = rows.sparkSession, f"{table}_batches"
+        staging = self._stage(rows, table, rows.columns)
+        no_entries = literal_rows(spark, [], "batch string")
+        self._write(no_entries, ledger, "append", createTableColumnTypes="batch VARCHAR(255)")
+        columns = ", ".join(map(_quoted, rows.columns))
+        name = _quoted(batch, "'")
+        with self._transaction(spark) as statement:
+            if not statement.executeQuery(f'SELECT 1 FROM {ledger} WHERE "batch" = {name}').next():
+                statement.execute(f"INSERT INTO {table} ({columns}) SELECT * FROM {staging}")
+                statement.execute(f"INSERT INTO {ledger} VALUES ({name})")
+
+    def _stage(self, changes: DataFrame, table: str, columns: Sequence[str]) -> str:
+        """Create `table` if it is absent, fill its staging table, and return the name of that."""
+        staging = f"{table}_staging"
+        self._write(changes.select(*columns).limit(0), table, "append")
+        self._write(changes, staging, "overwrite")
+        return staging
+
+    def _write(self, rows: DataFrame, table: str, mode: str, **options: str | int) -> None:
         # Most databases have no NaN or infinity.
         storable = with_finite(rows, *(name for name, kind in rows.dtypes if kind == "double"))
-        storable.write.options(batchsize=chunk_rows, numPartitions=self.max_connections).jdbc(
-            self.url, table, mode, dict(self.properties)
-        )
+        writer = storable.write.options(batchsize=CHUNK_ROWS, numPartitions=self.max_connections)
+        writer.options(**options).jdbc(self.url, table, mode, dict(self.properties))
 
-    def read_table(self, spark: SparkSession, table: str, slices: Sequence[str] = ()) -> DataFrame:
-        """A table, read by one task for each of the SQL conditions in `slices`."""
-        properties = {"preferTimestampNTZ": "true", "fetchsize": "10000", **self.properties}
-        return spark.read.jdbc(self.url, table, predicates=list(slices) or None, properties=properties)
+    @contextmanager
+    def _transaction(self, spark: SparkSession) -> Iterator[JavaObject]:
+        """A JDBC statement whose work is committed after the block, or undone if that fails."""
+        properties = java_class(spark, "java.util.Properties")()
+        properties.update(self.properties)
+        connect = java_class(spark, "java.sql.DriverManager").getConnection
+        with closing(connect(self.url, properties)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                yield connection.createStatement()
+            except BaseException:
+                connection.rollback()
+                raise
+            connection.commit()
+
+
+def _quoted(text: str, quote: str = '"') -> str:
+    return quote + text.replace(quote, quote * 2) + quote
 
 
 def time_slices(column: str, bounds: Sequence[datetime]) -> list[str]:
@@ -48,7 +115,7 @@ def time_slices(column: str, bounds: Sequence[datetime]) -> list[str]:
     cuts = [f"{{ts '{bound}'}}" for bound in sorted(set(bounds))]
     if not cuts:
         return []
-    name = f'"{column}"'
+    name = _quoted(column)
     return [
         f"{name} < {cuts[0]} OR {name} IS NULL",
         *(f"{name} >= {low} AND {name} < {high}" for low, high in pairwise(cuts)),
@@ -57,17 +124,18 @@ def time_slices(column: str, bounds: Sequence[datetime]) -> list[str]:
 
 
 def session_database(spark: SparkSession) -> Database:
-    """The database that the setting `spark.tripyard.jdbc.url` names.
+    """The database that the settings `spark.tripyard.jdbc.url`, `.user` and `.password` name.
 
-    Without the setting, a local session gets the in-memory Derby database that ships with Spark.
-    Only the application's own JVM can see that one, so a cluster has to name a real database.
+    Without them, a local session gets the in-memory Derby database that ships with Spark. Only the
+    application's own JVM can see that one, so a cluster has to name a real database.
     """
-    if url := spark.conf.get(URL_SETTING, None):
-        return Database(url)
+    if url := spark.conf.get(f"{SETTINGS}.url", None):
+        login = {key: spark.conf.get(f"{SETTINGS}.{key}", "") for key in ("user", "password")}
+        return Database(url, {key: value for key, value in login.items() if value})
     if not is_local(spark):
-        raise RuntimeError(f"set {URL_SETTING} to a database that every executor can reach")
+        raise RuntimeError(f"set {SETTINGS}.url to a database that every executor can reach")
     # Derby would otherwise leave a log file in the current directory.
-    spark.sparkContext._jvm.System.setProperty(
+    java_class(spark, "java.lang.System").setProperty(
         "derby.stream.error.method", "java.io.OutputStream.nullOutputStream"
     )
     return Database("jdbc:derby:memory:tripyard;create=true")

@@ -14,6 +14,8 @@ from tripyard.dataset import MESSAGE_SCHEMA
 from tripyard.functions.times import from_epoch_millis, utc_now
 from tripyard.storage import files
 
+_KAFKA_SCHEME = "kafka://"
+
 # The low bits of `monotonically_increasing_id` count the rows of a partition.
 _ROW_IN_PARTITION = (1 << 33) - 1
 
@@ -94,7 +96,9 @@ class KafkaTopic:
     def subscribe(self, spark: SparkSession, bookmark: str | None = None) -> DataFrame:
         # The connector records its first offsets in the checkpoint, so it needs no bookmark file.
         start = "earliest" if bookmark is None else "latest"
-        reader = spark.readStream.format("kafka").options(**self._connection())
+        # Cutting the offsets into a range per core shares out a shard that is busier than the rest.
+        options = {"minPartitions": spark.sparkContext.defaultParallelism, **self._connection()}
+        reader = spark.readStream.format("kafka").options(**options)
         return from_kafka_records(reader.load(subscribe=self.name, startingOffsets=start))
 
     def publish(self, messages: DataFrame) -> None:
@@ -105,6 +109,14 @@ class KafkaTopic:
         return {"kafka.bootstrap.servers": self.servers, **self.options}
 
 
+def topic_at(address: str) -> Topic:
+    """The topic at `kafka://<servers>/<name>`, or in the folder at any other address."""
+    if not address.startswith(_KAFKA_SCHEME):
+        return FolderTopic(address)
+    servers, name = address.removeprefix(_KAFKA_SCHEME).split("/")
+    return KafkaTopic(servers, name)
+
+
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """The rows of Spark's Kafka connector as messages."""
     return records.select(

@@ -4,6 +4,7 @@ import logging
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from fnmatch import fnmatchcase
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -80,7 +81,7 @@ class TripFolder:
         schema = SCHEMAS[f"{fleet.name}_trips"]
         if names is None:
             listed = files.list_names(self.spark, self.folder)
-            names = [name for name in listed if name.startswith(f"{fleet.name}_")]
+            names = [name for name in listed if fnmatchcase(name, f"{fleet.name}_*.parquet")]
 
         def read_file(name: str) -> DataFrame:
             reader = self.spark.read.option("ignoreCorruptFiles", False)

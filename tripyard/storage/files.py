@@ -3,18 +3,16 @@
 import re
 from contextlib import closing
 
-from py4j.java_gateway import JavaClass, JavaObject
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-
-def _java_class(spark: SparkSession, name: str) -> JavaClass:
-    return getattr(spark.sparkContext._jvm, name)
+from tripyard.session import java_class
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system of a path, and the path as that file system expects it."""
-    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
+    location = java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location
 
 
@@ -45,10 +43,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
-def entry_name(spark: SparkSession, folder: str) -> Column:
-    """For a scan below `folder`: the name of the file, or folder of parts, that a row comes from."""
+def entry_name(spark: SparkSession, folder: str, file_uri: str = "_metadata.file_path") -> Column:
+    """The name of the file, or folder of parts, in `folder` that a column of file URIs points to."""
     system, location = locate(spark, folder)
-    path = F.regexp_replace("_metadata.file_path", "^[^/]*(//[^/]*)?/", "")
+    path = F.regexp_replace(file_uri, "^[^/]*(//[^/]*)?/", "")
     encoded = F.split(path, "/")[system.makeQualified(location).depth()]
     return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
 
@@ -56,12 +54,12 @@ def entry_name(spark: SparkSession, folder: str) -> Column:
 def first_line(spark: SparkSession, path: str) -> str:
     """The first line of a UTF-8 file, which is decompressed if its extension calls for it."""
     system, location = locate(spark, path)
-    codecs = _java_class(spark, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+    codecs = java_class(spark, "org.apache.hadoop.io.compress.CompressionCodecFactory")
     codec = codecs(system.getConf()).getCodec(location)
     with closing(system.open(location)) as raw:
         stream = codec.createInputStream(raw) if codec else raw
-        text = _java_class(spark, "java.io.InputStreamReader")(stream, "UTF-8")
-        with closing(_java_class(spark, "java.io.BufferedReader")(text)) as reader:
+        text = java_class(spark, "java.io.InputStreamReader")(stream, "UTF-8")
+        with closing(java_class(spark, "java.io.BufferedReader")(text)) as reader:
             return (reader.readLine() or "").removeprefix("\ufeff")
 
 

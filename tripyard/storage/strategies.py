@@ -2,7 +2,7 @@
 
 Each reads and rewrites only the partitions that the new rows touch. The keyed ones therefore need
 a table whose layout follows from the key, so that equal keys share a partition. They read `rows`
-twice, first to find those partitions, so costly rows should be cached or stored.
+more than once, so costly rows should be cached or stored.
 """
 
 from collections.abc import Callable, Collection, Sequence
@@ -10,6 +10,7 @@ from collections.abc import Callable, Collection, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripyard.functions.columns import all_of
 from tripyard.operators.frames import conform_to, join_null_safe
 from tripyard.periods import Interval
 from tripyard.storage.table import Table
@@ -17,16 +18,35 @@ from tripyard.storage.table import Table
 # Takes the stored and the incoming row of one key, as structs, and gives the columns to set.
 Merge = Callable[[Column, Column], dict[str, Column]]
 
+# The key hashes of this many rows take 8 MB.
+MAX_BROADCAST_KEYS = 1_000_000
+
 
 def insert_new(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
-    """Append the rows whose key the table lacks, nulls being equal. Stored rows never change."""
+    """Append the rows whose key the table lacks, nulls being equal. Stored rows never change.
+
+    A small batch is looked up by broadcasting its keys, so that the table is only scanned. A large
+    one is shuffled together with the stored keys.
+    """
     table.recover()
     if table.partitions():
-        stored = table.read(table.partitions_of(rows))
-        rows = join_null_safe(rows, stored.select(*keys).distinct(), keys, "left_anti")
+        batch = table.rows_per_partition(rows)
+        stored = table.read(batch).select(*keys)
+        if sum(batch.values()) <= MAX_BROADCAST_KEYS:
+            hashes = F.broadcast(rows.select(F.xxhash64(*keys).alias("_hash")).distinct())
+            stored = stored.join(hashes, F.xxhash64(*keys) == F.col("_hash"), "left_semi")
+        rows = _without_keys(rows, stored)
     table.append(rows)
 
 
+def _without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that match no row of `keys`, nulls being equal.
+
+    Copies of a key collapse before their shuffle, and adaptive execution splits a hot key's rows.
+    """
+    return join_null_safe(rows, keys.distinct(), keys.columns, "left_anti")
+
+
 def upsert(table: Table, rows: DataFrame, keys: Sequence[str], merge: Merge | None = None) -> None:
     """Overwrite the stored row of each key, nulls being equal, or insert it if there is none.
 
@@ -36,23 +56,25 @@ def upsert(table: Table, rows: DataFrame, keys: Sequence[str], merge: Merge | No
     table.recover()
     if not table.partitions():
         table.append(rows)
-        return
-    touched = table.partitions_of(rows)
-    if not touched:
-        return
-    stored = table.read(touched)
-    if merge:
-        rows = _merged(stored, rows, keys, merge)
-    kept = join_null_safe(stored, rows.select(*keys), keys, "left_anti")
-    table.rewrite_partitions(kept.unionByName(rows), touched)
+    elif touched := table.partitions_of(rows):
+        table.rewrite_partitions(_merged(table.read(touched), rows, keys, merge), touched)
+
 
+def _merged(
+    stored: DataFrame, rows: DataFrame, keys: Sequence[str], merge: Merge | None
+) -> DataFrame:
+    old, new = F.col("old"), F.col("new")
+    same_key = all_of(F.equal_null(old[key], new[key]) for key in keys)
+    pairs = stored.select(F.struct("*").alias("old")).join(
+        rows.select(F.struct("*").alias("new")), same_key, "full"
+    )
+    updates = merge(old, new) if merge else {}
 
-def _merged(stored: DataFrame, rows: DataFrame, keys: Sequence[str], merge: Merge) -> DataFrame:
-    versions = stored.select(*keys, F.struct("*").alias("_stored"))
-    merged = merge(F.col("_stored"), F.struct(*rows.columns))
-    is_new = F.isnull("_stored")
-    updates = {name: F.when(is_new, F.col(name)).otherwise(value) for name, value in merged.items()}
-    return join_null_safe(rows, versions, keys, "left").withColumns(updates).drop("_stored")
+    def merged(name: str) -> Column:
+        unmatched = F.when(new.isNull(), old[name]).when(old.isNull(), new[name])
+        return unmatched.otherwise(updates.get(name, new[name])).alias(name)
+
+    return pairs.select(*map(merged, rows.columns))
 
 
 def delete_insert(table: Table, rows: DataFrame, key: str) -> None:
@@ -64,7 +86,7 @@ def delete_insert(table: Table, rows: DataFrame, key: str) -> None:
     if not table.partitions():
         table.append(rows)
     elif touched := table.partitions_of(rows):
-        kept = table.read(touched).join(rows.select(key).distinct(), key, "left_anti")
+        kept = _without_keys(table.read(touched), rows.select(key).where(F.isnotnull(key)))
         table.rewrite_partitions(kept.unionByName(rows), touched)
 
 
@@ -75,8 +97,10 @@ def replace_where(
 
     `partitions` must include every stored partition that `rows` fall in.
     """
-    table.create_if_absent(rows.schema)
     table.recover()
+    if not partitions:
+        table.append(rows)
+        return
     kept = table.read(partitions).where(~outdated.eqNullSafe(True))
     table.rewrite_partitions(kept.unionByName(rows), partitions)
 

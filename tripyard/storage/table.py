@@ -102,12 +102,17 @@ class Table:
             return {_WHOLE_TABLE}
         return {row[0] for row in rows.select(self.layout.label()).distinct().collect()}
 
+    def rows_per_partition(self, rows: DataFrame) -> dict[str, int]:
+        """How many of `rows` belong to each partition, by its label."""
+        label = self.layout.label() if self.layout else F.lit(_WHOLE_TABLE)
+        return dict(rows.groupBy(label).count().collect())
+
     def partitions_in(self, *windows: Interval) -> set[str]:
         """The labels of the written partitions whose period may overlap one of the windows."""
         layout = self.layout
         if not (layout and layout.grain):
             return self.partitions()
-        spans = [(layout.label_of(window.start), layout.label_of(window.last)) for window in windows]
+        spans = [(layout.label_of(span.start), layout.label_of(span.last)) for span in windows]
         return {label for label in self.partitions() if any(a <= label <= z for a, z in spans)}
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
@@ -231,6 +236,12 @@ class Table:
                 self._scan(self.data_path, ()).write.parquet(folder, mode="overwrite")
 
 
+def read_rows(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of the table at a path, or else of the plain Parquet files there."""
+    table = Table(spark, path)
+    return table.read() if table.exists() else spark.read.parquet(path)
+
+
 def scratch_table(spark: SparkSession, name: str, layout: Layout | None = None) -> Table:
     """A table in a new working folder, for a result that need not outlive the application."""
     return Table(spark, new_folder(spark, name), layout)

@@ -45,14 +45,14 @@ def copy_distinct_rides(job: StreamJob, topic: Topic) -> Table:
 
 
 def ingest_landing_files(
-    job: StreamJob, folder: str, fleet: Fleet = YELLOW, files_per_batch: int | None = None
+    job: StreamJob, inbox: str, fleet: Fleet = YELLOW, files_per_batch: int | None = None
 ) -> Table:
     """Watch a folder for a fleet's Parquet files, and append the trips not stored before."""
     reader = job.spark.readStream.schema(SCHEMAS[f"{fleet.name}_trips"])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    landed = reader.option("recursiveFileLookup", True).parquet(files.escape_glob(folder))
-    trips = fleet.to_common(landed.withColumn("source_file", files.entry_name(job.spark, folder)))
+    landed = reader.option("recursiveFileLookup", True).parquet(files.escape_glob(inbox))
+    trips = fleet.to_common(landed.withColumn("source_file", files.entry_name(job.spark, inbox)))
     trips = with_finite(trips.where(all_present("pickup_datetime", "vendor_id")), "trip_distance")
     trips = trips.select(*STAGING_KEY, "source_file")
     table = job.table("trips", "pickup_datetime")

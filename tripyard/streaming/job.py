@@ -1,7 +1,8 @@
-"""What all streaming jobs share: a folder, a trigger, dead letters and sinks that survive a replay."""
+"""What all streaming jobs share: a folder, a trigger, dead letters and replay-safe sinks."""
 
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import KW_ONLY, dataclass
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tripyard.dataset import input_path
 from tripyard.fleets import Fleet
 from tripyard.session import cached
+from tripyard.sources.database import Database
 from tripyard.sources.topics import FolderTopic, Topic
 from tripyard.storage.scratch import new_folder
 from tripyard.storage.strategies import upsert
@@ -22,33 +24,36 @@ logger = logging.getLogger(__name__)
 CHECKPOINT_INTERVAL = "10 seconds"
 
 _POLL_SECONDS = 1
+_DEAD_LETTER_COLUMNS = ("shard_id", "msg_offset", "payload", "reason")
 
 
+@dataclass
 class StreamJob:
     """The queries of one job, with their tables and checkpoints under one folder.
 
-    Used as a context manager, it waits for its queries when the block ends. By default they stop
-    once they have caught up; with `continuous` they go on and save their progress every ten seconds.
-    A job that is given the same folder again resumes where the last one stopped.
-
-    `from_latest` leaves out what is on a topic when the job first starts. `grain` is the period
-    that one partition of a result table covers, and so the least that an update rewrites.
+    Used as a context manager, it waits for its queries when the block ends. A job that is given the
+    same folder again resumes where the last one stopped.
+
+    Attributes:
+        continuous: Go on after catching up, and save the progress every ten seconds.
+        from_latest: Leave out what is on a topic when the job first starts.
+        keeps_dead_letters: Store the unusable messages. That reads the topic a second time, so of
+            several jobs on one topic only one should do it.
+        grain: The period that one partition of a result table covers, and so the least that an
+            update rewrites.
+        database: Where to keep a copy of the job's result, in a table of the same name.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        *,
-        continuous: bool = False,
-        from_latest: bool = False,
-        grain: str = "day",
-    ) -> None:
-        self.spark = spark
-        self.folder = folder
-        self.continuous = continuous
-        self.from_latest = from_latest
-        self.grain = grain
+    spark: SparkSession
+    folder: str
+    _: KW_ONLY
+    continuous: bool = False
+    from_latest: bool = False
+    keeps_dead_letters: bool = True
+    grain: str = "day"
+    database: Database | None = None
+
+    def __post_init__(self) -> None:
         self.queries: dict[str, StreamingQuery] = {}
         # Spark drops late input after partial aggregation, so this counts groups and not rides.
         self.late_groups_dropped = 0
@@ -65,7 +70,7 @@ class StreamJob:
             self.stop()
 
     def table(self, name: str, time_column: str | None = None) -> Table:
-        """One of the job's tables, partitioned by the period of `time_column` if that is given."""
+        """One of the job's tables, partitioned by the period of any `time_column`."""
         layout = Layout(time_column, self.grain) if time_column else None
         return Table(self.spark, f"{self.folder}/{name}", layout)
 
@@ -74,19 +79,29 @@ class StreamJob:
         return self.table(f"{fleet.name}_dead_letters")
 
     def rides(self, topic: Topic, fleet: Fleet, *, needs_pickup: bool = True) -> DataFrame:
-        """The decoded rides on a topic, as a stream. All other messages go to the dead letters."""
+        """The decoded rides on a topic, as a stream. Other messages go to the dead letters."""
         bookmark = f"{self.folder}/checkpoints/{fleet.name}_start" if self.from_latest else None
         messages = decode(topic.subscribe(self.spark, bookmark), fleet)
         if not needs_pickup:
             messages = messages.withColumn("reason", F.nullif("reason", F.lit(NO_PICKUP_TIME)))
-        unusable = messages.where(F.isnotnull("reason"))
-        self.append(
-            f"{fleet.name}_dead_letters", unusable.select("shard_id", "msg_offset", "payload", "reason")
-        )
+        if self.keeps_dead_letters:
+            unusable = messages.where(F.isnotnull("reason")).select(*_DEAD_LETTER_COLUMNS)
+            self._append_files(f"{fleet.name}_dead_letters", unusable)
         return messages.where(F.isnull("reason")).drop("reason")
 
     def append(self, name: str, stream: DataFrame) -> Table:
-        """Append a stream to a table. Spark's file sink shows each batch exactly once."""
+        """Append a stream to a table, which takes each batch exactly once."""
+
+        def copy(rows: DataFrame, batch_id: int) -> None:
+            # The id lasts as long as the checkpoint, so a job that starts afresh is no replay.
+            query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+            self.database.append_once(rows, name, f"{query_id}/{batch_id}")
+
+        if self.database:
+            self.for_each_batch(f"{name}_database", stream, copy)
+        return self._append_files(name, stream)
+
+    def _append_files(self, name: str, stream: DataFrame) -> Table:
         table = self.table(name)
         table.create_if_absent(stream.schema)
         self._start(name, stream.writeStream.format("parquet").option("path", table.data_path))
@@ -101,7 +116,13 @@ class StreamJob:
         """
         table = self.table(name, time_column)
         table.create_if_absent(results.schema)
-        self.for_each_batch(name, results, lambda changed, _: upsert(table, changed, keys), "update")
+
+        def write(changed: DataFrame, _: int) -> None:
+            upsert(table, changed, keys)
+            if self.database:
+                self.database.upsert(changed, name, keys)
+
+        self.for_each_batch(name, results, write, "update")
         return table
 
     def for_each_batch(
@@ -120,9 +141,11 @@ class StreamJob:
         self._start(name, stream.writeStream.outputMode(mode).foreachBatch(write_cached))
 
     def _start(self, name: str, writer: DataStreamWriter) -> None:
-        trigger = {"processingTime": CHECKPOINT_INTERVAL} if self.continuous else {"availableNow": True}
-        writer = writer.trigger(**trigger).option("checkpointLocation", f"{self.folder}/checkpoints/{name}")
-        self.queries[name] = writer.start()
+        if self.continuous:
+            writer = writer.trigger(processingTime=CHECKPOINT_INTERVAL)
+        else:
+            writer = writer.trigger(availableNow=True)
+        self.queries[name] = writer.start(checkpointLocation=f"{self.folder}/checkpoints/{name}")
 
     def wait(self) -> None:
         """Wait until all queries have ended, and raise as soon as one of them fails."""
@@ -141,10 +164,11 @@ class StreamJob:
     def _report_late_input(self, name: str, query: StreamingQuery) -> None:
         for progress in query.recentProgress:
             dropped = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
-            if dropped and progress.batchId > self._last_reported_batch.get(name, -1):
-                self._last_reported_batch[name] = progress.batchId
+            batch_id = progress.batchId
+            if dropped and batch_id > self._last_reported_batch.get(name, -1):
+                self._last_reported_batch[name] = batch_id
                 self.late_groups_dropped += dropped
-                logger.warning("%s dropped %d late groups in batch %d", name, dropped, progress.batchId)
+                logger.warning("%s dropped %d late groups in batch %d", name, dropped, batch_id)
 
 
 def scratch_job(spark: SparkSession, name: str, grain: str = "day") -> StreamJob:

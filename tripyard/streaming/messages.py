@@ -5,28 +5,28 @@ from pyspark.sql import functions as F
 
 from tripyard.fleets import GREEN, YELLOW, Fleet
 from tripyard.functions.columns import any_of, evaluated_once
-from tripyard.functions.json_values import SCALAR_TYPES, conform, is_object, parse_document
+from tripyard.functions.json_records import ANY_OBJECT, holds_string, parse_as, record_type
 from tripyard.functions.naming import snake_case
 from tripyard.functions.times import from_epoch_millis, parse_time
 
-# The keys of each fleet's message, in order, and their JSON types.
+# The keys of each fleet's message, in order, and their types.
 MESSAGE_FIELDS = {
     YELLOW: {
-        "PULocationID": "integer",
-        "DOLocationID": "integer",
-        "trip_distance": "float",
-        "total_amount": "float",
-        "tpep_pickup_datetime": "integer",
+        "PULocationID": "bigint",
+        "DOLocationID": "bigint",
+        "trip_distance": "double",
+        "total_amount": "double",
+        "tpep_pickup_datetime": "bigint",
     },
     GREEN: {
         "lpep_pickup_datetime": "string",
         "lpep_dropoff_datetime": "string",
-        "PULocationID": "integer",
-        "DOLocationID": "integer",
-        "passenger_count": "integer",
-        "trip_distance": "float",
-        "tip_amount": "float",
-        "total_amount": "float",
+        "PULocationID": "bigint",
+        "DOLocationID": "bigint",
+        "passenger_count": "bigint",
+        "trip_distance": "double",
+        "tip_amount": "double",
+        "total_amount": "double",
     },
 }
 
@@ -35,12 +35,6 @@ NO_PICKUP_TIME = "no_pickup_time"
 # The epoch milliseconds of the years 1 to 9999.
 _MILLIS_RANGE = (-62_135_596_800_000, 253_402_300_799_999)
 
-_STANDARD_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "unparsed",
-}
-
 
 def message_columns(fleet: Fleet) -> list[str]:
     """The names that a message's fields have as columns."""
@@ -57,57 +51,43 @@ def decode(messages: DataFrame, fleet: Fleet) -> DataFrame:
     """Add the `message_columns`, `pickup_datetime` and `reason` to messages, streamed or not.
 
     `reason` is null for a ride, and otherwise `empty`, `not_object`, `mistyped_field` or
-    `no_pickup_time`. Absent fields are null, and unknown keys are ignored.
+    `no_pickup_time`. Absent fields are null, and unknown keys are ignored. A message is parsed
+    once; only a doubtful one is parsed again, to tell what is wrong with it.
     """
     fields = MESSAGE_FIELDS[fleet]
-    payload, ride = F.col("payload"), F.get("_parsed.rides", 0)
-    values = {
-        snake_case(key): conform(ride[key], kind) if kind == "string" else ride[key]
-        for key, kind in fields.items()
-    }
-    faults = [
-        F.isnotnull("_parsed.unparsed"),
-        ~F.equal_null("_parsed.seal", F.xxhash64(payload)),
-        (F.array_size("_parsed.rides") > 1) | ride.isNull(),
-        *(
-            F.isnull(snake_case(key)) & ride[key].isNotNull() & ~F.is_variant_null(ride[key])
-            for key, kind in fields.items()
-            if kind == "string"
-        ),
-    ]
-    if fields[fleet.pickup] == "string":
-        pickup = parse_time(fleet.pickup)
-    else:
-        in_calendar = F.col(fleet.pickup).between(*_MILLIS_RANGE)
-        pickup = F.when(in_calendar, from_epoch_millis(fleet.pickup))
-        faults.append(~in_calendar)
-
-    # Only the few faulty messages are parsed a second time, to tell what is wrong with them.
-    fault = F.when(is_object(parse_document(payload)), "mistyped_field").otherwise("not_object")
+    payload, ride, fits = F.col("payload"), F.col("_parsed.value"), F.col("_parsed.fits")
+    read_times = _text_times if fields[fleet.pickup] == "string" else _epoch_times
+    pickup, has_mistyped_time = read_times(ride, fleet)
     reason = (
         F.when(payload.isNull() | (payload == ""), "empty")
-        .when(any_of(faults), fault)
+        .when(~fits & ~parse_as(payload, ANY_OBJECT)["fits"], "not_object")
+        .when(~fits | has_mistyped_time, "mistyped_field")
         .when(F.isnull("pickup_datetime"), NO_PICKUP_TIME)
     )
     return (
-        messages.withColumn("_parsed", evaluated_once(_parse_sealed(payload, fields)))
-        .withColumns(values)
-        .withColumn("pickup_datetime", pickup)
-        .withColumn("reason", reason)
-        .drop("_parsed")
+        messages.withColumn("_parsed", evaluated_once(parse_as(payload, record_type(fields))))
+        .withColumn("pickup_datetime", evaluated_once(pickup))
+        .select(
+            *messages.columns,
+            *(ride[key].alias(snake_case(key)) for key in fields),
+            "pickup_datetime",
+            reason.alias("reason"),
+        )
     )
 
 
-def _parse_sealed(payload: Column, fields: dict[str, str]) -> Column:
-    """Parse a payload in an envelope that shows whether anything follows its first value.
+def _epoch_times(ride: Column, fleet: Fleet) -> tuple[Column, Column]:
+    """The pickup that is given in epoch milliseconds, and whether the number is no time at all."""
+    millis = ride[fleet.pickup]
+    in_calendar = millis.between(*_MILLIS_RANGE)
+    return F.when(in_calendar, from_epoch_millis(millis)), ~in_calendar
 
-    Spark rejects mistyped numbers itself, but turns any value into a string, so text fields are
-    read as variants and checked afterwards.
-    """
-    types = SCALAR_TYPES | {"string": "variant"}
-    ride = ", ".join(f"{key}: {types[kind]}" for key, kind in fields.items())
-    envelope = F.concat(
-        F.lit('{"rides":['), payload, F.lit('],"seal":'), F.xxhash64(payload), F.lit("}")
+
+def _text_times(ride: Column, fleet: Fleet) -> tuple[Column, Column]:
+    """The pickup that is given as text, and whether either time is another kind of JSON value."""
+    # No value but a string starts like a date, so few payloads need a second look.
+    mistyped = any_of(
+        F.when(~ride[key].rlike(r"^\d+-"), ~holds_string(F.col("payload"), key))
+        for key in (fleet.pickup, fleet.dropoff)
     )
-    schema = f"rides array<struct<{ride}>>, seal bigint, unparsed string"
-    return F.from_json(envelope, schema, _STANDARD_JSON)
+    return parse_time(ride[fleet.pickup]), mistyped

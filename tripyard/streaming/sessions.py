@@ -44,16 +44,19 @@ def keep_sessions(
 
     def update(changed: DataFrame, _: int) -> None:
         upsert(cells, changed, ["cell_start", *_KEYS])
-        if not sessions.partitions():
-            sessions.replace(cut(cells.read()))
-        elif changed_days := _days_covered(changed, "first_event", "last_event"):
-            # A session that reaches a changed day is made of that day's cells and of stored sessions
-            # that reach it too, so the days of those sessions hold all the cells that are needed.
-            affected = _reaches(changed_days, gap_seconds)
-            around = _days_covered(sessions.read().where(affected), "window_start", "window_end")
-            days = merge_intervals([*changed_days, *around])
-            recut = cut(cells.read(cells.partitions_in(*days))).where(affected)
-            replace_where(sessions, recut, affected, sessions.partitions_in(*days))
+        changed_days = _days_covered(changed, "first_event", "last_event")
+        if not changed_days:
+            return
+        # A session that reaches a changed day is made of that day's cells and of stored sessions
+        # that reach it too, so the days of those sessions hold all the cells that are needed.
+        affected = _reaches(changed_days, gap_seconds)
+        superseded = sessions.read().where(affected)
+        around = _days_covered(superseded, "window_start", "window_end")
+        days = merge_intervals([*changed_days, *around])
+        recut = cut(cells.read(cells.partitions_in(*days))).where(affected)
+        if job.database:
+            job.database.upsert(recut, "sessions", ["window_start", *_KEYS], withdrawn=superseded)
+        replace_where(sessions, recut, affected, sessions.partitions_in(*days))
 
     stream = session_cells(job.rides(topic, GREEN), "pickup_datetime", _KEYS, gap_seconds)
     job.for_each_batch("sessions", stream, update, "update")
