@@ -132,6 +132,15 @@ def test_a_backfill_that_stops_before_its_ledger_entry_resumes_cleanly(loader):
     assert loader.trips(YELLOW).read().count() == 5
 
 
+def test_repeats_can_be_dropped_and_routes_told_apart(loader):
+    exact = replace(loader, drop_repeats=True, separator="|")
+    counts = exact.backfill(["yellow"], Month(2025, 1), Month(2025, 2))
+    assert rows_of(counts, "file_month", "skipped", "inserted") == [
+        ("2025-01", 1, 1),
+        ("2025-02", 0, 2),
+    ]
+
+
 def test_a_monthly_load_fails_on_a_missing_file_and_when_strict(loader):
     with pytest.raises(FileNotFoundError, match="2025-03"):
         loader.load_month("yellow", 2025, 3)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tests.support import at, in_order, rows_of
 from tripyard.periods import Interval
 from tripyard.session import literal_rows
-from tripyard.storage import scratch
+from tripyard.storage import scratch, strategies
 from tripyard.storage.strategies import (
     delete_insert,
     insert_new,
@@ -37,6 +37,12 @@ def table(request, spark, tmp_path, frame):
     return stored
 
 
+@pytest.fixture(params=["broadcast", "shuffled"])
+def either_join(request, monkeypatch):
+    if request.param == "shuffled":
+        monkeypatch.setattr(strategies, "MAX_BROADCAST_ROWS", 0)
+
+
 def test_a_table_is_known_by_its_path_alone(spark, table):
     reopened = Table(spark, table.path)
     assert reopened.layout == table.layout
@@ -66,6 +72,7 @@ def test_replace_changes_the_schema_and_spares_other_files(table, frame):
     assert neighbour.exists()
 
 
+@pytest.mark.usefixtures("either_join")
 def test_insert_new_skips_stored_keys_and_keeps_repeats_within_a_batch(table, frame):
     april = at("2025-04-01")
     batch = frame((JANUARY, "changed"), (None, "changed"), (april, "new"), (april, "new"))
@@ -88,6 +95,7 @@ def test_upsert_can_merge_both_versions(table, frame):
     assert [note for _, note in rows_of(table.read())][-2:] == ["d+", "e"]
 
 
+@pytest.mark.usefixtures("either_join")
 def test_delete_insert_matches_nothing_to_a_null_key(table, frame):
     batch = [(None, "too"), (MORNING, "x"), (MORNING, "y")]
     delete_insert(table, frame(*batch), "time")
@@ -156,7 +164,7 @@ def test_a_view_shows_rows_that_are_written_later(spark, table, frame):
 
 
 def test_working_folders_lie_in_the_folder_that_the_session_names(spark):
-    assert scratch.new_folder(spark, "x").startswith(scratch.shared_folder(spark) + "/")
+    assert scratch.new_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir") + "/")
 
 
 def test_a_cluster_never_falls_back_on_a_local_folder(spark, monkeypatch):

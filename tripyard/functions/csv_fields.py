@@ -15,17 +15,11 @@ from pyspark.sql import functions as F
 
 from tripyard.functions.columns import any_of, let
 from tripyard.functions.numbers import finite
-from tripyard.functions.times import TIME_PATTERN
+from tripyard.functions.times import SURE_TIME_PATTERN, TIME_PATTERN
 
 # Possessive quantifiers keep very long fields from exhausting the regex engine's stack.
 _QUOTED = r'"(?:[^"]++|"")*+"'
 
-# A time that exists whatever the year.
-_SURE_TIME = (
-    r"[12]\d{3}-(?!02-29|02-3|0[469]-31|11-31)(?:0[1-9]|1[0-2])-(?:[12]\d|0[1-9]|3[01]) "
-    r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
-)
-
 
 class FieldType(Enum):
     """What a field may hold.
@@ -38,7 +32,7 @@ class FieldType(Enum):
     INTEGER = ("int", r"-?\d+", r"\d{1,9}")
     WHOLE_NUMBER = ("bigint", r"-?\d+(?:\.0+)?", r"\d{1,18}")
     DECIMAL = ("double", r"-?\d+(?:\.\d+)?", r"-?\d{1,18}(?:\.\d+)?")
-    TIME = ("timestamp_ntz", TIME_PATTERN, _SURE_TIME)
+    TIME = ("timestamp_ntz", TIME_PATTERN, SURE_TIME_PATTERN)
 
     def __init__(self, spark_type: str, pattern: str, sure_pattern: str) -> None:
         self.spark_type = spark_type

@@ -14,6 +14,12 @@ from tripyard.functions.columns import ColumnOrName, as_column
 # The shape of yyyy-MM-dd HH:mm:ss. Whether the time exists is left to the cast.
 TIME_PATTERN = r"(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d"
 
+# The times of that shape that exist whatever the year, which leaves out the 29th of February.
+SURE_TIME_PATTERN = (
+    r"[12]\d{3}-(?!02-29|02-3|0[469]-31|11-31)(?:0[1-9]|1[0-2])-(?:[12]\d|0[1-9]|3[01]) "
+    r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
+)
+
 _EPOCH = "1970-01-01"
 
 

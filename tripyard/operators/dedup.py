@@ -26,6 +26,8 @@ def one_per_key(
     with very many of them is no burden on one task.
     """
     others = [name for name in rows.columns if name not in keys]
+    if not others:
+        return rows.distinct()
     ranks = [rank for preference in prefer for rank in preference]
     candidate = F.struct(*(rank.alias(f"_rank_{n}") for n, rank in enumerate(ranks)), *others)
     best = rows.groupBy(*keys).agg(F.min(candidate).alias("_best"))

@@ -10,6 +10,10 @@ from pyspark.sql.types import IntegralType, StructField, StructType
 from tripyard.functions.columns import all_of
 from tripyard.functions.naming import snake_case_names
 from tripyard.functions.numbers import finite, whole_number
+from tripyard.session import core_count
+
+# At up to a dozen numbers per row, this many rows take about 100 MB.
+MAX_BROADCAST_ROWS = 1_000_000
 
 _FLOATING = ("float", "double")
 
@@ -63,11 +67,23 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
-def spread(rows: DataFrame, *by: str) -> DataFrame:
-    """Deal rows that are costly to process over all cores, if their scan has too few splits.
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Mark a stored lookup of a few numbers per row for broadcasting, if it has few enough rows.
 
-    Spark cuts even a small file into a split per core, although one row group may hold all its
-    rows. An input with several splits per core, as any large one has, is not shuffled.
+    That spares the other side of the join a shuffle even where the lookup is somewhat above Spark's
+    own threshold. A larger one is left to a shuffled join, in which Spark splits hot keys.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.rdd.getNumPartitions() >= 2 * cores else rows.repartition(cores, *by)
+    return F.broadcast(lookup) if lookup.count() <= MAX_BROADCAST_ROWS else lookup
+
+
+def has_few_splits(rows: DataFrame) -> bool:
+    """Whether a scan may leave cores idle. A large input has several splits for each of them.
+
+    Spark cuts even a small file into a split per core, though one row group may hold all its rows.
+    """
+    return rows.rdd.getNumPartitions() < 2 * core_count(rows.sparkSession)
+
+
+def spread(rows: DataFrame, *by: str) -> DataFrame:
+    """Deal rows that are costly to process over all cores, if their scan has too few splits."""
+    return rows.repartition(core_count(rows.sparkSession), *by) if has_few_splits(rows) else rows

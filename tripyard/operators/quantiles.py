@@ -1,7 +1,7 @@
 """Exact order statistics per group.
 
-Spark's exact `percentile` holds all distinct values of a group in one task's memory. Here equal
-values are counted first, and the counts are accumulated in chunks, which spill like any sort.
+Spark's exact `percentile` holds all distinct values of a group in one task's memory. Here one scan
+counts equal values, and the counts are accumulated in chunks, which spill like any sort.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripyard.functions.columns import all_present, any_of
+from tripyard.storage.scratch import materialize
 
 # Takes the number of values in a group and gives a one-based position among them.
 Position = Callable[[Column], Column]
@@ -24,15 +25,18 @@ def values_at(
 
     Rows with a null in `by` or `value` are left out.
     """
+    counts = materialize(rows.groupBy(*by, value).count(), "value-counts")
     number = F.col(value).cast("double")
     chunk = F.floor(F.signum(number) * F.log2(F.abs(number) + 1) * _CHUNKS_PER_DOUBLING)
-    chunked = rows.where(all_present(*by, value)).select(*by, value, chunk.alias("chunk"))
+    counts = counts.where(all_present(*by, value)).withColumn("chunk", chunk)
 
     group = Window.partitionBy(*by)
-    chunks = chunked.groupBy(*by, "chunk").count().withColumns({
-        "value_count": F.sum("count").over(group),
-        "last": F.sum("count").over(group.orderBy("chunk")),
-    })
+    chunks = (
+        counts.groupBy(*by, "chunk")
+        .agg(F.sum("count").alias("count"))
+        .withColumn("value_count", F.sum("count").over(group))
+        .withColumn("last", F.sum("count").over(group.orderBy("chunk")))
+    )
     before = F.col("last") - F.col("count")
     holds = {
         name: position(F.col("value_count")).between(before + 1, F.col("last"))
@@ -42,13 +46,8 @@ def values_at(
     wanted = chunks.where(any_of(holds.values())).select(
         *by, "chunk", "value_count", before.alias("before")
     )
-    in_chunk = Window.partitionBy(*by, "chunk").orderBy(value)
-    ranked = (
-        chunked.groupBy(*by, "chunk", value)
-        .count()
-        .join(wanted, [*by, "chunk"])
-        .withColumn("last", F.col("before") + F.sum("count").over(in_chunk))
-    )
+    last = F.col("before") + F.sum("count").over(Window.partitionBy(*by, "chunk").orderBy(value))
+    ranked = counts.join(wanted, [*by, "chunk"]).withColumn("last", last)
     return ranked.groupBy(*by, "value_count").agg(
         *(F.max(F.when(found, F.col(value))).alias(name) for name, found in holds.items())
     )

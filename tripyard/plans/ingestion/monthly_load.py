@@ -12,16 +12,18 @@ from pyspark.sql import functions as F
 
 from tripyard.fleets import Fleet, fleet_named
 from tripyard.functions.fingerprint import fingerprint, fingerprint_texts
+from tripyard.operators.dedup import lowest, one_per_key
 from tripyard.operators.frames import stack
 from tripyard.periods import Month
 from tripyard.plans.ingestion.csv_formats import positional_format
-from tripyard.session import literal_rows, map_concurrently
+from tripyard.session import literal_rows, map_concurrently, run_concurrently
 from tripyard.sources.csv_files import CsvFolder, rejected_lines
 from tripyard.sources.trip_files import MonthlyFile, by_fleet, monthly_files, report_missing
 from tripyard.storage.scratch import materialize
 from tripyard.storage.strategies import insert_new
 from tripyard.storage.table import Layout, Table
 
+_KEY = ("unique_row_id",)
 _COUNTS = ("rejected", "skipped", "inserted")
 _LEDGER_SCHEMA = "file_name string, rejected bigint, skipped bigint, inserted bigint"
 
@@ -31,6 +33,7 @@ class MonthlyLoader:
     """Loads the files in `source` into tables under `destination`.
 
     `strict` fails a load at a bad line, which otherwise goes to the fleet's quarantine table.
+    `drop_repeats` inserts a fingerprint once even if its own file has it several times.
     `separator` goes between the fields of a fingerprint and must stay the same for a table.
     """
 
@@ -38,6 +41,7 @@ class MonthlyLoader:
     source: str
     destination: str
     strict: bool = False
+    drop_repeats: bool = False
     separator: str = ""
     grain: str = "month"
 
@@ -67,19 +71,24 @@ class MonthlyLoader:
         csv = positional_format(fleet)
         lines = CsvFolder(self.spark, self.source).read(names, csv)
         rejected = rejected_lines(lines, strict=self.strict)
-        self.quarantine(fleet).overwrite_partitions(rejected, names)
-
         texts = fingerprint_texts(fleet.pickup, fleet.dropoff)
         trips = lines.where(F.isnull("reason")).select(
             fingerprint(*texts, separator=self.separator).alias("unique_row_id"),
             F.col("file_name").alias("filename"),
             *csv.columns,
         )
-        if len(names) > 1:
-            trips = _from_earliest_file(trips)
-        insert_new(self.trips(fleet), trips, ["unique_row_id"])
+        run_concurrently(
+            self.spark,
+            lambda: insert_new(self.trips(fleet), self._first_copies(trips, names), _KEY),
+            lambda: self.quarantine(fleet).overwrite_partitions(rejected, names),
+        )
         return lines
 
+    def _first_copies(self, trips: DataFrame, names: Sequence[str]) -> DataFrame:
+        if self.drop_repeats:
+            return one_per_key(trips, _KEY, prefer=[lowest("filename")])
+        return _from_earliest_file(trips) if len(names) > 1 else trips
+
     def backfill(self, taxi_types: Iterable[str], first: Month, last: Month) -> DataFrame:
         """Load every month of a range that no earlier backfill finished, and account for each line.
 

@@ -7,22 +7,18 @@ from pyspark.sql import functions as F
 
 from tripyard.dataset import read_input
 from tripyard.fleets import GREEN, YELLOW, Fleet, fleet_named
-from tripyard.functions.csv_fields import FieldType
-from tripyard.operators.frames import stack
+from tripyard.functions.columns import evaluated_once
+from tripyard.functions.csv_fields import FieldType, parse_line
+from tripyard.operators.frames import spread, stack
 from tripyard.operators.running import with_running_sum
 from tripyard.periods import Month
 from tripyard.plans.ingestion.csv_formats import named_format
-from tripyard.sources.csv_files import (
-    CsvFolder,
-    CsvFormat,
-    files_by_header,
-    parse_lines,
-    rejected_lines,
-)
+from tripyard.session import run_concurrently
+from tripyard.sources.csv_files import CsvFolder, CsvFormat, files_by_header, rejected_lines
 from tripyard.sources.trip_files import MonthlyFile, monthly_files, report_missing
 from tripyard.storage.table import Table, scratch_table
 
-_LINES_PER_CHUNK = 100_000
+_LINES_PER_CHUNK = 20_000
 
 
 def ingest_csv_months(
@@ -60,7 +56,7 @@ def ingest_csv_files(
     """
     csv = named_format(fleet)
     parsed = source.read(names, csv)
-    quarantine.replace(rejected_lines(parsed.where(F.col("reason") != "empty_line"), strict=strict))
+    rejected = rejected_lines(parsed.where(F.col("reason") != "empty_line"), strict=strict)
     counted = with_running_sum(
         parsed.where(F.isnull("reason")),
         "lines_so_far",
@@ -70,18 +66,24 @@ def ingest_csv_files(
         chunk=F.floor(F.col("line_no") / _LINES_PER_CHUNK),
     )
     row_index = (F.col("lines_so_far") - 1).alias("row_index")
-    target.replace(counted.select("file_name", row_index, *csv.columns))
+    run_concurrently(
+        target.spark,
+        lambda: target.replace(counted.select("file_name", row_index, *csv.columns)),
+        lambda: quarantine.replace(rejected),
+    )
 
 
 def audit_lines(lines: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     """The lines of either fleet's files that a typed load cannot take, and why."""
     columns = {**named_format(YELLOW).columns, **named_format(GREEN).columns}
     either_fleet = CsvFormat(columns, by_name=True, undeclared=FieldType.DECIMAL)
-    parsed = stack(
-        parse_lines(lines.where(F.col("file_name").isin(names)), either_fleet, header)
-        for header, names in files_by_header(headers).items()
-    )
-    return rejected_lines(parsed)
+
+    def rejected(header: str | None, names: list[str]) -> DataFrame:
+        parsed = parse_line(F.col("line_text"), either_fleet.fields(header), header)
+        own = spread(lines.where(F.col("file_name").isin(names)), "file_name", "line_no")
+        return rejected_lines(own.withColumn("line", evaluated_once(parsed)).select("*", "line.*"))
+
+    return stack(rejected(header, names) for header, names in files_by_header(headers).items())
 
 
 def csv_reject_audit(spark: SparkSession, data_dir: str) -> DataFrame:

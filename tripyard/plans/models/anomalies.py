@@ -1,9 +1,9 @@
 """Scoring how unlike a normal trip each trip is, to surface meter faults and fraud.
 
-Five signals describe a trip: its distance, duration and fare, its pace, and how far its fare is from
-the fleet's tariff. Their normal level and spread are learnt per route from plausible trips only, so
-faults cannot widen their own yardstick. A route with few trips borrows from the other routes
-between the same boroughs, and those from the whole fleet.
+Five signals describe a trip: its distance, duration and fare, its pace, and how far its fare is
+from the fleet's tariff. Their normal level and spread are learnt per route from plausible trips
+only, so faults cannot widen their own yardstick. A route with few trips borrows from the other
+routes between the same boroughs, and those from the whole fleet.
 """
 
 from collections.abc import Sequence
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tripyard.dataset import all_trips, read_input
 from tripyard.fleets import ROUTE
-from tripyard.operators.frames import join_null_safe, with_finite
+from tripyard.operators.frames import broadcast_if_small, join_null_safe, with_finite
 from tripyard.plans.models.tariff import fit_tariffs, is_plausible, tariff_fare
 from tripyard.plans.models.training import with_minutes
 from tripyard.storage.scratch import materialize
@@ -89,13 +89,14 @@ def _deviation(signal: str) -> Column:
 
 
 def score_trips(trips: DataFrame, zones: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """Every trip with its `anomaly_score`, the `main_signal` behind it, and whether it `is_anomaly`.
+    """Every trip with its `anomaly_score`, the `main_signal` behind it, and `is_anomaly`.
 
     The score is the largest deviation of any signal that the trip has, and null if it has none.
     """
-    measured = with_minutes(with_finite(trips.select(*_TRIP_COLUMNS), "trip_distance", "fare_amount"))
-    measured = _with_signals(measured)
-    compared = join_null_safe(measured, _learn_normals(measured, zones), _ROUTE_KEY, "left")
+    cleaned = with_finite(trips.select(*_TRIP_COLUMNS), "trip_distance", "fare_amount")
+    measured = _with_signals(with_minutes(cleaned))
+    normals = broadcast_if_small(_learn_normals(measured, zones))
+    compared = join_null_safe(measured, normals, _ROUTE_KEY, "left")
     deviations = compared.withColumns({name: _deviation(name) for name in SIGNALS})
     score = F.col("anomaly_score")
     findings = (

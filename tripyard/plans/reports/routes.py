@@ -9,6 +9,7 @@ from tripyard.functions.columns import all_present
 from tripyard.functions.money import whole_cents
 from tripyard.functions.numbers import finite
 from tripyard.functions.times import minutes_between, month_of
+from tripyard.operators.frames import broadcast_if_small
 from tripyard.operators.quantiles import interpolated_quantiles, values_at
 from tripyard.storage.scratch import materialize
 from tripyard.zones import with_zone
@@ -73,7 +74,7 @@ def route_fare_outliers(spark: SparkSession, data_dir: str, min_trips: int = 8)
         .select(*ROUTE, fence.alias("limit"))
     )
     return (
-        fares.join(materialize(limits, "fare-limits"), list(ROUTE))
+        fares.join(broadcast_if_small(materialize(limits, "fare-limits")), list(ROUTE))
         .where(F.col("cents") > F.col("limit"))
         .select(
             *ROUTE,

@@ -41,7 +41,7 @@ def trip_delete_insert(
     trips = read_input(spark, data_dir, "yellow_trips")
     is_new = F.col("source_file") >= first_new_file
     target = scratch_table(spark, "yellow-trips", Layout(YELLOW.pickup, "month"))
-    target.replace(trips.where(~is_new))
+    target.replace(trips.where(~is_new), clustered=True)
     delete_insert(target, trips.where(is_new), YELLOW.pickup)
     return target.read()
 
@@ -58,7 +58,7 @@ def time_interval_refresh(
     """
     trips = read_input(spark, data_dir, "yellow_trips")
     target = scratch_table(spark, "yellow-trips", Layout(YELLOW.pickup, "month"))
-    target.replace(trips)
+    target.replace(trips, clustered=True)
     paid = trips.where(cleaned.contains(YELLOW.pickup) & (finite("total_amount") > 0))
     refresh_interval(target, paid, YELLOW.pickup, cleaned)
     refresh_interval(target, trips.where(F.lit(False)), YELLOW.pickup, withdrawn)
@@ -77,7 +77,7 @@ def staging_truncate_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_trips_view(spark: SparkSession, data_dir: str, view: str = "daily_fares") -> DataFrame:
-    """A view of daily fares, saved over the green trips and read after the yellow ones were added."""
+    """A view of daily fares, saved over the green trips and read after adding the yellow."""
     columns = ("taxi_type", "source_file", "vendor_id", "pickup_datetime", "fare_amount")
     table = scratch_table(spark, "view-source")
     table.replace(fleet_trips(spark, data_dir, GREEN).select(*columns))

@@ -24,6 +24,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # A task that writes to a few partitions keeps a file open for each instead of sorting its rows.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
+    # A run generates more classes than the default of 100, and every stream batch needs them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression costs more than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -45,6 +47,11 @@ def is_local(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
+def core_count(spark: SparkSession) -> int:
+    """How many tasks the application can run at once."""
+    return spark.sparkContext.defaultParallelism
+
+
 def java_class(spark: SparkSession, name: str) -> JavaClass:
     """A class of the session's JVM, for file systems and JDBC, which have no Python API."""
     return getattr(spark.sparkContext._jvm, name)

@@ -16,6 +16,7 @@ from tripyard.functions.columns import evaluated_once
 from tripyard.functions.csv_fields import Field, FieldType, parse_line
 from tripyard.functions.naming import snake_case, snake_case_names
 from tripyard.operators.frames import stack
+from tripyard.session import core_count
 from tripyard.storage import files
 from tripyard.storage.scratch import materialize
 
@@ -92,7 +93,7 @@ class CsvFolder:
         return dict(zip(names, map(self._header, self._paths(names)), strict=True))
 
     def lines(self, names: Sequence[str]) -> DataFrame:
-        """`file_name`, `line_no` and `line_text` of every line below the header, which is line 1."""
+        """`file_name`, `line_no` and `line_text` of every line but the header, line 1."""
         numbered = self._numbered(materialize(self._scan(names), "csv"))
         return numbered.select("file_name", "line_no", "line_text")
 
@@ -119,7 +120,7 @@ class CsvFolder:
         )
         if any(path.endswith(_GZIP_SUFFIX) and files.is_file(self.spark, path) for path in paths):
             # One task has to decompress all of such a file, but every core can share in parsing it.
-            return lines.repartition(self.spark.sparkContext.defaultParallelism, "_serial")
+            return lines.repartition(core_count(self.spark), "_serial")
         return lines
 
     def _numbered(self, lines: DataFrame) -> DataFrame:
@@ -195,7 +196,7 @@ def rejected_lines(parsed: DataFrame, *, strict: bool = False) -> DataFrame:
 
 def part_size(spark: SparkSession, total_lines: int) -> int:
     """The lines per part that keep every core busy, but make no part tiny or huge."""
-    per_core = total_lines // spark.sparkContext.defaultParallelism
+    per_core = total_lines // core_count(spark)
     return min(max(per_core, MIN_LINES_PER_PART), MAX_LINES_PER_PART)
 
 

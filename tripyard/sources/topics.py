@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from tripyard.dataset import MESSAGE_SCHEMA
 from tripyard.functions.times import from_epoch_millis, utc_now
+from tripyard.operators.frames import has_few_splits
+from tripyard.session import core_count
 from tripyard.storage import files
 
 _KAFKA_SCHEME = "kafka://"
@@ -49,17 +51,17 @@ class FolderTopic:
         reader = spark.readStream.schema(MESSAGE_SCHEMA)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        path = files.escape_glob(self.path)
-        if files.is_file(spark, self.path):
-            # A file stream takes a folder or a pattern, but not the plain name of one file.
-            folder, _, name = path.rpartition("/")
-            path = f"{folder}/{{{name}}}"
-        messages = reader.parquet(path)
-        if bookmark is None:
-            return messages
-        backlog_end = F.timestamp_millis(F.lit(self._backlog_end(spark, bookmark)))
-        # Spark applies this filter to the file listing, so the backlog is never opened.
-        return messages.where(F.col("_metadata.file_modification_time") > backlog_end)
+        is_one_file = files.is_file(spark, self.path)
+        folder, slash, name = files.escape_glob(self.path).rpartition("/")
+        # A file stream takes a folder or a pattern, but not the plain name of one file.
+        messages = reader.parquet(folder + slash + (f"{{{name}}}" if is_one_file else name))
+        if bookmark is not None:
+            backlog_end = F.timestamp_millis(F.lit(self._backlog_end(spark, bookmark)))
+            # Spark applies this filter to the file listing, so the backlog is never opened.
+            messages = messages.where(F.col("_metadata.file_modification_time") > backlog_end)
+        if is_one_file and has_few_splits(self.read(spark)):
+            return messages.repartition(core_count(spark), "shard_id", "msg_offset")
+        return messages
 
     def _backlog_end(self, spark: SparkSession, bookmark: str) -> int:
         """When the newest file had been written at the reader's first start, in epoch millis."""
@@ -97,7 +99,7 @@ class KafkaTopic:
         # The connector records its first offsets in the checkpoint, so it needs no bookmark file.
         start = "earliest" if bookmark is None else "latest"
         # Cutting the offsets into a range per core shares out a shard that is busier than the rest.
-        options = {"minPartitions": spark.sparkContext.defaultParallelism, **self._connection()}
+        options = {"minPartitions": core_count(spark), **self._connection()}
         reader = spark.readStream.format("kafka").options(**options)
         return from_kafka_records(reader.load(subscribe=self.name, startingOffsets=start))
 

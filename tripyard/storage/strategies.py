@@ -11,32 +11,42 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripyard.functions.columns import all_of
-from tripyard.operators.frames import conform_to, join_null_safe
+from tripyard.operators.frames import MAX_BROADCAST_ROWS, conform_to, join_null_safe
 from tripyard.periods import Interval
 from tripyard.storage.table import Table
 
 # Takes the stored and the incoming row of one key, as structs, and gives the columns to set.
 Merge = Callable[[Column, Column], dict[str, Column]]
 
-# The key hashes of this many rows take 8 MB.
-MAX_BROADCAST_KEYS = 1_000_000
 
+def new_rows(table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key the table lacks, nulls being equal.
 
-def insert_new(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
-    """Append the rows whose key the table lacks, nulls being equal. Stored rows never change.
-
-    A small batch is looked up by broadcasting its keys, so that the table is only scanned. A large
-    one is shuffled together with the stored keys.
+    If few of them fall in stored partitions, the hashes of their keys are broadcast, so that the
+    table is only scanned. Otherwise the stored keys are shuffled together with the rows.
     """
     table.recover()
-    if table.partitions():
-        batch = table.rows_per_partition(rows)
-        stored = table.read(batch).select(*keys)
-        if sum(batch.values()) <= MAX_BROADCAST_KEYS:
-            hashes = F.broadcast(rows.select(F.xxhash64(*keys).alias("_hash")).distinct())
-            stored = stored.join(hashes, F.xxhash64(*keys) == F.col("_hash"), "left_semi")
-        rows = _without_keys(rows, stored)
-    table.append(rows)
+    touched, contenders = _overlap(table, rows)
+    if not touched:
+        return rows
+    stored = table.read(touched).select(*keys)
+    if contenders <= MAX_BROADCAST_ROWS:
+        hashes = table.within(rows, touched).select(F.xxhash64(*keys).alias("_hash")).distinct()
+        stored = stored.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_hash"), "left_semi")
+    return _without_keys(rows, stored)
+
+
+def insert_new(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
+    """Append the `new_rows`. Stored rows never change."""
+    table.append(new_rows(table, rows, keys))
+
+
+def _overlap(table: Table, rows: DataFrame) -> tuple[set[str], int]:
+    """The stored partitions that some of the rows fall in, and the number of those rows."""
+    stored = table.partitions()
+    incoming = table.rows_per_partition(rows) if stored else {}
+    touched = stored.intersection(incoming)
+    return touched, sum(incoming[label] for label in touched)
 
 
 def _without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -80,14 +90,21 @@ def _merged(
 def delete_insert(table: Table, rows: DataFrame, key: str) -> None:
     """Delete the stored rows whose `key` occurs in `rows`, then insert all of `rows`.
 
-    As in SQL, a null key matches nothing.
+    As in SQL, a null key matches nothing. If few of the rows fall in stored partitions, their keys
+    are broadcast and no stored row is shuffled.
     """
     table.recover()
-    if not table.partitions():
+    touched, contenders = _overlap(table, rows)
+    if not touched:
         table.append(rows)
-    elif touched := table.partitions_of(rows):
-        kept = _without_keys(table.read(touched), rows.select(key).where(F.isnotnull(key)))
-        table.rewrite_partitions(kept.unionByName(rows), touched)
+        return
+    keys = table.within(rows, touched).select(key).where(F.isnotnull(key))
+    if contenders <= MAX_BROADCAST_ROWS:
+        kept = table.read(touched).join(F.broadcast(keys.distinct()), key, "left_anti")
+        table.rewrite_partitions(table.cluster(rows).unionByName(kept), touched, clustered=True)
+    else:
+        kept = _without_keys(table.read(touched), keys)
+        table.rewrite_partitions(rows.unionByName(kept), touched)
 
 
 def replace_where(
@@ -102,7 +119,7 @@ def replace_where(
         table.append(rows)
         return
     kept = table.read(partitions).where(~outdated.eqNullSafe(True))
-    table.rewrite_partitions(kept.unionByName(rows), partitions)
+    table.rewrite_partitions(table.cluster(rows).unionByName(kept), partitions, clustered=True)
 
 
 def refresh_interval(table: Table, rows: DataFrame, column: str, window: Interval) -> None:

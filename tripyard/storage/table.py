@@ -41,11 +41,13 @@ class Layout:
 
     def label(self) -> Column:
         """The label of each row's partition."""
-        text = F.expr(self.source).cast("string")
+        value = F.expr(self.source)
         if self.grain:
-            text = F.substring(text, 1, GRAIN_WIDTHS[self.grain])
+            # A date is quicker to print than a time.
+            printed = value if self.grain == "hour" else value.cast("date")
+            text = F.substring(printed.cast("string"), 1, GRAIN_WIDTHS[self.grain])
         else:
-            text = F.when(text != "", text)
+            text = F.nullif(value.cast("string"), F.lit(""))
         return F.coalesce(text, F.lit(_NO_VALUE))
 
     def label_of(self, value: object) -> str:
@@ -100,12 +102,21 @@ class Table:
         """The labels of the partitions that `rows` belong to."""
         if not self.layout:
             return {_WHOLE_TABLE}
-        return {row[0] for row in rows.select(self.layout.label()).distinct().collect()}
+        return {row[0] for row in rows.select(self._label()).distinct().collect()}
 
     def rows_per_partition(self, rows: DataFrame) -> dict[str, int]:
         """How many of `rows` belong to each partition, by its label."""
-        label = self.layout.label() if self.layout else F.lit(_WHOLE_TABLE)
-        return dict(rows.groupBy(label).count().collect())
+        return dict(rows.groupBy(self._label()).count().collect())
+
+    def within(self, rows: DataFrame, partitions: Collection[str]) -> DataFrame:
+        """Those of `rows` that belong to one of the partitions."""
+        return rows.where(self._label().isin(list(partitions)))
+
+    def cluster(self, rows: DataFrame) -> DataFrame:
+        """Bring each partition's rows together, in as many tasks as their size calls for."""
+        if not self.layout:
+            return rows
+        return rows.withColumn(_PART, self._label()).hint("rebalance", _PART).drop(_PART)
 
     def partitions_in(self, *windows: Interval) -> set[str]:
         """The labels of the written partitions whose period may overlap one of the windows."""
@@ -152,7 +163,9 @@ class Table:
         self.recover()
         self._overwrite(rows, partitions, clustered)
 
-    def rewrite_partitions(self, rows: DataFrame, partitions: Collection[str]) -> None:
+    def rewrite_partitions(
+        self, rows: DataFrame, partitions: Collection[str], *, clustered: bool = False
+    ) -> None:
         """Like `overwrite_partitions`, for rows computed from the table after `recover`.
 
         Spark swaps partitions one by one, so a stop in between would lose rows that exist nowhere
@@ -160,7 +173,7 @@ class Table:
         staged copy, and the next writer finishes the swap if this one does not.
         """
         with staging_folder(self.spark, self.path) as staged:
-            self._write(rows, staged, "append", clustered=False)
+            self._write(rows, staged, "append", clustered)
             labels = sorted({*partitions, *self._folders(staged)})
             pending = {"folder": staged.rpartition("/")[2], "partitions": labels}
             files.write_note(self.spark, f"{self.path}/pending.json", json.dumps(pending))
@@ -173,6 +186,9 @@ class Table:
             self._overwrite(staged, pending["partitions"], clustered=True)
             files.write_note(self.spark, f"{self.path}/pending.json", "")
 
+    def _label(self) -> Column:
+        return self.layout.label() if self.layout else F.lit(_WHOLE_TABLE)
+
     def _read_json(self, name: str) -> dict | None:
         text = files.read_note(self.spark, f"{self.path}/{name}")
         return json.loads(text) if text else None
@@ -208,11 +224,9 @@ class Table:
         schema = self.schema
         if sorted(rows.columns) != sorted(schema.names):
             raise ValueError(f"{self.path} has the columns {schema.names}, not {rows.columns}")
-        rows = rows.to(schema)
+        rows = (rows if clustered else self.cluster(rows)).to(schema)
         if self.layout:
-            rows = rows.withColumn(_PART, self.layout.label())
-            # Unlike a repartition, a rebalance splits a partition that is too large for one task.
-            writer = (rows if clustered else rows.hint("rebalance", _PART)).write.partitionBy(_PART)
+            writer = rows.withColumn(_PART, self._label()).write.partitionBy(_PART)
         else:
             writer = rows.write
         if mode == "append":

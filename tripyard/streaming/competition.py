@@ -32,8 +32,8 @@ def keep_competing_pickups(job: StreamJob, yellow: Topic, green: Topic) -> Table
     result.create_if_absent(_RESULT_SCHEMA)
 
     def periods_near(rows: DataFrame) -> set[str]:
-        ends = (plus_seconds("pickup_datetime", shift) for shift in (-RADIUS_SECONDS, RADIUS_SECONDS))
-        return pickups.partitions_of(rows.select(F.explode(F.array(*ends)).alias("pickup_datetime")))
+        ends = [plus_seconds("pickup_datetime", side * RADIUS_SECONDS) for side in (-1, 1)]
+        return pickups.partitions_of(rows.select(F.explode(F.array(ends)).alias("pickup_datetime")))
 
     def recount(batch: DataFrame, _: int) -> None:
         insert_new(pickups, batch, ["taxi_type", "shard_id", "msg_offset"])
@@ -44,6 +44,7 @@ def keep_competing_pickups(job: StreamJob, yellow: Topic, green: Topic) -> Table
             rides, rivals, "yellow_pickups", "pu_location_id", "pickup_datetime", RADIUS_SECONDS
         )
         result.overwrite_partitions(counted, changed)
+        job.copy_changes("competing_pickups", counted, ["msg_offset", "shard_id"])
 
     both = stack(
         job.rides(topic, fleet).select(F.lit(fleet.name).alias("taxi_type"), *_PICKUP_COLUMNS)
@@ -54,7 +55,7 @@ def keep_competing_pickups(job: StreamJob, yellow: Topic, green: Topic) -> Table
 
 
 def stream_competing_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ride of the stored green topic, with the yellow pickups close to it in place and time."""
+    """Each ride of the stored green topic, with the yellow pickups near it in place and time."""
     with scratch_job(spark, "competing-pickups") as job:
         table = keep_competing_pickups(
             job, stored_topic(data_dir, YELLOW), stored_topic(data_dir, GREEN)

@@ -9,7 +9,6 @@ from tripyard.functions.columns import all_present
 from tripyard.operators.frames import stack, with_finite
 from tripyard.sources.topics import Topic
 from tripyard.storage import files
-from tripyard.storage.strategies import insert_new
 from tripyard.storage.table import Table
 from tripyard.streaming.job import StreamJob, scratch_job, stored_topic
 from tripyard.streaming.messages import message_columns
@@ -29,41 +28,28 @@ def copy_green_rides(job: StreamJob, topic: Topic) -> Table:
 
 
 def copy_distinct_rides(job: StreamJob, topic: Topic) -> Table:
-    """Append each yellow ride the first time that its exact payload is seen.
-
-    The table itself remembers what was seen, so a retry is caught however late it comes and the
-    stream keeps no state. Equal payloads have equal pickups, so only their partitions are searched.
-    """
+    """Append each yellow ride the first time that its exact payload is seen."""
     rides = job.rides(topic, YELLOW)
     rides = rides.select("payload", "pickup_datetime", "pu_location_id", "total_amount")
-    table = job.table("distinct_rides", "pickup_datetime")
-    table.create_if_absent(rides.schema)
-    job.for_each_batch(
-        "distinct_rides", rides, lambda batch, _: insert_new(table, batch.distinct(), ["payload"])
-    )
-    return table
+    # The payload decides all other columns, so whole rows are compared.
+    return job.append_unseen("distinct_rides", rides, rides.columns, "pickup_datetime")
 
 
 def ingest_landing_files(
     job: StreamJob, inbox: str, fleet: Fleet = YELLOW, files_per_batch: int | None = None
 ) -> Table:
-    """Watch a folder for a fleet's Parquet files, and append the trips not stored before."""
+    """Watch a folder for a fleet's Parquet files, and append the trips not stored before.
+
+    A row that does not name its own `source_file` gets the name of the file that it came in.
+    """
     reader = job.spark.readStream.schema(SCHEMAS[f"{fleet.name}_trips"])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     landed = reader.option("recursiveFileLookup", True).parquet(files.escape_glob(inbox))
-    trips = fleet.to_common(landed.withColumn("source_file", files.entry_name(job.spark, inbox)))
-    trips = with_finite(trips.where(all_present("pickup_datetime", "vendor_id")), "trip_distance")
-    trips = trips.select(*STAGING_KEY, "source_file")
-    table = job.table("trips", "pickup_datetime")
-    table.create_if_absent(trips.schema)
-
-    def add_new_trips(batch: DataFrame, _: int) -> None:
-        first_seen = batch.groupBy(*STAGING_KEY).agg(F.min("source_file").alias("source_file"))
-        insert_new(table, first_seen, STAGING_KEY)
-
-    job.for_each_batch("trips", trips, add_new_trips)
-    return table
+    source_file = F.coalesce("source_file", files.entry_name(job.spark, inbox)).alias("source_file")
+    trips = fleet.to_common(landed).where(all_present("pickup_datetime", "vendor_id"))
+    trips = with_finite(trips.select(*STAGING_KEY, source_file), "trip_distance")
+    return job.append_unseen("trips", trips, STAGING_KEY, "pickup_datetime")
 
 
 def stream_yellow_pass_through(spark: SparkSession, data_dir: str) -> DataFrame:

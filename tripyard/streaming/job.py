@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import KW_ONLY, dataclass
+from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,13 +12,14 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tripyard.dataset import input_path
 from tripyard.fleets import Fleet
+from tripyard.operators.dedup import one_per_key
 from tripyard.session import cached
 from tripyard.sources.database import Database
 from tripyard.sources.topics import FolderTopic, Topic
 from tripyard.storage.scratch import new_folder
-from tripyard.storage.strategies import upsert
+from tripyard.storage.strategies import new_rows, upsert
 from tripyard.storage.table import Layout, Table
-from tripyard.streaming.messages import NO_PICKUP_TIME, decode
+from tripyard.streaming.messages import NO_PICKUP_TIME, decode, is_plain_ride
 
 logger = logging.getLogger(__name__)
 
@@ -37,8 +39,8 @@ class StreamJob:
     Attributes:
         continuous: Go on after catching up, and save the progress every ten seconds.
         from_latest: Leave out what is on a topic when the job first starts.
-        keeps_dead_letters: Store the unusable messages. That reads the topic a second time, so of
-            several jobs on one topic only one should do it.
+        keeps_dead_letters: Store the unusable messages. That scans the topic a second time, so of
+            several jobs on one topic only one need do it.
         grain: The period that one partition of a result table covers, and so the least that an
             update rewrites.
         database: Where to keep a copy of the job's result, in a table of the same name.
@@ -81,30 +83,38 @@ class StreamJob:
     def rides(self, topic: Topic, fleet: Fleet, *, needs_pickup: bool = True) -> DataFrame:
         """The decoded rides on a topic, as a stream. Other messages go to the dead letters."""
         bookmark = f"{self.folder}/checkpoints/{fleet.name}_start" if self.from_latest else None
-        messages = decode(topic.subscribe(self.spark, bookmark), fleet)
+        messages = topic.subscribe(self.spark, bookmark)
+        is_usable = F.isnull("reason")
         if not needs_pickup:
-            messages = messages.withColumn("reason", F.nullif("reason", F.lit(NO_PICKUP_TIME)))
+            is_usable |= F.col("reason") == NO_PICKUP_TIME
         if self.keeps_dead_letters:
-            unusable = messages.where(F.isnotnull("reason")).select(*_DEAD_LETTER_COLUMNS)
-            self._append_files(f"{fleet.name}_dead_letters", unusable)
-        return messages.where(F.isnull("reason")).drop("reason")
+            unusable = decode(messages.where(~is_plain_ride(fleet)), fleet).where(~is_usable)
+            self._append_files(f"{fleet.name}_dead_letters", unusable.select(*_DEAD_LETTER_COLUMNS))
+        return decode(messages, fleet).where(is_usable).drop("reason")
 
     def append(self, name: str, stream: DataFrame) -> Table:
         """Append a stream to a table, which takes each batch exactly once."""
-
-        def copy(rows: DataFrame, batch_id: int) -> None:
-            # The id lasts as long as the checkpoint, so a job that starts afresh is no replay.
-            query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-            self.database.append_once(rows, name, f"{query_id}/{batch_id}")
-
         if self.database:
-            self.for_each_batch(f"{name}_database", stream, copy)
+            self.for_each_batch(f"{name}_database", stream, partial(self._copy_additions, name))
         return self._append_files(name, stream)
 
-    def _append_files(self, name: str, stream: DataFrame) -> Table:
-        table = self.table(name)
+    def append_unseen(
+        self, name: str, stream: DataFrame, keys: Sequence[str], time_column: str
+    ) -> Table:
+        """Append the first row of each key to a table; within a batch, the lowest is the first.
+
+        The table itself remembers what was seen, so a copy is caught however late it comes and the
+        stream keeps no state. Equal keys must have equal times, as only their period is searched.
+        """
+        table = self.table(name, time_column)
         table.create_if_absent(stream.schema)
-        self._start(name, stream.writeStream.format("parquet").option("path", table.data_path))
+
+        def write(batch: DataFrame, batch_id: int) -> None:
+            unseen = new_rows(table, one_per_key(batch, keys), keys)
+            self._copy_additions(name, unseen, batch_id)
+            table.append(unseen)
+
+        self.for_each_batch(name, stream, write)
         return table
 
     def upsert(
@@ -119,8 +129,7 @@ class StreamJob:
 
         def write(changed: DataFrame, _: int) -> None:
             upsert(table, changed, keys)
-            if self.database:
-                self.database.upsert(changed, name, keys)
+            self.copy_changes(name, changed, keys)
 
         self.for_each_batch(name, results, write, "update")
         return table
@@ -140,6 +149,25 @@ class StreamJob:
 
         self._start(name, stream.writeStream.outputMode(mode).foreachBatch(write_cached))
 
+    def copy_changes(
+        self, name: str, rows: DataFrame, keys: Sequence[str], withdrawn: DataFrame | None = None
+    ) -> None:
+        """Upsert result rows into the job's database, if it has one."""
+        if self.database:
+            self.database.upsert(rows, name, keys, withdrawn)
+
+    def _copy_additions(self, name: str, rows: DataFrame, batch_id: int) -> None:
+        if self.database:
+            # The id lasts as long as the checkpoint, so a job that starts afresh is no replay.
+            query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+            self.database.append_once(rows, name, f"{query_id}/{batch_id}")
+
+    def _append_files(self, name: str, stream: DataFrame) -> Table:
+        table = self.table(name)
+        table.create_if_absent(stream.schema)
+        self._start(name, stream.writeStream.format("parquet").option("path", table.data_path))
+        return table
+
     def _start(self, name: str, writer: DataStreamWriter) -> None:
         if self.continuous:
             writer = writer.trigger(processingTime=CHECKPOINT_INTERVAL)

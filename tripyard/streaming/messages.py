@@ -7,7 +7,7 @@ from tripyard.fleets import GREEN, YELLOW, Fleet
 from tripyard.functions.columns import any_of, evaluated_once
 from tripyard.functions.json_records import ANY_OBJECT, holds_string, parse_as, record_type
 from tripyard.functions.naming import snake_case
-from tripyard.functions.times import from_epoch_millis, parse_time
+from tripyard.functions.times import SURE_TIME_PATTERN, from_epoch_millis, parse_time
 
 # The keys of each fleet's message, in order, and their types.
 MESSAGE_FIELDS = {
@@ -35,6 +35,14 @@ NO_PICKUP_TIME = "no_pickup_time"
 # The epoch milliseconds of the years 1 to 9999.
 _MILLIS_RANGE = (-62_135_596_800_000, 253_402_300_799_999)
 
+# How publishers write a value of each type. Every such value is a valid one, pickup times included.
+_WHOLE = r"(?:[1-9]\d{0,13}|0)"
+_USUAL_VALUES = {
+    "bigint": _WHOLE,
+    "double": rf"-?{_WHOLE}\.\d{{1,20}}",
+    "string": f'"{SURE_TIME_PATTERN}"',
+}
+
 
 def message_columns(fleet: Fleet) -> list[str]:
     """The names that a message's fields have as columns."""
@@ -47,6 +55,15 @@ def encode(rides: DataFrame, fleet: Fleet) -> DataFrame:
     return rides.select(F.to_json(fields, {"ignoreNullFields": "false"}).alias("payload"))
 
 
+def is_plain_ride(fleet: Fleet) -> Column:
+    """Whether a `payload` is a ride in just the form that publishers write; never null.
+
+    This costs a quarter of `decode`, which has the last word on all other payloads.
+    """
+    members = (f'"{key}": ?{_USUAL_VALUES[kind]}' for key, kind in MESSAGE_FIELDS[fleet].items())
+    return F.col("payload").rlike(rf"^\{{{', ?'.join(members)}\}}\z").eqNullSafe(True)
+
+
 def decode(messages: DataFrame, fleet: Fleet) -> DataFrame:
     """Add the `message_columns`, `pickup_datetime` and `reason` to messages, streamed or not.
 

@@ -54,8 +54,7 @@ def keep_sessions(
         around = _days_covered(superseded, "window_start", "window_end")
         days = merge_intervals([*changed_days, *around])
         recut = cut(cells.read(cells.partitions_in(*days))).where(affected)
-        if job.database:
-            job.database.upsert(recut, "sessions", ["window_start", *_KEYS], withdrawn=superseded)
+        job.copy_changes("sessions", recut, ["window_start", *_KEYS], withdrawn=superseded)
         replace_where(sessions, recut, affected, sessions.partitions_in(*days))
 
     stream = session_cells(job.rides(topic, GREEN), "pickup_datetime", _KEYS, gap_seconds)

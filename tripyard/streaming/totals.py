@@ -15,7 +15,7 @@ from tripyard.storage.table import Layout, Table
 from tripyard.streaming.job import StreamJob, scratch_job, stored_topic
 from tripyard.streaming.windows import ALLOWANCE_SECONDS
 
-_OFFSETS_PER_CHUNK = 100_000
+_OFFSETS_PER_CHUNK = 20_000
 
 _DAILY_SCHEMA = "pickup_date date, num_trips bigint, revenue_cents double, batch_id bigint"
 _LAG_SCHEMA = """
@@ -85,6 +85,7 @@ class RideLedger:
                 F.count("*").alias("num_trips"), F.sum(cents("total_amount")).alias("revenue_cents")
             )
             accumulate(self.totals, increments, "pickup_date", batch_id)
+            self.job.copy_changes("ledger_totals", self.totals.read(), ["pickup_date"])
             if after_write:
                 after_write(batch_id)
 
@@ -124,6 +125,7 @@ def keep_lag_audit(job: StreamJob, topic: Topic) -> Table:
             F.max(pickup).alias("newest_millis"),
         )
         accumulate(audit, increments, "shard_id", batch_id, ["max_lag_millis", "newest_millis"])
+        job.copy_changes("shard_lag", audit.read(), ["shard_id"])
 
     rides = job.rides(topic, YELLOW).select("shard_id", "msg_offset", pickup)
     job.for_each_batch("shard_lag", rides, add_batch)
@@ -138,7 +140,7 @@ def stream_zone_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_out_of_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per shard of the stored yellow topic: the rides out of order, those late, and the worst lag."""
+    """Per shard of the stored yellow topic: rides out of order, those late, and the worst lag."""
     with scratch_job(spark, "shard-lag") as job:
         table = keep_lag_audit(job, stored_topic(data_dir, YELLOW))
     return table.read().drop("newest_millis", "batch_id")
