@@ -91,7 +91,7 @@ _CSV_FILES = {
 
 
 def _messages(payloads):
-    return [(7, 5 * offset, after(86_400 * 3 + offset), text) for offset, text in enumerate(payloads)]
+    return [(7, 5 * place, after(86_400 * 3 + place), text) for place, text in enumerate(payloads)]
 
 
 def _odd_payloads(payload):
@@ -109,13 +109,15 @@ def _odd_payloads(payload):
 
 _RECORD = {"VendorID": 1, "fare_amount": 5, "tpep_pickup_datetime": "2025-03-09 02:30:00"}
 _MISTYPED = {"VendorID": 1.0, "fare_amount": "5", "tpep_pickup_datetime": "2025-02-30 00:00:00"}
-_FULL = json.dumps([_RECORD, _MISTYPED, {}, {"tip_amount": True, "trip_distance": [1], "new": None}])
+_UNEXPECTED = {"tip_amount": True, "trip_distance": [1], "new": None}
+_FULL = json.dumps([_RECORD, _MISTYPED, {}, _UNEXPECTED])
 
 
 def _page(found, *docs):
     return json.dumps({"numFound": found, "docs": list(docs)})
 
 
+_OLDER_COPY = {"key": "/works/odd", "title": "older"}
 _ODD_BOOK = {
     "key": "/works/odd",
     "title": 5,
@@ -173,7 +175,7 @@ AWKWARD_ROWS = {
         *((10**12, 1, 200, '[{"vendorid": 1}]'), (10**12, 2, 200, "[]")),
     ],
     "book_pages": [
-        (901, "odd", 0, _page(250, {"key": "/works/odd", "title": "older"}, _ODD_BOOK, 7, None, [])),
+        (901, "odd", 0, _page(250, _OLDER_COPY, _ODD_BOOK, 7, None, [])),
         (901, "odd", 50, _page(250, {"key": 7}, {"key": "/WORKS/ODD"}, {"key": ""})),
         (901, "odd", 200, '{"numFound": 250, "docs": {}}'),
         (901, "odd", 300, _page(250)),

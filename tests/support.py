@@ -3,6 +3,7 @@
 import json
 import math
 import shutil
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -134,6 +135,17 @@ def assert_matches_sql(frame, connection, statement):
     assert_same_rows(frame.collect(), answer.fetchall())
 
 
+def run_cases_together(request, parameter, run):
+    """For a module's fixture: a finished future of `run` for each selected case that uses it.
+
+    Small Spark jobs leave most cores idle, so several cases take little longer than one.
+    """
+    users = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    cases = [item.callspec.params[parameter] for item in users if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        return {case: pool.submit(run, case) for case in cases}
+
+
 def plan_of(frame):
     """The physical plan as text, with nothing abbreviated."""
     describe = frame.sparkSession.sparkContext._jvm.PythonSQLUtils.explainString

@@ -30,7 +30,8 @@ def test_numbered_pages_are_fetched_in_waves_until_each_feed_ends(spark, destina
     names = enumerate(["long", "short", "broken"])
     feeds = [(number, name + "/{page}/{page_size}") for number, name in names]
     feeds = literal_rows(spark, feeds, "feed_id bigint, url string")
-    load_trip_pages(pages.fetch_numbered_pages(feeds, fetch, page_size=2, concurrency=2), destination)
+    fetched = pages.fetch_numbered_pages(feeds, fetch, page_size=2, concurrency=2)
+    load_trip_pages(fetched, destination)
 
     loaded = destination.table("trips").read()
     assert rows_of(loaded.groupBy("feed_id").count()) == [(0, 26), (1, 2)]
@@ -41,7 +42,8 @@ def test_numbered_pages_are_fetched_in_waves_until_each_feed_ends(spark, destina
 def test_offset_pages_follow_the_announced_total(spark, tmp_path):
     for query, total in (("a+b", 5), ("c", 2)):
         for offset in range(0, 8, 2):
-            (tmp_path / f"{query}-{offset}-2").write_text(json.dumps({"numFound": total, "docs": []}))
+            body = json.dumps({"numFound": total, "docs": []})
+            (tmp_path / f"{query}-{offset}-2").write_text(body)
     searches = literal_rows(spark, [(1, "a b"), (2, "c")], "search_id bigint, search_text string")
     url = tmp_path.as_uri() + "/{query}-{offset}-{limit}"
     fetched = pages.fetch_offset_pages(searches, url, page_size=2, concurrency=2)
@@ -76,7 +78,8 @@ def test_colliding_field_names_fail_the_load_and_are_recorded(spark, destination
 def test_a_later_audit_goes_on_from_the_stored_one(spark, tmp_path):
     audit = Table(spark, tmp_path)
     audit_feeds(trip_pages(spark, feed_1=[{"a": 1}]), audit)
-    audit_feeds(trip_pages(spark, feed_1=[{"a": 1}], feed_2=[{"a": 2}], feed_3=[{"a": 3, "b": None}]), audit)
+    later = trip_pages(spark, feed_1=[{"a": 1}], feed_2=[{"a": 2}], feed_3=[{"a": 3, "b": None}])
+    audit_feeds(later, audit)
     versions = rows_of(audit.read(), "feed_id", "new_fields", "schema_version")
     assert versions == [(1, 1, 1), (2, 0, 1), (3, 1, 2)]
 
@@ -92,15 +95,18 @@ def test_new_fields_become_columns_and_tables_and_a_new_schema_version(spark, de
 
     prizes = [{"name": "Quill", "years": [[1990, 1991]]}]
     first_id = load({"key": "a"})
-    load({"key": "a", "pageCount": 3, "prizes": prizes}, {"key": "b", "pageCount": 1.5}, {"title": "?"})
+    extended = [{"key": "a", "pageCount": 3, "prizes": prizes}, {"key": "b", "pageCount": 1.5}]
+    load(*extended, {"title": "?"})
     assert stored("books", "key", "page_count") == [("a", 3.0), ("b", 1.5)]
     assert stored("books__prizes", "_parent_id") == first_id
     assert stored("books__prizes__years", "_parent_id") == stored("books__prizes", "_row_id")
     assert stored("books__prizes__years__value", "_list_index", "value") == [(0, 1990), (1, 1991)]
-    assert stored("load_rejects", "reason", "text") == [("no_key", '{"title":"?"}'), ("unreadable_page", "<html>")]
+    rejects = stored("load_rejects", "reason", "text")
+    assert rejects == [("no_key", '{"title":"?"}'), ("unreadable_page", "<html>")]
     assert stored("load_searches", "absent_pages", "unreadable_pages") == [(1, 1)]
 
     assert load({"key": "a"}) == first_id
     assert stored("books__prizes") == []
     history = destination.bookkeeping("history").read().orderBy("loaded_at").collect()
-    assert [(entry.schema_version, entry.row_counts["books"]) for entry in history] == [(1, 1), (2, 2), (1, 1)]
+    versions_and_books = [(entry.schema_version, entry.row_counts["books"]) for entry in history]
+    assert versions_and_books == [(1, 1), (2, 2), (1, 1)]

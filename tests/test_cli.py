@@ -70,13 +70,15 @@ def test_files_reach_the_report_and_the_database(spark, run, inbox, capsys):
     assert "222" in capsys.readouterr().out
 
     run("load-database --source @layers/daily_report --table report_copy --chunk-rows 1")
-    assert rows_of(session_database(spark).read_table(spark, "report_copy"), "total_trips") == [(2,)]
+    copy = session_database(spark).read_table(spark, "report_copy")
+    assert rows_of(copy, "total_trips") == [(2,)]
 
 
 def test_csv_files_are_backfilled_and_landed(run, stored, inbox):
     months = "--first 2025-01 --last 2025-02 --taxi-types green"
     run(f"backfill --source @inbox --destination @tables {months} --output @counts")
-    assert stored("counts", "status", "rejected", "inserted") == [("loaded", 1, 1), ("missing", 0, 0)]
+    counts = stored("counts", "status", "rejected", "inserted")
+    assert counts == [("loaded", 1, 1), ("missing", 0, 0)]
     year = "--taxi-type green --year 2025"
     run(f"land-csv-folder --source @inbox {year} --destination @lake --output @landed")
     assert stored("landed", "file_month", "landed_lines")[:2] == [("2025-01", 2), ("2025-02", 0)]
@@ -100,7 +102,8 @@ def test_a_failed_walk_through_the_trip_api_keeps_the_old_table(run, stored, tmp
 
 
 def test_a_lost_page_of_the_book_api_keeps_the_old_tables(run, stored, tmp_path):
-    (tmp_path / "owls-0").write_text(json.dumps({"numFound": 1, "docs": [{"key": "a", "ia": ["x"]}]}))
+    page = {"numFound": 1, "docs": [{"key": "a", "ia": ["x"]}]}
+    (tmp_path / "owls-0").write_text(json.dumps(page))
     command = "load-book-api --url file://@{query}-{offset} --destination @api --searches"
     run(f"{command} owls")
     with pytest.raises(ConnectionError, match="bats"):

@@ -46,7 +46,8 @@ def test_the_census_finds_every_value_at_any_depth(spark, values):
 
 def test_only_objects_on_readable_pages_are_documents(spark):
     unreadable = [None, "", "[]", '"docs"', '{"docs": {"a": {}}}', '{"docs": [{"a": NaN}]}']
-    pages = pages_of(spark, *unreadable, '{"docs": [7, [{"a": 1}], {"a__b": 1.0, "a": {"b": 1e3}}]}')
+    mixed = '{"docs": [7, [{"a": 1}], {"a__b": 1.0, "a": {"b": 1e3}}]}'
+    pages = pages_of(spark, *unreadable, mixed)
     assert rows_of(path_census(pages, "body", "docs")) == [
         ("a", "object", 1, 1),
         ("a__b", "float", 2, 1),

@@ -21,7 +21,8 @@ def boroughs(duck):
 
 
 def test_fare_quantiles_are_fares_of_nearly_the_right_rank(spark, data_dir, duck):
-    groups = {(fleet, month): fares for fleet, month, fares in duck.execute(duckdb_sql.SORTED_MONTHLY_FARES).fetchall()}
+    months = duck.execute(duckdb_sql.SORTED_MONTHLY_FARES).fetchall()
+    groups = {(fleet, month): fares for fleet, month, fares in months}
     found = estimates.approx_fare_quantiles(spark, data_dir).collect()
     assert len(found) == len(groups)
     for fleet, month, trips, *quantiles in found:
@@ -68,7 +69,8 @@ def test_fastest_paths_equal_those_of_dijkstra(spark, data_dir, edges):
                 for target, cost in onward[zone]:
                     heapq.heappush(frontier, (seconds + cost, legs + 1, target))
         del expected[start, start]
-    assert {row[:2]: row[2:] for row in network.zone_fastest_paths(spark, data_dir).collect()} == expected
+    found = network.zone_fastest_paths(spark, data_dir).collect()
+    assert {row[:2]: row[2:] for row in found} == expected
 
 
 def test_no_move_or_merger_improves_the_communities(spark, data_dir, edges, boroughs):
@@ -92,7 +94,8 @@ def test_no_move_or_merger_improves_the_communities(spark, data_dir, edges, boro
 
     weights, strengths = between(community, community)
     pulls, own = between({zone: zone for zone in community}, community)
-    assert {row.location_id: row.trips for row in found} == {z: round(s * total) for z, s in own.items()}
+    trips_of = {zone: round(share * total) for zone, share in own.items()}
+    assert {row.location_id: row.trips for row in found} == trips_of
     assert all(community[name] == name <= zone for zone, name in community.items())
     assert modularity(community) >= modularity(boroughs)
     for a, b in combinations(strengths, 2):

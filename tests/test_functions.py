@@ -70,11 +70,13 @@ def test_times_ignore_the_daylight_saving_gap_of_the_session(evaluate):
     assert evaluate(time_text, "timestamp_ntz", [skipped]) == ["2025-03-09 02:30:00"]
     assert evaluate(hour_start, "timestamp_ntz", [skipped]) == [datetime(2025, 3, 9, 2)]
     assert evaluate(epoch_millis, "timestamp_ntz", [skipped]) == [1_741_487_400_500]
-    assert evaluate(from_epoch_millis, "bigint", [1_741_487_400_000]) == [datetime(2025, 3, 9, 2, 30)]
+    whole_second = skipped.replace(microsecond=0)
+    assert evaluate(from_epoch_millis, "bigint", [1_741_487_400_000]) == [whole_second]
 
 
 def test_epoch_millis_rounds_down_before_1970(evaluate):
-    assert evaluate(epoch_millis, "timestamp_ntz", [datetime(1969, 12, 31, 23, 59, 59, 999_500)]) == [-1]
+    just_before = datetime(1969, 12, 31, 23, 59, 59, 999_500)
+    assert evaluate(epoch_millis, "timestamp_ntz", [just_before]) == [-1]
 
 
 def test_parse_time_takes_only_real_times_in_the_exact_format(evaluate):
@@ -116,7 +118,7 @@ def test_a_line_is_read_alike_with_and_without_quotes(evaluate):
     """Quotes send a line past the whole-line match to be examined field by field."""
     days = [f"{y}-{m:02d}-{d:02d}" for y, m, d in product((2024, 2025), range(14), (0, 29, 30, 31))]
     records = [(f"{day} 23:59:59", "007", "-0.10", "null") for day in days]
-    records += [("", count, "9" * digits, "") for count in ("9" * 9, "9" * 10) for digits in (18, 400)]
+    records += [("", "9" * short, "9" * long, "") for short, long in product((9, 10), (18, 400))]
     kinds = (FieldType.TIME, FieldType.INTEGER, FieldType.DECIMAL, FieldType.TEXT)
     fields = [Field(kind.name, kind) for kind in kinds]
 
@@ -152,7 +154,8 @@ def test_conform_coerces_nothing(evaluate):
 def test_a_mistyped_field_is_null_and_spares_its_neighbours(evaluate):
     values = ["7", "7.0", '"7"', '""', "[7]", '{"b": 2}', str(2**63), "null"]
     texts = [f'[{{"a": {value}, "b": 1}}, {{"A": 1}}]' for value in values]
-    parsed = evaluate(lambda text: parse_as(text, "array<struct<a: long, b: int>>"), "string", texts)
+    data_type = "array<struct<a: bigint, b: int>>"
+    parsed = evaluate(lambda text: parse_as(text, data_type), "string", texts)
     assert [found.fits for found in parsed] == [True, *[False] * 6, True]
     assert [found.value for found in parsed] == [[(a, 1), (None, None)] for a in [7, *[None] * 7]]
 
@@ -177,7 +180,8 @@ def test_clashing_names_fail_or_are_numbered():
 
 
 def test_a_window_overlaps_every_month_up_to_its_excluded_end():
-    assert Interval.of("2024-12-15", "2025-02-10").months() == Month(2024, 12).through(Month(2025, 2))
+    winter = [Month(2024, 12), Month(2025, 1), Month(2025, 2)]
+    assert Interval.of("2024-12-15", "2025-02-10").months() == winter
     assert Interval.of(date(2025, 1, 15), "2025-02-01").months() == [Month.parse("2025-01")]
     with pytest.raises(ValueError, match="empty"):
         Interval.of("2025-01-01", "2025-01-01")
@@ -185,5 +189,6 @@ def test_a_window_overlaps_every_month_up_to_its_excluded_end():
 
 def test_windows_widen_to_days_and_merge():
     first = Interval.of("2025-01-01 12:00", "2025-01-02 00:00:01").whole_days()
-    touching, apart = Interval.of("2025-01-03", "2025-01-04"), Interval.of("2025-02-01", "2025-02-02")
-    assert merge_intervals([apart, touching, first]) == [Interval.of("2025-01-01", "2025-01-04"), apart]
+    touching, apart = map(Interval.parse, ("2025-01-03/2025-01-04", "2025-02-01/2025-02-02"))
+    merged = merge_intervals([apart, touching, first])
+    assert merged == [Interval.of("2025-01-01", "2025-01-04"), apart]

@@ -123,7 +123,8 @@ def test_a_backfill_equals_loading_month_by_month_and_again(loader, tmp_path):
     for month in (1, 2, 4, 2):
         one_by_one.load_month("yellow", 2025, month)
     assert rows_of(one_by_one.trips(YELLOW).read()) == rows_of(loader.trips(YELLOW).read())
-    assert rows_of(one_by_one.quarantine(YELLOW).read(), "reason") == [("bad_value",), ("empty_line",)]
+    reasons = rows_of(one_by_one.quarantine(YELLOW).read(), "reason")
+    assert reasons == [("bad_value",), ("empty_line",)]
 
 
 def test_a_backfill_that_stops_before_its_ledger_entry_resumes_cleanly(loader):
@@ -151,8 +152,9 @@ def test_a_monthly_load_fails_on_a_missing_file_and_when_strict(loader):
 
 def test_csv_parts_each_start_with_the_header_and_keep_the_order(spark, tmp_path):
     texts = ["", " a ", '"open', "h", "é", "last"]
-    lines = literal_rows(spark, [("f", 10**n, t) for n, t in enumerate(texts)], SCHEMAS["csv_lines"])
-    targets = literal_rows(spark, [("f", "h", 1)], "file_name string, header_text string, month int")
+    numbered = [("f", 10**power, text) for power, text in enumerate(texts)]
+    lines = literal_rows(spark, numbered, SCHEMAS["csv_lines"])
+    targets = literal_rows(spark, [("f", "h", 1)], f"{SCHEMAS['csv_headers']}, month int")
     write_csv_parts(lines.repartition(3), targets, str(tmp_path), ["month"], lines_per_part=4)
     parts = [gzip.decompress(path.read_bytes()).decode() for path in sorted(tmp_path.rglob("*.gz"))]
     assert [part.split("\n")[:-1] for part in parts] == [["h", *texts[:4]], ["h", *texts[4:]]]
@@ -162,7 +164,10 @@ def test_zones_keep_their_text_and_are_numbered_by_id(inbox, table):
     lines = ["LocationID,Borough,Zone,service_zone", '9,NA," a, ""b"" ",007', '2,"",Écluse,1']
     write_lines(inbox / "zones.csv", *lines)
     load_zones(str(inbox / "zones.csv"), table("zones"))
-    assert rows_of(table("zones").read()) == [(2, 0, None, "Écluse", "1"), (9, 1, "NA", ' a, "b" ', "007")]
+    assert rows_of(table("zones").read()) == [
+        (2, 0, None, "Écluse", "1"),
+        (9, 1, "NA", ' a, "b" ', "007"),
+    ]
     write_lines(inbox / "zones.csv", lines[0], "1.5,a,b,c")
     with pytest.raises(ValueError, match="double"):
         load_zones(str(inbox / "zones.csv"), table("zones"))
@@ -182,7 +187,8 @@ def test_a_bad_payment_file_leaves_the_old_lookup(inbox, table, bad_line):
 def test_raw_load_unifies_differing_files_and_reads_only_its_months(spark, inbox, table):
     yellow = arrow_rows("yellow_trips", [trip()]).drop_columns("source_file")
     green = arrow_rows("green_trips", [trip("green", passenger_count=1.5, trip_type=2.0)])
-    pq.write_table(yellow.rename_columns({"vendor_id": "VendorID"}), inbox / "yellow_tripdata_2025-01.parquet")
+    yellow = yellow.rename_columns({"vendor_id": "VendorID"})
+    pq.write_table(yellow, inbox / "yellow_tripdata_2025-01.parquet")
     pq.write_table(green, inbox / "green_tripdata_2025-03.parquet")
     (inbox / "green_tripdata_2025-04.parquet").write_text("corrupted on purpose")
     source, raw = TripFolder(spark, str(inbox)), table("raw", raw_layout())
@@ -192,7 +198,8 @@ def test_raw_load_unifies_differing_files_and_reads_only_its_months(spark, inbox
     with pytest.raises(Exception, match="(?i)parquet"):
         append_raw_trips(source, raw, Interval.of("2025-03-01", "2025-05-01"), ["green"])
 
-    assert [(file.fleet, file.month.month) for file in missing] == [(YELLOW, 2), (YELLOW, 3), (GREEN, 1), (GREEN, 2)]
+    gaps = [(file.fleet, file.month.month) for file in missing]
+    assert gaps == [(YELLOW, 2), (YELLOW, 3), (GREEN, 1), (GREEN, 2)]
     assert rows_of(raw.read(), "source_file", "vendor_id", "passenger_count", "trip_type") == [
         ("green_tripdata_2025-03.parquet", 2, 1.5, 2.0),
         ("yellow_tripdata_2025-01.parquet", 2, 1.0, None),
@@ -203,12 +210,16 @@ class LossySource:
     """Loses a February trip in some reads after the first, which gives the expected totals."""
 
     def __init__(self, archive, lossy_reads):
-        self.archive, self.lossy_reads, self.find, self.requests = archive, lossy_reads, archive.find, []
+        self.archive = archive
+        self.find = archive.find
+        self.lossy_reads = lossy_reads
+        self.requests = []
 
     def read(self, fleet, names):
         self.requests.append(len(names))
         rows = self.archive.read(fleet, names)
-        return rows.where("fare_amount != 99") if 1 < len(self.requests) <= 1 + self.lossy_reads else rows
+        is_lossy = 1 < len(self.requests) <= 1 + self.lossy_reads
+        return rows.where("fare_amount != 99") if is_lossy else rows
 
 
 def test_landing_retries_only_the_damaged_month_and_then_gives_up(spark, tmp_path):
@@ -241,7 +252,9 @@ def test_a_database_load_replaces_the_table_whatever_the_chunk_size(spark):
     database = session_database(spark)
     database.replace_table(literal_rows(spark, [(1,)], "other int"), "reloaded")
     rows = [trip("green", passenger_count=count) for count in (1.0, float("nan"), None)]
-    trips = spark.createDataFrame(arrow_rows("green_trips", [*rows, trip("green", None)]), SCHEMAS["green_trips"])
+    rows.append(trip("green", None))
+    trips = spark.createDataFrame(arrow_rows("green_trips", rows), SCHEMAS["green_trips"])
     for chunk_rows in (1, 1000):
         summary = load_into_database(trips, GREEN, database, "reloaded", chunk_rows)
-        assert rows_of(summary, "row_count", "with_passenger_count", "total_amount") == [(4, 2, 60.0)]
+        totals = rows_of(summary, "row_count", "with_passenger_count", "total_amount")
+        assert totals == [(4, 2, 60.0)]

@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
@@ -24,7 +25,7 @@ def trips(duck):
 
 
 def test_tariffs_equal_a_least_squares_fit(spark, data_dir, trips):
-    usable = trips.query("0 < fare_amount <= 500 and 0 < trip_distance <= 100 and 1 <= minutes <= 180")
+    usable = trips.query("0 < fare_amount <= 500 & 0 < trip_distance <= 100 & 1 <= minutes <= 180")
     found = fare_regression(spark, data_dir).collect()
     assert len(found) == 2
     for fleet, *figures in found:
@@ -64,13 +65,18 @@ def test_generous_tippers_get_higher_probabilities(spark, data_dir):
 
 @pytest.mark.parametrize("model", [trip_duration_model, generous_tip_classifier])
 @pytest.mark.parametrize("training_trips", [0, 1, 6])
-def test_predictions_cover_unseen_places_and_ignore_the_outcome(spark, tmp_path, model, training_trips):
-    earlier = [trip(minutes=5 + n, tip_amount=float(n), pu_location_id=n) for n in range(training_trips)]
+def test_predictions_cover_unseen_places_and_ignore_the_outcome(
+    spark, tmp_path, model, training_trips
+):
+    earlier = [
+        trip(minutes=5 + n, tip_amount=float(n), pu_location_id=n) for n in range(training_trips)
+    ]
     later = [
         trip(pickup="2025-10-02", minutes=9 * n, tip_amount=n, total_amount=n, pu_location_id=999)
         for n in (1.0, 8.0)
     ]
-    tables = write_tables(tmp_path, {"yellow_trips": earlier + later, "payment_lookup": [(1, "card")]})
+    rows = {"yellow_trips": earlier + later, "payment_lookup": [(1, "card")]}
+    tables = write_tables(tmp_path, rows)
     first, second = (row[-1] for row in model(spark, tables).collect())
     assert first == second
     assert np.isfinite(first) if training_trips else first is None
@@ -84,7 +90,8 @@ def test_the_forecast_beats_each_zones_mean(spark, given_tables):
         in_history = (pc.field(time) >= at("2025-01-01")) & (pc.field(time) < at("2025-11-03"))
         history = pq.read_table(Path(folder, f"{fleet}_trips.parquet"), filters=in_history)
         pickups.append(history["pu_location_id"].to_pandas().value_counts())
-    means = forecast.location_id.map(pickups[0].add(pickups[1], fill_value=0) / (306 * 24)).fillna(0)
+    hourly_means = pickups[0].add(pickups[1], fill_value=0) / (306 * 24)
+    means = forecast.location_id.map(hourly_means).fillna(0)
     assert len(forecast) == 265 * 168 and (forecast.forecast_trips >= 0).all()
     error = ((forecast.forecast_trips - forecast.actual_trips) ** 2).mean()
     assert error < 0.9 * ((means - forecast.actual_trips) ** 2).mean()
@@ -103,15 +110,17 @@ def test_the_forecast_repeats_a_weekly_pattern_and_ignores_the_week_itself(spark
 def test_every_zone_is_nearest_to_the_centre_of_its_own_cluster(spark, data_dir, duck, trips):
     zones = [row[0] for row in duck.execute("SELECT location_id FROM taxi_zones").fetchall()]
     pickups = trips[trips.pu_location_id.isin(zones)].dropna(subset="pickup_datetime")
-    counts = pickups.groupby(["pu_location_id", pickups.pickup_datetime.dt.hour]).size().unstack(fill_value=0)
+    counts = pd.crosstab(pickups.pu_location_id, pickups.pickup_datetime.dt.hour)
     profiles = counts.div(counts.sum(axis=1), axis=0)
     found = zone_demand_clusters(spark, data_dir).toPandas().set_index("location_id").sort_index()
 
     centres = profiles.groupby(found.cluster_id.to_numpy()).mean()
     distances = np.linalg.norm(profiles.to_numpy()[:, None] - centres.to_numpy(), axis=2)
     assert found.total_trips.to_dict() == counts.sum(axis=1).to_dict()
-    assert list(centres.index) == [min(members) for members in found.groupby("cluster_id").groups.values()]
-    assert len(centres) == 4 and list(centres.index[distances.argmin(axis=1)]) == list(found.cluster_id)
+    clusters = found.groupby("cluster_id").groups.values()
+    assert list(centres.index) == [min(members) for members in clusters]
+    assert len(centres) == 4
+    assert list(centres.index[distances.argmin(axis=1)]) == list(found.cluster_id)
     assert found.centre_distance.to_numpy() == pytest.approx(distances.min(axis=1))
 
 
@@ -142,7 +151,8 @@ def test_planted_faults_stand_out_and_few_other_trips_do(spark, given_tables, tm
     tables = write_tables(tmp_path, {"yellow_trips": planted}, given_tables / "sf0.01")
     scored = trip_anomaly_scores(spark, tables).toPandas()
 
-    given = sum(pq.read_metadata(given_tables / f"sf0.01/{f}_trips.parquet").num_rows for f in ("yellow", "green"))
+    files = given_tables.glob("sf0.01/*_trips.parquet")
+    given = sum(pq.read_metadata(file).num_rows for file in files)
     assert len(scored) == given + len(planted)
     flagged = scored[scored.vendor_id > 100].set_index("vendor_id").is_anomaly.to_dict()
     assert flagged == {vendor: bool(fault) for vendor, fault in faults.items()}

@@ -20,7 +20,7 @@ from tripyard.operators.ordinal import with_row_index
 from tripyard.operators.proximity import with_nearby_count
 from tripyard.operators.quantiles import interpolated_quantiles
 from tripyard.operators.running import with_running_max, with_running_sum
-from tripyard.operators.sessions import session_cells, sessions_from_cells
+from tripyard.operators.sessions import Sessionizer
 from tripyard.session import literal_rows
 
 
@@ -39,14 +39,17 @@ def hot_key(draw):
 
 
 def test_one_per_key_follows_the_preferences_with_nulls_last(frame):
-    rows = [(None, None, 1), (None, 5.0, None), (None, 5.0, 2), (1, -1.0, 9), (1, None, 0), (2, None, None)]
-    kept = one_per_key(frame(rows, "key int, fare double, kind int"), ["key"], [highest("fare"), lowest("kind")])
+    keyless = [(None, None, 1), (None, 5.0, None), (None, 5.0, 2)]
+    rows = [*keyless, (1, -1.0, 9), (1, None, 0), (2, None, None)]
+    prefer = [highest("fare"), lowest("kind")]
+    kept = one_per_key(frame(rows, "key int, fare double, kind int"), ["key"], prefer)
     assert rows_of(kept) == [(None, 5.0, 2), (1, -1.0, 9), (2, None, None)]
 
 
 @pytest.mark.parametrize("running, fold", [(with_running_sum, None), (with_running_max, max)])
 def test_running_values_carry_across_chunks(frame, draw, running, fold):
-    rows = [(hot_key(draw), place, draw.randint(-50, 50)) for place in draw.sample(range(-500, 500), 300)]
+    places = draw.sample(range(-500, 500), 300)
+    rows = [(hot_key(draw), place, draw.randint(-50, 50)) for place in places]
     found = running(
         frame(rows, "key int, place int, value int"),
         "so_far",
@@ -58,7 +61,8 @@ def test_running_values_carry_across_chunks(frame, draw, running, fold):
     expected = []
     for key in (1, 2, 3, None):
         group = sorted(row for row in rows if row[0] == key)
-        expected += [(*row, total) for row, total in zip(group, accumulate((r[2] for r in group), fold))]
+        totals = accumulate((value for _, _, value in group), fold)
+        expected += [(*row, total) for row, total in zip(group, totals)]
     assert_same_rows(found.collect(), expected)
 
 
@@ -76,20 +80,24 @@ def test_quantiles_equal_those_of_numpy(frame, draw):
     shares = {"least": 0.0, "median": 0.5, "high": 0.9, "most": 1.0}
     found = interpolated_quantiles(frame(rows, "key int, value double"), ["key"], "value", shares)
     groups = {key: [value for own, value in rows if own == key] for key in (1, 2, 3, 4)}
-    expected = [(k, len(v), *np.quantile(v, list(shares.values())).tolist()) for k, v in groups.items()]
+    expected = [
+        (key, len(values), *np.quantile(values, list(shares.values())).tolist())
+        for key, values in groups.items()
+    ]
     assert_same_rows(found.collect(), expected)
 
 
 def brute_force_sessions(events, gap, shared):
     """Rows of start, end, key and count for events of key and time."""
     rows = []
-    timelines = [events] if shared else [[e for e in events if e[0] == k] for k in {e[0] for e in events}]
+    by_key = [[event for event in events if event[0] == key] for key in dict(events)]
+    timelines = [events] if shared else by_key
     for timeline in timelines:
         ordered = sorted(timeline, key=lambda event: event[1])
         breaks = accumulate((b[1] - a[1] > gap for a, b in zip(ordered, ordered[1:])), initial=0)
         for _, numbered in groupby(zip(breaks, ordered), key=lambda pair: pair[0]):
             keys, times = zip(*(event for _, event in numbered))
-            rows += [(times[0], times[-1] + gap, key, count) for key, count in Counter(keys).items()]
+            rows += [(times[0], times[-1] + gap, *counted) for counted in Counter(keys).items()]
     return rows
 
 
@@ -99,14 +107,15 @@ def test_sessions_equal_brute_force(frame, draw, shared, gap):
     steps = (draw.choice([0, 1, gap // 2, gap, gap, gap, gap + 1, 3 * gap]) for _ in range(900))
     events = [(hot_key(draw), after(second)) for second in accumulate(steps)]
     events += [(9, after(-10 * 86_400 + step * gap)) for step in range(3 * 86_400 // gap)]
-    cells = session_cells(frame(events, "key int, time timestamp_ntz"), "time", ["key"], gap)
-    found = sessions_from_cells(cells, ["key"], gap, shared=shared)
+    rows = frame(events, "key int, time timestamp_ntz")
+    found = Sessionizer(["key"], gap, shared).cut(rows, "time")
     assert_same_rows(found.collect(), brute_force_sessions(events, timedelta(seconds=gap), shared))
 
 
 def test_nearby_counts_equal_brute_force(frame, draw):
     def some(count):
-        seconds = (draw.randint(-40, 40) * 5 + draw.choice([0, 0, 0.001, -0.001]) for _ in range(count))
+        nudges = [0, 0, 0.001, -0.001]
+        seconds = (draw.randint(-40, 40) * 5 + draw.choice(nudges) for _ in range(count))
         return [(hot_key(draw), after(second)) for second in seconds]
 
     rows, events, schema = some(150), some(300), "key int, time timestamp_ntz"
@@ -125,7 +134,8 @@ def test_components_follow_long_chains_and_hubs(frame, draw, max_task_edges):
     edges = [*zip(chain, chain[1:]), *((leaf, 1000) for leaf in hub), *((n, n + 1) for n in pairs)]
     edges += [(chain[1], chain[0]), (5000, 5000)]
     found = connected_components(frame(edges, "source bigint, target bigint"), max_task_edges)
-    groups = {frozenset(row[1]) for row in found.groupBy("component").agg(F.collect_list("node")).collect()}
+    members = found.groupBy("component").agg(F.collect_list("node")).collect()
+    groups = {frozenset(nodes) for _, nodes in members}
     assert groups == {frozenset(chain), frozenset(hub), *(frozenset((n, n + 1)) for n in pairs)}
     assert found.count() == 540
 
@@ -142,7 +152,8 @@ def test_page_rank_by_joins_equals_the_matrix_solution(frame):
 def test_shortest_paths_prefer_fewer_legs_at_equal_cost(frame, max_matrix_nodes):
     nodes = frame([(node,) for node in range(5)], "node bigint")
     edges = [(0, 1, 2), (1, 2, 3), (0, 2, 5), (2, 3, 1), (0, 3, 7), (1, 0, 4), (3, 3, 1)]
-    paths = shortest_paths(nodes, frame(edges, "source bigint, target bigint, cost bigint"), max_matrix_nodes)
+    edges = frame(edges, "source bigint, target bigint, cost bigint")
+    paths = shortest_paths(nodes, edges, max_matrix_nodes)
     assert rows_of(paths) == [
         (0, 1, 2, 1),
         (0, 2, 5, 1),
@@ -158,7 +169,8 @@ def test_shortest_paths_prefer_fewer_legs_at_equal_cost(frame, max_matrix_nodes)
 def test_communities_are_the_cliques_even_if_the_known_groups_mislead(frame, max_matrix_nodes):
     groups = ["a", "a", "b", "b", "b", None, "a"]
     edges = [(*pair, 4) for clique in ((0, 1, 2), (3, 4, 5)) for pair in combinations(clique, 2)]
-    edges = frame([*edges, (3, 2, 1), (1, 0, 1), (6, 6, 9)], "source long, target long, weight long")
+    edges += [(3, 2, 1), (1, 0, 1), (6, 6, 9)]
+    edges = frame(edges, "source long, target long, weight long")
     nodes = frame(list(enumerate(groups)), "node long, group string")
     found = rows_of(modularity_communities(nodes, edges, max_matrix_nodes))
     assert found == [(0, 9, 0), (1, 9, 0), (2, 9, 0), (3, 9, 3), (4, 8, 3), (5, 8, 3)]
@@ -179,6 +191,7 @@ def test_checks_count_violations_and_pass_over_nulls(frame):
     ]
     outcomes = checks.run_checks("numbers", rows, declared).collect()
     assert [outcome.violations for outcome in outcomes] == [2, 1, 1, 2, 3, 2, 0, 1, 1]
-    assert {(outcome.rows_checked, outcome.passed) for outcome in outcomes} == {(6, True), (6, False)}
+    assert all(outcome.rows_checked == 6 for outcome in outcomes)
+    assert all(outcome.passed == (outcome.violations == 0) for outcome in outcomes)
     with pytest.raises(checks.CheckFailedError, match="not_null on numbers.value"):
         checks.require_checks("numbers", rows, declared[:1])

@@ -17,6 +17,7 @@ from tests.support import (
     duckdb_views,
     green_payload,
     rows_of,
+    run_cases_together,
     trip,
     write_tables,
     yellow_payload,
@@ -30,15 +31,16 @@ from tripyard.sources.topics import FolderTopic, from_kafka_records
 from tripyard.storage.table import Table
 from tripyard.streaming import competition, duckdb_sql, ingest, publish, sessions, totals, windows
 from tripyard.streaming.job import StreamJob, stored_topic
+from tripyard.streaming.messages import decode, is_plain_ride
 
 
 class City:
     """Input tables whose topics a test fills batch by batch, and a folder for one job."""
 
     def __init__(self, spark, folder):
-        zones = [(1, "North", "Quay", None), (2, "North", None, None), (3, None, "Hill", None)]
+        zones = [(1, "North", "Quay"), (2, "North", None), (3, None, "Hill"), (4, "South", "Mill")]
         self.spark = spark
-        self.tables = write_tables(folder / "tables", {"taxi_zones": [*zones, (4, "South", "Mill", None)]})
+        self.tables = write_tables(folder / "tables", {"taxi_zones": zones})
         self.folder = folder / "job"
         self.yellow, self.green = (stored_topic(self.tables, fleet) for fleet in (YELLOW, GREEN))
         self.zones = read_input(spark, self.tables, "taxi_zones")
@@ -75,18 +77,22 @@ JOBS = {
     "LOCATION_SESSIONS": lambda job, city: sessions.keep_sessions(job, city.green, city_wide=False),
     "ZONE_STATUS": lambda job, city: totals.keep_zone_status(job, city.yellow),
     "SHARD_LAGS": lambda job, city: totals.keep_lag_audit(job, city.yellow),
-    "COMPETING_PICKUPS": lambda job, city: competition.keep_competing_pickups(job, city.yellow, city.green),
+    "COMPETING_PICKUPS": lambda job, city: competition.keep_competing_pickups(
+        job, city.yellow, city.green
+    ),
 }
 
 
-@pytest.mark.parametrize("statement", JOBS, ids=str.lower)
-def test_restarts_replays_and_late_rides_do_not_change_the_result(city, statement):
+def run_in_three_waves(city, statement):
+    """Start a job anew for each wave of ever later rides, and have it do the second one twice."""
     draw = random.Random(3)
 
     def rides(payload, midnights):
         for _ in range(30):
-            second = 86_400 * draw.choice(midnights) + 150 * draw.randint(-12, 12) + draw.choice([0, 0, 1])
-            yield payload(second, draw.choice([1, 1, 1, 2, 3, 4, 99, None]), draw.choice([2.5, -1.01, None]))
+            midnight = 86_400 * draw.choice(midnights)
+            second = midnight + 150 * draw.randint(-12, 12) + draw.choice([0, 0, 1])
+            location = draw.choice([1, 1, 1, 2, 3, 4, 99, None])
+            yield payload(second, location, draw.choice([2.5, -1.01, None]))
 
     for wave, midnights in enumerate([(1, 3), (2, 3), (1, -5000)]):
         for topic, payload in ((city.yellow, yellow_payload), (city.green, green_payload)):
@@ -95,23 +101,50 @@ def test_restarts_replays_and_late_rides_do_not_change_the_result(city, statemen
             table = JOBS[statement](job, city)
         if wave == 1:
             city.forget_last_batch()
+    return city, job, table
+
+
+@pytest.fixture(scope="module")
+def interrupted_runs(request, spark, tmp_path_factory):
+    cities = {name: City(spark, tmp_path_factory.mktemp(name)) for name in JOBS}
+    return run_cases_together(
+        request, "statement", lambda name: run_in_three_waves(cities[name], name)
+    )
+
 
+@pytest.mark.parametrize("statement", JOBS, ids=str.lower)
+def test_restarts_replays_and_late_rides_do_not_change_the_result(interrupted_runs, statement):
+    city, job, table = interrupted_runs[statement].result()
     result = table.read().drop("newest_millis", "batch_id")
     assert_matches_sql(result, duckdb_views(city.tables), getattr(duckdb_sql, statement))
     dead_letters = [job.dead_letters(fleet) for fleet in (YELLOW, GREEN)]
     assert {table.read().count() for table in dead_letters if table.exists()} == {3}
 
 
-@pytest.mark.parametrize("statement", ["YELLOW_RIDES", "HOURLY_REVENUE", "CITY_SESSIONS"])
-def test_the_database_copy_follows_the_table_through_a_replay(city, statement):
+def run_with_a_database_copy(city, statement):
+    """Two rides, and after a replay a third that comes between them."""
     database = session_database(city.spark)
     for seconds in ([0, 600], [300]):
-        city.send(city.yellow, *(yellow_payload(second, None) for second in seconds))
-        city.send(city.green, *(green_payload(second, None) for second in seconds))
+        for topic, payload in ((city.yellow, yellow_payload), (city.green, green_payload)):
+            city.send(topic, *(payload(second, zone) for second in seconds for zone in (1, None)))
         with city.job(database=database, keeps_dead_letters=False) as job:
             table = JOBS[statement](job, city)
         city.forget_last_batch()
-    copy = database.read_table(city.spark, Path(table.path).name)
+    return city, job, database.read_table(city.spark, Path(table.path).name)
+
+
+@pytest.fixture(scope="module")
+def copied_runs(request, spark, tmp_path_factory):
+    cities = {name: City(spark, tmp_path_factory.mktemp(name)) for name in JOBS}
+    return run_cases_together(
+        request, "statement", lambda name: run_with_a_database_copy(cities[name], name)
+    )
+
+
+@pytest.mark.parametrize("statement", JOBS, ids=str.lower)
+def test_the_database_copy_follows_the_table_through_a_replay(copied_runs, statement):
+    city, job, copy = copied_runs[statement].result()
+    copy = copy.drop("newest_millis", "batch_id")
     assert_matches_sql(copy, duckdb_views(city.tables), getattr(duckdb_sql, statement))
     assert not any(job.dead_letters(fleet).exists() for fleet in (YELLOW, GREEN))
 
@@ -232,7 +265,8 @@ def test_landing_files_add_only_new_trips(city, tmp_path):
 
 
 def test_publishing_writes_every_key_and_quarantines_incomplete_trips(spark, tmp_path):
-    rows = [trip(pickup="1970-01-01 00:00:01.0019", total_amount=float("inf")), trip(do_location_id=None)]
+    complete = trip(pickup="1970-01-01 00:00:01.0019", total_amount=float("inf"))
+    rows = [complete, trip(do_location_id=None)]
     trips = read_input(spark, write_tables(tmp_path / "in", {"yellow_trips": rows}), "yellow_trips")
     topic, quarantine = FolderTopic(str(tmp_path / "topic")), Table(spark, tmp_path / "rejects")
     with pytest.raises(CheckFailedError, match="do_location_id"):
@@ -252,14 +286,32 @@ def test_publishing_writes_every_key_and_quarantines_incomplete_trips(spark, tmp
     }
 
 
+@pytest.mark.parametrize("fleet", [YELLOW, GREEN], ids=lambda fleet: fleet.name)
+def test_only_rides_pass_as_plain_and_nearly_all_rides_do(spark, data_dir, fleet):
+    given = read_input(spark, data_dir, f"{fleet.name}_messages").select("payload")
+    plain = given.where(is_plain_ride(fleet))
+    assert plain.count() > 0.95 * given.count()
+
+    sound = plain.first().payload
+    damaged = [
+        (sound[:place] + text + sound[place + 1 :],)
+        for place in range(len(sound))
+        for text in ("", "0", "3", "9", "9999", "-", ".", '"', " ", "}", "\n")
+    ]
+    passing = literal_rows(spark, damaged, "payload string").where(is_plain_ride(fleet))
+    assert rows_of(decode(plain.union(passing), fleet).select("reason").distinct()) == [(None,)]
+
+
 def test_kafka_records_become_messages(spark):
     record = (3, 17, datetime(2025, 11, 10, tzinfo=timezone.utc), "é".encode())
-    records = literal_rows(spark, [record], "partition int, offset bigint, timestamp timestamp, value binary")
+    schema = "partition int, offset bigint, timestamp timestamp, value binary"
+    records = literal_rows(spark, [record], schema)
     assert rows_of(from_kafka_records(records)) == [(3, 17, after(0), "é")]
 
 
 def test_distinct_routes_are_estimated_within_five_percent(spark, data_dir, duck):
-    exact = {hour: rest for hour, *rest in duck.execute(duckdb_sql.HOURLY_DISTINCT_ROUTES).fetchall()}
+    hours = duck.execute(duckdb_sql.HOURLY_DISTINCT_ROUTES).fetchall()
+    exact = {hour: rest for hour, *rest in hours}
     found = windows.stream_approx_distinct_routes(spark, data_dir).collect()
     assert len(found) == len(exact)
     for hour, trips, routes in found:

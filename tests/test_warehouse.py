@@ -51,7 +51,8 @@ def test_a_failed_check_is_reported_and_removes_no_rows(run, warehouse):
     outcome = run("2025-01-01", "2025-03-01", full_refresh=True)
     assert rows_of(warehouse.report.read()) == FULL_REPORT
     assert len(outcome.checks) == 7
-    assert [check.column_name for check in outcome.checks if not check.passed] == ["total_fare_amount"]
+    failed = [check.column_name for check in outcome.checks if not check.passed]
+    assert failed == ["total_fare_amount"]
 
 
 def test_windows_that_meet_at_noon_add_up_to_a_full_refresh(run, warehouse):
@@ -76,7 +77,8 @@ def test_a_run_that_stopped_after_the_raw_load_can_be_repeated(run, warehouse, m
 
 def test_legacy_staging_includes_its_end_and_names_the_payment_by_vendor(spark, tables):
     window = ("2025-02-01", "2025-03-01")
-    current, legacy = (job(spark, tables, *window) for job in (staging_trips_refresh, green_staging_literal))
+    current = staging_trips_refresh(spark, tables, *window)
+    legacy = green_staging_literal(spark, tables, *window)
     assert rows_of(current, "payment_type_description") == [("card",)]
     assert rows_of(legacy, "payment_type_description") == [("cash",), ("cash",)]
 

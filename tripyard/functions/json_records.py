@@ -1,8 +1,8 @@
 """Reading flat JSON records straight into Spark types.
 
 This is several times faster than the variants of `json_values`, and as strict about numbers: `"7"`
-is no number and `7.0` is no integer. Keys are case-sensitive. But Spark reads any value as a string,
-so a text field that must be strict needs `holds_string` as well.
+is no number and `7.0` is no integer. Keys are case-sensitive. But Spark reads any value as a
+string, so a text field that must be strict needs `holds_string` as well.
 """
 
 from collections.abc import Mapping

@@ -8,6 +8,6 @@ _REGISTER_BITS = 14
 
 
 def distinct_sketch(*columns: str) -> Column:
-    """Aggregate: a HyperLogLog sketch of the distinct combinations of columns, nulls being equal."""
+    """Aggregate: a HyperLogLog sketch of the distinct value combinations, nulls being equal."""
     # The hash skips nulls, so without the flags (null, x) and (x, null) would count as one.
     return F.hll_sketch_agg(F.xxhash64(*columns, *map(F.isnull, columns)), _REGISTER_BITS)

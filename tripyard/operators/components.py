@@ -32,7 +32,9 @@ def connected_components(edges: DataFrame, max_task_edges: int = MAX_EDGES_PER_T
         if remaining.count() <= max_task_edges:
             break
         merges.append(_lowest_neighbours(remaining, step))
-        remaining = _simplified(_relabel(_relabel(remaining, "source", merges[-1]), "target", merges[-1]))
+        for end in ("source", "target"):
+            remaining = _relabel(remaining, end, merges[-1])
+        remaining = _simplified(remaining)
 
     components = _finish_in_one_task(remaining)
     for merged in reversed(merges):

@@ -12,7 +12,7 @@ from tripyard.functions.naming import snake_case_names
 from tripyard.functions.numbers import finite, whole_number
 from tripyard.session import core_count
 
-# At up to a dozen numbers per row, this many rows take about 100 MB.
+# At up to 200 bytes each, this many rows take at most 200 MB.
 MAX_BROADCAST_ROWS = 1_000_000
 
 _FLOATING = ("float", "double")
@@ -68,7 +68,7 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Mark a stored lookup of a few numbers per row for broadcasting, if it has few enough rows.
+    """Mark a stored lookup with narrow rows for broadcasting, if it has few enough of them.
 
     That spares the other side of the join a shuffle even where the lookup is somewhat above Spark's
     own threshold. A larger one is left to a shuffled join, in which Spark splits hot keys.

@@ -28,13 +28,16 @@ class Adjacency(NamedTuple):
     matrix: np.ndarray
 
 
-def small_adjacency(nodes: DataFrame, edges: DataFrame, value: str, max_nodes: int) -> Adjacency | None:
+def small_adjacency(
+    nodes: DataFrame, edges: DataFrame, value: str, max_nodes: int
+) -> Adjacency | None:
     """The graph as a matrix, or None if it has more than `max_nodes` nodes."""
     listed = nodes.select("node").take(max_nodes + 1)
     if len(listed) > max_nodes:
         return None
     ids = np.array(sorted(row.node for row in listed), dtype=np.int64)
-    source, target, values = (c.to_numpy() for c in edges.select("source", "target", value).toArrow())
+    cells = edges.select("source", "target", value).toArrow()
+    source, target, values = (column.to_numpy() for column in cells.columns)
     matrix = np.zeros((len(ids), len(ids)), dtype=values.dtype)
     matrix[np.searchsorted(ids, source), np.searchsorted(ids, target)] = values
     return Adjacency(ids, matrix)

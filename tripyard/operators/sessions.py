@@ -1,83 +1,103 @@
 """Cutting events into sessions at gaps in time.
 
 `session_window` sorts all events of a key in one task, and a city-wide session has no key at all.
-Here events are first counted in *cells* at most one gap long. No gap can fall inside a cell, so
-sessions follow from the cells alone, whose number the calendar bounds however many events there are.
+Here the work shrinks in three steps, each of which can be stored and redone in part:
+
+1. Events are counted in *cells* at most one gap long, so that no gap can fall inside a cell.
+2. Each day's cells are joined into *runs*, which are the sessions as far as they lie in that day.
+3. Runs that meet at midnight are joined into sessions.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripyard.functions.times import day_of, plus_seconds
 from tripyard.operators.frames import join_null_safe
+from tripyard.storage.scratch import materialize
 
 _SECONDS_PER_DAY = 86_400
 
 
-def session_cells(events: DataFrame, time: str, keys: Sequence[str], gap_seconds: int) -> DataFrame:
-    """Per cell and key: `cell_start`, `first_event`, `last_event` and the number of `events`.
+@dataclass(frozen=True)
+class Sessionizer:
+    """Events exactly one gap apart stay together, and a session ends one gap after its last event.
 
-    This is an ordinary windowed aggregate, so `events` may be a stream.
-    """
-    if not 0 < gap_seconds <= _SECONDS_PER_DAY:
-        raise ValueError("the gap must be between one second and one day")
-    # Cells that divide the hour never straddle midnight or the end of a table's partition.
-    length = max(seconds for seconds in range(1, gap_seconds + 1) if 3600 % seconds == 0)
-    cells = events.groupBy(F.window(time, f"{length} seconds"), *keys).agg(
-        F.min(time).alias("first_event"),
-        F.max(time).alias("last_event"),
-        F.count("*").alias("events"),
-    )
-    return cells.withColumn("cell_start", F.col("window.start")).drop("window")
-
-
-def sessions_from_cells(
-    cells: DataFrame, keys: Sequence[str], gap_seconds: int, *, shared: bool
-) -> DataFrame:
-    """Per session and key: `window_start`, `window_end` and the number of `events`.
-
-    Events exactly one gap apart stay together, and a session ends one gap after its last event.
-    With `shared`, all keys lie on one timeline and have the same bounds; otherwise each has its own.
+    With `shared`, all keys lie on one timeline and have the same bounds; else each has its own.
     """
-    timeline = [] if shared else list(keys)
-    by_day = [*timeline, "day"]
-    daily = _widen_to_runs(cells.withColumn("day", day_of("cell_start")), by_day, gap_seconds)
-
-    # Only a run that comes within a gap of midnight can go on in another day. There are at most
-    # two of those per day, so joining them up along the whole timeline is light work.
-    midnight = F.col("day").cast("timestamp_ntz")
-    near_midnight = (F.col("first_event") <= plus_seconds(midnight, gap_seconds)) | (
-        F.col("last_event") >= plus_seconds(midnight, _SECONDS_PER_DAY - gap_seconds)
-    )
-    edges = daily.where(near_midnight).select(*by_day, "first_event", "last_event").distinct()
-    linked = _widen_to_runs(edges.withColumn("run", F.col("first_event")), timeline, gap_seconds)
-    bounds = linked.select(
-        *by_day,
-        F.col("run").alias("first_event"),
-        F.col("first_event").alias("linked_first"),
-        F.col("last_event").alias("linked_last"),
-    )
-    return (
-        join_null_safe(daily, bounds, [*by_day, "first_event"], "left")
-        .groupBy(
-            F.coalesce("linked_first", "first_event").alias("window_start"),
-            plus_seconds(F.coalesce("linked_last", "last_event"), gap_seconds).alias("window_end"),
-            *keys,
+
+    keys: Sequence[str]
+    gap_seconds: int
+    shared: bool
+
+    def __post_init__(self) -> None:
+        if not 0 < self.gap_seconds <= _SECONDS_PER_DAY:
+            raise ValueError("the gap must be between one second and one day")
+
+    def cut(self, events: DataFrame, time: str) -> DataFrame:
+        """All three steps, with one scan of the events."""
+        return self.sessions(materialize(self.runs(self.cells(events, time)), "runs"))
+
+    def cells(self, events: DataFrame, time: str) -> DataFrame:
+        """Per cell and key: `cell_start`, `first_event`, `last_event` and the number of `events`.
+
+        This is an ordinary windowed aggregate, so `events` may be a stream.
+        """
+        # Cells that divide the hour never straddle midnight or the end of a table's partition.
+        length = max(seconds for seconds in range(1, self.gap_seconds + 1) if 3600 % seconds == 0)
+        cells = events.groupBy(F.window(time, f"{length} seconds"), *self.keys).agg(
+            F.min(time).alias("first_event"),
+            F.max(time).alias("last_event"),
+            F.count("*").alias("events"),
+        )
+        return cells.withColumn("cell_start", F.col("window.start")).drop("window")
+
+    def runs(self, cells: DataFrame) -> DataFrame:
+        """Per run and key: its `day`, `first_event`, `last_event` and the number of `events`."""
+        daily = cells.withColumn("day", day_of("cell_start"))
+        return (
+            self._widen(daily, [*self._timeline, "day"])
+            .groupBy("day", "first_event", "last_event", *self.keys)
+            .agg(F.sum("events").alias("events"))
+        )
+
+    def sessions(self, runs: DataFrame) -> DataFrame:
+        """Per session and key: `window_start`, `window_end` and the number of `events`."""
+        # Only a run that comes within a gap of midnight can go on in another day. There are at most
+        # two of those per day, so joining them up along the whole timeline is light work.
+        midnight = F.col("day").cast("timestamp_ntz")
+        early = plus_seconds(midnight, self.gap_seconds)
+        late = plus_seconds(midnight, _SECONDS_PER_DAY - self.gap_seconds)
+        edges = (
+            runs.where((F.col("first_event") <= early) | (F.col("last_event") >= late))
+            .select(*self._timeline, F.col("first_event").alias("run"), "first_event", "last_event")
+            .distinct()
+        )
+        run_key = [*self._timeline, "first_event"]
+        linked = self._widen(edges, self._timeline).toDF(*run_key, "linked_first", "linked_last")
+        start = F.coalesce("linked_first", "first_event")
+        end = plus_seconds(F.coalesce("linked_last", "last_event"), self.gap_seconds)
+        return (
+            join_null_safe(runs, linked, run_key, "left")
+            .groupBy(start.alias("window_start"), end.alias("window_end"), *self.keys)
+            .agg(F.sum("events").alias("events"))
+        )
+
+    @property
+    def _timeline(self) -> list[str]:
+        return [] if self.shared else list(self.keys)
+
+    def _widen(self, spans: DataFrame, by: Sequence[str]) -> DataFrame:
+        """Widen each span's `first_event` and `last_event` to those of its unbroken chain."""
+        in_order = Window.partitionBy(*by).orderBy("first_event")
+        chain = Window.partitionBy(*by, "first_event")
+        reached = F.max("last_event").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        continues = F.col("first_event") <= plus_seconds(reached, self.gap_seconds)
+        return (
+            spans.withColumn("opening", F.when(continues, None).otherwise(F.col("first_event")))
+            .withColumn("first_event", F.max("opening").over(in_order))
+            .withColumn("last_event", F.max("last_event").over(chain))
+            .drop("opening")
         )
-        .agg(F.sum("events").alias("events"))
-    )
-
-
-def _widen_to_runs(spans: DataFrame, by: Sequence[str], gap_seconds: int) -> DataFrame:
-    """Widen each span's `first_event` and `last_event` to those of its unbroken run of spans."""
-    in_order = Window.partitionBy(*by).orderBy("first_event")
-    reached = F.max("last_event").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    continues = F.col("first_event") <= plus_seconds(reached, gap_seconds)
-    return (
-        spans.withColumn("opening", F.when(continues, None).otherwise(F.col("first_event")))
-        .withColumn("first_event", F.max("opening").over(in_order))
-        .withColumn("last_event", F.max("last_event").over(Window.partitionBy(*by, "first_event")))
-        .drop("opening")
-    )

@@ -159,7 +159,7 @@ def load_books(
 
 
 def load_book_api(url: str, searches: Sequence[str], destination: Destination) -> None:
-    """Fetch the hits of some searches from a URL that holds `{query}` and `{offset}`, and load them.
+    """Fetch and load the hits of some searches from a URL that holds `{query}` and `{offset}`.
 
     If a request fails for good, the load fails and the old tables stay.
     """

@@ -30,7 +30,8 @@ FEED_TRIPS = f"""
     SELECT feed_id, page_no, position,
         {json_value("item", "$.VendorID", "integer")} AS vendor_id,
         {real_time(json_value("item", "$.tpep_pickup_datetime", "string"))} AS tpep_pickup_datetime,
-        {real_time(json_value("item", "$.tpep_dropoff_datetime", "string"))} AS tpep_dropoff_datetime,
+        {real_time(json_value("item", "$.tpep_dropoff_datetime", "string"))}
+            AS tpep_dropoff_datetime,
         {json_value("item", "$.passenger_count", "integer")} AS passenger_count,
         {json_value("item", "$.trip_distance", "float")} AS trip_distance,
         {json_value("item", "$.PULocationID", "integer")} AS pu_location_id,
@@ -59,7 +60,8 @@ FEED_HISTORY = f"""
 def _elements(document: str, path: str, index: str, element: str) -> str:
     """Two columns that spread the list at a path over rows."""
     items = f"json_extract({document}, '{path}[*]')"
-    return f"CAST(generate_subscripts({items}, 1) - 1 AS INT) AS {index}, unnest({items}) AS {element}"
+    position = f"CAST(generate_subscripts({items}, 1) - 1 AS INT)"
+    return f"{position} AS {index}, unnest({items}) AS {element}"
 
 
 _BOOKS = f"""
@@ -88,7 +90,8 @@ _EDITIONS = f"""
         SELECT book_key, {_elements("doc", "$.editions.docs", "edition_index", "edition")}
         FROM books),
     edition_languages AS (
-        SELECT book_key, edition_index, {_elements("edition", "$.language", "language_index", "item")}
+        SELECT book_key, edition_index,
+            {_elements("edition", "$.language", "language_index", "item")}
         FROM editions)"""
 
 BOOKS = f"""
@@ -143,7 +146,8 @@ SEARCH_COMPLETENESS = f"""
         count(*) FILTER (wanted AND size IS NULL) AS unreadable_pages,
         count(*) FILTER (NOT wanted) AS surplus_pages,
         CAST(coalesce(sum(size) FILTER (wanted), 0) AS BIGINT) AS docs_received,
-        coalesce(absent_pages + unreadable_pages = 0 AND docs_received = num_found, false) AS complete
+        coalesce(absent_pages + unreadable_pages = 0 AND docs_received = num_found, false)
+            AS complete
     FROM judged GROUP BY search_id, num_found"""
 
 DOCUMENT_PATHS = f"""
@@ -151,7 +155,8 @@ DOCUMENT_PATHS = f"""
     nodes(search_id, page_offset, place, trail, node) AS (
         SELECT search_id, page_offset, place, '', doc FROM documents WHERE json_type(doc) = 'OBJECT'
         UNION ALL
-        SELECT search_id, page_offset, place, trail || coalesce('__' || unnest(json_keys(node)), '[]'),
+        SELECT search_id, page_offset, place,
+            trail || coalesce('__' || unnest(json_keys(node)), '[]'),
             unnest(json_extract(node, '$.*') || json_extract(node, '$[*]'))
         FROM nodes)
     SELECT trail[3:] AS path,
@@ -175,13 +180,15 @@ AUTHOR_LANGUAGES = f"""
 AUTHOR_NETWORKS = f"""
     WITH RECURSIVE {_BOOKS}, {_ITEMS},
     credits AS (
-        SELECT book_key, value FROM items WHERE table_name = 'books__author_key' AND value IS NOT NULL),
+        SELECT book_key, value FROM items
+        WHERE table_name = 'books__author_key' AND value IS NOT NULL),
     links AS MATERIALIZED (
         SELECT DISTINCT a.value AS source, b.value AS target
         FROM credits AS a JOIN credits AS b USING (book_key)),
     reached(origin, author_key) AS (
         SELECT source, source FROM links GROUP BY source HAVING source = min(target)
-        UNION SELECT origin, target FROM reached JOIN links ON source = author_key AND target > origin)
+        UNION
+        SELECT origin, target FROM reached JOIN links ON source = author_key AND target > origin)
     SELECT author_key, min(origin) AS network_id,
         count(*) OVER (PARTITION BY min(origin)) AS network_size
     FROM reached GROUP BY author_key"""

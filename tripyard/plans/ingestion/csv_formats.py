@@ -23,7 +23,7 @@ _IDENTIFIERS = ("vendor_id", "ratecode_id", *ROUTE)
 
 
 def named_format(fleet: Fleet) -> CsvFormat:
-    """Binds by header name. Identifiers and counts are whole numbers, which may be written `3.0`."""
+    """Binds by header name. Identifiers and counts are whole numbers, and may be written `3.0`."""
     whole = (*_IDENTIFIERS, "passenger_count", "payment_type")
     return CsvFormat(_typed(fleet, dict.fromkeys(whole, FieldType.WHOLE_NUMBER)), by_name=True)
 

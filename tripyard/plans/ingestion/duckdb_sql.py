@@ -17,7 +17,8 @@ DATABASE_FILE_SUMMARY = f"""
 
 LANDED_PARQUET_MONTHS = f"""
     WITH {TRIPS}, {CALENDAR}
-    SELECT calendar.taxi_type, file_month, if(count(source_file) > 0, 'landed', 'missing') AS status,
+    SELECT calendar.taxi_type, file_month,
+        if(count(source_file) > 0, 'landed', 'missing') AS status,
         count(source_file) AS source_rows, count(source_file) AS landed_rows,
         {money_sum("total_amount")} AS landed_amount
     FROM calendar

@@ -46,7 +46,7 @@ def load_payment_types(csv_path: str, target: Table) -> None:
 
     An empty field is null, and `""` is an empty name.
     """
-    # By default Spark also reads a quoted empty field as null. A marker that no text holds stops that.
+    # Spark also reads a quoted empty field as null, unless it has a marker that no text holds.
     lookup = target.spark.read.csv(
         csv_path, SCHEMAS["payment_lookup"], nullValue="\0", enforceSchema=False, **_STANDARD_CSV
     )

@@ -28,7 +28,7 @@ RAW_SCHEMA = """
 
 
 def raw_layout(grain: str = "month") -> Layout:
-    """By pickup and not by file, so that a window also finds its late-filed trips without a scan."""
+    """By pickup and not by file, so that a window finds its late-filed trips without a scan."""
     return Layout(f"coalesce({YELLOW.pickup}, {GREEN.pickup})", grain)
 
 
@@ -51,7 +51,9 @@ def append_raw_trips(
     return report_missing(wanted, found)
 
 
-def reload_raw_trips(source: TripSource, raw: Table, taxi_types: Iterable[str] = TAXI_TYPES) -> None:
+def reload_raw_trips(
+    source: TripSource, raw: Table, taxi_types: Iterable[str] = TAXI_TYPES
+) -> None:
     """Replace the raw table with all files that the source has."""
     fleets = map(fleet_named, taxi_types)
     raw.replace(stack(_raw_rows(source, fleet, None) for fleet in fleets), clustered=True)

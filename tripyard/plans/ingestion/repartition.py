@@ -15,7 +15,9 @@ FILES_PER_MONTH = 4
 _LOTS_PER_FILE = 256
 
 
-def rewrite_evenly(trips: DataFrame, destination: str, files_per_month: int = FILES_PER_MONTH) -> None:
+def rewrite_evenly(
+    trips: DataFrame, destination: str, files_per_month: int = FILES_PER_MONTH
+) -> None:
     """Write each `source_file` of a Parquet scan to its own folder under `year=` and `month=`.
 
     Rows fall into lots by their stored position, so copies spread like any other rows. Counting the
@@ -31,7 +33,7 @@ def rewrite_evenly(trips: DataFrame, destination: str, files_per_month: int = FI
 
     # One row per output file, numbered so that every file gets a task of its own.
     outputs = lots.select("source_file", "slot").distinct()
-    tasks = outputs.withColumn("task", F.row_number().over(Window.orderBy("source_file", "slot")) - 1)
+    tasks = outputs.withColumn("task", F.row_number().over(Window.orderBy(*outputs.columns)) - 1)
     first_day = file_month("source_file")
     (
         in_lots.join(lots.join(tasks, ["source_file", "slot"]), key)

@@ -34,9 +34,10 @@ def zone_demand_forecast(
         .agg(*(F.count_if(span.contains("pickup_datetime")) for span in (history, week)))
         .toDF(*slot, "past", "actual_trips")
     )
+    hours = F.sequence(F.lit(0), F.lit(_HOURS_PER_WEEK - 1))
     grid = (
         read_input(spark, data_dir, "taxi_zones")
-        .select("location_id", F.explode(F.sequence(F.lit(0), F.lit(_HOURS_PER_WEEK - 1))).alias("n"))
+        .select("location_id", F.explode(hours).alias("n"))
         .withColumn("hour_start", plus_seconds(time_literal(week.start), F.col("n") * 3600))
         .withColumns({"weekday": F.weekday("hour_start"), "hour": F.hour("hour_start")})
         .join(pickups, slot, "left")
@@ -46,10 +47,11 @@ def zone_demand_forecast(
 
     zone, zone_hour = _total("past", "location_id"), _total("past", "location_id", "hour")
     city, city_hour = _total("city_slot", "location_id"), _total("city_slot", "location_id", "hour")
-    hour_share = (zone_hour + _PRIOR_PICKUPS * F.try_divide(city_hour, city)) / (zone + _PRIOR_PICKUPS)
+    borrowed = _PRIOR_PICKUPS * F.try_divide(city_hour, city)
+    hour_share = (zone_hour + borrowed) / (zone + _PRIOR_PICKUPS)
     day_share = F.try_divide("city_slot", city_hour * _weekday_counts(history)[F.col("weekday")])
-    forecast = F.coalesce(zone * hour_share * day_share, F.lit(0.0))
-    return grid.select("location_id", "hour_start", "actual_trips", forecast.alias("forecast_trips"))
+    forecast = F.coalesce(zone * hour_share * day_share, F.lit(0.0)).alias("forecast_trips")
+    return grid.select("location_id", "hour_start", "actual_trips", forecast)
 
 
 def _total(column: str, *within: str) -> Column:

@@ -48,11 +48,12 @@ def tariff_fare() -> Column:
 
 
 def fare_regression(spark: SparkSession, data_dir: str, test_start: str = TEST_START) -> DataFrame:
-    """Each fleet's tariff, learnt from the pickups before `test_start`, and its error on the rest."""
+    """Each fleet's tariff, learnt from pickups before `test_start`, and its error on the rest."""
     trips = with_minutes(all_trips(spark, data_dir)).where(is_plausible())
     tariffs = materialize(fit_tariffs(trips.where(is_training(test_start))), "tariffs")
     error = F.col("fare_amount") - tariff_fare()
-    tested = trips.where(~is_training(test_start)).join(tariffs, "taxi_type").groupBy("taxi_type").agg(
+    priced = trips.where(~is_training(test_start)).join(tariffs, "taxi_type")
+    tested = priced.groupBy("taxi_type").agg(
         F.count("*").alias("test_rows"), F.sqrt(F.avg(error * error)).alias("test_rmse")
     )
     return tariffs.join(tested, "taxi_type", "left").fillna({"test_rows": 0}).select(

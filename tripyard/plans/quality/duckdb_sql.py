@@ -50,7 +50,8 @@ _CHARGED = " + ".join(
 )
 
 TOTAL_AMOUNT_GAPS = f"""
-    SELECT source_file, vendor_id, count(*) AS rows_checked, count(*) FILTER (gap <> 0) AS violations,
+    SELECT source_file, vendor_id, count(*) AS rows_checked,
+        count(*) FILTER (gap <> 0) AS violations,
         CAST(sum(gap) AS DOUBLE) AS net_gap, CAST(max(abs(gap)) AS DOUBLE) AS largest_gap,
         bool_and(gap = 0) AS passed
     FROM (SELECT *, round({exact("total_amount")} - ({_CHARGED}), 2) AS gap FROM yellow_trips)
@@ -85,7 +86,9 @@ KEY_UNIQUENESS = f"WITH {TRIPS} " + " UNION ALL ".join(
         violations = 0 AS passed
     FROM (
         SELECT *, count(*) AS copies
-        FROM (SELECT pickup_datetime, dropoff_datetime, {columns} FROM trips WHERE taxi_type = '{fleet}')
+        FROM (
+            SELECT pickup_datetime, dropoff_datetime, {columns} FROM trips
+            WHERE taxi_type = '{fleet}')
         WHERE COLUMNS(*) IS NOT NULL
         GROUP BY ALL)"""
     for fleet in ("yellow", "green")

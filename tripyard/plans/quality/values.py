@@ -60,7 +60,7 @@ def raw_value_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def total_amount_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per file and vendor: how many yellow totals differ from the sum of the charges, and by what."""
+    """Per file and vendor: how many yellow totals differ from their charges, and by how much."""
     charged = reduce(add, (F.coalesce(cents(charge), F.lit(0.0)) for charge in CHARGES))
     total = cents("total_amount")
     gaps = read_input(spark, data_dir, "yellow_trips").where(total.isNotNull()).select(
@@ -99,7 +99,7 @@ def split_trips(trips: DataFrame, zones: DataFrame, clean: Table, quarantine: Ta
 
 
 def trip_quarantine_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split both fleets' trips into clean and quarantined, and count both tables by file and verdict."""
+    """Split all trips into clean and quarantined, and count both tables by file and verdict."""
     clean, quarantine = scratch_table(spark, "clean-trips"), scratch_table(spark, "bad-trips")
     zones = read_input(spark, data_dir, "taxi_zones")
     split_trips(all_trips(spark, data_dir), zones, clean, quarantine)

@@ -11,7 +11,7 @@ from tripyard.functions.money import cents
 from tripyard.functions.numbers import finite
 from tripyard.functions.times import day_of, each_day, hour_start, time_literal
 from tripyard.operators.running import with_running_sum
-from tripyard.operators.sessions import session_cells, sessions_from_cells
+from tripyard.operators.sessions import Sessionizer
 from tripyard.periods import Interval
 
 _WEEK = 7
@@ -43,7 +43,7 @@ def hourly_payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def zone_daily_trend(
     spark: SparkSession, data_dir: str, start: str = "2025-01-01", end: str = "2025-12-01"
 ) -> DataFrame:
-    """Every zone's pickups on every day of a window, with a weekly mean and the change on the week."""
+    """Every zone's pickups on every day, with a weekly mean and the change on the week before."""
     window = Interval.of(start, end).whole_days()
     key = ["location_id", "pickup_date"]
     pickups = (
@@ -89,9 +89,10 @@ def peak_trips_in_progress(spark: SparkSession, data_dir: str, year: int = 2025)
     )
 
 
-def pickup_sessions_backfill(spark: SparkSession, data_dir: str, gap_seconds: int = 300) -> DataFrame:
+def pickup_sessions_backfill(
+    spark: SparkSession, data_dir: str, gap_seconds: int = 300
+) -> DataFrame:
     """City-wide sessions of the stored green pickups, with each location's trips in each."""
     pickups = fleet_trips(spark, data_dir, GREEN).where(F.isnotnull("pickup_datetime"))
-    cells = session_cells(pickups, "pickup_datetime", ["pu_location_id"], gap_seconds)
-    sessions = sessions_from_cells(cells, ["pu_location_id"], gap_seconds, shared=True)
-    return sessions.withColumnRenamed("events", "num_trips")
+    cutter = Sessionizer(["pu_location_id"], gap_seconds, shared=True)
+    return cutter.cut(pickups, "pickup_datetime").withColumnRenamed("events", "num_trips")

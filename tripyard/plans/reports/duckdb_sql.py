@@ -103,7 +103,8 @@ TOP_ROUTES = f"""
 ROUTE_DURATIONS = f"""
     WITH {TRIPS}
     SELECT pu_location_id, do_location_id, count(*) AS total_trips,
-        quantile_cont({MINUTES}, 0.5) AS median_minutes, quantile_cont({MINUTES}, 0.9) AS p90_minutes
+        quantile_cont({MINUTES}, 0.5) AS median_minutes,
+        quantile_cont({MINUTES}, 0.9) AS p90_minutes
     FROM trips
     WHERE pu_location_id IS NOT NULL AND do_location_id IS NOT NULL
         AND dropoff_datetime > pickup_datetime
@@ -129,7 +130,8 @@ HOURLY_PAYMENT_MIX = f"""
     WITH {TRIPS},
     paid AS (
         SELECT *, coalesce(payment_type_name, '') AS payment,
-            payment = 'card' AND {finite("fare_amount")} > 0 AND {finite("tip_amount")} >= 0 AS rated
+            payment = 'card' AND {finite("fare_amount")} > 0 AND {finite("tip_amount")} >= 0
+                AS rated
         FROM trips LEFT JOIN payment_lookup ON payment_type_id = payment_type
         WHERE pickup_datetime IS NOT NULL)
     SELECT taxi_type, CAST(isodow(pickup_datetime) AS INT) AS weekday,

@@ -57,4 +57,5 @@ def dedup_by_route_and_fare(spark: SparkSession, data_dir: str) -> DataFrame:
     trips = all_trips(spark, data_dir).select(
         *ROUTE_KEY, "taxi_type", "source_file", "vendor_id", "trip_distance", "total_amount"
     )
-    return one_per_key(with_finite(trips, "fare_amount", "trip_distance", "total_amount"), ROUTE_KEY)
+    cleaned = with_finite(trips, "fare_amount", "trip_distance", "total_amount")
+    return one_per_key(cleaned, ROUTE_KEY)

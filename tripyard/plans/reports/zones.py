@@ -49,7 +49,7 @@ def least_frequent_zones(spark: SparkSession, data_dir: str, top: int = 5) -> Da
 
 
 def monthly_zone_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A table of revenue per fleet, month and pickup location, with the change on the month before."""
+    """Revenue per fleet, month and pickup location, with the change on the month before."""
     amounts = ("fare_amount", "tip_amount", "total_amount")
     months = (
         all_trips(spark, data_dir)
@@ -80,7 +80,7 @@ def monthly_zone_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def borough_flow_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trips and revenue between boroughs. `depth` counts the grouped columns; 0 is the grand total."""
+    """Trips and revenue between boroughs, with subtotals. `depth` counts the grouped columns."""
     routes = all_trips(spark, data_dir).groupBy("taxi_type", *ROUTE).agg(
         F.count("*").alias("trips"), F.sum(cents("total_amount")).alias("cents")
     )

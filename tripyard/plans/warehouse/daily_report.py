@@ -114,7 +114,7 @@ class Warehouse:
         return report_checks("payment_lookup", self.payments.read(), PAYMENT_CHECKS)
 
     def _stage(self, window: Interval, afresh: bool) -> None:
-        trips = with_common_times(self.raw.read(self.raw.partitions_in(window)))
+        trips = with_common_times(self.raw.read_during(window))
         staged = stage_trips(trips, self.payments.read(), window)
         if afresh:
             self.staging.replace(staged)
@@ -124,8 +124,8 @@ class Warehouse:
     def _summarize(self, window: Interval, afresh: bool) -> list[Row]:
         # A report row covers a day, so a window that cuts through one still rebuilds all of it.
         days = window.whole_days()
-        staged = self.staging.read(self.staging.partitions_in(days))
-        summary = summarize_days(staged.where(days.contains("pickup_datetime")))
+        staged = self.staging.read_during(days).where(days.contains("pickup_datetime"))
+        summary = summarize_days(staged)
         if afresh:
             self.report.replace(summary)
         else:

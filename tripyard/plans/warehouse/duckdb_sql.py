@@ -39,7 +39,8 @@ DAILY_REPORT = f"WITH {TRIPS}, {_HISTORY}, {_REPORT} SELECT * FROM report"
 
 # A quarter sees the files up to its own last month; the first, being run again, sees them all.
 _FILED_IN_TIME = r"""year(pickup_datetime) = 2025
-    AND TRY_CAST(regexp_extract(source_file, '^' || taxi_type || '_tripdata_2025-(\d\d)\.parquet$', 1)
+    AND TRY_CAST(
+        regexp_extract(source_file, '^' || taxi_type || '_tripdata_2025-(\d\d)\.parquet$', 1)
         AS INT) BETWEEN 1 AND if(quarter(pickup_datetime) = 1, 12, 3 * quarter(pickup_datetime))"""
 
 QUARTERLY_BUILT_REPORT = f"WITH {TRIPS}, {_staging(_FILED_IN_TIME)}, {_REPORT} SELECT * FROM report"
@@ -97,7 +98,8 @@ REPAIRED_DAILY_COUNTS = f"""
     FROM distinct_trips GROUP BY pickup_date"""
 
 REDELIVERED_TRIPS = """
-    WITH batch AS (SELECT * FROM yellow_trips WHERE source_file >= 'yellow_tripdata_2025-10.parquet')
+    WITH batch AS (
+        SELECT * FROM yellow_trips WHERE source_file >= 'yellow_tripdata_2025-10.parquet')
     SELECT * FROM yellow_trips AS kept
     WHERE source_file < 'yellow_tripdata_2025-10.parquet' AND NOT EXISTS (
         SELECT 1 FROM batch WHERE batch.tpep_pickup_datetime = kept.tpep_pickup_datetime)

@@ -83,8 +83,7 @@ def refresh_staging(
 
 def check_staging(staging: Table, window: Interval) -> list[Row]:
     """The outcomes of the staging table's checks after a window has been written."""
-    written = staging.read(staging.partitions_in(window))
-    return report_checks("staging", staging.read(), STAGING_CHECKS, written)
+    return report_checks("staging", staging.read(), STAGING_CHECKS, staging.read_during(window))
 
 
 def staging_trips_refresh(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tripyard.functions.columns import evaluated_once
 from tripyard.functions.csv_fields import Field, FieldType, parse_line
 from tripyard.functions.naming import snake_case, snake_case_names
-from tripyard.operators.frames import stack
+from tripyard.operators.frames import broadcast_if_small, stack
 from tripyard.session import core_count
 from tripyard.storage import files
 from tripyard.storage.scratch import materialize
@@ -141,7 +141,7 @@ class CsvFolder:
         )
         place = F.col("_serial") - F.col("_first")
         return (
-            lines.join(materialize(splits, "splits"), split)
+            lines.join(broadcast_if_small(materialize(splits, "splits")), split)
             .where(place >= 0)
             .withColumn("line_no", F.col("_before") + place + 2)
         )
@@ -162,29 +162,6 @@ class CsvFolder:
         return files.first_line(self.spark, path)
 
 
-def _numbered_below_header(lines: DataFrame) -> DataFrame:
-    """Drop each part's first line and number the others, from one summary row per input split."""
-    split = ["_part", "_split"]
-    header_lines = (F.col("_split") == 0).cast("int")
-    earlier = (
-        Window.partitionBy("file_name").orderBy(*split).rowsBetween(Window.unboundedPreceding, -1)
-    )
-    splits = (
-        lines.groupBy("file_name", *split)
-        .agg(
-            (F.count("*") - header_lines).alias("lines"),
-            (F.min("_serial") + header_lines).alias("_first"),
-        )
-        .select(*split, "_first", F.sum("lines").over(earlier).alias("_before"))
-    )
-    place = F.col("_serial") - F.col("_first")
-    return (
-        lines.join(materialize(splits, "splits"), split)
-        .where(place >= 0)
-        .withColumn("line_no", F.coalesce("_before", F.lit(0)) + place + 2)
-    )
-
-
 def rejected_lines(parsed: DataFrame, *, strict: bool = False) -> DataFrame:
     """The bad lines, with their reasons. With `strict`, any such line raises instead."""
     rejected = parsed.where(F.isnotnull("reason")).select(*REJECT_COLUMNS)
@@ -233,7 +210,7 @@ def write_csv_parts(
         .sortWithinPartitions(*folders, F.asc_nulls_first("line_no"))
         .select(*folders, "line_text")
         .write.partitionBy(*folders)
-        .options(partitionOverwriteMode="dynamic", compression="gzip")
+        .options(partitionOverwriteMode="dynamic", compression="gzip", maxRecordsPerFile=0)
         .mode("overwrite")
         .text(path)
     )

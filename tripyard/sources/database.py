@@ -8,7 +8,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime
-from itertools import pairwise
+from itertools import pairwise, starmap
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +20,8 @@ from tripyard.session import is_local, java_class, literal_rows
 SETTINGS = "spark.tripyard.jdbc"
 CHUNK_ROWS = 100_000
 
+_MAX_KEY_LENGTH = 4000
+
 
 @dataclass(frozen=True)
 class Database:
@@ -49,17 +51,10 @@ class Database:
         if withdrawn is not None:
             changes.append(withdrawn.select(*keys))
         staging = self._stage(stack(changes), table, rows.columns)
-        first, *others = map(_quoted, keys)
-        same_rest = "".join(
-            f" AND (s.{key} = {table}.{key} OR s.{key} IS NULL AND {table}.{key} IS NULL)"
-            for key in others
-        )
         columns = ", ".join(map(_quoted, rows.columns))
-        # A database can hash or index a plain equality, so null in the first key is a case apart.
-        cases = (f"s.{first} = {table}.{first}", f"s.{first} IS NULL AND {table}.{first} IS NULL")
         with self._transaction(rows.sparkSession) as statement:
-            for same_first in cases:
-                changed = f"SELECT 1 FROM {staging} s WHERE {same_first}{same_rest}"
+            for same_key in _key_matches(staging, table, rows.select(*keys).dtypes):
+                changed = f"SELECT 1 FROM {staging} WHERE {same_key}"
                 statement.execute(f"DELETE FROM {table} WHERE EXISTS ({changed})")
             current = f'SELECT {columns} FROM {staging} WHERE "is_current" = 1'
             statement.execute(f"INSERT INTO {table} ({columns}) {current}")
@@ -110,6 +105,25 @@ def _quoted(text: str, quote: str = '"') -> str:
     return quote + text.replace(quote, quote * 2) + quote
 
 
+def _key_matches(left: str, right: str, keys: Sequence[tuple[str, str]]) -> list[str]:
+    """Two conditions, one of which holds if two tables agree in some typed keys, nulls being equal.
+
+    A database can hash or index a plain equality, so null in the first key is a case apart.
+    """
+
+    def cases(name: str, kind: str) -> tuple[str, str]:
+        a, b = (f"{table}.{_quoted(name)}" for table in (left, right))
+        both_null = f"{a} IS NULL AND {b} IS NULL"
+        if kind == "string":
+            # Some databases store text in a type that they cannot compare.
+            a, b = (f"CAST({side} AS VARCHAR({_MAX_KEY_LENGTH}))" for side in (a, b))
+        return f"{a} = {b}", both_null
+
+    first, *others = starmap(cases, keys)
+    rest = "".join(f" AND ({equal} OR {both_null})" for equal, both_null in others)
+    return [case + rest for case in first]
+
+
 def time_slices(column: str, bounds: Sequence[datetime]) -> list[str]:
     """SQL conditions that cut a table at some times, such that every row meets exactly one."""
     cuts = [f"{{ts '{bound}'}}" for bound in sorted(set(bounds))]

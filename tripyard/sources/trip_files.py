@@ -43,7 +43,9 @@ def by_fleet(wanted: Iterable[MonthlyFile]) -> dict[Fleet, list[MonthlyFile]]:
     return dict(grouped)
 
 
-def report_missing(wanted: Iterable[MonthlyFile], found: Iterable[MonthlyFile]) -> list[MonthlyFile]:
+def report_missing(
+    wanted: Iterable[MonthlyFile], found: Iterable[MonthlyFile]
+) -> list[MonthlyFile]:
     """The wanted files that were not found, each logged as a warning."""
     present = set(found)
     missing = [file for file in wanted if file not in present]
@@ -95,7 +97,7 @@ class TripFolder:
 
 @dataclass(frozen=True)
 class TripArchive:
-    """The tables `yellow_trips` and `green_trips`, whose `source_file` says where a row came from."""
+    """The tables `yellow_trips` and `green_trips`, whose rows each name their `source_file`."""
 
     spark: SparkSession
     data_dir: str

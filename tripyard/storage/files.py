@@ -44,7 +44,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def entry_name(spark: SparkSession, folder: str, file_uri: str = "_metadata.file_path") -> Column:
-    """The name of the file, or folder of parts, in `folder` that a column of file URIs points to."""
+    """The name of the file, or folder of parts, in `folder` that each file URI points to."""
     system, location = locate(spark, folder)
     path = F.regexp_replace(file_uri, "^[^/]*(//[^/]*)?/", "")
     encoded = F.split(path, "/")[system.makeQualified(location).depth()]

@@ -39,7 +39,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 @contextmanager
 def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """A new folder in `parent`, removed after the block but kept for recovery if the block fails."""
+    """A new folder in `parent`, removed after the block but kept for recovery if that fails."""
     folder = f"{parent}/staged-{uuid.uuid4().hex}"
     yield folder
     system, location = files.locate(spark, folder)

@@ -136,6 +136,10 @@ class Table:
         settled = self._scan(self.data_path, wanted - staged)
         return settled.unionByName(self._scan(f"{self.path}/{pending['folder']}", staged))
 
+    def read_during(self, *windows: Interval) -> DataFrame:
+        """The rows of the partitions whose period may overlap one of the windows."""
+        return self.read(self.partitions_in(*windows))
+
     def append(self, rows: DataFrame, *, clustered: bool = False) -> None:
         """Add rows, without looking at those already stored."""
         self.create_if_absent(rows.schema)

@@ -4,7 +4,7 @@ from tripyard.duckdb_sql import finite, json_of_type, json_value, money_sum, rea
 
 
 def _decoded(fleet: str, fields: dict[str, tuple[str, str]], pickup: str) -> str:
-    """The tables `<fleet>_decoded`, with a `reason` for each unusable message, and `<fleet>_rides`."""
+    """The tables `<fleet>_decoded`, with each unusable message's `reason`, and `<fleet>_rides`."""
     values = ", ".join(
         f"{json_value('message', f'$.{key}', kind)} AS {column}"
         for column, (key, kind) in fields.items()
@@ -64,7 +64,8 @@ PUBLISHED_GREEN_VALUES = f"""
             AS lpep_pickup_datetime,
         coalesce(strftime(lpep_dropoff_datetime, '%Y-%m-%d %H:%M:%S'), 'NaT')
             AS lpep_dropoff_datetime,
-        coalesce(pu_location_id, 0) AS pu_location_id, coalesce(do_location_id, 0) AS do_location_id,
+        coalesce(pu_location_id, 0) AS pu_location_id,
+        coalesce(do_location_id, 0) AS do_location_id,
         coalesce(TRY_CAST(trunc({finite("passenger_count")}) AS BIGINT), 1) AS passenger_count,
         coalesce({finite("trip_distance")}, 0) AS trip_distance,
         coalesce({finite("tip_amount")}, 0) AS tip_amount,
@@ -139,7 +140,8 @@ BOROUGH_DEMAND = f"""
     SELECT window_start, window_start + INTERVAL 15 MINUTE AS window_end, borough,
         count(*) AS num_trips, {money_sum("total_amount")} AS total_revenue
     FROM (
-        SELECT *, {_FIVE_MINUTES} - to_minutes(unnest([0, 5, 10])) AS window_start FROM yellow_rides)
+        SELECT *, {_FIVE_MINUTES} - to_minutes(unnest([0, 5, 10])) AS window_start
+        FROM yellow_rides)
     LEFT JOIN taxi_zones ON location_id = pu_location_id
     GROUP BY ALL"""
 
@@ -178,7 +180,8 @@ SHARD_LAGS = f"""
     SELECT shard_id, count(*) AS rides, count(*) FILTER (behind > 0) AS out_of_order,
         count(*) FILTER (behind > 5000) AS late, max(behind) AS max_lag_millis
     FROM (
-        SELECT shard_id, max(millis) OVER (PARTITION BY shard_id ORDER BY msg_offset) - millis AS behind
+        SELECT shard_id,
+            max(millis) OVER (PARTITION BY shard_id ORDER BY msg_offset) - millis AS behind
         FROM yellow_rides)
     GROUP BY shard_id"""
 

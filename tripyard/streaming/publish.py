@@ -32,7 +32,9 @@ GREEN_DEFAULTS = {
 }
 
 
-def publish_yellow(trips: DataFrame, topic: Topic, quarantine: Table, *, strict: bool = False) -> None:
+def publish_yellow(
+    trips: DataFrame, topic: Topic, quarantine: Table, *, strict: bool = False
+) -> None:
     """Publish the yellow trips that have a pickup time and a route, and quarantine the others.
 
     With `strict`, any such other trip fails the job before anything is published.

@@ -1,8 +1,9 @@
 """Live sessions of green pickups, which a late ride can extend or join.
 
 Spark's session windows emit a session only once a watermark has closed it, and need a key. These
-jobs keep counts per short cell as their state instead, which any number of tasks can share, and
-after each batch cut the sessions anew around the days whose cells changed.
+jobs keep counts per short cell as their state instead, which any number of tasks can share. Each
+batch sums up the days whose cells changed and cuts the sessions anew around those, so even a
+session that never ends costs only one row per earlier day and location.
 """
 
 from datetime import timedelta
@@ -13,11 +14,11 @@ from pyspark.sql import functions as F
 from tripyard.fleets import GREEN
 from tripyard.functions.columns import any_of
 from tripyard.functions.times import day_of, time_literal
-from tripyard.operators.sessions import session_cells, sessions_from_cells
+from tripyard.operators.sessions import Sessionizer
 from tripyard.periods import Interval, merge_intervals
 from tripyard.sources.topics import Topic
 from tripyard.storage.strategies import replace_where, upsert
-from tripyard.storage.table import Table
+from tripyard.storage.table import Layout, Table
 from tripyard.streaming.job import StreamJob, scratch_job, stored_topic
 
 GAP_SECONDS = 300
@@ -34,31 +35,33 @@ def keep_sessions(
 
     With `city_wide`, a pickup anywhere extends the session; otherwise each location has its own.
     """
-    cells = job.table("session_cells", "cell_start")
-    sessions = job.table("sessions", "window_start")
+    name = "city_sessions" if city_wide else "location_sessions"
+    cutter = Sessionizer(_KEYS, gap_seconds, shared=city_wide)
+    cells = job.table(f"{name}_cells", "cell_start")
+    runs = Table(job.spark, f"{job.folder}/{name}_runs", Layout("day", "day"))
+    sessions = job.table(name, "window_start")
     sessions.create_if_absent(_SESSION_SCHEMA)
 
-    def cut(some_cells: DataFrame) -> DataFrame:
-        found = sessions_from_cells(some_cells, _KEYS, gap_seconds, shared=city_wide)
-        return found.withColumnRenamed("events", "num_trips")
-
     def update(changed: DataFrame, _: int) -> None:
         upsert(cells, changed, ["cell_start", *_KEYS])
         changed_days = _days_covered(changed, "first_event", "last_event")
         if not changed_days:
             return
-        # A session that reaches a changed day is made of that day's cells and of stored sessions
-        # that reach it too, so the days of those sessions hold all the cells that are needed.
+        runs.overwrite_partitions(cutter.runs(cells.read_during(*changed_days)), ())
+
+        # A session that reaches a changed day is made of that day's runs and of stored sessions
+        # that reach it too, so the days of those sessions hold all the runs that are needed.
         affected = _reaches(changed_days, gap_seconds)
         superseded = sessions.read().where(affected)
         around = _days_covered(superseded, "window_start", "window_end")
         days = merge_intervals([*changed_days, *around])
-        recut = cut(cells.read(cells.partitions_in(*days))).where(affected)
-        job.copy_changes("sessions", recut, ["window_start", *_KEYS], withdrawn=superseded)
+        recut = cutter.sessions(runs.read_during(*days)).where(affected)
+        recut = recut.withColumnRenamed("events", "num_trips")
+        job.copy_changes(name, recut, ["window_start", *_KEYS], withdrawn=superseded)
         replace_where(sessions, recut, affected, sessions.partitions_in(*days))
 
-    stream = session_cells(job.rides(topic, GREEN), "pickup_datetime", _KEYS, gap_seconds)
-    job.for_each_batch("sessions", stream, update, "update")
+    stream = cutter.cells(job.rides(topic, GREEN), "pickup_datetime")
+    job.for_each_batch(name, stream, update, "update")
     return sessions
 
 

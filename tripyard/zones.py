@@ -11,7 +11,8 @@ def with_zone(rows: DataFrame, zones: DataFrame, location: str, **columns: str)
     size of the lookup from its files and broadcasts it while it is small.
     """
     attributes = (F.col(source).alias(name) for name, source in columns.items())
-    return rows.join(zones.select(F.col("location_id").alias(location), *attributes), location, "left")
+    lookup = zones.select(F.col("location_id").alias(location), *attributes)
+    return rows.join(lookup, location, "left")
 
 
 def with_area(routes: DataFrame, zones: DataFrame) -> DataFrame:
@@ -20,4 +21,5 @@ def with_area(routes: DataFrame, zones: DataFrame) -> DataFrame:
     named = with_zone(named, zones, "do_location_id", _to="borough")
     boroughs = F.array_join(F.array("_from", "_to"), " to ", "unknown")
     stays = F.col("pu_location_id") == F.col("do_location_id")
-    return named.withColumn("area", F.when(stays, "one zone").otherwise(boroughs)).drop("_from", "_to")
+    area = F.when(stays, "one zone").otherwise(boroughs)
+    return named.withColumn("area", area).drop("_from", "_to")
