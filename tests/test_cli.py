@@ -84,6 +84,20 @@ def test_csv_files_are_backfilled_and_landed(run, stored, inbox):
     assert stored("landed", "file_month", "landed_lines")[:2] == [("2025-01", 2), ("2025-02", 0)]
 
 
+@pytest.mark.parametrize(
+    "command",
+    [
+        "ingest-csv-months --source @inbx --year 2025 --months 1 --target @out --quarantine @bad",
+        "ingest-csv-months --source @inbox --year 2052 --months 1 --target @out --quarantine @bad",
+        "land-parquet --source @inbx --taxi-type green --year 2025 --destination @out",
+    ],
+)
+def test_a_mistyped_source_is_not_taken_for_an_empty_one(run, inbox, tmp_path, command):
+    with pytest.raises(FileNotFoundError):
+        run(command)
+    assert not (tmp_path / "out").exists()
+
+
 def test_published_trips_are_streamed_into_hourly_tips(run, stored, inbox):
     run("publish --source @inbox --fleet green --topic @topic --quarantine @rejects")
     run("stream keep-hourly-tips --topic @topic --folder @job --lateness '1 day' --no-dead-letters")

@@ -192,6 +192,13 @@ def test_a_closed_window_is_emitted_once_and_later_rides_are_reported(city):
     assert job.late_groups_dropped == 1
 
 
+def test_a_batch_writes_one_file_per_day_and_not_one_per_state_partition(city):
+    city.send(city.yellow, *(yellow_payload(3600 * hour) for hour in range(48)))
+    with city.job() as job:
+        table = windows.keep_hourly_revenue(job, city.yellow)
+    assert len(list(Path(table.data_path).rglob("*.parquet"))) == 2
+
+
 def test_lateness_bounds_how_long_an_hour_is_corrected(city):
     for seconds in ([10, 5000], [20, 9000], [30, 5001]):
         city.send(city.yellow, *map(yellow_payload, seconds))

@@ -1,7 +1,7 @@
 """Turning the parameters of a job into command-line options, and their values into arguments."""
 
 import inspect
-from argparse import ArgumentParser, BooleanOptionalAction, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import Any, get_args, get_origin
 
@@ -46,6 +46,16 @@ def _settable(function: Callable) -> list[inspect.Parameter]:
     ]
 
 
+def _parser_for(kind: Any) -> Callable[[str], object]:
+    def parse(text: str) -> object:
+        try:
+            return _PARSERS.get(kind, str)(text)
+        except ValueError as error:
+            raise ArgumentTypeError(str(error)) from error
+
+    return parse
+
+
 def add_options(parser: ArgumentParser, function: Callable) -> None:
     """Add an option for each parameter. One without a default is required."""
     for parameter in _settable(function):
@@ -54,9 +64,9 @@ def add_options(parser: ArgumentParser, function: Callable) -> None:
         if kind is bool:
             settings["action"] = BooleanOptionalAction
         elif get_origin(kind) in (Iterable, Sequence):
-            settings |= {"nargs": "+", "type": _PARSERS.get(get_args(kind)[0], str)}
+            settings |= {"nargs": "+", "type": _parser_for(get_args(kind)[0])}
         else:
-            settings["type"] = _PARSERS.get(kind, str)
+            settings["type"] = _parser_for(kind)
         note = None if required else "default: %(default)s"
         parser.add_argument(f"--{parameter.name.replace('_', '-')}", help=note, **settings)
 

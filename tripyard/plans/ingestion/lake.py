@@ -190,7 +190,7 @@ def land_csv_gzip(
 
 
 def land_csv_folder(source: CsvFolder, taxi_type: str, year: int, destination: str) -> DataFrame:
-    """`land_csv_gzip` for the files in a folder, which may be compressed or not."""
+    """Land a year of a fleet's CSV files from a folder as gzip, copying every line unparsed."""
     available = source.names()
     wanted = (file.name("csv") for file in monthly_files([taxi_type], months_of(year)))
     names = [name for name in wanted if name in available]

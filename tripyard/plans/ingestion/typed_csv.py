@@ -31,10 +31,15 @@ def ingest_csv_months(
     taxi_type: str = "green",
     strict: bool = False,
 ) -> list[MonthlyFile]:
-    """Replace `target` with some months of a fleet's CSV files, and return the missing ones."""
+    """Replace `target` with some months of a fleet's CSV files, and return the missing ones.
+
+    If all of them are missing, the load fails and `target` stays as it is.
+    """
     available = source.names()
     wanted = monthly_files([taxi_type], [Month(year, month) for month in months])
     found = [file for file in wanted if file.name("csv") in available]
+    if not found:
+        raise FileNotFoundError(f"{source.path} has none of the {taxi_type} files asked for")
     names = [file.name("csv") for file in found]
     ingest_csv_files(source, names, fleet_named(taxi_type), target, quarantine, strict=strict)
     return report_missing(wanted, found)

@@ -30,6 +30,8 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -38,7 +40,11 @@ def build_session(
     builder = SparkSession.builder.appName("tripyard")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    if is_local(spark) and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
+        # Spark never merges the partitions of a stream's state, and 200 overwhelm one machine.
+        spark.conf.set(_SHUFFLE_PARTITIONS, core_count(spark))
+    return spark
 
 
 def is_local(spark: SparkSession) -> bool:

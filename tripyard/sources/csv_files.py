@@ -147,7 +147,7 @@ class CsvFolder:
         )
 
     def _stored(self) -> dict[str, str]:
-        stored = files.list_names(self.spark, self.path)
+        stored = files.list_source(self.spark, self.path)
         return {name.removesuffix(_GZIP_SUFFIX): f"{self.path}/{name}" for name in stored}
 
     def _paths(self, names: Sequence[str]) -> list[str]:

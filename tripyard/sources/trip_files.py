@@ -76,13 +76,13 @@ class TripFolder:
     folder: str
 
     def find(self, wanted: Sequence[MonthlyFile]) -> list[MonthlyFile]:
-        present = set(files.list_names(self.spark, self.folder))
+        present = set(files.list_source(self.spark, self.folder))
         return [file for file in wanted if file.name() in present]
 
     def read(self, fleet: Fleet, names: Sequence[str] | None = None) -> DataFrame:
         schema = SCHEMAS[f"{fleet.name}_trips"]
         if names is None:
-            listed = files.list_names(self.spark, self.folder)
+            listed = files.list_source(self.spark, self.folder)
             names = [name for name in listed if fnmatchcase(name, f"{fleet.name}_*.parquet")]
 
         def read_file(name: str) -> DataFrame:

@@ -43,6 +43,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def list_source(spark: SparkSession, folder: str) -> list[str]:
+    """Like `list_names`, for a folder that must exist: a wrong path is not an empty delivery."""
+    if not exists(spark, folder):
+        raise FileNotFoundError(f"there is no folder {folder}")
+    return list_names(spark, folder)
+
+
 def entry_name(spark: SparkSession, folder: str, file_uri: str = "_metadata.file_path") -> Column:
     """The name of the file, or folder of parts, in `folder` that each file URI points to."""
     system, location = locate(spark, folder)

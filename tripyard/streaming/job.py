@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tripyard.dataset import input_path
 from tripyard.fleets import Fleet
 from tripyard.operators.dedup import one_per_key
-from tripyard.session import cached
+from tripyard.session import cached, literal_rows
 from tripyard.sources.database import Database
 from tripyard.sources.topics import FolderTopic, Topic
 from tripyard.storage.scratch import new_folder
@@ -144,8 +144,11 @@ class StreamJob:
         """Hand each batch and its id to `write`, which gets the last one again after a crash."""
 
         def write_cached(batch: DataFrame, batch_id: int) -> None:
-            with cached(batch):
-                write(batch, batch_id)
+            # A stateful stream's own session has adaptive execution off, so it would neither split
+            # hot keys nor merge small files. The union takes the batch over into the job's session.
+            adopted = literal_rows(self.spark, [], batch.schema.toDDL()).union(batch)
+            with cached(adopted):
+                write(adopted, batch_id)
 
         self._start(name, stream.writeStream.outputMode(mode).foreachBatch(write_cached))
 
