@@ -8,6 +8,7 @@ from tests.support import rows_of
 from tripyard.dataset import SCHEMAS
 from tripyard.plans.api.books import load_books
 from tripyard.plans.api.loads import Destination
+from tripyard.plans.api.searches import absent_pages, parse_pages
 from tripyard.plans.api.trip_feeds import audit_feeds, load_trip_pages
 from tripyard.session import literal_rows
 from tripyard.sources import pages
@@ -58,6 +59,23 @@ def test_an_unreachable_page_is_tried_three_times(tmp_path, monkeypatch):
     assert status >= pages.FIRST_ERROR_STATUS and body is None and len(pauses) == 3
 
 
+def test_absent_pages_are_listed_as_stretches(spark):
+    searches = {1: (901, [0, 50, 300, 500, 2000]), 2: (200, [0, 100]), 3: (500, [100])}
+    searches[4] = (2**63 - 1, [0])
+    rows = [
+        (search, "x", offset, json.dumps({"numFound": total, "docs": []}))
+        for search, (total, offsets) in searches.items()
+        for offset in offsets
+    ]
+    assert rows_of(absent_pages(parse_pages(literal_rows(spark, rows, SCHEMAS["book_pages"])))) == [
+        (1, 100, 200),
+        (1, 400, 400),
+        (1, 600, 900),
+        (3, 0, 0),
+        (4, 100, 2**63 - 8),
+    ]
+
+
 def trip_pages(spark, **records_by_feed):
     rows = [
         (int(feed.removeprefix("feed_")), number, 200, json.dumps(body))
@@ -103,7 +121,7 @@ def test_new_fields_become_columns_and_tables_and_a_new_schema_version(spark, de
     assert stored("books__prizes__years__value", "_list_index", "value") == [(0, 1990), (1, 1991)]
     rejects = stored("load_rejects", "reason", "text")
     assert rejects == [("no_key", '{"title":"?"}'), ("unreadable_page", "<html>")]
-    assert stored("load_searches", "absent_pages", "unreadable_pages") == [(1, 1)]
+    assert stored("load_absent_pages") == [(1, 200, 200)]
 
     assert load({"key": "a"}) == first_id
     assert stored("books__prizes") == []

@@ -149,6 +149,15 @@ def test_a_stop_in_the_middle_of_a_swap_loses_nothing(spark, table, frame, monke
     assert [note for _, note in rows_of(plain, "time", "note")] == ["undated", "a", "x", "c", "y"]
 
 
+def test_an_append_does_not_pick_up_what_a_killed_one_left(spark, tmp_path, frame):
+    table = Table(spark, tmp_path)
+    table.create_if_absent(SCHEMA)
+    # This is where the output of a finished task waits for the end of its job.
+    frame((MARCH, "d")).write.parquet(f"{table.data_path}/_temporary/0/task_202501010000_0001_m_0")
+    insert_new(table, frame((MARCH, "d")), ["time"])
+    assert rows_of(table.read()) == [(MARCH, "d")]
+
+
 def test_truncate_reload_keeps_the_schema(spark, tmp_path):
     table = Table(spark, tmp_path)
     table.create_if_absent("people bigint, name string, absent double")

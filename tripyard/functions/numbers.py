@@ -1,4 +1,4 @@
-"""Cleaning and printing floating-point numbers."""
+"""Cleaning, dividing and printing numbers."""
 
 import math
 
@@ -23,6 +23,11 @@ def whole_number(column: ColumnOrName) -> Column:
     return F.when((value >= -(2.0**63)) & (value < 2.0**63), value.try_cast("bigint"))
 
 
+def floor_divide(number: Column, divisor: int) -> Column:
+    """An integer divided by a positive one and rounded down, exactly at any size."""
+    return F.call_function("div", number - F.pmod(number, divisor), F.lit(divisor))
+
+
 def plain_decimal(column: ColumnOrName) -> Column:
     """A double as its shortest decimal text without exponent: 12, 2.5, and 0 for either zero."""
     value = as_column(column)

@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tripyard.functions.columns import ColumnOrName, as_column
+from tripyard.functions.numbers import floor_divide
 
 # The shape of yyyy-MM-dd HH:mm:ss. Whether the time exists is left to the cast.
 TIME_PATTERN = r"(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d"
@@ -45,13 +46,9 @@ def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     return F.call_function("div", elapsed, F.expr("INTERVAL '0.000001' SECOND"))
 
 
-def _floor_divide(number: Column, divisor: int) -> Column:
-    return F.call_function("div", number - F.pmod(number, divisor), F.lit(divisor))
-
-
 def whole_seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """The seconds from `start` to `end`, rounded down."""
-    return _floor_divide(micros_between(start, end), 1_000_000)
+    return floor_divide(micros_between(start, end), 1_000_000)
 
 
 def minutes_between(start: ColumnOrName, end: ColumnOrName) -> Column:
@@ -66,7 +63,7 @@ def epoch_seconds(time: ColumnOrName) -> Column:
 
 def epoch_millis(time: ColumnOrName) -> Column:
     """Whole milliseconds since 1970, rounded down."""
-    return _floor_divide(micros_between(time_literal(_EPOCH), time), 1000)
+    return floor_divide(micros_between(time_literal(_EPOCH), time), 1000)
 
 
 def from_epoch_millis(millis: ColumnOrName) -> Column:

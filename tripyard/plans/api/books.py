@@ -6,15 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.dataset import read_input
-from tripyard.functions.columns import evaluated_once
-from tripyard.functions.json_values import (
-    Shape,
-    conform,
-    elements,
-    is_object,
-    member,
-    parse_document,
-)
+from tripyard.functions.json_values import Shape, conform, member
 from tripyard.operators.discovery import discover_shape, path_census
 from tripyard.operators.frames import spread, stack
 from tripyard.operators.nested import (
@@ -27,6 +19,7 @@ from tripyard.operators.nested import (
     row_id,
 )
 from tripyard.plans.api.loads import Destination
+from tripyard.plans.api.searches import PAGE_KEY, absent_pages, parse_pages
 from tripyard.session import literal_rows, run_concurrently
 from tripyard.sources.pages import OFFSET_PAGE_SIZE, fetch_offset_pages
 from tripyard.storage.scratch import materialize, new_folder
@@ -48,22 +41,6 @@ BOOK: dict[str, Shape] = {
     "ratings": {"average": "float", "count": "integer"},
 }
 
-_PAGE = ["search_id", "page_offset"]
-
-
-def _parsed_pages(pages: DataFrame) -> DataFrame:
-    """Per page: its `num_found`, its `docs` as variants, and its `body` if that is no object."""
-    content = F.col("content")
-    document = evaluated_once(parse_document(F.col("body")))
-    parsed = spread(pages, *_PAGE).withColumn("content", document)
-    return parsed.select(
-        *_PAGE,
-        is_object(content).alias("is_object"),
-        F.when(~is_object(content), F.col("body")).alias("body"),
-        conform(member(content, "numFound"), "integer").alias("num_found"),
-        elements(member(content, "docs")).alias("docs"),
-    )
-
 
 def _typed_pages(pages: DataFrame, shape: Shape) -> DataFrame:
     """Parsed pages whose `docs` hold each typed `book`, or its `text` if it has no key."""
@@ -75,16 +52,16 @@ def _typed_pages(pages: DataFrame, shape: Shape) -> DataFrame:
             F.when(is_keyless, F.to_json(doc)).alias("text"),
         )
 
-    return _parsed_pages(pages).withColumn("docs", F.transform("docs", typed))
+    return parse_pages(pages).withColumn("docs", F.transform("docs", typed))
 
 
 def _latest_books(typed_pages: DataFrame) -> DataFrame:
     """Of each book's copies, the one from the latest search, page and position."""
-    copies = typed_pages.select(*_PAGE, F.posexplode("docs").alias("position", "doc"))
+    copies = typed_pages.select(*PAGE_KEY, F.posexplode("docs").alias("position", "doc"))
     return (
         copies.where(F.isnotnull("doc.book.key"))
         .groupBy("doc.book.key")
-        .agg(F.max_by("doc.book", F.struct(*_PAGE, "position")).alias("book"))
+        .agg(F.max_by("doc.book", F.struct(*PAGE_KEY, "position")).alias("book"))
         .select("book.*", row_id("books", "key").alias(ROW_ID))
     )
 
@@ -97,36 +74,13 @@ def book_tables(pages: DataFrame, fields: Sequence[str]) -> dict[str, DataFrame]
 
 def _rejects(typed_pages: DataFrame) -> DataFrame:
     unreadable = typed_pages.where(~F.col("is_object")).select(
-        *_PAGE, F.lit("unreadable_page").alias("reason"), F.col("body").alias("text")
+        *PAGE_KEY, F.lit("unreadable_page").alias("reason"), F.col("body").alias("text")
     )
-    keyless = typed_pages.select(*_PAGE, F.posexplode("docs.text").alias("position", "text"))
+    keyless = typed_pages.select(*PAGE_KEY, F.posexplode("docs.text").alias("position", "text"))
     keyless = keyless.where(F.isnotnull("text")).withColumn("reason", F.lit("no_key"))
     return stack([unreadable, keyless])
 
 
-def _audit_searches(parsed_pages: DataFrame, page_size: int) -> DataFrame:
-    """Set each search's pages against the total that its first page announced."""
-    offset = F.col("page_offset")
-    size = F.when(F.isnotnull("num_found"), F.array_size("docs"))
-    pages = materialize(parsed_pages.select(*_PAGE, "num_found", size.alias("size")), "page-sizes")
-    totals = pages.where((offset == 0) & F.isnotnull("size")).select("search_id", "num_found")
-
-    total = F.col("num_found")
-    is_later_page = (offset > 0) & (offset < total) & (offset % page_size == 0)
-    is_wanted = (offset == 0) | is_later_page.eqNullSafe(True)
-    wanted = F.when(total > 0, F.expr(f"(num_found - 1) div {page_size}") + 1).otherwise(1)
-    announced = pages.drop("num_found").join(totals, "search_id", "left")
-    audit = announced.groupBy("search_id", total).agg(
-        wanted.alias("wanted_pages"),
-        (wanted - F.count_if(is_wanted)).alias("absent_pages"),
-        F.count_if(is_wanted & F.isnull("size")).alias("unreadable_pages"),
-        F.count_if(~is_wanted).alias("surplus_pages"),
-        F.coalesce(F.sum(F.when(is_wanted, F.col("size"))), F.lit(0)).alias("docs_received"),
-    )
-    intact = (F.col("absent_pages") == 0) & (F.col("unreadable_pages") == 0)
-    return audit.withColumn("complete", intact & F.col("docs_received").eqNullSafe(total))
-
-
 def load_books(
     pages: DataFrame,
     destination: Destination,
@@ -138,20 +92,20 @@ def load_books(
 
     Fields beyond those declared in `BOOK` are loaded too, unless `discover_fields` is off, which
     saves a pass over the pages. Unreadable pages and documents without a key go to `load_rejects`,
-    absent pages are counted in `load_searches`, and the load is entered in `load_history`.
+    absent pages are listed in `load_absent_pages`, and the load is entered in `load_history`.
     """
     with destination.load() as load:
         shape = BOOK
         if discover_fields:
-            shape = discover_shape(spread(pages, *_PAGE), "body", "docs", BOOK)
+            shape = discover_shape(spread(pages, *PAGE_KEY), "body", "docs", BOOK)
         typed = materialize(_typed_pages(pages, shape), "book-pages")
         books = _latest_books(typed).withColumn(LOAD_ID, F.lit(load.id))
-        tables, searches = run_concurrently(
+        tables, gaps = run_concurrently(
             destination.spark,
             lambda: normalize("books", materialize(books, "books")),
-            lambda: _audit_searches(typed, page_size),
+            lambda: absent_pages(typed, page_size),
         )
-        load.replace(tables, {"rejects": _rejects(typed), "searches": searches})
+        load.replace(tables, {"rejects": _rejects(typed), "absent_pages": gaps})
         # A list that an earlier load discovered, and this one has not, must not keep its old rows.
         for name in destination.table_names():
             if name.startswith(f"books{PATH_SEPARATOR}") and name not in tables:
@@ -242,13 +196,7 @@ def book_table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return destination.row_counts()
 
 
-def book_search_audit(
-    spark: SparkSession, data_dir: str, page_size: int = OFFSET_PAGE_SIZE
-) -> DataFrame:
-    """Per search: the pages that are absent, unreadable or surplus, and whether it is whole."""
-    return _audit_searches(_parsed_pages(read_input(spark, data_dir, "book_pages")), page_size)
-
-
 def book_schema_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every path in the book documents, with the JSON types found there and how often."""
-    return path_census(spread(read_input(spark, data_dir, "book_pages"), *_PAGE), "body", "docs")
+    pages = spread(read_input(spark, data_dir, "book_pages"), *PAGE_KEY)
+    return path_census(pages, "body", "docs")

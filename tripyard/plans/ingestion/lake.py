@@ -6,8 +6,8 @@ differ are copied again.
 """
 
 import logging
-from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+from abc import ABC, abstractmethod
+from collections.abc import Iterable
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.dataset import SCHEMAS, read_input
-from tripyard.fleets import TAXI_TYPES, Fleet, file_month, fleet_named
+from tripyard.fleets import TAXI_TYPES, fleet_named
 from tripyard.functions.columns import ColumnOrName
 from tripyard.functions.money import money_sum
 from tripyard.operators.frames import stack
@@ -38,113 +38,175 @@ MAX_ATTEMPTS = 3
 
 _HASH_BITS = 22
 
-Totals = dict[int, Row]
-
 
 class LandingError(Exception):
     """A month could not be landed intact."""
 
 
-@dataclass(frozen=True)
-class _Landing:
-    """One fleet's year: the totals its months should have, and how to copy and re-read some."""
+class _Landing(ABC):
+    """One fleet's year. A subclass says how to copy the months of its format and total them up."""
+
+    # The last three columns of the result, and the last of them for a missing month.
+    result_columns: str
+    missing_measure: int | None
+
+    def __init__(self, spark: SparkSession, taxi_type: str, year: int, destination: str) -> None:
+        self.spark = spark
+        self.fleet = fleet_named(taxi_type)
+        self.folder = f"{destination}/taxi_type={taxi_type}/year={year}"
+        self.files = {month.month: MonthlyFile(self.fleet, month) for month in months_of(year)}
+
+    @abstractmethod
+    def source_totals(self) -> DataFrame:
+        """The `rows` and `checksum` of each `month` that the source has."""
+
+    @abstractmethod
+    def copy(self, months: list[int], rows: int) -> None:
+        """Replace some months in the lake, which have this many rows in all."""
+
+    @abstractmethod
+    def lake_totals(self, months: list[int]) -> DataFrame:
+        """The `rows`, `checksum` and reported `measure` of some months, read from the lake."""
+
+    def run(self, attempts: int) -> DataFrame:
+        """Land every month that the source has, and return the status of all twelve."""
+        expected = {totals.month: totals for totals in self.source_totals().collect()}
+        report_missing(self.files.values(), [self.files[month] for month in expected])
+        landed = self._land(expected, attempts)
 
-    wanted: Sequence[MonthlyFile]
-    expected: Totals
-    copy: Callable[[list[MonthlyFile]], None]
-    read_totals: Callable[[list[int]], DataFrame]
+        def status(month: int) -> tuple:
+            if month not in landed:
+                return "missing", 0, 0, self.missing_measure
+            return "landed", expected[month].rows, landed[month].rows, landed[month].measure
 
-    def run(self, attempts: int) -> Totals:
-        """Land every month that the source has, and return the totals read from the lake."""
-        pending = [file for file in self.wanted if file.month.month in self.expected]
-        report_missing(self.wanted, pending)
-        landed: Totals = {}
+        rows = [(self.fleet.name, str(file.month), *status(n)) for n, file in self.files.items()]
+        schema = f"taxi_type string, file_month string, status string, {self.result_columns}"
+        return literal_rows(self.spark, rows, schema)
+
+    def _land(self, expected: dict[int, Row], attempts: int) -> dict[int, Row]:
+        intact: dict[int, Row] = {}
         failure = None
         for attempt in range(1, attempts + 1):
+            pending = sorted(expected.keys() - intact.keys())
             if not pending:
                 break
             try:
-                self.copy(pending)
-                landed |= _by_month(self.read_totals([file.month.month for file in pending]))
+                self.copy(pending, sum(expected[month].rows for month in pending))
+                for found in self.lake_totals(pending).collect():
+                    source = expected[found.month]
+                    if (found.rows, found.checksum) == (source.rows, source.checksum):
+                        intact[found.month] = found
             except (PySparkException, Py4JJavaError) as error:
                 logger.warning("landing attempt %d of %d failed: %s", attempt, attempts, error)
                 failure = error
-            pending = [file for file in pending if not self._arrived(file.month.month, landed)]
-        if pending:
-            months = ", ".join(f"{file.fleet.name} {file.month}" for file in pending)
+        if damaged := sorted(expected.keys() - intact.keys()):
+            months = ", ".join(f"{self.fleet.name} {self.files[month].month}" for month in damaged)
             raise LandingError(f"not intact after {attempts} attempts: {months}") from failure
-        return landed
+        return intact
 
-    def _arrived(self, month: int, landed: Totals) -> bool:
-        source, copy = self.expected[month], landed.get(month)
-        if copy is None:
-            return False
-        return (copy.rows, copy.checksum or 0) == (source.rows, source.checksum or 0)
 
-    def statuses(self, landed: Totals, when_missing: int | None) -> Iterable[tuple]:
-        """Per month: the fleet, the month, its status, both row counts and the landed `measure`."""
-        for fleet, month in self.wanted:
-            if copy := landed.get(month.month):
-                rows = self.expected[month.month].rows
-                yield fleet.name, str(month), "landed", rows, copy.rows, copy.measure
-            else:
-                yield fleet.name, str(month), "missing", 0, 0, when_missing
+def _row_hash(*columns: ColumnOrName) -> Column:
+    """A hash whose sum is a checksum that ignores row order, with room for trillions of rows."""
+    return F.shiftright(F.xxhash64(*columns), 64 - _HASH_BITS)
 
 
-def _by_month(totals: DataFrame) -> Totals:
-    """At most twelve rows of totals."""
-    return {row.month: row for row in totals.collect()}
+def _month_in(file_name: str) -> Column:
+    """The number of the month in a name that is known to be that of a monthly file."""
+    return F.substring(F.substring_index(file_name, "-", -1), 1, 2).try_cast("int")
 
 
-def _row_hash(*columns: ColumnOrName) -> Column:
-    """A hash whose sum is a checksum that ignores row order, with room for trillions of rows."""
-    return F.shiftright(F.xxhash64(*columns), 64 - _HASH_BITS)
+class _ParquetLanding(_Landing):
+    result_columns = "source_rows bigint, landed_rows bigint, landed_amount double"
+    missing_measure = None
 
+    def __init__(
+        self, spark: SparkSession, source: TripSource, taxi_type: str, year: int, destination: str
+    ) -> None:
+        super().__init__(spark, taxi_type, year, destination)
+        self.source = source
 
-def _year_folder(destination: str, fleet: Fleet, year: int) -> str:
-    return f"{destination}/taxi_type={fleet.name}/year={year}"
+    def source_totals(self) -> DataFrame:
+        found = self.source.find(list(self.files.values()))
+        return self._totals(self._source_rows(found)).drop("measure")
 
+    def copy(self, months: list[int], rows: int) -> None:
+        writer = self._source_rows(self.files[month] for month in months).write.partitionBy("month")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.folder, mode="overwrite")
 
-def land_parquet(
-    spark: SparkSession,
-    source: TripSource,
-    taxi_type: str,
-    year: int,
-    destination: str,
-    attempts: int = MAX_ATTEMPTS,
-) -> DataFrame:
-    """Land a fleet's Parquet files of a year. Each row stays with the month of its file."""
-    fleet = fleet_named(taxi_type)
-    folder = _year_folder(destination, fleet, year)
-    wanted = monthly_files([taxi_type], months_of(year))
+    def lake_totals(self, months: list[int]) -> DataFrame:
+        reader = self.spark.read.schema(SCHEMAS[f"{self.fleet.name}_trips"] + ", month int")
+        lake = reader.parquet(files.escape_glob(self.folder))
+        return self._totals(lake.where(F.col("month").isin(months)))
 
-    def rows_of(some: list[MonthlyFile]) -> DataFrame:
-        rows = source.read(fleet, [file.name() for file in some])
-        return rows.withColumn("month", F.month(file_month("source_file")))
+    def _source_rows(self, wanted: Iterable[MonthlyFile]) -> DataFrame:
+        rows = self.source.read(self.fleet, [file.name() for file in wanted])
+        return rows.withColumn("month", _month_in("source_file"))
 
-    def totals(rows: DataFrame) -> DataFrame:
+    @staticmethod
+    def _totals(rows: DataFrame) -> DataFrame:
         return rows.groupBy("month").agg(
             F.count("*").alias("rows"),
             F.sum(_row_hash(*rows.columns)).alias("checksum"),
             money_sum("total_amount").alias("measure"),
         )
 
-    def copy(some: list[MonthlyFile]) -> None:
-        writer = rows_of(some).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(folder, mode="overwrite", partitionBy="month")
 
-    def read_totals(months: list[int]) -> DataFrame:
-        schema = f"{SCHEMAS[f'{taxi_type}_trips']}, month int"
-        lake = spark.read.schema(schema).parquet(files.escape_glob(folder))
-        return totals(lake.where(F.col("month").isin(months)))
+class _CsvLanding(_Landing):
+    result_columns = "source_lines bigint, landed_lines bigint, landed_bytes bigint"
+    missing_measure = 0
 
-    landing = _Landing(wanted, _by_month(totals(rows_of(source.find(wanted)))), copy, read_totals)
-    return literal_rows(
-        spark,
-        landing.statuses(landing.run(attempts), when_missing=None),
-        "taxi_type string, file_month string, status string, "
-        "source_rows bigint, landed_rows bigint, landed_amount double",
-    )
+    def __init__(
+        self, lines: DataFrame, headers: DataFrame, taxi_type: str, year: int, destination: str
+    ) -> None:
+        super().__init__(lines.sparkSession, taxi_type, year, destination)
+        self.lines = lines
+        self.headers = headers
+
+    def source_totals(self) -> DataFrame:
+        totals = self._of_months(self.lines, self.files).groupBy("month").agg(
+            F.count("*").alias("rows"), F.sum(_row_hash("line_text")).alias("checksum")
+        )
+        return self._of_months(self.headers, self.files).join(totals, "month", "left").fillna(0)
+
+    def copy(self, months: list[int], rows: int) -> None:
+        write_csv_parts(
+            self._of_months(self.lines, months).drop("month"),
+            self._of_months(self.headers, months),
+            self.folder,
+            ["month"],
+            lines_per_part=part_size(self.spark, rows),
+        )
+
+    def lake_totals(self, months: list[int]) -> DataFrame:
+        """The totals leave out each file's first line, and `measure` counts bytes."""
+        lake = self.spark.read.text(files.escape_glob(self.folder))
+        # One task reads a whole gzip file in order, so its first line has the lowest serial number.
+        lines = lake.where(F.col("month").isin(months)).select(
+            "month", "value", "_metadata.file_path", F.monotonically_increasing_id().alias("serial")
+        )
+        line = F.col("value")
+        terms = {"rows": F.lit(1), "checksum": _row_hash(line), "measure": F.octet_length(line)}
+        per_file = lines.groupBy("month", "file_path").agg(
+            *((F.sum(term) - F.min_by(term, "serial")).alias(name) for name, term in terms.items())
+        )
+        return per_file.groupBy("month").agg(*(F.sum(name).alias(name) for name in terms))
+
+    def _of_months(self, rows: DataFrame, months: Iterable[int]) -> DataFrame:
+        names = [self.files[month].name("csv") for month in months]
+        own = rows.where(F.col("file_name").isin(names))
+        return own.withColumn("month", _month_in("file_name"))
+
+
+def land_parquet(
+    spark: SparkSession,
+    source: TripSource,
+    taxi_type: str,
+    year: int,
+    destination: str,
+    attempts: int = MAX_ATTEMPTS,
+) -> DataFrame:
+    """Land a fleet's Parquet files of a year. Each row stays with the month of its file."""
+    return _ParquetLanding(spark, source, taxi_type, year, destination).run(attempts)
 
 
 def land_csv_gzip(
@@ -156,37 +218,7 @@ def land_csv_gzip(
     attempts: int = MAX_ATTEMPTS,
 ) -> DataFrame:
     """Land a fleet's CSV files of a year as gzip, copying every line unparsed."""
-    spark = lines.sparkSession
-    folder = _year_folder(destination, fleet_named(taxi_type), year)
-    wanted = monthly_files([taxi_type], months_of(year))
-
-    def headers_of(some: list[MonthlyFile]) -> DataFrame:
-        names = [(file.name("csv"), file.month.month) for file in some]
-        return headers.join(literal_rows(spark, names, "file_name string, month int"), "file_name")
-
-    def lines_of(some: list[MonthlyFile]) -> DataFrame:
-        return lines.where(F.col("file_name").isin([file.name("csv") for file in some]))
-
-    per_file = lines_of(wanted).groupBy("file_name").agg(
-        F.count("*").alias("rows"), F.sum(_row_hash("line_text")).alias("checksum")
-    )
-    expected = _by_month(headers_of(wanted).join(per_file, "file_name", "left").fillna({"rows": 0}))
-    size = part_size(spark, sum(totals.rows for totals in expected.values()))
-
-    def copy(some: list[MonthlyFile]) -> None:
-        write_csv_parts(lines_of(some), headers_of(some), folder, ["month"], lines_per_part=size)
-
-    def read_totals(months: list[int]) -> DataFrame:
-        lake = spark.read.text(files.escape_glob(folder)).where(F.col("month").isin(months))
-        return _totals_below_headers(lake)
-
-    landing = _Landing(wanted, expected, copy, read_totals)
-    return literal_rows(
-        spark,
-        landing.statuses(landing.run(attempts), when_missing=0),
-        "taxi_type string, file_month string, status string, "
-        "source_lines bigint, landed_lines bigint, landed_bytes bigint",
-    )
+    return _CsvLanding(lines, headers, taxi_type, year, destination).run(attempts)
 
 
 def land_csv_folder(source: CsvFolder, taxi_type: str, year: int, destination: str) -> DataFrame:
@@ -198,23 +230,6 @@ def land_csv_folder(source: CsvFolder, taxi_type: str, year: int, destination: s
     return land_csv_gzip(source.lines(names), headers, taxi_type, year, destination)
 
 
-def _totals_below_headers(lake: DataFrame) -> DataFrame:
-    """Per month: the lines, checksum and bytes of gzip files, without each file's first line."""
-    measures = {
-        "rows": F.lit(1),
-        "checksum": _row_hash("value"),
-        "measure": F.octet_length("value"),
-    }
-    # One task reads a whole gzip file in order, so its first line has the lowest serial number.
-    lines = lake.select(
-        "month", "value", "_metadata.file_path", F.monotonically_increasing_id().alias("serial")
-    )
-    per_file = lines.groupBy("month", "file_path").agg(
-        *((F.sum(each) - F.min_by(each, "serial")).alias(name) for name, each in measures.items())
-    )
-    return per_file.groupBy("month").agg(*(F.sum(name).alias(name) for name in measures))
-
-
 def lake_landing_parquet(spark: SparkSession, data_dir: str, year: int = 2025) -> DataFrame:
     """Land both fleets' Parquet files of a year, with one status row per fleet and month."""
     source, lake = TripArchive(spark, data_dir), new_folder(spark, "lake")

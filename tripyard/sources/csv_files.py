@@ -157,9 +157,8 @@ class CsvFolder:
         return [stored[name] for name in names]
 
     def _header(self, path: str) -> str:
-        if not files.is_file(self.spark, path):
-            path = f"{path}/{files.list_names(self.spark, path)[0]}"
-        return files.first_line(self.spark, path)
+        part = path if files.is_file(self.spark, path) else files.any_entry(self.spark, path)
+        return files.first_line(self.spark, part) if part else ""
 
 
 def rejected_lines(parsed: DataFrame, *, strict: bool = False) -> DataFrame:

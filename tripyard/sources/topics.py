@@ -76,7 +76,7 @@ class FolderTopic:
         """Each writing task is one shard, so publishing needs no shuffle."""
         spark = messages.sparkSession
         next_offset = 0
-        if files.list_names(spark, self.path):
+        if files.any_entry(spark, self.path):
             next_offset = self.read(spark).agg(F.max("msg_offset") + 1).first()[0] or 0
         position = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION)
         messages.select(

@@ -1,6 +1,7 @@
 """Listings and small text files on any file system that Spark can reach."""
 
 import re
+from collections.abc import Iterator
 from contextlib import closing
 
 from py4j.java_gateway import JavaObject
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 
 from tripyard.session import java_class
 
+_HIDDEN = ("_", ".")
+
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system of a path, and the path as that file system expects it."""
@@ -34,13 +37,21 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
+def _names(spark: SparkSession, folder: str) -> Iterator[str]:
+    system, location = locate(spark, folder)
+    statuses = system.listStatus(location) if system.exists(location) else ()
+    names = (status.getPath().getName() for status in statuses)
+    return (name for name in names if not name.startswith(_HIDDEN))
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without those that Spark treats as hidden."""
-    system, location = locate(spark, folder)
-    if not system.exists(location):
-        return []
-    names = (status.getPath().getName() for status in system.listStatus(location))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    return sorted(_names(spark, folder))
+
+
+def any_entry(spark: SparkSession, folder: str) -> str | None:
+    """The path of one such name, for a folder that may hold too many to fetch them all."""
+    return next((f"{folder}/{name}" for name in _names(spark, folder)), None)
 
 
 def list_source(spark: SparkSession, folder: str) -> list[str]:

@@ -8,6 +8,7 @@ Plain Parquet has no locks, so a table takes one writer at a time.
 """
 
 import json
+import secrets
 from collections.abc import Collection
 from dataclasses import asdict, dataclass
 from urllib.parse import unquote
@@ -23,6 +24,7 @@ from tripyard.storage.scratch import new_folder, staging_folder
 _PART = "part"
 _NO_VALUE = "none"
 _WHOLE_TABLE = "all"
+_ATTEMPT_ID = "mapreduce.job.application.attempt.id"
 
 # How many characters of "yyyy-MM-dd HH:mm:ss" name a period.
 GRAIN_WIDTHS = {"year": 4, "month": 7, "day": 10, "hour": 13}
@@ -208,9 +210,9 @@ class Table:
 
     def _folders(self, root: str) -> dict[str, str]:
         """The folder of each partition under `root`, by label."""
-        names = files.list_names(self.spark, root)
         if not self.layout:
-            return {_WHOLE_TABLE: root} if names else {}
+            return {_WHOLE_TABLE: root} if files.any_entry(self.spark, root) else {}
+        names = files.list_names(self.spark, root)
         return {unquote(name.removeprefix(f"{_PART}=")): f"{root}/{name}" for name in names}
 
     def _scan(self, root: str, partitions: Collection[str] | None) -> DataFrame:
@@ -234,7 +236,8 @@ class Table:
         else:
             writer = rows.write
         if mode == "append":
-            writer.parquet(root, mode="append")
+            # Under the default id, a job would also commit the tasks that a killed one left behind.
+            writer.option(_ATTEMPT_ID, secrets.randbits(31)).parquet(root, mode="append")
         else:
             writer.option("partitionOverwriteMode", mode).parquet(root, mode="overwrite")
 
@@ -242,15 +245,15 @@ class Table:
         if not self.layout:
             self._write(rows, self.data_path, "static", clustered)
             return
-        before = {
-            folder: files.list_names(self.spark, folder)
+        old_files = {
+            folder: files.any_entry(self.spark, folder)
             for label, folder in self._folders(self.data_path).items()
             if label in partitions
         }
         self._write(rows, self.data_path, "dynamic", clustered)
         # A dynamic overwrite leaves alone every partition that gets no rows.
-        for folder, names in before.items():
-            if files.list_names(self.spark, folder) == names:
+        for folder, old_file in old_files.items():
+            if old_file and files.exists(self.spark, old_file):
                 self._scan(self.data_path, ()).write.parquet(folder, mode="overwrite")
 
 

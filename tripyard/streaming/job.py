@@ -110,7 +110,7 @@ class StreamJob:
         table.create_if_absent(stream.schema)
 
         def write(batch: DataFrame, batch_id: int) -> None:
-            unseen = new_rows(table, one_per_key(batch, keys), keys)
+            unseen = one_per_key(new_rows(table, batch, keys), keys)
             self._copy_additions(name, unseen, batch_id)
             table.append(unseen)
 
@@ -193,7 +193,9 @@ class StreamJob:
             query.stop()
 
     def _report_late_input(self, name: str, query: StreamingQuery) -> None:
-        for progress in query.recentProgress:
+        # A continuous job is looked at more often than it runs a batch.
+        reports = [query.lastProgress] if self.continuous else query.recentProgress
+        for progress in filter(None, reports):
             dropped = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
             batch_id = progress.batchId
             if dropped and batch_id > self._last_reported_batch.get(name, -1):
