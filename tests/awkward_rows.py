@@ -161,6 +161,8 @@ AWKWARD_ROWS = {
         *_odd_payloads(green_payload),
         *(green_payload(0, lpep_pickup_datetime=time) for time in (*_ODD_TIMES, 5, {}, "NaT")),
         *(green_payload(0, lpep_dropoff_datetime=time) for time in (5, True, ["x"], "whenever")),
+        green_payload(0, lpep_pickup_datetime="0001-01-01 00:00:00"),
+        green_payload(0, lpep_pickup_datetime="9999-12-31 23:50:00"),
     ]),
     "trip_pages": [
         *((901, 0, 200, "junk"), (901, 1, 304, _FULL), (901, 2, 200, " [ ] "), (901, 3, 500, None)),
@@ -186,6 +188,7 @@ AWKWARD_ROWS = {
         (906, "trailing", 0, _page(1, {"key": "/works/unread"}) + "}"),
         (907, "huge", 0, _page(2**63 - 1)),
         (907, "huge", -100, _page(1)),
+        (907, "huge", -(2**63), _page(1)),
     ],
     "taxi_zones": [(301, "", " NA ", "12"), (302, 'back\\slash "q"', "two\nlines", "null")],
     "payment_lookup": [(21, ""), (22, ' Card, "gift" \\ é '), (23, "null")],

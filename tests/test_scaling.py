@@ -10,7 +10,7 @@ from tripyard.dataset import all_trips, read_input
 from tripyard.fleets import GREEN
 from tripyard.operators import frames
 from tripyard.periods import Interval
-from tripyard.plans.quality import filings, values
+from tripyard.plans.quality import filings, identity, values
 from tripyard.plans.reports import demand, estimates, routes, trips, zones
 from tripyard.plans.warehouse.staging import stage_trips
 from tripyard.storage import strategies
@@ -99,6 +99,12 @@ def test_a_hot_key_is_split_when_a_large_batch_is_merged(skewed, tmp_path, monke
     assert tasks.value_counts().max() < ROWS / 10
 
 
+def test_copies_of_a_trip_collapse_before_they_are_joined(skewed, data_dir):
+    versions = identity.repeated_versions(all_trips(skewed.sparkSession, data_dir))
+    steps = operators(versions)
+    assert steps.index("SortAggregate") < steps.index("Exchange") < steps.index("SortMergeJoin")
+
+
 def test_a_hot_partition_is_written_by_several_tasks(skewed, tmp_path):
     table = Table(skewed.sparkSession, tmp_path, Layout("key % 30"))
     table.replace(skewed)

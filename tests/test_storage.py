@@ -72,6 +72,15 @@ def test_replace_changes_the_schema_and_spares_other_files(table, frame):
     assert neighbour.exists()
 
 
+def test_a_table_is_not_created_over_files_of_someone_else(spark, tmp_path, frame):
+    theirs = tmp_path / "data" / "notes.txt"
+    theirs.parent.mkdir()
+    theirs.write_text("not ours")
+    with pytest.raises(FileExistsError):
+        Table(spark, tmp_path).replace(frame(*STORED))
+    assert theirs.exists()
+
+
 @pytest.mark.usefixtures("either_join")
 def test_insert_new_skips_stored_keys_and_keeps_repeats_within_a_batch(table, frame):
     april = at("2025-04-01")

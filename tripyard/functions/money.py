@@ -1,6 +1,6 @@
 """Money arithmetic whose result does not depend on the order of the rows.
 
-Amounts arrive as doubles in dollars, and adding those rounds differently under every
+Amounts arrive as doubles in dollars, whose sum comes out slightly differently under every
 partitioning. Whole cents held in a double add exactly up to 90 trillion dollars, and unlike
 decimals they stay on the fast path of Spark's hash aggregate.
 """

@@ -29,7 +29,10 @@ def floor_divide(number: Column, divisor: int) -> Column:
 
 
 def plain_decimal(column: ColumnOrName) -> Column:
-    """A double as its shortest decimal text without exponent: 12, 2.5, and 0 for either zero."""
+    """A double as its shortest decimal text without exponent: 12, 2.5, and 0 for either zero.
+
+    Beyond 10^16, Java 17 sometimes prints more digits than are needed.
+    """
     value = as_column(column)
     size = F.abs(value)
     return (

@@ -6,6 +6,7 @@ aggregated into its edges, and is solved as one. A larger graph is solved by rep
 """
 
 import math
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -19,6 +20,7 @@ from tripyard.storage.scratch import materialize
 MAX_MATRIX_NODES = 1024
 
 _RANK_TOLERANCE = 1e-10
+_SOURCES_PER_TASK = 100
 
 
 class Adjacency(NamedTuple):
@@ -93,17 +95,33 @@ def shortest_paths(
     graph = small_adjacency(nodes, edges, "cost", max_matrix_nodes)
     if graph is None:
         return _shortest_paths_by_joins(edges)
-    # Floyd-Warshall on cost * size + legs, which orders paths by cost and then by legs.
-    size = len(graph.nodes)
+    return _shortest_paths_in_tasks(nodes, graph)
+
+
+def _shortest_paths_in_tasks(nodes: DataFrame, graph: Adjacency) -> DataFrame:
+    """Every task gets the small matrix, and runs Bellman-Ford from its share of the sources."""
+    ids, size = graph.nodes, len(graph.nodes)
     unreachable = np.iinfo(np.int64).max // 2
-    best = np.where(graph.matrix > 0, graph.matrix * size + 1, unreachable)
-    for via in range(size):
-        np.minimum(best, best[:, [via]] + best[[via], :], out=best)
-    np.fill_diagonal(best, unreachable)
-    source, target = np.nonzero(best < unreachable)
-    cost, legs = np.divmod(best[source, target], size)
-    paths = {"source": graph.nodes[source], "target": graph.nodes[target], "cost": cost}
-    return nodes.sparkSession.createDataFrame(pa.table(paths | {"legs": legs.astype(np.int32)}))
+    # A length of cost * size + legs orders paths by cost and then by legs.
+    lengths = np.where(graph.matrix > 0, graph.matrix * size + 1, unreachable)
+
+    def paths_from(source: int) -> pa.RecordBatch:
+        best = np.where(ids == source, 0, unreachable)
+        improved = ids == source
+        while improved.any():
+            offers = (best[improved, None] + lengths[improved]).min(axis=0)
+            improved, best = offers < best, np.minimum(best, offers)
+        linked = (best > 0) & (best < unreachable)
+        cost, legs = np.divmod(best[linked], size)
+        columns = [np.full(len(cost), source), ids[linked], cost, legs.astype(np.int32)]
+        return pa.record_batch(columns, ["source", "target", "cost", "legs"])
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from map(paths_from, batch["node"].to_pylist())
+
+    sources = nodes.select("node").repartition(size // _SOURCES_PER_TASK + 1, "node")
+    return sources.mapInArrow(search, "source bigint, target bigint, cost bigint, legs int")
 
 
 def _shortest_paths_by_joins(edges: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass
-from datetime import date, datetime, time, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 
@@ -60,6 +60,11 @@ class Interval:
         """The window between two dates or times, given as objects or ISO text."""
         return cls(datetime.fromisoformat(str(start)), datetime.fromisoformat(str(end)))
 
+    @classmethod
+    def of_days(cls, first: date, last: date) -> Interval:
+        """The window of whole days from `first` to `last`, both included."""
+        return cls.of(first, last + timedelta(days=1) if last < date.max else datetime.max)
+
     @classmethod
     def parse(cls, text: str) -> Interval:
         """The window written as `start/end`."""
@@ -87,10 +92,7 @@ class Interval:
 
     def whole_days(self) -> Interval:
         """The smallest window of whole days that covers this one."""
-        return Interval(
-            datetime.combine(self.start.date(), time.min),
-            datetime.combine(self.last.date() + timedelta(days=1), time.min),
-        )
+        return Interval.of_days(self.start.date(), self.last.date())
 
 
 def merge_intervals(intervals: Iterable[Interval]) -> list[Interval]:

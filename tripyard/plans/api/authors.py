@@ -17,7 +17,10 @@ def _distinct_values(child_table: DataFrame, name: str, value: ColumnOrName = "v
 
 
 def author_language_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each author's number of books per language, and the year of the earliest."""
+    """Each author's number of books per language, and the year of the earliest.
+
+    Language codes arrive in any case and spacing, and are trimmed and lowercased first.
+    """
     pages = read_input(spark, data_dir, "book_pages")
     tables = book_tables(pages, ["first_publish_year", "author_key", "language"])
     authors = _distinct_values(tables["books__author_key"], "author_key")
@@ -31,7 +34,11 @@ def author_language_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def coauthor_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each author's network of co-authors, named after its lowest author key, and its size."""
+    """Each author's network of co-authors, named after its lowest author key, and its size.
+
+    Authors are in one network if a chain of shared books links them. A sole author is a network of
+    one.
+    """
     tables = book_tables(read_input(spark, data_dir, "book_pages"), ["author_key"])
     credits = tables["books__author_key"].select(PARENT_ID, F.col("value").alias("source")).dropna()
     # Linking a book's authors to the first of them connects them without listing every pair.

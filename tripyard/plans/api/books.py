@@ -137,7 +137,10 @@ def _book_keys(destination: Destination) -> DataFrame:
 
 
 def book_pages_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The declared columns of the `books` table after a load."""
+    """The declared columns of the `books` table after a load.
+
+    Searches overlap, so a book comes many times. The table has its latest copy.
+    """
     books = _loaded(spark, data_dir, discover_fields=True).table("books").read()
     return books.select(
         F.col("key").alias("book_key"),
@@ -155,7 +158,10 @@ def book_pages_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def book_list_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of the child tables for a book's lists of text, each with the key of its book."""
+    """The rows of the child tables for a book's lists of text, each with the key of its book.
+
+    Elements keep their position, repeats and nulls, so every list can be put together again.
+    """
     destination = _loaded(spark, data_dir, discover_fields=False)
     names = [f"books{PATH_SEPARATOR}{name}" for name in BOOK_LISTS]
     items = stack(destination.table(n).read().withColumn("table_name", F.lit(n)) for n in names)
@@ -170,7 +176,10 @@ def book_list_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def book_edition_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Books joined to their editions, and those to their languages, through the stored ids."""
+    """Books joined to their editions, and those to their languages, through the stored ids.
+
+    An edition without languages keeps one row, and a book without editions has none.
+    """
     destination = _loaded(spark, data_dir, discover_fields=False)
     editions = destination.table("books__editions__docs").read()
     languages = destination.table("books__editions__docs__language").read()
@@ -190,13 +199,20 @@ def book_edition_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def book_table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows in every table after two loads, the second of which replaces the first."""
+    """The rows in every table after two loads, the second of which replaces the first.
+
+    The counts are read from the stored tables, so they show that loading again doubles nothing.
+    """
     destination = _loaded(spark, data_dir, discover_fields=False)
     load_books(read_input(spark, data_dir, "book_pages"), destination, discover_fields=False)
     return destination.row_counts()
 
 
 def book_schema_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every path in the book documents, with the JSON types found there and how often."""
+    """Every path in the book documents, with the JSON types found there and how often.
+
+    It shows new fields, and fields whose type wavers, before a load turns their odd values into
+    null.
+    """
     pages = spread(read_input(spark, data_dir, "book_pages"), *PAGE_KEY)
     return path_census(pages, "body", "docs")

@@ -39,8 +39,8 @@ def _against_totals(parsed_pages: DataFrame, page_size: int) -> DataFrame:
     totals = pages.where((offset == 0) & F.isnotnull("size")).select("search_id", total)
 
     wanted_pages = F.when(total > 0, floor_divide(total - 1, page_size) + 1).otherwise(1)
-    number = floor_divide(offset, page_size)
-    is_wanted = (number * page_size == offset) & number.between(0, wanted_pages - 1)
+    number = F.when((offset >= 0) & (offset % page_size == 0), floor_divide(offset, page_size))
+    is_wanted = number < wanted_pages
     return (
         pages.drop("num_found")
         .join(totals, "search_id", "left")
@@ -76,7 +76,10 @@ def absent_pages(parsed_pages: DataFrame, page_size: int = OFFSET_PAGE_SIZE) ->
 def book_search_audit(
     spark: SparkSession, data_dir: str, page_size: int = OFFSET_PAGE_SIZE
 ) -> DataFrame:
-    """Per search: the pages that are absent, unreadable or surplus, and whether it is whole."""
+    """Per search: the pages that are absent, unreadable or surplus, and whether it is whole.
+
+    A load takes whatever pages there are. This says which searches have to be fetched again.
+    """
     pages = _against_totals(parse_pages(read_input(spark, data_dir, "book_pages")), page_size)
     is_wanted = F.isnotnull("number")
     audit = pages.groupBy("search_id", "num_found", "wanted_pages").agg(

@@ -162,7 +162,10 @@ def load_trip_api(url: str, destination: Destination) -> None:
 
 
 def trip_pages_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed trips of every feed that ran to its empty page."""
+    """The typed trips of every feed that ran to its empty page.
+
+    A mistyped value is null. `row_id` follows from a record's place, so a rerun gives the same ids.
+    """
     destination = Destination(spark, new_folder(spark, "trip-api"))
     load_trip_pages(read_input(spark, data_dir, "trip_pages"), destination)
     return destination.table("trips").read()
@@ -208,7 +211,10 @@ def audit_feeds(pages: DataFrame, audit: Table) -> None:
 
 
 def trip_feed_load_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An audit table with each feed's status, size and schema version."""
+    """An audit table with each feed's status, size and schema version.
+
+    `stop_page` says where a walk ended or broke, and a rising version when the API gained fields.
+    """
     audit = scratch_table(spark, "feed-audit")
     audit_feeds(read_input(spark, data_dir, "trip_pages"), audit)
     return audit.read().drop("field_names")

@@ -231,7 +231,10 @@ def land_csv_folder(source: CsvFolder, taxi_type: str, year: int, destination: s
 
 
 def lake_landing_parquet(spark: SparkSession, data_dir: str, year: int = 2025) -> DataFrame:
-    """Land both fleets' Parquet files of a year, with one status row per fleet and month."""
+    """Land both fleets' Parquet files of a year, with one status row per fleet and month.
+
+    A month without a file is listed as missing and does not stop the others.
+    """
     source, lake = TripArchive(spark, data_dir), new_folder(spark, "lake")
 
     def land(taxi_type: str) -> DataFrame:
@@ -241,7 +244,11 @@ def lake_landing_parquet(spark: SparkSession, data_dir: str, year: int = 2025) -
 
 
 def lake_landing_csv_gzip(spark: SparkSession, data_dir: str, year: int = 2025) -> DataFrame:
-    """Land both fleets' CSV files of a year as gzip, with one status row per fleet and month."""
+    """Land both fleets' CSV files of a year as gzip, with one status row per fleet and month.
+
+    The lake keeps the text as it was delivered, broken lines included, so that it can be parsed
+    again later.
+    """
     lines, headers = (read_input(spark, data_dir, name) for name in ("csv_lines", "csv_headers"))
     lake = new_folder(spark, "lake")
 

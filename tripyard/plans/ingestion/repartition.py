@@ -66,7 +66,10 @@ def file_balance(written: DataFrame) -> DataFrame:
 def yellow_repartition_write(
     spark: SparkSession, data_dir: str, files_per_month: int = FILES_PER_MONTH
 ) -> DataFrame:
-    """Rewrite each month of yellow trips as evenly filled files, and describe what was written."""
+    """Rewrite each month of yellow trips as evenly filled files, and describe what was written.
+
+    Even files give later readers even tasks. The figures come from the written files alone.
+    """
     trips = read_input(spark, data_dir, "yellow_trips")
     destination = new_folder(spark, "even-files")
     rewrite_evenly(trips, destination, files_per_month)

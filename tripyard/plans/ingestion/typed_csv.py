@@ -92,7 +92,10 @@ def audit_lines(lines: DataFrame, headers: Mapping[str, str]) -> DataFrame:
 
 
 def csv_reject_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A quarantine table of every bad CSV line, with the reason and the column at fault."""
+    """A quarantine table of every bad CSV line, with the reason and the column at fault.
+
+    Run it before a load to see what that would reject, or to tell a vendor what to fix.
+    """
     header_of_file = dict(read_input(spark, data_dir, "csv_headers").collect())
     quarantine = scratch_table(spark, "csv-rejects")
     quarantine.replace(audit_lines(read_input(spark, data_dir, "csv_lines"), header_of_file))

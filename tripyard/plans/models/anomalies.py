@@ -114,5 +114,8 @@ def score_trips(trips: DataFrame, zones: DataFrame, threshold: float = THRESHOLD
 
 
 def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every trip of both fleets, scored against what is normal on its route."""
+    """Every trip of both fleets, scored against what is normal on its route.
+
+    Sort by `anomaly_score` to get a list for inspection; `main_signal` says what to look at.
+    """
     return score_trips(all_trips(spark, data_dir), read_input(spark, data_dir, "taxi_zones"))

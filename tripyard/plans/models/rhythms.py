@@ -65,6 +65,10 @@ def _with_centre(profiles: DataFrame, clusters: int) -> DataFrame:
 
 
 def zone_demand_clusters(spark: SparkSession, data_dir: str, clusters: int = 4) -> DataFrame:
-    """Each zone's cluster by k-means on its pickups per hour, and its distance to the centre."""
+    """Each zone's cluster by k-means on its pickups per hour, and its distance to the centre.
+
+    Shares are compared and not counts, so zones group by rhythm, such as nightlife or commuting,
+    and not by size.
+    """
     zones = read_input(spark, data_dir, "taxi_zones")
     return cluster_profiles(hourly_profiles(all_trips(spark, data_dir), zones), clusters)

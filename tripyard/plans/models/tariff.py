@@ -48,7 +48,11 @@ def tariff_fare() -> Column:
 
 
 def fare_regression(spark: SparkSession, data_dir: str, test_start: str = TEST_START) -> DataFrame:
-    """Each fleet's tariff, learnt from pickups before `test_start`, and its error on the rest."""
+    """Each fleet's tariff, learnt from pickups before `test_start`, and its error on the rest.
+
+    The tariff is a base fare, a price per mile and a price per minute. Implausible trips are left
+    out of both parts.
+    """
     trips = with_minutes(all_trips(spark, data_dir)).where(is_plausible())
     tariffs = materialize(fit_tariffs(trips.where(is_training(test_start))), "tariffs")
     error = F.col("fare_amount") - tariff_fare()

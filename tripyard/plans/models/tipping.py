@@ -74,7 +74,10 @@ def predict_generous_tips(trips: DataFrame, path: str) -> DataFrame:
 def generous_tip_classifier(
     spark: SparkSession, data_dir: str, test_start: str = TEST_START
 ) -> DataFrame:
-    """Whether each yellow card trip from `test_start` on tipped well, and how likely that was."""
+    """Whether each yellow card trip from `test_start` on tipped well, and how likely that was.
+
+    The probabilities come from a saved model of the earlier trips, and are null if there were none.
+    """
     payments = read_input(spark, data_dir, "payment_lookup")
     trips = card_trips(fleet_trips(spark, data_dir, YELLOW), payments)
     later = trips.where(~is_training(test_start))

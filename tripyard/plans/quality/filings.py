@@ -11,7 +11,11 @@ from tripyard.functions.times import month_of
 
 
 def late_filed_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each file's trips spread over earlier months, which says how far back to refresh."""
+    """How each file's trips spread over earlier months, which says how far back to refresh.
+
+    `months_late` is 0 for a trip in its own month's file, negative if its clock ran ahead, and null
+    if either month is unknown.
+    """
     file = ["taxi_type", "source_file"]
     months = all_trips(spark, data_dir).groupBy(*file, month_of("pickup_datetime").alias("month"))
     late = F.months_between(file_month("source_file"), "month").cast("int").alias("months_late")

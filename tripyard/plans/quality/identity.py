@@ -19,7 +19,10 @@ _IDENTIFYING = list(dict.fromkeys(STAGING_KEY + ROUTE_KEY))
 
 
 def trip_key_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each fleet and candidate key: how many raw rows repeat a key value."""
+    """For each fleet and candidate key: how many raw rows repeat a key value.
+
+    Trips have no id, so this shows how many rows deduplicating on each stand-in would remove.
+    """
     return stack(
         key_uniqueness(fleet_trips(spark, data_dir, fleet), key).select(
             F.lit(fleet.name).alias("taxi_type"), F.lit(name).alias("key_name"), "*"
@@ -30,7 +33,11 @@ def trip_key_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fingerprint_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The load fingerprints that different yellow trips share, so that a load could drop one."""
+    """The load fingerprints that different yellow trips share, so that a load could drop one.
+
+    A fingerprint joins its fields with no separator, so a trip from 1 to 23 reads like one from 12
+    to 3. Mere copies of a trip are one variant and are not listed.
+    """
     texts = {f"text_{place}": text for place, text in enumerate(fingerprint_texts(*_TIMES))}
     # Trips with one fingerprint have the same joined text, and differ only in where it is cut.
     cuts = F.concat_ws(" ", *map(F.octet_length, texts))
@@ -54,7 +61,7 @@ def duplicate_trip_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     Two rows are linked if they agree in the staging key or in the route key, where a null agrees
     with nothing. A cluster is two or more rows that links connect.
     """
-    versions = materialize(_repeated_versions(fleet_trips(spark, data_dir, YELLOW)), "versions")
+    versions = materialize(repeated_versions(fleet_trips(spark, data_dir, YELLOW)), "versions")
     keys = F.array_compact(F.array(_key_value(STAGING_KEY), _key_value(ROUTE_KEY)))
     members = versions.select(F.col("node").alias("source"), F.explode(keys).alias("key"))
     # Linking each version to the first with its key takes one edge per version, not one per pair.
@@ -72,17 +79,19 @@ def duplicate_trip_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return clusters.where(F.col("row_count") > 1).drop("cluster")
 
 
-def _repeated_versions(trips: DataFrame) -> DataFrame:
+def repeated_versions(trips: DataFrame) -> DataFrame:
     """One numbered row per distinct version of the trips whose two times occur more than once."""
     rows = with_finite(trips.select(*_IDENTIFYING, "source_file"), "trip_distance", "fare_amount")
     rows = rows.where(all_present(*STAGING_KEY) | all_present(*ROUTE_KEY))
     repeated = rows.groupBy(*_TIMES).count().where(F.col("count") > 1)
-    versions = rows.join(materialize(repeated, "repeated"), _TIMES, "left_semi")
-    return versions.groupBy(*_IDENTIFYING).agg(
+    # Copies collapse before the join, so a trip that was sent endlessly is one row to it.
+    versions = rows.groupBy(*_IDENTIFYING).agg(
         F.count("*").alias("copies"),
         F.min("source_file").alias("first_file"),
         F.max("source_file").alias("last_file"),
-    ).withColumn("node", F.monotonically_increasing_id())
+    )
+    contested = versions.join(materialize(repeated, "repeated"), _TIMES, "left_semi")
+    return contested.withColumn("node", F.monotonically_increasing_id())
 
 
 def _key_value(key: tuple[str, ...]) -> Column:

@@ -35,7 +35,11 @@ CHARGES = (
 
 
 def green_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The type and number of filled values of each column that the green trip files have."""
+    """The type and number of filled values of each column that the green trip files have.
+
+    It is the first look at a new delivery, so the types are those of the files and not the declared
+    ones.
+    """
     return profile_columns(spark.read.parquet(input_path(data_dir, "green_trips")))
 
 
@@ -51,7 +55,10 @@ def raw_trip_checks(payments: DataFrame) -> list[Check]:
 
 
 def raw_value_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The outcome of every declared check on each fleet's raw trips, from one scan per fleet."""
+    """The outcome of every declared check on each fleet's raw trips, from one scan per fleet.
+
+    The counts say how dirty a delivery is before staging hides that.
+    """
     checks = raw_trip_checks(read_input(spark, data_dir, "payment_lookup"))
     outcomes = stack(
         run_checks(fleet.name, fleet_trips(spark, data_dir, fleet), checks) for fleet in FLEETS
@@ -60,7 +67,11 @@ def raw_value_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def total_amount_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per file and vendor: how many yellow totals differ from their charges, and by how much."""
+    """Per file and vendor: how many yellow totals differ from their charges, and by how much.
+
+    A missing charge counts as zero, and a trip without a total is not checked. Gaps that pile up
+    with one vendor point to its meters.
+    """
     charged = reduce(add, (F.coalesce(cents(charge), F.lit(0.0)) for charge in CHARGES))
     total = cents("total_amount")
     gaps = read_input(spark, data_dir, "yellow_trips").where(total.isNotNull()).select(
@@ -99,7 +110,10 @@ def split_trips(trips: DataFrame, zones: DataFrame, clean: Table, quarantine: Ta
 
 
 def trip_quarantine_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split all trips into clean and quarantined, and count both tables by file and verdict."""
+    """Split all trips into clean and quarantined, and count both tables by file and verdict.
+
+    Every trip lands in exactly one of the two tables, so a file's counts add up to its rows.
+    """
     clean, quarantine = scratch_table(spark, "clean-trips"), scratch_table(spark, "bad-trips")
     zones = read_input(spark, data_dir, "taxi_zones")
     split_trips(all_trips(spark, data_dir), zones, clean, quarantine)

@@ -18,7 +18,10 @@ _WEEK = 7
 
 
 def hourly_payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Card and cash trips and the card tip rate per fleet, weekday (1 is Monday) and hour."""
+    """Card and cash trips and the card tip rate per fleet, weekday (1 is Monday) and hour.
+
+    The rate is tips over fares, from the card trips that are no refunds.
+    """
     names = read_input(spark, data_dir, "payment_lookup").toDF("payment_type", "payment")
     trips = all_trips(spark, data_dir).where(F.isnotnull("pickup_datetime"))
     is_card, is_cash = F.col("payment") == "card", F.col("payment") == "cash"
@@ -43,7 +46,10 @@ def hourly_payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def zone_daily_trend(
     spark: SparkSession, data_dir: str, start: str = "2025-01-01", end: str = "2025-12-01"
 ) -> DataFrame:
-    """Every zone's pickups on every day, with a weekly mean and the change on the week before."""
+    """Every zone's pickups on every day, with a weekly mean and the change on the week before.
+
+    A day without pickups is a row with zero, so that quiet zones are not flattered by their means.
+    """
     window = Interval.of(start, end).whole_days()
     key = ["location_id", "pickup_date"]
     pickups = (
@@ -92,7 +98,11 @@ def peak_trips_in_progress(spark: SparkSession, data_dir: str, year: int = 2025)
 def pickup_sessions_backfill(
     spark: SparkSession, data_dir: str, gap_seconds: int = 300
 ) -> DataFrame:
-    """City-wide sessions of the stored green pickups, with each location's trips in each."""
+    """City-wide sessions of the stored green pickups, with each location's trips in each.
+
+    It cuts the history by the rule that the session stream applies to live rides, so the two tables
+    can be compared or joined end to end.
+    """
     pickups = fleet_trips(spark, data_dir, GREEN).where(F.isnotnull("pickup_datetime"))
     cutter = Sessionizer(["pu_location_id"], gap_seconds, shared=True)
     return cutter.cut(pickups, "pickup_datetime").withColumnRenamed("events", "num_trips")

@@ -20,7 +20,10 @@ _RANK_ACCURACY = 5000
 
 
 def approx_fare_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The median, 90th and 99th percentile fare per fleet and month, to within 0.1% in rank."""
+    """The median, 90th and 99th percentile fare per fleet and month, to within 0.1% in rank.
+
+    Refunds and repeated trips count. Each figure is a fare that occurs in its month.
+    """
     quantiles = F.percentile_approx("fare_amount", list(_FARE_QUANTILES.values()), _RANK_ACCURACY)
     return (
         all_trips(spark, data_dir)
@@ -52,7 +55,11 @@ def distinct_trip_estimates(summaries: DataFrame) -> DataFrame:
 
 
 def approx_distinct_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct trips per file and fleet, from one stored sketch per file."""
+    """Estimated distinct trips per file and fleet, from one stored sketch per file.
+
+    Sketches can be merged, so a fleet's total counts a resent trip once, and a new file needs no
+    pass over the old ones.
+    """
     summaries = scratch_table(spark, "file-sketches")
     summarize_files(all_trips(spark, data_dir), summaries)
     return distinct_trip_estimates(summaries.read())

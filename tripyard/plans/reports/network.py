@@ -29,13 +29,21 @@ def _trip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zone_pagerank(spark: SparkSession, data_dir: str, damping: float = 0.85) -> DataFrame:
-    """Each zone's PageRank, where every trip is a vote of its pickup zone for its dropoff zone."""
+    """Each zone's PageRank, where every trip is a vote of its pickup zone for its dropoff zone.
+
+    Unlike a count of dropoffs, it ranks a zone higher for being reached from important zones. The
+    scores add up to 1.
+    """
     scores = page_rank(_zone_nodes(spark, data_dir), _trip_counts(spark, data_dir), damping)
     return scores.toDF("location_id", "score")
 
 
 def zone_fastest_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The least travel time between any two zones, chaining routes at their median durations."""
+    """The least travel time between any two zones, chaining routes at their median durations.
+
+    This gives a time even for pairs that no trip links directly. `legs` counts the routes chained,
+    and a pair that no chain links has no row.
+    """
     seconds = whole_seconds_between("pickup_datetime", "dropoff_datetime")
     legs = (
         _trips_between_zones(spark, data_dir)
@@ -48,7 +56,11 @@ def zone_fastest_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zone_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Service areas within which most trips stay. They fit the trips no worse than boroughs do."""
+    """Service areas within which most trips stay. They fit the trips no worse than boroughs do.
+
+    An area is named after its lowest location id. `trips` counts those between a zone and other
+    zones, in either direction.
+    """
     zones = _zone_nodes(spark, data_dir).withColumnRenamed("borough", "group")
     communities = modularity_communities(zones, _trip_counts(spark, data_dir))
     return communities.toDF("location_id", "trips", "community_id")

@@ -19,7 +19,10 @@ _FENCE_WIDTH = 3
 
 
 def top_routes_by_month(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
-    """Each fleet's busiest routes of every month, with zone names and their share of its trips."""
+    """Each fleet's busiest routes of every month, with zone names and their share of its trips.
+
+    Equally busy routes rank in the order of their location ids, so the list is stable.
+    """
     counts = (
         all_trips(spark, data_dir)
         .where(all_present("pickup_datetime", *ROUTE))
@@ -48,7 +51,11 @@ def top_routes_by_month(spark: SparkSession, data_dir: str, top: int = 10) -> Da
 
 
 def route_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact median and 90th percentile of every route's travel time, in minutes."""
+    """The exact median and 90th percentile of every route's travel time, in minutes.
+
+    They are the time to expect and the time to allow for. Trips that do not end after they start
+    are left out.
+    """
     durations = (
         all_trips(spark, data_dir)
         .where(F.col("dropoff_datetime") > F.col("pickup_datetime"))
@@ -60,7 +67,10 @@ def route_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_fare_outliers(spark: SparkSession, data_dir: str, min_trips: int = 8) -> DataFrame:
-    """Yellow trips whose fare is far above the usual on a route with at least `min_trips` trips."""
+    """Yellow trips whose fare is far above the usual on a route with at least `min_trips` trips.
+
+    The limit comes from the route's quartiles, which the outliers themselves cannot drag upwards.
+    """
     fares = (
         fleet_trips(spark, data_dir, YELLOW)
         .where(finite("fare_amount") > 0)

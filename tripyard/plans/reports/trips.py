@@ -15,7 +15,10 @@ from tripyard.periods import Interval
 
 
 def trips_on_date(spark: SparkSession, data_dir: str, day: str = "2025-11-15") -> DataFrame:
-    """The number of yellow trips that started on one day."""
+    """The number of yellow trips that started on one day.
+
+    The day becomes a range of times, so Parquet's statistics skip nearly all of the table.
+    """
     start = date.fromisoformat(day)
     on_day = Interval.of(start, start + timedelta(days=1)).contains(YELLOW.pickup)
     trips = read_input(spark, data_dir, "yellow_trips").where(on_day)
@@ -23,7 +26,10 @@ def trips_on_date(spark: SparkSession, data_dir: str, day: str = "2025-11-15") -
 
 
 def longest_trips(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
-    """The yellow trips that lasted longest. All other columns break ties, so the list is stable."""
+    """The yellow trips that lasted longest, which are mostly meters that were left running.
+
+    All other columns break ties, so the list is stable.
+    """
     trips = read_input(spark, data_dir, "yellow_trips")
     hours = (epoch_seconds(YELLOW.dropoff) - epoch_seconds(YELLOW.pickup)) / 3600
     order = [F.desc_nulls_last("duration_hours"), *map(F.asc_nulls_last, trips.columns)]
@@ -31,14 +37,20 @@ def longest_trips(spark: SparkSession, data_dir: str, top: int = 20) -> DataFram
 
 
 def first_trips(spark: SparkSession, data_dir: str, top: int = 1000) -> DataFrame:
-    """The earliest yellow trips, with the five columns of a ride message."""
+    """The earliest yellow trips, with the five columns of a ride message.
+
+    It is a small extract for trying out a consumer, and the same one however the table is stored.
+    """
     columns = ["pickup_datetime", *ROUTE, "trip_distance", "total_amount"]
     rides = fleet_trips(spark, data_dir, YELLOW).select(*columns)
     return rides.orderBy(*map(F.asc_nulls_last, columns)).limit(top)
 
 
 def trip_row_ordinal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every yellow trip with a gapless index, in the order of file, times, vendor and route."""
+    """Every yellow trip with a gapless index, in the order of file, times, vendor and route.
+
+    Trips have no id of their own, and tools downstream often need a row number.
+    """
     columns = ["source_file", *DECLARED_KEY, *ROUTE, "position"]
     stored = read_input(spark, data_dir, "yellow_trips").withColumn("position", position_hash())
     trips = YELLOW.to_common(stored).select(*columns)
@@ -46,14 +58,21 @@ def trip_row_ordinal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trips_with_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every yellow trip with the borough, name and service zone of its pickup location."""
+    """Every yellow trip with the borough, name and service zone of its pickup location.
+
+    A trip whose location is unknown is kept, with nulls.
+    """
     trips = read_input(spark, data_dir, "yellow_trips")
     zones = read_input(spark, data_dir, "taxi_zones")
     return trips.join(zones, trips.pu_location_id == zones.location_id, "left").drop("location_id")
 
 
 def dedup_by_route_and_fare(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One trip of either fleet per pickup, dropoff, route and fare."""
+    """One trip of either fleet per pickup, dropoff, route and fare.
+
+    Unlike the staging key, this one sees through a corrected distance and keeps a refund beside its
+    charge.
+    """
     trips = all_trips(spark, data_dir).select(
         *ROUTE_KEY, "taxi_type", "source_file", "vendor_id", "trip_distance", "total_amount"
     )

@@ -30,13 +30,19 @@ TRIPS_PER_ZONE_STATEMENT = """
 def sql_trips_per_zone(
     spark: SparkSession, data_dir: str, start: str = "2025-01-01", end: str = "2025-12-01"
 ) -> DataFrame:
-    """Yellow pickups per zone name from `start` up to `end`, by a parameterised SQL statement."""
+    """Yellow pickups per zone name from `start` up to `end`, by a parameterised SQL statement.
+
+    Locations that share a name are counted together, and those without one under null.
+    """
     tables = {name: read_input(spark, data_dir, name) for name in ("yellow_trips", "taxi_zones")}
     return run_sql(spark, TRIPS_PER_ZONE_STATEMENT, tables, {"start": start, "end": end})
 
 
 def least_frequent_zones(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
-    """The zone names with the fewest yellow pickups. Trips without a named zone form one group."""
+    """The zone names with the fewest yellow pickups. Trips without a named zone form one group.
+
+    Only zones that had a pickup can appear, and equal counts rank by name.
+    """
     pickups = read_input(spark, data_dir, "yellow_trips").groupBy("pu_location_id").count()
     zones = read_input(spark, data_dir, "taxi_zones")
     return (
@@ -49,7 +55,10 @@ def least_frequent_zones(spark: SparkSession, data_dir: str, top: int = 5) -> Da
 
 
 def monthly_zone_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue per fleet, month and pickup location, with the change on the month before."""
+    """Revenue per fleet, month and pickup location, with the change on the month before.
+
+    The change is null after a month without trips, instead of reaching further back.
+    """
     amounts = ("fare_amount", "tip_amount", "total_amount")
     months = (
         all_trips(spark, data_dir)
@@ -80,7 +89,10 @@ def monthly_zone_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def borough_flow_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trips and revenue between boroughs, with subtotals. `depth` counts the grouped columns."""
+    """Trips and revenue between boroughs, with subtotals per pickup borough and fleet.
+
+    `depth` is 0 for the grand total, and tells a subtotal from the trips whose borough is unknown.
+    """
     routes = all_trips(spark, data_dir).groupBy("taxi_type", *ROUTE).agg(
         F.count("*").alias("trips"), F.sum(cents("total_amount")).alias("cents")
     )

@@ -60,7 +60,11 @@ def _keep_first_file(stored: Column, incoming: Column) -> dict[str, Column]:
 
 
 def trip_merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The yellow trips with their latest values: the earlier files merged, and then the newest."""
+    """The yellow trips with their latest values: the earlier files merged, and then the newest.
+
+    Vendors send a trip again to correct it. `first_file` and `last_file` say when a trip first
+    appeared and where its current values come from.
+    """
     target = scratch_table(spark, "merged-trips", Layout("pickup_datetime", "month"))
     quarantine = scratch_table(spark, "merge-rejects", Layout("source_file"))
     for delivery in split_off_latest_file(fleet_trips(spark, data_dir, YELLOW)):
@@ -97,7 +101,11 @@ def repair_daily_counts(trips: DataFrame, arrived: DataFrame, report: Table) ->
 
 
 def late_trip_report_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily yellow trip counts after the newest file arrived, and what that did to each day."""
+    """Daily yellow trip counts after the newest file arrived, and what that did to each day.
+
+    A file can hold trips from any earlier day. Only those days are counted again, and `action` says
+    whether a day was `added`, `rebuilt` or `kept`. The result equals a full rebuild.
+    """
     trips = fleet_trips(spark, data_dir, YELLOW)
     earlier, arrived = split_off_latest_file(trips)
     report = scratch_table(spark, "daily-counts", Layout("pickup_date", "month"))

@@ -136,7 +136,11 @@ class Warehouse:
 def daily_trip_report(
     spark: SparkSession, data_dir: str, start: str = HISTORY_START, end: str = HISTORY_END
 ) -> DataFrame:
-    """The daily report by fleet and payment type, from a full refresh of all layers."""
+    """The daily report by fleet and payment type, from a full refresh of all layers.
+
+    A trip that was sent several times counts once. Refunds count with their negative fares, which
+    the report's checks point out but do not remove.
+    """
     warehouse = Warehouse(spark, new_folder(spark, "warehouse"))
     payments = read_input(spark, data_dir, "payment_lookup")
     warehouse.run(TripArchive(spark, data_dir), payments, start, end, full_refresh=True)
@@ -144,7 +148,11 @@ def daily_trip_report(
 
 
 def incremental_report_run(spark: SparkSession, data_dir: str, year: int = 2025) -> DataFrame:
-    """The daily report built quarter by quarter, with the first rerun to take in its late trips."""
+    """The daily report built quarter by quarter, with the first rerun to take in its late trips.
+
+    A run sees only the files delivered so far. Trips that were filed in a later quarter are
+    therefore missing from every quarter but the one that was run again.
+    """
     warehouse = Warehouse(spark, new_folder(spark, "warehouse"))
     payments = read_input(spark, data_dir, "payment_lookup")
     bounds = [*(date(year, month, 1) for month in (1, 4, 7, 10)), date(year + 1, 1, 1)]
@@ -157,7 +165,11 @@ def incremental_report_run(spark: SparkSession, data_dir: str, year: int = 2025)
 def layer_quality_checks(
     spark: SparkSession, data_dir: str, start: str = HISTORY_START, end: str = HISTORY_END
 ) -> DataFrame:
-    """The outcome of every check that is declared on the lookup, staging and report tables."""
+    """The outcome of every check that is declared on the lookup, staging and report tables.
+
+    The layers are derived from the input for the purpose, so this can vet a delivery before any
+    warehouse table takes it.
+    """
     payments = read_input(spark, data_dir, "payment_lookup")
     staged = stage_trips(all_trips(spark, data_dir), payments, Interval.of(start, end))
     staged = materialize(staged, "staging")

@@ -37,7 +37,10 @@ _WITHDRAWN_WINDOW = Interval.of("2025-09-01", "2025-10-01")
 def trip_delete_insert(
     spark: SparkSession, data_dir: str, first_new_file: str = "yellow_tripdata_2025-10.parquet"
 ) -> DataFrame:
-    """The stored yellow trips after new files replaced every row that shares a pickup time."""
+    """The stored yellow trips after new files replaced every row that shares a pickup time.
+
+    This suits a source that, when it sends a moment in time again, sends all of its rows.
+    """
     trips = read_input(spark, data_dir, "yellow_trips")
     is_new = F.col("source_file") >= first_new_file
     target = scratch_table(spark, "yellow-trips", Layout(YELLOW.pickup, "month"))
@@ -68,7 +71,11 @@ def time_interval_refresh(
 
 
 def staging_truncate_reload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A load table that served the yellow and then the green trips, and kept its own schema."""
+    """A load table that served the yellow and then the green trips, and kept its own schema.
+
+    The fleets order and type their columns differently, while readers of the table rely on one
+    schema.
+    """
     table = scratch_table(spark, "load-table")
     for fleet in (YELLOW, GREEN):
         table.create_if_absent(LOAD_TABLE_SCHEMA)
@@ -77,7 +84,10 @@ def staging_truncate_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_trips_view(spark: SparkSession, data_dir: str, view: str = "daily_fares") -> DataFrame:
-    """A view of daily fares, saved over the green trips and read after adding the yellow."""
+    """A view of daily fares, saved over the green trips and read after adding the yellow.
+
+    Unlike the daily report, a view needs no refresh, and pays for that on every read.
+    """
     columns = ("taxi_type", "source_file", "vendor_id", "pickup_datetime", "fare_amount")
     table = scratch_table(spark, "view-source")
     table.replace(fleet_trips(spark, data_dir, GREEN).select(*columns))

@@ -89,7 +89,11 @@ def check_staging(staging: Table, window: Interval) -> list[Row]:
 def staging_trips_refresh(
     spark: SparkSession, data_dir: str, start: str = HISTORY_START, end: str = HISTORY_END
 ) -> DataFrame:
-    """The staging table of both fleets for a run window."""
+    """The staging table of both fleets for a run window.
+
+    Trips without a vendor are dropped. Of the versions of a trip, in either fleet, the one with the
+    highest fare is kept, so that a refund never replaces its charge.
+    """
     staging = scratch_table(spark, "staging", staging_layout())
     payments = read_input(spark, data_dir, "payment_lookup")
     refresh_staging(all_trips(spark, data_dir), payments, staging, start, end)

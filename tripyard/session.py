@@ -20,10 +20,10 @@ MAX_CONCURRENT_JOBS = 8
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Split a hot key in a join even if the step after it then needs another shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The last of two equal keys in a JSON object wins, instead of the page being unreadable.
     "spark.sql.variant.allowDuplicateKeys": "true",
-    # A task that writes to a few partitions keeps a file open for each instead of sorting its rows.
-    "spark.sql.maxConcurrentOutputFileWriters": "16",
     # A run generates more classes than the default of 100, and every stream batch needs them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression costs more than building it.

@@ -200,6 +200,8 @@ class Table:
         return json.loads(text) if text else None
 
     def _define(self, schema: StructType) -> None:
+        if not self.exists() and files.any_entry(self.spark, self.data_path):
+            raise FileExistsError(f"{self.data_path} holds files that belong to no table")
         layout = self._wanted_layout or self.layout
         self._definition = {
             "schema": schema.toNullable().jsonValue(),

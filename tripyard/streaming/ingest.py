@@ -67,14 +67,20 @@ def stream_green_pass_through(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_retry_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rides of the stored yellow topic, without those that a sender delivered again."""
+    """The rides of the stored yellow topic, without those that a sender delivered again.
+
+    Only payloads that agree in every character are the same ride.
+    """
     with scratch_job(spark, "distinct-rides") as job:
         table = copy_distinct_rides(job, stored_topic(data_dir, YELLOW))
     return table.read()
 
 
 def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every message of both stored topics that is no ride, with the reason."""
+    """Every message of both stored topics that is no ride, with the reason.
+
+    The payload and its place on the topic are kept, so that it can be traced and sent again.
+    """
     with scratch_job(spark, "dead-letters") as job:
         for fleet in FLEETS:
             job.rides(stored_topic(data_dir, fleet), fleet)

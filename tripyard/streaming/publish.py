@@ -78,7 +78,11 @@ def publish_green_rides(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replay_to_hourly_tips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Send the green trips through a topic into hourly tips, verify those, and rank the hours."""
+    """Send the green trips through a topic into hourly tips, verify those, and rank the hours.
+
+    It exercises the whole path from table to topic to table, and fails if the streamed totals
+    differ from those of the trips.
+    """
     trips = read_input(spark, data_dir, "green_trips")
     topic = FolderTopic(new_folder(spark, "green-topic"))
     publish_green(trips, topic)

@@ -6,14 +6,14 @@ batch sums up the days whose cells changed and cuts the sessions anew around tho
 session that never ends costs only one row per earlier day and location.
 """
 
-from datetime import timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.fleets import GREEN
 from tripyard.functions.columns import any_of
-from tripyard.functions.times import day_of, time_literal
+from tripyard.functions.times import day_of, plus_seconds, time_literal
 from tripyard.operators.sessions import Sessionizer
 from tripyard.periods import Interval, merge_intervals
 from tripyard.sources.topics import Topic
@@ -66,15 +66,16 @@ def keep_sessions(
 
 
 def _days_covered(spans: DataFrame, start: str, end: str) -> list[Interval]:
-    days = spans.select(day_of(start), day_of(end)).distinct().collect()
-    return merge_intervals(Interval.of(first, last + timedelta(days=1)) for first, last in days)
+    """The days that some spans touch. A wrong clock can put one at the very end of the calendar."""
+    days = spans.select(day_of(start), F.least(day_of(end), F.lit(date.max))).distinct().collect()
+    return merge_intervals(Interval.of_days(first, last) for first, last in days)
 
 
 def _reaches(days: list[Interval], gap_seconds: int) -> Column:
     """Whether a pickup on one of the days could belong to a session."""
     return any_of(
         (F.col("window_end") >= time_literal(span.start))
-        & (F.col("window_start") <= time_literal(span.end + timedelta(seconds=gap_seconds)))
+        & (F.col("window_start") <= plus_seconds(time_literal(span.end), gap_seconds))
         for span in days
     )
 

@@ -140,7 +140,10 @@ def stream_zone_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_out_of_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per shard of the stored yellow topic: rides out of order, those late, and the worst lag."""
+    """Per shard of the stored yellow topic: rides out of order, those late, and the worst lag.
+
+    These figures say how much lateness a watermark on this topic has to allow.
+    """
     with scratch_job(spark, "shard-lag") as job:
         table = keep_lag_audit(job, stored_topic(data_dir, YELLOW))
     return table.read().drop("newest_millis", "batch_id")
