@@ -5,7 +5,7 @@ from py4j.protocol import Py4JJavaError
 
 from tests.support import rows_of
 from tripyard.session import literal_rows
-from tripyard.sources.database import session_database
+from tripyard.sources.database import Database, session_database
 
 KEYS = ["hour", "place"]
 
@@ -20,6 +20,19 @@ def frame(spark):
     return lambda *rows: literal_rows(spark, rows, "hour int, place int, trips int")
 
 
+def test_a_load_in_which_a_task_committed_twice_is_done_again(spark, database, frame, monkeypatch):
+    write, attempts = Database._write, []
+
+    def double_at_first(self, rows, *arguments, **options):
+        write(self, rows if attempts else rows.union(rows), *arguments, **options)
+        attempts.append(rows)
+
+    monkeypatch.setattr(Database, "_write", double_at_first)
+    database.replace_table(frame((1, 1, 1)), "retried")
+    assert len(attempts) == 2
+    assert rows_of(database.read_table(spark, "retried")) == [(1, 1, 1)]
+
+
 def test_upsert_matches_null_keys_and_takes_out_withdrawn_rows(spark, database, frame):
     stored = frame((None, None, 1), (None, 1, 1), (1, None, 1), (1, 1, 1), (2, 1, 1))
     database.upsert(stored, "upserted", KEYS)

@@ -20,6 +20,7 @@ from tripyard.session import is_local, java_class, literal_rows
 SETTINGS = "spark.tripyard.jdbc"
 CHUNK_ROWS = 100_000
 
+_ATTEMPTS = 3
 _MAX_KEY_LENGTH = 4000
 
 
@@ -37,8 +38,17 @@ class Database:
         return spark.read.jdbc(self.url, table, predicates=list(slices) or None, properties=options)
 
     def replace_table(self, rows: DataFrame, table: str, chunk_rows: int = CHUNK_ROWS) -> None:
-        """Recreate a table, and send it `rows` in chunks of `chunk_rows`."""
-        self._write(rows, table, "overwrite", batchsize=chunk_rows)
+        """Recreate a table, and send it `rows` in chunks of `chunk_rows`.
+
+        A task whose executor is lost just after its commit runs again and sends its rows twice. So
+        the table is counted afterwards, and filled anew if the count is wrong.
+        """
+        expected = rows.count()
+        for _ in range(_ATTEMPTS):
+            self._write(rows, table, "overwrite", batchsize=chunk_rows)
+            if self._row_count(rows.sparkSession, table) == expected:
+                return
+        raise RuntimeError(f"{table} does not hold {expected} rows after {_ATTEMPTS} attempts")
 
     def upsert(
         self, rows: DataFrame, table: str, keys: Sequence[str], withdrawn: DataFrame | None = None
@@ -76,7 +86,7 @@ class Database:
         """Create `table` if it is absent, fill its staging table, and return the name of that."""
         staging = f"{table}_staging"
         self._write(changes.select(*columns).limit(0), table, "append")
-        self._write(changes, staging, "overwrite")
+        self.replace_table(changes, staging)
         return staging
 
     def _write(self, rows: DataFrame, table: str, mode: str, **options: str | int) -> None:
@@ -85,6 +95,12 @@ class Database:
         writer = storable.write.options(batchsize=CHUNK_ROWS, numPartitions=self.max_connections)
         writer.options(**options).jdbc(self.url, table, mode, dict(self.properties))
 
+    def _row_count(self, spark: SparkSession, table: str) -> int:
+        with self._transaction(spark) as statement:
+            result = statement.executeQuery(f"SELECT count(*) FROM {table}")
+            result.next()
+            return result.getLong(1)
+
     @contextmanager
     def _transaction(self, spark: SparkSession) -> Iterator[JavaObject]:
         """A JDBC statement whose work is committed after the block, or undone if that fails."""

@@ -25,7 +25,7 @@ OFFSET_PAGE_SIZE = 100
 FIRST_ERROR_STATUS = 400
 MAX_CONCURRENT_REQUESTS = 16
 
-_FIRST_WAVE_PAGES = 4
+_FIRST_WAVE_PAGES, _MAX_WAVE_PAGES = 4, 4096
 _ATTEMPTS = 3
 _TIMEOUT_SECONDS = 60
 _UNREACHABLE = 599
@@ -58,7 +58,7 @@ def fetch_numbered_pages(
     """Rows of `feed_id`, `page_no`, `http_status` and `body` for feeds of unknown length.
 
     `feeds` has `feed_id` and a `url` that holds `{page}` and perhaps `{page_size}`. Pages are
-    requested in waves that double in size, until each feed has met a page without records. A wave
+    requested in waves that grow in size, until each feed has met a page without records. A wave
     may run past that page; the loader ignores what follows it.
     """
     waves = []
@@ -74,7 +74,7 @@ def fetch_numbered_pages(
         full = waves[-1].where((F.col("http_status") < FIRST_ERROR_STATUS) & has_records)
         going_on = full.groupBy("feed_id").count().where(F.col("count") == size)
         unfinished = materialize(feeds.join(going_on, "feed_id", "left_semi"), "feeds")
-        first, size = first + size, size * 2
+        first, size = first + size, min(size * 2, _MAX_WAVE_PAGES)
     return stack(waves)
 
 
