@@ -199,6 +199,14 @@ def test_a_batch_writes_one_file_per_day_and_not_one_per_state_partition(city):
     assert len(list(Path(table.data_path).rglob("*.parquet"))) == 2
 
 
+def test_the_state_is_split_without_regard_to_the_sessions_shuffles(city):
+    city.send(city.yellow, yellow_payload(0))
+    with city.job(state_partitions=3) as job:
+        totals.keep_zone_status(job, city.yellow)
+    assert job.queries["zone_status"].lastProgress.stateOperators[0].numShufflePartitions == 3
+    assert city.spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_lateness_bounds_how_long_an_hour_is_corrected(city):
     for seconds in ([10, 5000], [20, 9000], [30, 5001]):
         city.send(city.yellow, *map(yellow_payload, seconds))

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -31,6 +32,7 @@ RECOMMENDED_SETTINGS = {
 }
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_settings_lock = Lock()
 
 
 def build_session(
@@ -40,11 +42,7 @@ def build_session(
     builder = SparkSession.builder.appName("tripyard")
     if master:
         builder = builder.master(master)
-    spark = builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
-    if is_local(spark) and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
-        # Spark never merges the partitions of a stream's state, and 200 overwhelm one machine.
-        spark.conf.set(_SHUFFLE_PARTITIONS, core_count(spark))
-    return spark
+    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -92,3 +90,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """Use this many shuffle partitions for the length of the block."""
+    with _settings_lock:
+        usual = spark.conf.get(_SHUFFLE_PARTITIONS)
+        spark.conf.set(_SHUFFLE_PARTITIONS, count)
+        try:
+            yield
+        finally:
+            spark.conf.set(_SHUFFLE_PARTITIONS, usual)

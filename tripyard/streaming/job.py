@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tripyard.dataset import input_path
 from tripyard.fleets import Fleet
 from tripyard.operators.dedup import one_per_key
-from tripyard.session import cached, literal_rows
+from tripyard.session import cached, core_count, literal_rows, shuffle_partitions
 from tripyard.sources.database import Database
 from tripyard.sources.topics import FolderTopic, Topic
 from tripyard.storage.scratch import new_folder
@@ -44,6 +44,8 @@ class StreamJob:
         grain: The period that one partition of a result table covers, and so the least that an
             update rewrites.
         database: Where to keep a copy of the job's result, in a table of the same name.
+        state_partitions: One per core by default, and fixed by the first start. Every batch saves
+            each of them, so the session's number for large shuffles would be far too many.
     """
 
     spark: SparkSession
@@ -54,6 +56,7 @@ class StreamJob:
     keeps_dead_letters: bool = True
     grain: str = "day"
     database: Database | None = None
+    state_partitions: int | None = None
 
     def __post_init__(self) -> None:
         self.queries: dict[str, StreamingQuery] = {}
@@ -176,7 +179,9 @@ class StreamJob:
             writer = writer.trigger(processingTime=CHECKPOINT_INTERVAL)
         else:
             writer = writer.trigger(availableNow=True)
-        self.queries[name] = writer.start(checkpointLocation=f"{self.folder}/checkpoints/{name}")
+        writer = writer.option("checkpointLocation", f"{self.folder}/checkpoints/{name}")
+        with shuffle_partitions(self.spark, self.state_partitions or core_count(self.spark)):
+            self.queries[name] = writer.start()
 
     def wait(self) -> None:
         """Wait until all queries have ended, and raise as soon as one of them fails."""
