@@ -14,7 +14,9 @@ from pyspark.sql.types import StructType
 
 from tripyard.dataset import input_path
 from tripyard.llm.arrays import bounded_slices
+from tripyard.operators.frames import broadcast_if_small
 from tripyard.session import is_local
+from tripyard.storage.scratch import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -48,6 +50,13 @@ def text_digest() -> Column:
     return F.unhex(F.md5(whole_text()))
 
 
+def texts_by_digest(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Add `text` to narrow rows with a distinct `digest` each. Copies collapse before the shuffle."""
+    keyed = docs.select(text_digest().alias("digest"), whole_text().alias("text"))
+    found = keyed.join(broadcast_if_small(materialize(wanted, "wanted")), "digest")
+    return found.dropDuplicates(["digest"])
+
+
 def in_fold(fold: int, folds: int) -> Column:
     """Whether `doc_id` falls into one of several stable folds. A null id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)

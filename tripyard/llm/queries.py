@@ -1,6 +1,7 @@
 """Each operator applied to a whole corpus table, with a compact result per row."""
 
 import hashlib
+import math
 from itertools import pairwise
 
 import pyarrow as pa
@@ -8,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tripyard.llm import bpe, hamming_search, line_quality, mixing
-from tripyard.llm.corpus import read_table, word_count
+from tripyard.llm import bpe, hamming_search, line_quality, mixing, near_dedup, substring_dedup
+from tripyard.llm.corpus import in_fold, read_table, word_count
+from tripyard.llm.ppm import ppm_model
+from tripyard.llm.token_scoring import score_texts, unigram_model
 from tripyard.storage.scratch import materialize
 
 SOURCE_WEIGHT_CYCLE = (5, 2, 1)
@@ -32,6 +35,37 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of exact and near copies, named after its lowest id, and its size."""
+    classes = near_dedup.with_copy_classes(read_table(spark, data_dir, "documents"))
+    return classes.select("doc_id", "class_id", "class_size")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under PPM and under a word unigram baseline.
+
+    Both learn from six sevenths of the documents, and the rest are `held_out`.
+    """
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(2, 7)
+    models = {"base": unigram_model(docs, ~held_out), "ppm": ppm_model(docs, ~held_out)}
+    return score_texts(docs, models).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("base.tokens").alias("n_tokens"),
+        F.col("base.known").alias("n_known"),
+        F.lit(models["base"].train_tokens).cast("bigint").alias("train_tokens"),
+        F.col("base.log10p").alias("base_score"),
+        F.col("ppm.log10p").alias("score"),
+        (F.col("ppm.log10p") / math.log10(0.5) / F.col("ppm.tokens")).alias("bits_per_byte"),
+    )
+
+
+def repeated_span_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to repeated runs of 35, with a digest of the rest."""
+    cut = substring_dedup.remove_repeated_spans(read_table(spark, data_dir, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix of one and a half times the corpus takes from each document."""
     docs = read_table(spark, data_dir, "documents")
