@@ -14,13 +14,14 @@ from pathlib import Path
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
 from tripyard.llm import arrays
-from tripyard.llm.corpus import expose_package, with_text_columns
+from tripyard.llm.corpus import prepare_workers, with_text_columns
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 
@@ -30,7 +31,7 @@ PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 # The first UTF-8 bytes of white space beyond ASCII.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 _BYTES = 256
-_MEMO_ENTRIES = 1 << 19
+_MEMO_ENTRIES = 1 << 18
 _MAX_MEMO_WORD_BYTES = 48
 # A larger portion repeats more of its words, and each distinct word is encoded once.
 _PORTION_BYTES = 4 << 20
@@ -41,21 +42,31 @@ def default_tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)
 
 
-def with_token_ids(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
+def with_token_ids(
+    docs: DataFrame, tokenizer_path: str | None = None, verify: bool = False
+) -> DataFrame:
     """Add `token_ids` and `n_tokens`: each whole `text` as the tokenizers library encodes it.
 
-    Nothing is added, padded or cut off, and the string of a special token becomes its id. A null or
-    empty text has no tokens, and repeated rows get equal ones. Other columns pass through, unless a
-    new one has their name. The vocabulary is broadcast, so only this process needs the file.
+    Nothing is added, padded or cut off, and the string of a special token becomes its id. With
+    `verify`, the ids are also decoded, and `lossless` tells whether that gave the text back.
+
+    A null or empty text has no tokens, and repeated rows get equal ones. Other columns pass through,
+    unless a new one has their name. The vocabulary is broadcast, so only this process needs the file.
     """
+    tokenizer = _read_tokenizer(tokenizer_path)
     context = docs.sparkSession.sparkContext
-    encoder = context.broadcast(BacktrackingEncoder(_read_tokenizer(tokenizer_path)))
+    codec = context.broadcast((BacktrackingEncoder(tokenizer), OffsetTable(tokenizer)))
 
     def encode(texts: pa.Array) -> dict:
-        token_ids = encoder.value.encode(texts)
-        return {"token_ids": token_ids, "n_tokens": token_ids.value_lengths()}
+        encoder, decoder = codec.value
+        token_ids = encoder.encode(texts)
+        columns = {"token_ids": token_ids, "n_tokens": token_ids.value_lengths()}
+        if verify:
+            columns["lossless"] = pc.equal(decoder.decode(token_ids), texts.cast(pa.binary()))
+        return columns
 
-    return with_text_columns(docs, encode, "token_ids array<int>, n_tokens bigint", _PORTION_BYTES)
+    schema = "token_ids array<int>, n_tokens bigint" + (", lossless boolean" if verify else "")
+    return with_text_columns(docs, encode, schema, _PORTION_BYTES)
 
 
 def with_decoded_text(rows: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
@@ -64,7 +75,7 @@ def with_decoded_text(rows: DataFrame, tokenizer_path: str | None = None) -> Dat
     A null or empty list gives the empty text. Null and unknown ids are skipped, and bytes that are
     no UTF-8 become U+FFFD.
     """
-    expose_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     table = rows.sparkSession.sparkContext.broadcast(OffsetTable(_read_tokenizer(tokenizer_path)))
 
     @F.arrow_udf("binary")

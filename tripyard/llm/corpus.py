@@ -22,6 +22,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 # Array code needs some tens of bytes for each byte of text, so it gets the texts in small portions.
 PORTION_BYTES = 1 << 20
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -69,8 +70,13 @@ def portions(texts: pa.Array, max_bytes: int = PORTION_BYTES) -> Iterator[pa.Arr
         yield texts[rows]
 
 
-def expose_package(spark: SparkSession) -> None:
-    """Let a local session's workers import this package. A cluster gets it from `--py-files`."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Keep the batches of Python workers small, unless the session has a limit of its own.
+
+    Also let a local session's workers import this package. A cluster gets it from `--py-files`.
+    """
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, "8m")
     if is_local(spark):
         spark.sparkContext.environment.setdefault("PYTHONPATH", str(Path(__file__).parents[2]))
 
@@ -85,7 +91,7 @@ def with_text_columns(
 
     They replace columns of the same names. Only `text` travels to Python, and nothing is shuffled.
     """
-    expose_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     added = StructType.fromDDL(schema)
     fields = list(to_arrow_type(added))
 

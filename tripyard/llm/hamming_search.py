@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripyard.llm import arrays
-from tripyard.llm.corpus import expose_package
+from tripyard.llm.corpus import prepare_workers
 from tripyard.session import core_count
 from tripyard.storage.scratch import materialize
 
@@ -56,7 +56,7 @@ def nearest_codes(
     gives no rows.
     """
     spark = items.sparkSession
-    expose_package(spark)
+    prepare_workers(spark)
     queries, query_count, query_bytes = _stored_codes(queries)
     items, item_count, item_bytes = _stored_codes(items)
     shards = max(1, ceil(item_count / shard_rows))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tripyard.llm import arrays
 from tripyard.llm.arrays import Words
-from tripyard.llm.corpus import expose_package, portions, with_text_columns
+from tripyard.llm.corpus import portions, prepare_workers, with_text_columns
 from tripyard.storage.scratch import materialize
 
 # Turns texts into a ragged array of 64-bit tokens.
@@ -61,7 +61,7 @@ def count_tokens(docs: DataFrame, tokenize: Tokenize, learn_from: Column) -> Dat
         if pending:
             yield from summed(pending).to_batches(1 << 16)
 
-    expose_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     rows = docs.select("text", F.coalesce(learn_from, F.lit(False)).alias("learns"))
     partial = rows.mapInArrow(count, "token bigint, uses bigint, count bigint")
     totals = partial.groupBy("token").agg(*(F.sum(name).alias(name) for name in ("uses", "count")))
