@@ -89,6 +89,11 @@ def eight_bytes(data: np.ndarray, byte_order: str) -> np.ndarray:
     return np.ndarray(len(data), f"{byte_order}u8", padded, strides=(1,))
 
 
+def sigmoid(values: np.ndarray) -> np.ndarray:
+    """The logistic function, in a form that cannot overflow."""
+    return 0.5 * np.tanh(0.5 * values) + 0.5
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one mix of unsigned 64-bit integers (the finaliser of SplitMix64)."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

@@ -5,17 +5,31 @@ import math
 from itertools import pairwise
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tripyard.llm import bpe, hamming_search, line_quality, mixing, near_dedup, substring_dedup
+from tripyard.llm import (
+    bpe,
+    hamming_search,
+    licenses,
+    line_quality,
+    mixing,
+    near_dedup,
+    pii,
+    substring_dedup,
+    toxicity,
+)
 from tripyard.llm.corpus import in_fold, read_table, word_count
+from tripyard.llm.pii_candidates import CERTAIN_KINDS
 from tripyard.llm.ppm import ppm_model
 from tripyard.llm.token_scoring import score_texts, unigram_model
 from tripyard.storage.scratch import materialize
 
 SOURCE_WEIGHT_CYCLE = (5, 2, 1)
+# The folds that the models never learn from, each as a remainder and its divisor.
+TOXICITY_TEST_FOLD = (1, 3)
+LANGUAGE_TEST_FOLD = (2, 7)
 
 
 def nearest_embeddings(
@@ -35,6 +49,40 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of those in a strict format."""
+
+    def listed(spans: Column | str) -> Column:
+        written = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(written, ",")
+
+    def count(kind: str) -> Column:
+        of_kind = F.filter(certain, lambda span: span.kind == kind)
+        return F.size(of_kind).cast("bigint").alias(f"n_{kind}")
+
+    certain = F.filter("pii_spans", lambda span: span.certain)
+    return pii.with_personal_data(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *map(count, CERTAIN_KINDS),
+        F.sha2(listed(certain), 256).alias("base_sha256"),
+        listed("pii_spans").alias("spans"),
+    )
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses and rights statements in each document."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return licenses.scan_licenses(docs).drop("text", "detections")
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that has not seen the labels of those `held_out`."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(*TOXICITY_TEST_FOLD)
+    model = toxicity.train_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    scored = toxicity.with_toxicity(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def near_copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of exact and near copies, named after its lowest id, and its size."""
     classes = near_dedup.with_copy_classes(read_table(spark, data_dir, "documents"))
@@ -46,7 +94,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Both learn from six sevenths of the documents, and the rest are `held_out`.
     """
-    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(2, 7)
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(*LANGUAGE_TEST_FOLD)
     models = {"base": unigram_model(docs, ~held_out), "ppm": ppm_model(docs, ~held_out)}
     return score_texts(docs, models).select(
         "doc_id",
