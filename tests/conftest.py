@@ -2,24 +2,27 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import SparkSession
 
 from tests.awkward_rows import AWKWARD_ROWS
 from tests.support import duckdb_views, write_tables
-from tripyard.session import build_session
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a zone with daylight saving, to show that no job depends on the zone."""
+    """A plain session in a zone with daylight saving: no job may depend on a setting or the zone."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "4g",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }
-    session = build_session("local[*]", settings)
+    session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -27,6 +30,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def given_tables():
     """The folder that holds the tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the tables")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -48,6 +48,14 @@ def test_upsert_matches_null_keys_and_takes_out_withdrawn_rows(spark, database,
     ]
 
 
+def test_upsert_compares_the_whole_of_a_long_text_key(spark, database):
+    keys = ["", "k" * 5000, "k" * 5000 + "a", "k" * 5000 + "b"]
+    for number, own in enumerate([keys, keys[::2]]):
+        rows = literal_rows(spark, [(key, number) for key in own], "name string, version int")
+        database.upsert(rows, "long_keys", ["name"])
+    assert rows_of(database.read_table(spark, "long_keys")) == list(zip(keys, [1, 0, 1, 0]))
+
+
 def test_a_failed_upsert_leaves_the_table_as_it_was(spark, database, frame):
     database.upsert(frame((1, 1, 1)), "guarded", KEYS)
     too_large = literal_rows(spark, [(1, 1, 2**40)], "hour int, place int, trips bigint")

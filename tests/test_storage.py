@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from tests.support import at, in_order, rows_of
 from tripyard.periods import Interval
 from tripyard.session import literal_rows
-from tripyard.storage import scratch, strategies
+from tripyard.storage import files, scratch, strategies
 from tripyard.storage.strategies import (
     delete_insert,
     insert_new,
+    make_room,
     refresh_interval,
     truncate_reload,
     upsert,
@@ -140,15 +141,55 @@ def test_refresh_refuses_rows_outside_the_window(table, frame, stray):
     assert rows_of(table.read()) == STORED
 
 
-def test_a_stop_in_the_middle_of_a_swap_loses_nothing(spark, table, frame, monkeypatch):
-    overwrite = Table._overwrite
+def stop_after(patch, owner, name):
+    step = getattr(owner, name)
 
-    def lose_partitions_and_stop(self, rows, partitions, clustered):
-        overwrite(self, rows.limit(0), partitions, clustered)
+    def run_and_stop(*arguments):
+        step(*arguments)
         raise KeyboardInterrupt
 
+    patch.setattr(owner, name, run_and_stop)
+
+
+SWAP_STEPS = [(Table, "_note"), (Table, "_empty"), (files, "move_entries")]
+
+
+def test_a_failed_replace_leaves_the_old_rows_and_schema(spark, table):
+    with pytest.raises(Exception, match="broken row"):
+        table.replace(table.read().withColumn("extra", F.raise_error("broken row").cast("int")))
+    assert rows_of(table.read()) == rows_of(Table(spark, table.path).read()) == STORED
+
+
+@pytest.mark.parametrize("step", SWAP_STEPS, ids=lambda step: step[1])
+def test_a_replace_that_stops_midway_is_whole_to_readers(spark, table, frame, monkeypatch, step):
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        stop_after(patch, *step)
+        table.replace(frame((MARCH, "x")).withColumn("extra", F.lit(1)))
+    reopened = Table(spark, table.path)
+    assert rows_of(reopened.read()) == [(MARCH, "x", 1)]
+    reopened.recover()
+    assert rows_of(Table(spark, table.path).read()) == [(MARCH, "x", 1)]
+
+
+def test_a_table_gains_and_widens_columns_and_keeps_its_rows(spark, tmp_path):
+    table = Table(spark, tmp_path)
+    table.append(literal_rows(spark, [(1, 2, 3)], "a bigint, b bigint, c int"))
+    make_room(table, literal_rows(spark, [], "new string, a double, b int, c string").schema)
+    assert table.schema.simpleString() == "struct<a:double,b:bigint,c:string,new:string>"
+    assert rows_of(Table(spark, tmp_path).read()) == [(1.0, 2, "3", None)]
+
+
+def test_a_superseded_result_frees_its_folder(spark):
+    first = scratch.materialize(spark.range(3), "superseded")
+    second = scratch.materialize(first.where("id > 0"), "superseded", superseding=first)
+    assert second.count() == 2
+    assert len(list(Path(scratch.shared_folder(spark)).glob("*superseded*"))) == 1
+
+
+@pytest.mark.parametrize("step", SWAP_STEPS, ids=lambda step: step[1])
+def test_a_stop_in_the_middle_of_a_swap_loses_nothing(spark, table, frame, monkeypatch, step):
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(Table, "_overwrite", lose_partitions_and_stop)
+        stop_after(patch, *step)
         upsert(table, frame((MORNING, "x")), ["time"])
 
     reopened = Table(spark, table.path)

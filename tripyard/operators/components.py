@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripyard.storage.scratch import materialize
+from tripyard.storage.scratch import materialize, release
 
 # Once no more edges than this are left, one task finishes in less time than another step takes.
 MAX_EDGES_PER_TASK = 250_000
@@ -27,19 +27,20 @@ def connected_components(edges: DataFrame, max_task_edges: int = MAX_EDGES_PER_T
     an arbitrary one of its nodes.
     """
     merges = []
-    remaining = _simplified(edges)
+    remaining = materialize(_simplified(edges), "edges")
     for step in count():
         if remaining.count() <= max_task_edges:
             break
         merges.append(_lowest_neighbours(remaining, step))
-        for end in ("source", "target"):
-            remaining = _relabel(remaining, end, merges[-1])
-        remaining = _simplified(remaining)
+        contracted = _relabel(_relabel(remaining, "source", merges[-1]), "target", merges[-1])
+        remaining = materialize(_simplified(contracted), "edges", superseding=remaining)
 
-    components = _finish_in_one_task(remaining)
+    components = materialize(_finish_in_one_task(remaining), "components", superseding=remaining)
     for merged in reversed(merges):
-        components = _relabel(merged, "component", materialize(components, "components"))
-    return materialize(components, "components")
+        expanded = _relabel(merged, "component", components)
+        components = materialize(expanded, "components", superseding=components)
+    release(*merges)
+    return components
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
@@ -47,7 +48,7 @@ def _simplified(edges: DataFrame) -> DataFrame:
     ordered = edges.where(F.col("source") != F.col("target")).select(
         F.least("source", "target").alias("source"), F.greatest("source", "target").alias("target")
     )
-    return materialize(ordered.distinct(), "edges")
+    return ordered.distinct()
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:

@@ -5,7 +5,19 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructField, StructType
+from pyspark.sql.types import (
+    DataType,
+    DatetimeType,
+    DoubleType,
+    IntegralType,
+    LongType,
+    NullType,
+    NumericType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
 from tripyard.functions.columns import all_of
 from tripyard.functions.naming import snake_case_names
@@ -16,6 +28,12 @@ from tripyard.session import core_count
 MAX_BROADCAST_ROWS = 1_000_000
 
 _FLOATING = ("float", "double")
+_WIDEST_TYPES = {
+    IntegralType: LongType(),
+    NumericType: DoubleType(),
+    DatetimeType: TimestampNTZType(),
+    DataType: StringType(),
+}
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -60,6 +78,22 @@ def conform_to(rows: DataFrame, schema: StructType | str) -> DataFrame:
     return rows.select(*map(conformed, fields))
 
 
+def common_schema(schemas: Iterable[StructType]) -> StructType:
+    """All columns of the schemas. Types that differ meet in the widest of their family, or text."""
+    kinds: dict[str, DataType] = {}
+    for field in (field for schema in schemas for field in schema):
+        kinds[field.name] = _common_type(kinds.get(field.name, NullType()), field.dataType)
+    return StructType([StructField(name, kind) for name, kind in kinds.items()])
+
+
+def _common_type(*kinds: DataType) -> DataType:
+    known = [kind for kind in kinds if kind != NullType()] or kinds
+    if known[0] == known[-1]:
+        return known[0]
+    families = (family for family in _WIDEST_TYPES if all(isinstance(k, family) for k in known))
+    return _WIDEST_TYPES[next(families)]
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An equi-join in which null equals null. The key columns are those of `left`."""
     aliases = {key: f"_right_{key}" for key in keys}

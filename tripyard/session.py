@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from threading import Lock
 from typing import Any, TypeVar
 
@@ -21,17 +22,12 @@ MAX_CONCURRENT_JOBS = 8
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
-    # Split a hot key in a join even if the step after it then needs another shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The last of two equal keys in a JSON object wins, instead of the page being unreadable.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # A run generates more classes than the default of 100, and every stream batch needs them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression costs more than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _settings_lock = Lock()
 
 
@@ -45,17 +41,39 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def split_hot_joins(spark: SparkSession) -> None:
+    """Have Spark split a hot key in a join even if the step after it then needs another shuffle."""
+    spark.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", True)
+
+
+def allow_repeated_json_keys(spark: SparkSession) -> None:
+    """Let the last of two equal keys in a JSON object win, instead of the text being unreadable."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", True)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside this application's own JVM."""
     master = spark.sparkContext.master
     return master == "local" or master.startswith("local[")
 
 
+def expose_package(spark: SparkSession) -> None:
+    """Let a local session's workers import this package. A cluster gets it from `--py-files`."""
+    if is_local(spark):
+        spark.sparkContext.environment.setdefault("PYTHONPATH", str(Path(__file__).parents[1]))
+
+
 def core_count(spark: SparkSession) -> int:
     """How many tasks the application can run at once."""
     return spark.sparkContext.defaultParallelism
 
 
+def peak_core_count(spark: SparkSession) -> int:
+    """Like `core_count`, once dynamic allocation has added all the executors that it may."""
+    executors = int(spark.conf.get("spark.dynamicAllocation.maxExecutors", "0"))
+    return max(core_count(spark), executors * int(spark.conf.get("spark.executor.cores", "1")))
+
+
 def java_class(spark: SparkSession, name: str) -> JavaClass:
     """A class of the session's JVM, for file systems and JDBC, which have no Python API."""
     return getattr(spark.sparkContext._jvm, name)
@@ -93,12 +111,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
-    """Use this many shuffle partitions for the length of the block."""
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Use these settings for the length of the block."""
     with _settings_lock:
-        usual = spark.conf.get(_SHUFFLE_PARTITIONS)
-        spark.conf.set(_SHUFFLE_PARTITIONS, count)
+        usual = {name: spark.conf.get(name) for name in settings}
         try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
             yield
         finally:
-            spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+            for name, value in usual.items():
+                spark.conf.set(name, value)

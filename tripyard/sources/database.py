@@ -21,7 +21,7 @@ SETTINGS = "spark.tripyard.jdbc"
 CHUNK_ROWS = 100_000
 
 _ATTEMPTS = 3
-_MAX_KEY_LENGTH = 4000
+_HASHED_LENGTH = 4000
 
 
 @dataclass(frozen=True)
@@ -37,6 +37,10 @@ class Database:
         options = {"preferTimestampNTZ": "true", "fetchsize": "10000", **self.properties}
         return spark.read.jdbc(self.url, table, predicates=list(slices) or None, properties=options)
 
+    def create_if_absent(self, spark: SparkSession, table: str, schema: str) -> None:
+        """Create a table without rows. An existing table is left as it is."""
+        self._write(literal_rows(spark, [], schema), table, "append")
+
     def replace_table(self, rows: DataFrame, table: str, chunk_rows: int = CHUNK_ROWS) -> None:
         """Recreate a table, and send it `rows` in chunks of `chunk_rows`.
 
@@ -130,10 +134,12 @@ def _key_matches(left: str, right: str, keys: Sequence[tuple[str, str]]) -> list
     def cases(name: str, kind: str) -> tuple[str, str]:
         a, b = (f"{table}.{_quoted(name)}" for table in (left, right))
         both_null = f"{a} IS NULL AND {b} IS NULL"
-        if kind == "string":
-            # Some databases store text in a type that they cannot compare.
-            a, b = (f"CAST({side} AS VARCHAR({_MAX_KEY_LENGTH}))" for side in (a, b))
-        return f"{a} = {b}", both_null
+        if kind != "string":
+            return f"{a} = {b}", both_null
+        # Some databases store text in a type without equality. They can still hash its start, and
+        # two texts are equal if each begins with the other.
+        starts = " = ".join(f"CAST({side} AS VARCHAR({_HASHED_LENGTH}))" for side in (a, b))
+        return f"{starts} AND {{fn LOCATE({a}, {b})}} = 1 AND {{fn LOCATE({b}, {a})}} = 1", both_null
 
     first, *others = starmap(cases, keys)
     rest = "".join(f" AND ({equal} OR {both_null})" for equal, both_null in others)

@@ -9,12 +9,18 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tripyard.dataset import MESSAGE_SCHEMA
 from tripyard.functions.times import from_epoch_millis, utc_now
 from tripyard.operators.frames import has_few_splits
 from tripyard.session import core_count
 from tripyard.storage import files
+from tripyard.storage.table import Table
+
+# A backlog beyond these is worked off in several batches, since a batch is cached whole.
+BYTES_PER_BATCH = 8 << 30
+MESSAGES_PER_BATCH = 200_000_000
 
 _KAFKA_SCHEME = "kafka://"
 
@@ -36,41 +42,47 @@ class Topic(Protocol):
         """Add the `payload` of each row as an unkeyed message."""
 
 
+def file_stream(
+    spark: SparkSession, schema: str, files_per_batch: int | None, bytes_per_batch: int | None
+) -> DataStreamReader:
+    """A reader of new files, however old their times. Spark's default skips those a week behind."""
+    reader = spark.readStream.schema(schema).option("maxFileAge", "365000d")
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxBytesPerTrigger", bytes_per_batch) if bytes_per_batch else reader
+
+
 @dataclass(frozen=True)
 class FolderTopic:
     """A topic kept as Parquet files, to which new files are added as messages arrive."""
 
     path: str
     files_per_batch: int | None = None
+    bytes_per_batch: int | None = BYTES_PER_BATCH
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages that are on the topic now."""
         return spark.read.schema(MESSAGE_SCHEMA).parquet(files.escape_glob(self.path))
 
     def subscribe(self, spark: SparkSession, bookmark: str | None = None) -> DataFrame:
-        reader = spark.readStream.schema(MESSAGE_SCHEMA)
-        if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        reader = file_stream(spark, MESSAGE_SCHEMA, self.files_per_batch, self.bytes_per_batch)
         is_one_file = files.is_file(spark, self.path)
         folder, slash, name = files.escape_glob(self.path).rpartition("/")
         # A file stream takes a folder or a pattern, but not the plain name of one file.
         messages = reader.parquet(folder + slash + (f"{{{name}}}" if is_one_file else name))
         if bookmark is not None:
-            backlog_end = F.timestamp_millis(F.lit(self._backlog_end(spark, bookmark)))
-            # Spark applies this filter to the file listing, so the backlog is never opened.
-            messages = messages.where(F.col("_metadata.file_modification_time") > backlog_end)
+            marked = messages.join(self._backlog_ends(spark, bookmark), "shard_id", "left")
+            messages = marked.where("end IS NULL OR msg_offset > end").drop("end")
         if is_one_file and has_few_splits(self.read(spark)):
             return messages.repartition(core_count(spark), "shard_id", "msg_offset")
         return messages
 
-    def _backlog_end(self, spark: SparkSession, bookmark: str) -> int:
-        """When the newest file had been written at the reader's first start, in epoch millis."""
-        if saved := files.read_note(spark, bookmark):
-            return int(saved)
-        listing = spark.read.format("binaryFile").load(files.escape_glob(self.path))
-        newest = listing.agg(F.unix_millis(F.max("modificationTime"))).first()[0] or 0
-        files.write_note(spark, bookmark, str(newest))
-        return newest
+    def _backlog_ends(self, spark: SparkSession, bookmark: str) -> DataFrame:
+        """The highest offset that each shard had at the reader's first start."""
+        saved = Table(spark, bookmark)
+        if not saved.exists():
+            saved.replace(self.read(spark).groupBy("shard_id").agg(F.max("msg_offset").alias("end")))
+        return saved.read()
 
     def publish(self, messages: DataFrame) -> None:
         """Each writing task is one shard, so publishing needs no shuffle."""
@@ -99,8 +111,8 @@ class KafkaTopic:
         # The connector records its first offsets in the checkpoint, so it needs no bookmark file.
         start = "earliest" if bookmark is None else "latest"
         # Cutting the offsets into a range per core shares out a shard that is busier than the rest.
-        options = {"minPartitions": core_count(spark), **self._connection()}
-        reader = spark.readStream.format("kafka").options(**options)
+        options = {"minPartitions": core_count(spark), "maxOffsetsPerTrigger": MESSAGES_PER_BATCH}
+        reader = spark.readStream.format("kafka").options(**options | self._connection())
         return from_kafka_records(reader.load(subscribe=self.name, startingOffsets=start))
 
     def publish(self, messages: DataFrame) -> None:

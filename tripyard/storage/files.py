@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tripyard.session import java_class
 
 _HIDDEN = ("_", ".")
+_ATOMIC_FILES = "org.apache.spark.sql.execution.streaming.checkpointing.CheckpointFileManager"
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -61,6 +62,23 @@ def list_source(spark: SparkSession, folder: str) -> list[str]:
     return list_names(spark, folder)
 
 
+def move_entries(spark: SparkSession, source: str, target: str) -> None:
+    """Move the visible contents of one folder into another, merging folders of the same name."""
+    make_folder(spark, target)
+    for name in list_names(spark, source):
+        system, destination = locate(spark, f"{target}/{name}")
+        if system.isDirectory(destination):
+            move_entries(spark, f"{source}/{name}", f"{target}/{name}")
+        elif not system.rename(locate(spark, f"{source}/{name}")[1], destination):
+            raise OSError(f"could not move {source}/{name} to {target}")
+
+
+def partition_folder(spark: SparkSession, column: str, value: str) -> str:
+    """The name of the folder in which Spark writes the rows with this value."""
+    names = java_class(spark, "org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils")
+    return names.getPartitionPathString(column, value)
+
+
 def entry_name(spark: SparkSession, folder: str, file_uri: str = "_metadata.file_path") -> Column:
     """The name of the file, or folder of parts, in `folder` that each file URI points to."""
     system, location = locate(spark, folder)
@@ -91,9 +109,12 @@ def read_note(spark: SparkSession, path: str) -> str:
 
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file."""
+    """Write a small text file. A stop midway leaves the old text readable."""
+    manager = java_class(spark, _ATOMIC_FILES)
     system, location = locate(spark, path)
-    with closing(system.create(location, True)) as stream:
+    system.mkdirs(location.getParent())
+    configuration = spark.sparkContext._jsc.hadoopConfiguration()
+    with closing(manager.create(location, configuration).createAtomic(location, True)) as stream:
         stream.write(text.encode())
 
 

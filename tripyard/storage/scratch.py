@@ -6,8 +6,7 @@ random name, and only folders made here are ever removed.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +16,27 @@ from tripyard.storage import files
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
+class OwnFolder:
+    """A folder made here under a fresh name in `parent`, and therefore safe to remove."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
+        self.name = f"{label}-{uuid.uuid4().hex}"
+        self.path = f"{parent}/{self.name}"
+        self._system, self._location = files.locate(spark, self.path)
+        self._system.mkdirs(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._system.delete(self._location, True)
+
+    def remove_on_exit(self) -> None:
+        """Remove the folder when the application ends."""
+        self._system.deleteOnExit(self._location)
+
+
+_materialized: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may do without one."""
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
@@ -30,29 +50,33 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """A new, empty working folder that lasts until the application ends."""
-    folder = f"{shared_folder(spark)}/tripyard-{label}-{uuid.uuid4().hex}"
-    system, location = files.locate(spark, folder)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-    return folder
+    return _working_folder(spark, label).path
 
 
-@contextmanager
-def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """A new folder in `parent`, removed after the block but kept for recovery if that fails."""
-    folder = f"{parent}/staged-{uuid.uuid4().hex}"
-    yield folder
-    system, location = files.locate(spark, folder)
-    system.delete(location, True)
+def _working_folder(spark: SparkSession, label: str) -> OwnFolder:
+    folder = OwnFolder(spark, shared_folder(spark), f"tripyard-{label}")
+    folder.remove_on_exit()
+    return folder
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, superseding: DataFrame | None = None) -> DataFrame:
     """Compute `rows` once and read them back from a working folder.
 
     Besides cutting the lineage, this gives Spark the true size of the rows, so that it broadcasts
     them only when they are small, and lets it split a skewed join against them when they are not.
+    An earlier result that the rows are `superseding` is released once they are stored.
     """
-    spark = rows.sparkSession
-    path = f"{new_folder(spark, label)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = _working_folder(rows.sparkSession, label)
+    rows.write.parquet(f"{folder.path}/rows")
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+    _materialized[stored] = folder
+    if superseding is not None:
+        release(superseding)
+    return stored
+
+
+def release(*frames: DataFrame) -> None:
+    """Free the disk of results of `materialize` that nothing will read again. Others are ignored."""
+    for frame in frames:
+        if folder := _materialized.pop(frame, None):
+            folder.remove()

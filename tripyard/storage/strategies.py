@@ -9,9 +9,10 @@ from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tripyard.functions.columns import all_of
-from tripyard.operators.frames import MAX_BROADCAST_ROWS, conform_to, join_null_safe
+from tripyard.operators.frames import MAX_BROADCAST_ROWS, common_schema, conform_to, join_null_safe
 from tripyard.periods import Interval
 from tripyard.storage.table import Table
 
@@ -43,9 +44,8 @@ def insert_new(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
 
 def _overlap(table: Table, rows: DataFrame) -> tuple[set[str], int]:
     """The stored partitions that some of the rows fall in, and the number of those rows."""
-    stored = table.partitions()
-    incoming = table.rows_per_partition(rows) if stored else {}
-    touched = stored.intersection(incoming)
+    incoming = table.rows_per_partition(rows) if table.has_files() else {}
+    touched = table.partitions(incoming)
     return touched, sum(incoming[label] for label in touched)
 
 
@@ -64,7 +64,7 @@ def upsert(table: Table, rows: DataFrame, keys: Sequence[str], merge: Merge | No
     from both versions; all other columns take the incoming value, even a null.
     """
     table.recover()
-    if not table.partitions():
+    if not table.has_files():
         table.append(rows)
     elif touched := table.partitions_of(rows):
         table.rewrite_partitions(_merged(table.read(touched), rows, keys, merge), touched)
@@ -144,6 +144,18 @@ def refresh_interval(table: Table, rows: DataFrame, column: str, window: Interva
         table.overwrite_partitions(rows, touched)
 
 
+def make_room(table: Table, schema: StructType) -> None:
+    """Extend a table so that it can hold rows of `schema`, keeping those that it has.
+
+    New columns cost nothing. A column that must widen has the table rewritten once, since Parquet
+    files cannot be read under any other type.
+    """
+    table.add_columns(schema)
+    widened = common_schema([table.schema, schema])
+    if widened.simpleString() != table.schema.simpleString():
+        table.replace(conform_to(table.read(), widened), clustered=True)
+
+
 def truncate_reload(table: Table, rows: DataFrame) -> None:
     """Empty an existing table and refill it, matching columns by name to its own schema."""
     table.replace(conform_to(rows, table.schema))

@@ -9,7 +9,7 @@ Plain Parquet has no locks, so a table takes one writer at a time.
 
 import json
 import secrets
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass
 from urllib.parse import unquote
 
@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tripyard.periods import Interval
+from tripyard.session import map_concurrently
 from tripyard.storage import files
-from tripyard.storage.scratch import new_folder, staging_folder
+from tripyard.storage.scratch import OwnFolder, new_folder
 
 _PART = "part"
 _NO_VALUE = "none"
@@ -61,7 +62,8 @@ class Table:
     """A stored table. `layout` applies when it is created or replaced; after that it is its own.
 
     A table without a layout behaves as a single partition. Writers shuffle rows into well-sized
-    files per partition, unless `clustered` says that they already arrive that way.
+    files per partition, except those that already arrive that way, as `clustered` says of all rows
+    or, as a condition, of some.
     """
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout | None = None) -> None:
@@ -74,7 +76,8 @@ class Table:
     def exists(self) -> bool:
         """Whether the table has been created."""
         if self._definition is None:
-            self._definition = self._read_json("table.json")
+            pending = self._read_json("pending.json") or {}
+            self._definition = pending.get("definition") or self._read_json("table.json")
         return self._definition is not None
 
     @property
@@ -93,12 +96,26 @@ class Table:
     def create_if_absent(self, schema: StructType | str) -> None:
         """Create the table without rows. An existing table is left as it is."""
         if not self.exists():
-            self._define(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+            fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+            self._store(self._described(fields, self.layout))
 
-    def partitions(self) -> set[str]:
-        """The labels of the partitions written so far."""
-        pending = self._read_json("pending.json")
-        return set(self._folders(self.data_path)).union(pending["partitions"] if pending else ())
+    def add_columns(self, schema: StructType) -> None:
+        """Add those of the columns that the table lacks. They are null in the stored rows."""
+        self.create_if_absent(schema)
+        self.recover()
+        if added := [field for field in schema if field.name not in self.schema.names]:
+            self._store(self._described(StructType(self.schema.fields + added), self.layout))
+
+    def has_files(self) -> bool:
+        """Whether anything has been written."""
+        return bool(files.any_entry(self.spark, self.data_path) or self._read_json("pending.json"))
+
+    def partitions(self, among: Collection[str] | None = None) -> set[str]:
+        """The labels of the partitions written so far. Asking about some lists no others."""
+        roots = [self.data_path]
+        if pending := self._read_json("pending.json"):
+            roots.append(f"{self.path}/{pending['folder']}")
+        return {label for root in roots for label in self._folders(root, among)}
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The labels of the partitions that `rows` belong to."""
@@ -133,33 +150,46 @@ class Table:
         pending = self._read_json("pending.json")
         if not pending:
             return self._scan(self.data_path, partitions)
-        wanted = self.partitions() if partitions is None else set(partitions)
-        staged = wanted.intersection(pending["partitions"])
-        settled = self._scan(self.data_path, wanted - staged)
-        return settled.unionByName(self._scan(f"{self.path}/{pending['folder']}", staged))
+        wanted = self.partitions(partitions)
+        settled = self._scan(self.data_path, wanted.difference(pending["outdated"]))
+        return settled.unionByName(self._scan(f"{self.path}/{pending['folder']}", wanted))
 
     def read_during(self, *windows: Interval) -> DataFrame:
         """The rows of the partitions whose period may overlap one of the windows."""
         return self.read(self.partitions_in(*windows))
 
-    def append(self, rows: DataFrame, *, clustered: bool = False) -> None:
+    def append(self, rows: DataFrame, *, clustered: bool | Column = False) -> None:
         """Add rows, without looking at those already stored."""
         self.create_if_absent(rows.schema)
         self.recover()
         self._write(rows, self.data_path, "append", clustered)
 
-    def replace(self, rows: DataFrame, *, clustered: bool = False) -> None:
-        """Replace the schema and all rows. `rows` must not be read from this table."""
+    def replace(self, rows: DataFrame, *, clustered: bool | Column = False) -> None:
+        """Replace the schema and all rows. If computing `rows` fails, the table stays as it was."""
+        self.stage_replacement(rows, clustered=clustered)()
+
+    def stage_replacement(
+        self, rows: DataFrame, *, clustered: bool | Column = False
+    ) -> Callable[[], None]:
+        """Write the rows for a `replace` beside the table, and return the step that swaps them in."""
         self.recover()
-        self._define(rows.schema)
-        self._write(rows, self.data_path, "static", clustered)
+        successor = Table(self.spark, self.path)
+        successor._definition = self._described(rows.schema, self._wanted_layout or self.layout)
+        staged = OwnFolder(self.spark, self.path, "staged")
+        successor._write(rows, staged.path, "append", clustered)
+
+        def swap() -> None:
+            self._definition = successor._definition
+            self._swap(staged, self._folders(self.data_path), definition=self._definition)
+
+        return swap
 
     def truncate(self) -> None:
         """Take out all rows and keep the schema."""
         self.replace(self._scan(self.data_path, ()))
 
     def overwrite_partitions(
-        self, rows: DataFrame, partitions: Collection[str], *, clustered: bool = False
+        self, rows: DataFrame, partitions: Collection[str], *, clustered: bool | Column = False
     ) -> None:
         """Replace the partitions that `rows` fall in, and empty the rest of `partitions`.
 
@@ -170,27 +200,39 @@ class Table:
         self._overwrite(rows, partitions, clustered)
 
     def rewrite_partitions(
-        self, rows: DataFrame, partitions: Collection[str], *, clustered: bool = False
+        self, rows: DataFrame, partitions: Collection[str], *, clustered: bool | Column = False
     ) -> None:
         """Like `overwrite_partitions`, for rows computed from the table after `recover`.
 
-        Spark swaps partitions one by one, so a stop in between would lose rows that exist nowhere
+        Partitions are swapped one by one, so a stop in between would lose rows that exist nowhere
         else. The new contents are therefore staged in full first. From then on readers use the
-        staged copy, and the next writer finishes the swap if this one does not.
+        staged files, and the next writer finishes the swap if this one does not.
         """
-        with staging_folder(self.spark, self.path) as staged:
-            self._write(rows, staged, "append", clustered)
-            labels = sorted({*partitions, *self._folders(staged)})
-            pending = {"folder": staged.rpartition("/")[2], "partitions": labels}
-            files.write_note(self.spark, f"{self.path}/pending.json", json.dumps(pending))
-            self.recover()
+        staged = OwnFolder(self.spark, self.path, "staged")
+        self._write(rows, staged.path, "append", clustered)
+        self._swap(staged, {*partitions, *self._folders(staged.path)})
 
     def recover(self) -> None:
-        """Finish a staged rewrite, if there is one."""
-        if pending := self._read_json("pending.json"):
-            staged = self._scan(f"{self.path}/{pending['folder']}", None)
-            self._overwrite(staged, pending["partitions"], clustered=True)
-            files.write_note(self.spark, f"{self.path}/pending.json", "")
+        """Finish a staged write, if there is one: empty what it replaces, and move its files in."""
+        if not (pending := self._read_json("pending.json")):
+            return
+        if pending["outdated"]:
+            whole = "definition" in pending
+            outdated = self._folders(self.data_path, pending["outdated"]).values()
+            map_concurrently(self.spark, self._empty, [self.data_path] if whole else outdated)
+            self._note(pending | {"outdated": []})
+        files.move_entries(self.spark, f"{self.path}/{pending['folder']}", self.data_path)
+        if "definition" in pending:
+            self._store(pending["definition"])
+        self._note({})
+
+    def _swap(self, staged: OwnFolder, outdated: Collection[str], **changes: dict) -> None:
+        self._note({"folder": staged.name, "outdated": sorted(outdated), **changes})
+        self.recover()
+        staged.remove()
+
+    def _note(self, pending: dict) -> None:
+        files.write_note(self.spark, f"{self.path}/pending.json", json.dumps(pending))
 
     def _label(self) -> Column:
         return self.layout.label() if self.layout else F.lit(_WHOLE_TABLE)
@@ -199,40 +241,49 @@ class Table:
         text = files.read_note(self.spark, f"{self.path}/{name}")
         return json.loads(text) if text else None
 
-    def _define(self, schema: StructType) -> None:
+    def _described(self, schema: StructType, layout: Layout | None) -> dict:
         if not self.exists() and files.any_entry(self.spark, self.data_path):
             raise FileExistsError(f"{self.data_path} holds files that belong to no table")
-        layout = self._wanted_layout or self.layout
-        self._definition = {
-            "schema": schema.toNullable().jsonValue(),
-            "layout": asdict(layout) if layout else None,
-        }
+        return {"schema": schema.toNullable().jsonValue(), "layout": layout and asdict(layout)}
+
+    def _store(self, definition: dict) -> None:
+        self._definition = definition
         files.make_folder(self.spark, self.data_path)
-        files.write_note(self.spark, f"{self.path}/table.json", json.dumps(self._definition))
+        files.write_note(self.spark, f"{self.path}/table.json", json.dumps(definition))
 
-    def _folders(self, root: str) -> dict[str, str]:
-        """The folder of each partition under `root`, by label."""
+    def _folders(self, root: str, among: Collection[str] | None = None) -> dict[str, str]:
+        """The folder of each partition under `root`, or of some of them, by label."""
         if not self.layout:
-            return {_WHOLE_TABLE: root} if files.any_entry(self.spark, root) else {}
-        names = files.list_names(self.spark, root)
-        return {unquote(name.removeprefix(f"{_PART}=")): f"{root}/{name}" for name in names}
+            folders = {_WHOLE_TABLE: root} if files.any_entry(self.spark, root) else {}
+        elif among is None:
+            names = files.list_names(self.spark, root)
+            folders = {unquote(name.removeprefix(f"{_PART}=")): f"{root}/{name}" for name in names}
+        else:
+            paths = ((label, files.partition_folder(self.spark, _PART, label)) for label in among)
+            folders = {label: f"{root}/{name}" for label, name in paths}
+            return {label: path for label, path in folders.items() if files.exists(self.spark, path)}
+        return {label: path for label, path in folders.items() if among is None or label in among}
 
     def _scan(self, root: str, partitions: Collection[str] | None) -> DataFrame:
         schema = self.schema
         if partitions is not None:
-            folders = self._folders(root)
-            paths = [folders[label] for label in sorted(partitions) if label in folders]
+            paths = sorted(self._folders(root, partitions).values())
             return self.spark.read.schema(schema).parquet(*map(files.escape_glob, paths))
         label = [StructField(_PART, StringType())] if self.layout else []
         reader = self.spark.read.schema(StructType(schema.fields + label))
         return reader.parquet(files.escape_glob(root)).to(schema)
 
-    def _write(self, rows: DataFrame, root: str, mode: str, clustered: bool) -> None:
+    def _write(self, rows: DataFrame, root: str, mode: str, clustered: bool | Column) -> None:
         """Write in Spark's `append` mode, or overwrite in its `static` or `dynamic` mode."""
         schema = self.schema
         if sorted(rows.columns) != sorted(schema.names):
             raise ValueError(f"{self.path} has the columns {schema.names}, not {rows.columns}")
-        rows = (rows if clustered else self.cluster(rows)).to(schema)
+        if isinstance(clustered, Column):
+            strays = rows.where(~clustered.eqNullSafe(True))
+            rows = rows.where(clustered).union(self.cluster(strays))
+        elif not clustered:
+            rows = self.cluster(rows)
+        rows = rows.to(schema)
         if self.layout:
             writer = rows.withColumn(_PART, self._label()).write.partitionBy(_PART)
         else:
@@ -243,20 +294,24 @@ class Table:
         else:
             writer.option("partitionOverwriteMode", mode).parquet(root, mode="overwrite")
 
-    def _overwrite(self, rows: DataFrame, partitions: Collection[str], clustered: bool) -> None:
+    def _overwrite(self, rows: DataFrame, partitions: Collection[str], clustered: bool | Column) -> None:
         if not self.layout:
             self._write(rows, self.data_path, "static", clustered)
             return
-        old_files = {
-            folder: files.any_entry(self.spark, folder)
-            for label, folder in self._folders(self.data_path).items()
-            if label in partitions
-        }
+        folders = self._folders(self.data_path, partitions).values()
+        old_files = {folder: files.any_entry(self.spark, folder) for folder in folders}
         self._write(rows, self.data_path, "dynamic", clustered)
         # A dynamic overwrite leaves alone every partition that gets no rows.
         for folder, old_file in old_files.items():
             if old_file and files.exists(self.spark, old_file):
-                self._scan(self.data_path, ()).write.parquet(folder, mode="overwrite")
+                self._empty(folder)
+
+    def _empty(self, folder: str) -> None:
+        """Overwrite one partition, or all data, with no rows."""
+        if folder == self.data_path:
+            self._write(self._scan(folder, ()), folder, "static", clustered=True)
+        else:
+            self._scan(folder, ()).write.parquet(folder, mode="overwrite")
 
 
 def read_rows(spark: SparkSession, path: str) -> DataFrame:

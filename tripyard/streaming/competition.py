@@ -1,19 +1,22 @@
 """Matching the two ride streams: the yellow pickups close to each green ride."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripyard.fleets import GREEN, YELLOW
-from tripyard.functions.times import plus_seconds
+from tripyard.fleets import GREEN, YELLOW, Fleet
+from tripyard.functions.numbers import floor_divide
+from tripyard.functions.times import epoch_seconds, plus_seconds
 from tripyard.operators.frames import stack
 from tripyard.operators.proximity import with_nearby_count
+from tripyard.session import cached
 from tripyard.sources.topics import Topic
-from tripyard.storage.strategies import insert_new
+from tripyard.storage.strategies import insert_new, upsert
 from tripyard.storage.table import Table
 from tripyard.streaming.job import StreamJob, scratch_job, stored_topic
 
 RADIUS_SECONDS = 300
 
+_MESSAGE_KEY = ("msg_offset", "shard_id")
 _PICKUP_COLUMNS = ("shard_id", "msg_offset", "pickup_datetime", "pu_location_id")
 _RESULT_SCHEMA = """
     shard_id bigint, msg_offset bigint, pickup_datetime timestamp_ntz, pu_location_id bigint,
@@ -24,27 +27,31 @@ def keep_competing_pickups(job: StreamJob, yellow: Topic, green: Topic) -> Table
     """Keep, for each green ride, the yellow pickups at its location within five minutes of it.
 
     A stream-to-stream join would emit every matching pair, and without a watermark would hold both
-    streams in its state. Here pickups go to a table, and each batch counts again the periods that
-    it can have changed.
+    streams in its state. Here pickups go to a table, and each batch counts again only the green
+    rides in the cells, of one location and five minutes, that it can have changed.
     """
-    pickups = job.table("pickups", "pickup_datetime")
-    result = job.table("competing_pickups", "pickup_datetime")
+    pickups = job.table("pickups", "pickup_datetime", "hour")
+    result = job.table("competing_pickups", "pickup_datetime", "hour")
     result.create_if_absent(_RESULT_SCHEMA)
 
-    def periods_near(rows: DataFrame) -> set[str]:
-        ends = [plus_seconds("pickup_datetime", side * RADIUS_SECONDS) for side in (-1, 1)]
-        return pickups.partitions_of(rows.select(F.explode(F.array(ends)).alias("pickup_datetime")))
+    def stored_near(batch: DataFrame, fleet: Fleet, reach: int) -> DataFrame:
+        """A fleet's stored pickups in the cells up to `reach` away from one of the batch's."""
+        steps = range(-reach, reach + 1)
+        times = F.array(*(plus_seconds("pickup_datetime", step * RADIUS_SECONDS) for step in steps))
+        around = batch.select("pu_location_id", F.explode(times).alias("pickup_datetime"))
+        stored = pickups.read(pickups.partitions_of(around)).where(F.col("taxi_type") == fleet.name)
+        cells = around.select(_cell().alias("cell")).distinct()
+        return stored.join(cells, _cell() == F.col("cell"), "left_semi").drop("taxi_type")
 
     def recount(batch: DataFrame, _: int) -> None:
-        insert_new(pickups, batch, ["taxi_type", "shard_id", "msg_offset"])
-        changed = periods_near(batch)
-        rides = pickups.read(changed).where(F.col("taxi_type") == GREEN.name).drop("taxi_type")
-        rivals = pickups.read(periods_near(rides)).where(F.col("taxi_type") == YELLOW.name)
+        insert_new(pickups, batch, ["taxi_type", *_MESSAGE_KEY])
+        rides, rivals = stored_near(batch, GREEN, 1), stored_near(batch, YELLOW, 2)
         counted = with_nearby_count(
             rides, rivals, "yellow_pickups", "pu_location_id", "pickup_datetime", RADIUS_SECONDS
         )
-        result.overwrite_partitions(counted, changed)
-        job.copy_changes("competing_pickups", counted, ["msg_offset", "shard_id"])
+        with cached(counted):
+            upsert(result, counted, _MESSAGE_KEY)
+            job.copy_changes("competing_pickups", counted, _MESSAGE_KEY)
 
     both = stack(
         job.rides(topic, fleet).select(F.lit(fleet.name).alias("taxi_type"), *_PICKUP_COLUMNS)
@@ -54,6 +61,11 @@ def keep_competing_pickups(job: StreamJob, yellow: Topic, green: Topic) -> Table
     return result
 
 
+def _cell() -> Column:
+    slot = floor_divide(epoch_seconds("pickup_datetime"), RADIUS_SECONDS)
+    return F.struct("pu_location_id", slot.alias("slot"))
+
+
 def stream_competing_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ride of the stored green topic, with the yellow pickups near it in place and time."""
     with scratch_job(spark, "competing-pickups") as job:

@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tripyard.dataset import SCHEMAS
 from tripyard.fleets import FLEETS, GREEN, ROUTE, STAGING_KEY, YELLOW, Fleet
 from tripyard.functions.columns import all_present
 from tripyard.operators.frames import stack, with_finite
-from tripyard.sources.topics import Topic
+from tripyard.sources.topics import Topic, file_stream
 from tripyard.storage import files
 from tripyard.storage.table import Table
 from tripyard.streaming.job import StreamJob, scratch_job, stored_topic
@@ -32,7 +33,7 @@ def copy_distinct_rides(job: StreamJob, topic: Topic) -> Table:
     rides = job.rides(topic, YELLOW)
     rides = rides.select("payload", "pickup_datetime", "pu_location_id", "total_amount")
     # The payload decides all other columns, so whole rows are compared.
-    return job.append_unseen("distinct_rides", rides, rides.columns, "pickup_datetime")
+    return job.append_unseen("distinct_rides", rides, rides.columns, "pickup_datetime", "hour")
 
 
 def ingest_landing_files(
@@ -40,16 +41,20 @@ def ingest_landing_files(
 ) -> Table:
     """Watch a folder for a fleet's Parquet files, and append the trips not stored before.
 
-    A row that does not name its own `source_file` gets the name of the file that it came in.
+    Columns may also be spelled in camel case, such as `VendorID`. A row that does not name its own
+    `source_file` gets the name of the file that it came in.
     """
-    reader = job.spark.readStream.schema(SCHEMAS[f"{fleet.name}_trips"])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    declared = StructType.fromDDL(SCHEMAS[f"{fleet.name}_trips"])
+    # Spark ignores the case of a file's columns, so only the underscores make a difference.
+    joined = {field.name: field.name.replace("_", "") for field in declared if "_" in field.name}
+    spellings = (f"{other} {declared[name].dataType.simpleString()}" for name, other in joined.items())
+    reader = file_stream(job.spark, ", ".join([declared.toDDL(), *spellings]), files_per_batch, None)
     landed = reader.option("recursiveFileLookup", True).parquet(files.escape_glob(inbox))
+    landed = landed.withColumns({name: F.coalesce(name, other) for name, other in joined.items()})
     source_file = F.coalesce("source_file", files.entry_name(job.spark, inbox)).alias("source_file")
     trips = fleet.to_common(landed).where(all_present("pickup_datetime", "vendor_id"))
     trips = with_finite(trips.select(*STAGING_KEY, source_file), "trip_distance")
-    return job.append_unseen("trips", trips, STAGING_KEY, "pickup_datetime")
+    return job.append_unseen("trips", trips, STAGING_KEY, "pickup_datetime", "day")
 
 
 def stream_yellow_pass_through(spark: SparkSession, data_dir: str) -> DataFrame:

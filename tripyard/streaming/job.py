@@ -13,9 +13,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tripyard.dataset import input_path
 from tripyard.fleets import Fleet
 from tripyard.operators.dedup import one_per_key
-from tripyard.session import cached, core_count, literal_rows, shuffle_partitions
+from tripyard.session import cached, literal_rows, peak_core_count, temporary_settings
 from tripyard.sources.database import Database
-from tripyard.sources.topics import FolderTopic, Topic
+from tripyard.sources.topics import BYTES_PER_BATCH, FolderTopic, Topic
 from tripyard.storage.scratch import new_folder
 from tripyard.storage.strategies import new_rows, upsert
 from tripyard.storage.table import Layout, Table
@@ -26,6 +26,7 @@ logger = logging.getLogger(__name__)
 CHECKPOINT_INTERVAL = "10 seconds"
 
 _POLL_SECONDS = 1
+_DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _DEAD_LETTER_COLUMNS = ("shard_id", "msg_offset", "payload", "reason")
 
 
@@ -42,10 +43,11 @@ class StreamJob:
         keeps_dead_letters: Store the unusable messages. That scans the topic a second time, so of
             several jobs on one topic only one need do it.
         grain: The period that one partition of a result table covers, and so the least that an
-            update rewrites.
+            update rewrites. By default it is a day for totals and an hour for single rides.
         database: Where to keep a copy of the job's result, in a table of the same name.
         state_partitions: One per core by default, and fixed by the first start. Every batch saves
             each of them, so the session's number for large shuffles would be far too many.
+        state_on_disk: Keep the state in RocksDB, as without a lateness it outgrows any heap.
     """
 
     spark: SparkSession
@@ -54,9 +56,10 @@ class StreamJob:
     continuous: bool = False
     from_latest: bool = False
     keeps_dead_letters: bool = True
-    grain: str = "day"
+    grain: str | None = None
     database: Database | None = None
     state_partitions: int | None = None
+    state_on_disk: bool = True
 
     def __post_init__(self) -> None:
         self.queries: dict[str, StreamingQuery] = {}
@@ -74,9 +77,9 @@ class StreamJob:
         finally:
             self.stop()
 
-    def table(self, name: str, time_column: str | None = None) -> Table:
+    def table(self, name: str, time_column: str | None = None, grain: str = "day") -> Table:
         """One of the job's tables, partitioned by the period of any `time_column`."""
-        layout = Layout(time_column, self.grain) if time_column else None
+        layout = Layout(time_column, self.grain or grain) if time_column else None
         return Table(self.spark, f"{self.folder}/{name}", layout)
 
     def dead_letters(self, fleet: Fleet) -> Table:
@@ -102,14 +105,14 @@ class StreamJob:
         return self._append_files(name, stream)
 
     def append_unseen(
-        self, name: str, stream: DataFrame, keys: Sequence[str], time_column: str
+        self, name: str, stream: DataFrame, keys: Sequence[str], time_column: str, grain: str
     ) -> Table:
         """Append the first row of each key to a table; within a batch, the lowest is the first.
 
         The table itself remembers what was seen, so a copy is caught however late it comes and the
         stream keeps no state. Equal keys must have equal times, as only their period is searched.
         """
-        table = self.table(name, time_column)
+        table = self.table(name, time_column, grain)
         table.create_if_absent(stream.schema)
 
         def write(batch: DataFrame, batch_id: int) -> None:
@@ -180,7 +183,11 @@ class StreamJob:
         else:
             writer = writer.trigger(availableNow=True)
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoints/{name}")
-        with shuffle_partitions(self.spark, self.state_partitions or core_count(self.spark)):
+        partitions = self.state_partitions or peak_core_count(self.spark)
+        settings = {"spark.sql.shuffle.partitions": partitions}
+        if self.state_on_disk:
+            settings["spark.sql.streaming.stateStore.providerClass"] = _DISK_STATE
+        with temporary_settings(self.spark, settings):
             self.queries[name] = writer.start()
 
     def wait(self) -> None:
@@ -211,9 +218,13 @@ class StreamJob:
 
 def scratch_job(spark: SparkSession, name: str, grain: str = "day") -> StreamJob:
     """A job in a new working folder, for going over a stored topic once."""
-    return StreamJob(spark, new_folder(spark, name), grain=grain)
+    return StreamJob(spark, new_folder(spark, name), grain=grain, state_on_disk=False)
+
 
+def stored_topic(data_dir: str, fleet: Fleet, *, at_once: bool = False) -> FolderTopic:
+    """A fleet's table of messages, read as a topic.
 
-def stored_topic(data_dir: str, fleet: Fleet) -> FolderTopic:
-    """A fleet's table of messages, read as a topic."""
-    return FolderTopic(input_path(data_dir, f"{fleet.name}_messages"))
+    A table's files are in no order, so a job that depends on the order must take them `at_once`.
+    """
+    path = input_path(data_dir, f"{fleet.name}_messages")
+    return FolderTopic(path, bytes_per_batch=None if at_once else BYTES_PER_BATCH)

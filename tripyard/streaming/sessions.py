@@ -6,7 +6,8 @@ batch sums up the days whose cells changed and cuts the sessions anew around tho
 session that never ends costs only one row per earlier day and location.
 """
 
-from datetime import date
+import json
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,13 +17,16 @@ from tripyard.functions.columns import any_of
 from tripyard.functions.times import day_of, plus_seconds, time_literal
 from tripyard.operators.sessions import Sessionizer
 from tripyard.periods import Interval, merge_intervals
+from tripyard.session import cached
 from tripyard.sources.topics import Topic
+from tripyard.storage import files
 from tripyard.storage.strategies import replace_where, upsert
 from tripyard.storage.table import Layout, Table
 from tripyard.streaming.job import StreamJob, scratch_job, stored_topic
 
 GAP_SECONDS = 300
 
+_EPOCH = datetime(1970, 1, 1)
 _KEYS = ["pu_location_id"]
 _SESSION_SCHEMA = """
     window_start timestamp_ntz, window_end timestamp_ntz, pu_location_id bigint, num_trips bigint"""
@@ -41,6 +45,7 @@ def keep_sessions(
     runs = Table(job.spark, f"{job.folder}/{name}_runs", Layout("day", "day"))
     sessions = job.table(name, "window_start")
     sessions.create_if_absent(_SESSION_SCHEMA)
+    extents = _Extents(sessions)
 
     def update(changed: DataFrame, _: int) -> None:
         upsert(cells, changed, ["cell_start", *_KEYS])
@@ -52,19 +57,50 @@ def keep_sessions(
         # A session that reaches a changed day is made of that day's runs and of stored sessions
         # that reach it too, so the days of those sessions hold all the runs that are needed.
         affected = _reaches(changed_days, gap_seconds)
-        superseded = sessions.read().where(affected)
+        superseded = sessions.read(extents.reaching(changed_days, gap_seconds)).where(affected)
         around = _days_covered(superseded, "window_start", "window_end")
         days = merge_intervals([*changed_days, *around])
         recut = cutter.sessions(runs.read_during(*days)).where(affected)
-        recut = recut.withColumnRenamed("events", "num_trips")
-        job.copy_changes(name, recut, ["window_start", *_KEYS], withdrawn=superseded)
-        replace_where(sessions, recut, affected, sessions.partitions_in(*days))
+        with cached(recut.withColumnRenamed("events", "num_trips")) as recut:
+            extents.extend(recut)
+            job.copy_changes(name, recut, ["window_start", *_KEYS], withdrawn=superseded)
+            replace_where(sessions, recut, affected, sessions.partitions_in(*days))
 
     stream = cutter.cells(job.rides(topic, GREEN), "pickup_datetime")
     job.for_each_batch(name, stream, update, "update")
     return sessions
 
 
+class _Extents:
+    """The first and last day that the sessions of each partition have ever covered.
+
+    With these, a batch opens only the partitions that can reach its days. They are noted before the
+    sessions are written, so after a stop they may be too wide but never too narrow.
+    """
+
+    def __init__(self, sessions: Table) -> None:
+        self._sessions, self._path = sessions, f"{sessions.path}/extents.json"
+        self._days = json.loads(files.read_note(sessions.spark, self._path) or "{}")
+        if not self._days and sessions.has_files():
+            self.extend(sessions.read())
+
+    def extend(self, rows: DataFrame) -> None:
+        days = (F.unix_date(day_of(end)) for end in (F.min("window_start"), F.max("window_end")))
+        for label, *ends in rows.groupBy(self._sessions.layout.label()).agg(*days).collect():
+            ends += self._days.get(label, [])
+            self._days[label] = [min(ends), max(ends)]
+        files.write_note(self._sessions.spark, self._path, json.dumps(self._days))
+
+    def reaching(self, days: list[Interval], gap_seconds: int) -> set[str]:
+        margin = gap_seconds // 86_400 + 1
+        spans = [((span.start - _EPOCH).days, (span.last - _EPOCH).days + margin) for span in days]
+        return {
+            label
+            for label, (first, last) in self._days.items()
+            if any(start <= last and first <= end for start, end in spans)
+        }
+
+
 def _days_covered(spans: DataFrame, start: str, end: str) -> list[Interval]:
     """The days that some spans touch. A wrong clock can put one at the very end of the calendar."""
     days = spans.select(day_of(start), F.least(day_of(end), F.lit(date.max))).distinct().collect()

@@ -1,4 +1,4 @@
-"""Running totals of the yellow ride stream: per location, per day and per shard."""
+"""Running totals of the yellow ride stream: per location, hour, day and shard."""
 
 from collections.abc import Callable, Sequence
 
@@ -7,26 +7,37 @@ from pyspark.sql import functions as F
 
 from tripyard.fleets import ROUTE, YELLOW
 from tripyard.functions.money import cents, dollars, money_sum
-from tripyard.functions.times import day_of
+from tripyard.functions.times import day_of, hour_start
+from tripyard.operators.frames import join_null_safe, stack
 from tripyard.operators.running import with_running_max
 from tripyard.sources.topics import Topic
 from tripyard.storage.strategies import upsert
 from tripyard.storage.table import Layout, Table
 from tripyard.streaming.job import StreamJob, scratch_job, stored_topic
-from tripyard.streaming.windows import ALLOWANCE_SECONDS
+from tripyard.streaming.windows import ALLOWANCE_SECONDS, WINDOW_KEY, windowed
 
 _OFFSETS_PER_CHUNK = 20_000
 
 _DAILY_SCHEMA = "pickup_date date, num_trips bigint, revenue_cents double, batch_id bigint"
+_MEASURES = ("trips", "amounts", "cents")
+_BOUNDED_SCHEMA = """
+    window_start timestamp_ntz, pu_location_id bigint, all_trips bigint, all_amounts bigint,
+    all_cents double, kept_trips bigint, kept_amounts bigint, kept_cents double, batch_id bigint"""
 _LAG_SCHEMA = """
     shard_id bigint, rides bigint, out_of_order bigint, late bigint, max_lag_millis bigint,
     newest_millis bigint, batch_id bigint"""
 
 
 def accumulate(
-    table: Table, increments: DataFrame, key: str, batch_id: int, maxima: Sequence[str] = ()
+    table: Table,
+    increments: DataFrame,
+    keys: Sequence[str],
+    batch_id: int,
+    *,
+    maxima: Sequence[str] = (),
+    latest: Sequence[str] = (),
 ) -> None:
-    """Add a batch's totals to the stored ones; of the columns in `maxima`, keep the greater.
+    """Add a batch's totals to the stored ones, but keep the greater `maxima` and newer `latest`.
 
     Each row remembers the last batch that it took in, so a replayed batch is not added twice.
     """
@@ -34,12 +45,57 @@ def accumulate(
     def merge(stored: Column, incoming: Column) -> dict[str, Column]:
         def combined(name: str) -> Column:
             old, new = stored[name], incoming[name]
-            total = F.greatest(old, new) if name in maxima else F.coalesce(old + new, old, new)
-            return F.when(stored["batch_id"] >= batch_id, old).otherwise(total)
+            total = new if name in latest else F.greatest(old, new) if name in maxima else old + new
+            return F.when(stored["batch_id"] >= batch_id, old).otherwise(F.coalesce(total, old, new))
 
-        return {name: combined(name) for name in increments.columns if name != key}
+        return {name: combined(name) for name in increments.columns if name not in keys}
 
-    upsert(table, increments.withColumn("batch_id", F.lit(batch_id).cast("bigint")), [key], merge)
+    upsert(table, increments.withColumn("batch_id", F.lit(batch_id).cast("bigint")), keys, merge)
+
+
+def keep_bounded_hourly_revenue(
+    job: StreamJob, topic: Topic, lateness: str = f"{ALLOWANCE_SECONDS} seconds"
+) -> Table:
+    """Keep hourly revenue under a watermark, beside the totals of all rides that were received.
+
+    The state holds only the hours that are still open. Spark does not tell which rides its watermark
+    drops, so the same batches also carry every ride past the state, to be added up in the table.
+    `bounded_revenue_report` gives the difference.
+    """
+
+    def measures(kind: str) -> list[Column]:
+        totals = F.count("*"), F.count("total_amount"), F.sum(cents("total_amount"))
+        return [total.alias(f"{kind}_{name}") for total, name in zip(totals, _MEASURES, strict=True)]
+
+    table = job.table("bounded_revenue", "window_start")
+    table.create_if_absent(_BOUNDED_SCHEMA)
+    rides = job.rides(topic, YELLOW)
+    kept = windowed(rides, "1 hour", ["pu_location_id"], measures("kept"), lateness=lateness)
+    hour = hour_start("pickup_datetime").alias("window_start")
+    kept_names = [f"kept_{name}" for name in _MEASURES]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        received = batch.where("kept_trips IS NULL").groupBy(*WINDOW_KEY).agg(*measures("all"))
+        totals = batch.where("kept_trips IS NOT NULL").select(*WINDOW_KEY, *kept_names)
+        changes = join_null_safe(received, totals, WINDOW_KEY, "left")
+        accumulate(table, changes, WINDOW_KEY, batch_id, latest=kept_names)
+
+    both = stack([kept, rides.select(hour, "pu_location_id", "total_amount")])
+    job.for_each_batch("bounded_revenue", both, write, "update")
+    return table
+
+
+def bounded_revenue_report(totals: DataFrame) -> DataFrame:
+    """The kept and the dropped trips and revenue in the table of `keep_bounded_hourly_revenue`."""
+    dropped_cents = F.col("all_cents") - F.coalesce("kept_cents", F.lit(0.0))
+    has_dropped_amounts = F.col("all_amounts") > F.coalesce("kept_amounts", F.lit(0))
+    return totals.fillna({"kept_trips": 0}).select(
+        *WINDOW_KEY,
+        F.col("kept_trips").alias("num_trips"),
+        dollars("kept_cents").alias("total_revenue"),
+        (F.col("all_trips") - F.col("kept_trips")).alias("dropped_trips"),
+        F.when(has_dropped_amounts, dollars(dropped_cents)).alias("dropped_revenue"),
+    )
 
 
 def keep_zone_status(job: StreamJob, topic: Topic) -> Table:
@@ -84,7 +140,7 @@ class RideLedger:
             increments = batch.groupBy(day_of("pickup_datetime").alias("pickup_date")).agg(
                 F.count("*").alias("num_trips"), F.sum(cents("total_amount")).alias("revenue_cents")
             )
-            accumulate(self.totals, increments, "pickup_date", batch_id)
+            accumulate(self.totals, increments, ["pickup_date"], batch_id)
             self.job.copy_changes("ledger_totals", self.totals.read(), ["pickup_date"])
             if after_write:
                 after_write(batch_id)
@@ -124,7 +180,8 @@ def keep_lag_audit(job: StreamJob, topic: Topic) -> Table:
             F.max(lag).alias("max_lag_millis"),
             F.max(pickup).alias("newest_millis"),
         )
-        accumulate(audit, increments, "shard_id", batch_id, ["max_lag_millis", "newest_millis"])
+        maxima = ["max_lag_millis", "newest_millis"]
+        accumulate(audit, increments, ["shard_id"], batch_id, maxima=maxima)
         job.copy_changes("shard_lag", audit.read(), ["shard_id"])
 
     rides = job.rides(topic, YELLOW).select("shard_id", "msg_offset", pickup)
@@ -145,5 +202,5 @@ def stream_out_of_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     These figures say how much lateness a watermark on this topic has to allow.
     """
     with scratch_job(spark, "shard-lag") as job:
-        table = keep_lag_audit(job, stored_topic(data_dir, YELLOW))
+        table = keep_lag_audit(job, stored_topic(data_dir, YELLOW, at_once=True))
     return table.read().drop("newest_millis", "batch_id")
