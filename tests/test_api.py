@@ -3,6 +3,7 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import rows_of
 from tripyard.dataset import SCHEMAS
@@ -109,7 +110,8 @@ def test_new_fields_become_columns_and_tables_and_a_new_schema_version(spark, de
         return rows_of(destination.table("books").read().where("key = 'a'"), "_row_id")
 
     def stored(name, *columns):
-        return rows_of(destination.table(name).read(), *columns)
+        table = destination.table(name).read() if "load_" in name else destination.read(name)
+        return rows_of(table, *columns)
 
     prizes = [{"name": "Quill", "years": [[1990, 1991]]}]
     first_id = load({"key": "a"})
@@ -128,3 +130,51 @@ def test_new_fields_become_columns_and_tables_and_a_new_schema_version(spark, de
     history = destination.bookkeeping("history").read().orderBy("loaded_at").collect()
     versions_and_books = [(entry.schema_version, entry.row_counts["books"]) for entry in history]
     assert versions_and_books == [(1, 1), (2, 2), (1, 1)]
+
+
+def book_page(spark, docs):
+    body = f'{{"numFound": 1, "docs": {docs}}}'
+    return literal_rows(spark, [(1, "x", 0, body)], SCHEMAS["book_pages"])
+
+
+def test_a_repeated_key_needs_no_setting_of_the_session(spark, tmp_path):
+    untouched = spark.newSession()
+    destination = Destination(untouched, str(tmp_path))
+    load_books(book_page(untouched, '[{"key":"a","note":1,"note":2}, {"key":"b"}]'), destination)
+    assert rows_of(destination.read("books"), "key", "note") == [("a", 2), ("b", None)]
+
+
+def test_very_many_paths_and_very_long_keys_load(spark, destination):
+    long_key = "k" * 300
+    book = {"key": "a", "wide": {f"f{n}": n for n in range(10_001)}, long_key: [1, None]}
+    book["editions"] = {"docs": [{"key": "e0"}, {"key": "e1", "isbn": "7"}]}
+    load_books(book_page(spark, json.dumps([book])), destination)
+    columns = destination.documents().columns.read()
+    assert columns.where("column_name LIKE 'wide%'").count() == 10_001
+    assert rows_of(destination.read(f"books__{long_key}"), "value") == [(None,), (1,)]
+    editions = destination.read("books__editions__docs")
+    assert rows_of(editions, "key", "isbn") == [("e0", None), ("e1", "7")]
+
+
+def test_a_failed_load_leaves_every_old_table(spark, destination):
+    with destination.load() as load:
+        load.replace({"parents": spark.range(2), "children": spark.range(3)}, {})
+    broken = spark.range(1).select(F.raise_error("broken row").cast("int").alias("id"))
+    with pytest.raises(Exception, match="broken row"), destination.load() as load:
+        load.replace({"parents": spark.range(9), "children": broken}, {})
+    assert rows_of(destination.row_counts()) == [("children", 3), ("parents", 2)]
+
+
+def test_a_new_field_of_the_trip_api_is_stored_with_its_trip(spark, destination):
+    for records in ([{"VendorID": 1}], [{"VendorID": 1}, {"VendorID": 2, "cbd": {"fee": [0.75]}}]):
+        load_trip_pages(trip_pages(spark, feed_1=records), destination)
+    trips, fields = (destination.table(name).read() for name in ("trips", "trips__fields"))
+    stored = rows_of(trips.join(fields, "row_id"), "vendor_id", "field", "json_type", "value")
+    assert stored == [(2, "cbd", "object", '{"fee":[0.75]}')]
+    assert rows_of(destination.bookkeeping("history").read(), "schema_version") == [(1,), (2,)]
+
+
+def test_a_page_that_goes_on_after_its_list_fails_the_feed(spark, destination):
+    rows = [(1, 1, 200, '[{"VendorID": 1}]],"x":[1'), (1, 2, 200, "[]")]
+    load_trip_pages(literal_rows(spark, rows, SCHEMAS["trip_pages"]), destination)
+    assert rows_of(destination.bookkeeping("failed_feeds").read()) == [(1, "failed", 1, "broken")]

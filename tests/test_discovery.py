@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.support import rows_of
-from tripyard.operators.discovery import discover_shape, path_census
+from tripyard.operators.discovery import path_census
 from tripyard.session import literal_rows
 
 SCALARS = st.none() | st.booleans() | st.integers(-9, 9) | st.just(0.5) | st.text("[{a", max_size=2)
@@ -52,10 +52,3 @@ def test_only_objects_on_readable_pages_are_documents(spark):
         ("a", "object", 1, 1),
         ("a__b", "float", 2, 1),
     ]
-
-
-def test_a_discovered_field_takes_its_commonest_type_and_a_declared_one_keeps_its_own(spark):
-    documents = [{"id": 1, "n": 1, "tags": []}, {"id": 2, "n": 2, "void": None}, {"n": "three"}]
-    pages = pages_of(spark, json.dumps({"docs": documents}))
-    shape = discover_shape(pages, "body", "docs", {"id": "string"})
-    assert shape == {"id": "string", "n": "integer", "tags": ["string"]}

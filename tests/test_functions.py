@@ -2,6 +2,7 @@ import csv
 import hashlib
 import io
 from datetime import date, datetime
+from decimal import Decimal
 from itertools import product
 from math import inf, nan
 
@@ -41,6 +42,11 @@ def evaluate(spark):
     return run
 
 
+def test_plain_decimal_takes_the_fewest_digits_of_a_huge_number(evaluate):
+    values = [2e23, -1e23, 1e16, 2.0**63, 1.2345678901234567e300, 5e22]
+    assert evaluate(plain_decimal, "double", values) == [f"{Decimal(repr(v)):f}" for v in values]
+
+
 def test_plain_decimal_never_uses_an_exponent(evaluate):
     values = [12.0, 2.5, -0.0, 0.0005, 1e7, 12345678.91, -1e22, 0.1 + 0.2, None]
     texts = ["12", "2.5", "0", "0.0005", "10000000", "12345678.91", "-1" + "0" * 22]

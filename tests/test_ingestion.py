@@ -3,14 +3,16 @@
 import gzip
 from dataclasses import replace
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import arrow_rows, assert_matches_sql, rows_of, trip, write_tables
+from tests.support import arrow_rows, assert_matches_sql, plan_of, rows_of, trip, write_tables
 from tripyard.dataset import SCHEMAS
 from tripyard.fleets import GREEN, YELLOW
 from tripyard.operators.checks import CheckFailedError
 from tripyard.periods import Interval, Month
+from tripyard.plans.ingestion.changing_files import account_for_columns, load_through_lake
 from tripyard.plans.ingestion.csv_formats import positional_format
 from tripyard.plans.ingestion.database_load import load_into_database
 from tripyard.plans.ingestion.duckdb_sql import YELLOW_FILE_TOTALS
@@ -19,7 +21,7 @@ from tripyard.plans.ingestion.lookups import load_payment_types, load_zones
 from tripyard.plans.ingestion.monthly_load import MonthlyLoader
 from tripyard.plans.ingestion.raw import append_raw_trips, raw_layout
 from tripyard.plans.ingestion.repartition import yellow_repartition_write
-from tripyard.plans.ingestion.typed_csv import ingest_csv_months
+from tripyard.plans.ingestion.typed_csv import good_lines, ingest_csv_months
 from tripyard.session import literal_rows
 from tripyard.sources.csv_files import CsvFolder, RejectedLinesError, write_csv_parts
 from tripyard.sources.database import session_database
@@ -209,17 +211,18 @@ def test_raw_load_unifies_differing_files_and_reads_only_its_months(spark, inbox
 class LossySource:
     """Loses a February trip in some reads after the first, which gives the expected totals."""
 
-    def __init__(self, archive, lossy_reads):
+    def __init__(self, archive, lossy_reads, damage=lambda rows: rows.where("fare_amount != 99")):
+        self.damage = damage
         self.archive = archive
         self.find = archive.find
         self.lossy_reads = lossy_reads
         self.requests = []
 
-    def read(self, fleet, names):
+    def read_unchanged(self, fleet, names):
         self.requests.append(len(names))
-        rows = self.archive.read(fleet, names)
+        groups = self.archive.read_unchanged(fleet, names)
         is_lossy = 1 < len(self.requests) <= 1 + self.lossy_reads
-        return rows.where("fare_amount != 99") if is_lossy else rows
+        return [*map(self.damage, groups)] if is_lossy else groups
 
 
 def test_landing_retries_only_the_damaged_month_and_then_gives_up(spark, tmp_path):
@@ -258,3 +261,63 @@ def test_a_database_load_replaces_the_table_whatever_the_chunk_size(spark):
         summary = load_into_database(trips, GREEN, database, "reloaded", chunk_rows)
         totals = rows_of(summary, "row_count", "with_passenger_count", "total_amount")
         assert totals == [(4, 2, 60.0)]
+
+
+@pytest.fixture
+def changing_files(spark, inbox):
+    months = {
+        "01": {"VendorID": [1, 2], "passenger_count": [1, None], "unused": pa.nulls(2, pa.string())},
+        "03": {"passenger_count": [1.5, float("nan")], "vendor_id": [2, 2], "Airport_fee": [1.25, 0.0]},
+    }
+    for month, columns in months.items():
+        pq.write_table(pa.table(columns), inbox / f"yellow_tripdata_2025-{month}.parquet")
+    return TripFolder(spark, str(inbox))
+
+
+def test_changing_files_land_unchanged_and_widen_the_raw_table(spark, changing_files, tmp_path):
+    for start, end in (("2025-01-01", "2025-02-01"), ("2025-02-01", "2025-04-01")):
+        missing = load_through_lake(spark, changing_files, start, end, str(tmp_path), ["yellow"])
+    assert [file.month for file in missing] == [Month(2025, 2)]
+    march = pq.read_table(tmp_path / "lake/taxi_type=yellow/year=2025/month=3", partitioning=None)
+    assert march.to_pylist()[0] == {"passenger_count": 1.5, "vendor_id": 2, "Airport_fee": 1.25}
+    assert [(row[1][-10:-8], *row[2:]) for row in rows_of(account_for_columns(spark, str(tmp_path)))] == [
+        ("01", "airport_fee", None, "double", 2, 0, None),
+        ("01", "passenger_count", "bigint", "double", 2, 1, 1.0),
+        ("01", "unused", "string", "string", 2, 0, None),
+        ("01", "vendor_id", "bigint", "bigint", 2, 2, 3.0),
+        ("03", "airport_fee", "double", "double", 2, 2, 1.25),
+        ("03", "passenger_count", "double", "double", 2, 2, 1.5),
+        ("03", "unused", None, "string", 2, 0, None),
+        ("03", "vendor_id", "bigint", "bigint", 2, 2, 4.0),
+    ]
+
+
+def test_undeclared_columns_reach_the_warehouse(changing_files, table):
+    raw = table("raw", raw_layout())
+    append_raw_trips(changing_files, raw, Interval.of("2025-03-01", "2025-04-01"))
+    assert rows_of(raw.read(), "passenger_count", "airport_fee")[0] == (1.5, 1.25)
+    assert rows_of(changing_files.read(YELLOW), "airport_fee")[-1] == (1.25,)
+
+
+def test_a_lost_column_fails_the_landing_even_if_it_was_empty(spark, changing_files, tmp_path):
+    lossy = LossySource(changing_files, 3, lambda rows: rows.drop("unused"))
+    with pytest.raises(LandingError, match="yellow 2025-01$"):
+        land_parquet(spark, lossy, "yellow", 2025, str(tmp_path / "lake"), attempts=1)
+
+
+def test_late_trips_of_many_parts_share_one_file_per_month(spark, inbox, table):
+    (parts := inbox / "yellow_tripdata_2025-03.parquet").mkdir()
+    trips = [trip(pickup=f"2025-0{month}-05", month="2025-03") for month in (1, 2, 3)]
+    for part in range(8):
+        pq.write_table(arrow_rows("yellow_trips", trips), parts / f"{part}.parquet")
+    raw = table("raw", raw_layout())
+    append_raw_trips(TripFolder(spark, str(inbox)), raw, Interval.of("2025-03-01", "2025-04-01"))
+    assert raw.read().count() == 24 and len(raw.read({"2025-01", "2025-02"}).inputFiles()) == 2
+
+
+def test_good_lines_are_numbered_across_chunks_without_a_sort(spark, inbox):
+    lines = (yellow_line("01-05", n) if n % 700 else "junk" for n in range(2500))
+    write_lines(inbox / "a.csv", "header", *lines)
+    good = good_lines(CsvFolder(spark, str(inbox)).read(["a.csv"], positional_format(YELLOW)))
+    assert "Sort" not in plan_of(good) and ") Exchange" not in plan_of(good)
+    assert rows_of(good, "row_index", "fare_amount") == [*enumerate(n for n in range(2500) if n % 700)]

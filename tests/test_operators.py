@@ -165,14 +165,13 @@ def test_shortest_paths_prefer_fewer_legs_at_equal_cost(frame, max_matrix_nodes)
     ]
 
 
-@pytest.mark.parametrize("max_matrix_nodes", [10, 3])
-def test_communities_are_the_cliques_even_if_the_known_groups_mislead(frame, max_matrix_nodes):
+def test_communities_are_the_cliques_even_if_the_known_groups_mislead(frame):
     groups = ["a", "a", "b", "b", "b", None, "a"]
     edges = [(*pair, 4) for clique in ((0, 1, 2), (3, 4, 5)) for pair in combinations(clique, 2)]
     edges += [(3, 2, 1), (1, 0, 1), (6, 6, 9)]
     edges = frame(edges, "source long, target long, weight long")
     nodes = frame(list(enumerate(groups)), "node long, group string")
-    found = rows_of(modularity_communities(nodes, edges, max_matrix_nodes))
+    found = rows_of(modularity_communities(nodes, edges))
     assert found == [(0, 9, 0), (1, 9, 0), (2, 9, 0), (3, 9, 3), (4, 8, 3), (5, 8, 3)]
 
 

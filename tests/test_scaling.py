@@ -10,8 +10,10 @@ from tripyard.dataset import all_trips, read_input
 from tripyard.fleets import GREEN
 from tripyard.operators import frames
 from tripyard.periods import Interval
+from tripyard.plans.api import searches, trip_feeds
 from tripyard.plans.quality import filings, identity, values
 from tripyard.plans.reports import demand, estimates, routes, trips, zones
+from tripyard.plans.warehouse.corrections import on_same_days
 from tripyard.plans.warehouse.staging import stage_trips
 from tripyard.storage import strategies
 from tripyard.storage.table import Layout, Table
@@ -63,6 +65,17 @@ def test_staging_skips_by_time_and_collapses_copies_before_its_only_shuffle(spar
     assert steps == ["SortAggregate", "Exchange", "SortAggregate"]
 
 
+def test_a_repair_skips_by_time_to_the_days_that_it_touches(spark, data_dir):
+    history = all_trips(spark, data_dir)
+    arrived = history.where("CAST(pickup_datetime AS DATE) IN ('2025-03-04', '2025-03-05', '2025-08-01')")
+    pushed = re.search("PushedFilters: .*", plan_of(on_same_days(history, arrived)))[0]
+    assert re.findall(r"2025-(\d\d-\d\d)", pushed) == ["03-04", "03-06", "08-01", "08-02"]
+
+
+def test_all_candidate_keys_are_checked_in_one_scan_per_fleet(spark, data_dir):
+    assert operators(identity.trip_key_uniqueness(spark, data_dir)).count("Scan") == 2
+
+
 def test_filtering_rides_does_not_parse_their_fields_again(spark, data_dir):
     decoded = decode(read_input(spark, data_dir, "green_messages"), GREEN)
     plan = plan_of(decoded.where("reason IS NULL AND tip_amount > 0"))
@@ -99,10 +112,10 @@ def test_a_hot_key_is_split_when_a_large_batch_is_merged(skewed, tmp_path, monke
     assert tasks.value_counts().max() < ROWS / 10
 
 
-def test_copies_of_a_trip_collapse_before_they_are_joined(skewed, data_dir):
-    versions = identity.repeated_versions(all_trips(skewed.sparkSession, data_dir))
+def test_copies_of_a_trip_collapse_before_their_only_shuffle(skewed, data_dir):
+    versions = identity.distinct_versions(all_trips(skewed.sparkSession, data_dir))
     steps = operators(versions)
-    assert steps.index("SortAggregate") < steps.index("Exchange") < steps.index("SortMergeJoin")
+    assert steps.index("SortAggregate") < steps.index("Exchange") and steps.count("Exchange") == 1
 
 
 def test_a_hot_partition_is_written_by_several_tasks(skewed, tmp_path):
@@ -110,3 +123,18 @@ def test_a_hot_partition_is_written_by_several_tasks(skewed, tmp_path):
     table.replace(skewed)
     assert len(list(tmp_path.glob("data/part=0/*.parquet"))) >= 4
     assert len(list(tmp_path.glob("data/*/*.parquet"))) < 21 * 8
+
+
+@pytest.mark.parametrize("key", ["feed_id", "search_id"])
+def test_a_hot_feed_or_search_is_split_though_its_pages_are_then_grouped(skewed, key):
+    pages = skewed.select(F.col("key").alias(key), F.abs(F.hash("text")).alias("page_no"))
+    if key == "feed_id":
+        ends = {"status": F.lit("completed"), "stop_page": F.lit(2**30) + F.col(key)}
+        joined = trip_feeds._loaded_pages(pages, pages.sparkSession.range(ROWS).toDF(key).withColumns(ends))
+    else:
+        firsts = pages.sparkSession.range(ROWS).select("id", F.lit(0))
+        parsed = pages.union(firsts).toDF(key, "page_offset")
+        joined = searches._against_totals(parsed.withColumns({"num_found": F.lit(9), "docs": F.lit([1])}), 100)
+    totals = joined.groupBy(key).agg(F.sum(joined.columns[1]))
+    totals.collect()
+    assert "skew=true" in plan_of(totals)

@@ -1,6 +1,7 @@
 """The streaming jobs across several batches, restarts and replays. All messages are made up."""
 
 import json
+import os
 import random
 from datetime import date, datetime, timezone
 from itertools import count
@@ -70,6 +71,9 @@ JOBS = {
     "YELLOW_RIDES": lambda job, city: ingest.copy_yellow_rides(job, city.yellow),
     "DISTINCT_RIDES": lambda job, city: ingest.copy_distinct_rides(job, city.yellow),
     "HOURLY_REVENUE": lambda job, city: windows.keep_hourly_revenue(job, city.yellow),
+    "FIVE_MINUTE_COUNTS": lambda job, city: windows.keep_five_minute_counts(job, city.green),
+    "HOURLY_TIPS": lambda job, city: windows.keep_hourly_tips(job, city.green),
+    "HOURLY_DISTINCT_ROUTES": lambda job, city: windows.keep_distinct_routes(job, city.yellow),
     "LATE_CORRECTIONS": lambda job, city: windows.keep_late_corrections(job, city.yellow),
     "BOROUGH_DEMAND": lambda job, city: windows.keep_borough_demand(job, city.yellow, city.zones),
     "BUSIEST_ZONES": lambda job, city: windows.keep_busiest_zones(job, city.green, city.zones),
@@ -219,6 +223,8 @@ def test_lateness_bounds_how_long_an_hour_is_corrected(city):
 def test_a_reader_from_the_latest_offset_skips_only_its_own_backlog(city, tmp_path):
     for amount in (1.0, 2.0, 3.0):
         city.send(city.yellow, yellow_payload(0, amount=amount))
+        for path in Path(city.yellow.path).iterdir():
+            os.utime(path, (0, 1e9 - amount * 30 * 86_400))
         with city.job(from_latest=True) as job:
             table = ingest.copy_yellow_rides(job, city.yellow)
     with StreamJob(city.spark, str(tmp_path / "other")) as other:
@@ -259,7 +265,7 @@ def test_a_continuous_job_writes_while_it_runs(city):
         job.stop()
 
 
-def test_landing_files_add_only_new_trips(city, tmp_path):
+def test_landing_files_add_only_new_trips_whatever_their_age_and_spelling(city, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     unfinished = {"minutes": None, "trip_distance": float("nan")}
@@ -269,7 +275,11 @@ def test_landing_files_add_only_new_trips(city, tmp_path):
     }
     for month, trips in deliveries.items():
         rows = arrow_rows("yellow_trips", trips).drop_columns("source_file")
-        pq.write_table(rows, inbox / f"yellow_tripdata_{month}.parquet")
+        path = inbox / f"yellow_tripdata_{month}.parquet"
+        is_later = month == "2025-09"
+        pq.write_table(rows.rename_columns({"vendor_id": "VendorID"}) if is_later else rows, path)
+        if is_later:
+            os.utime(path, (0, path.stat().st_mtime - 8 * 86_400))
         with city.job() as job:
             table = ingest.ingest_landing_files(job, str(inbox), files_per_batch=1)
     assert rows_of(table.read(), "trip_distance", "source_file") == [
@@ -331,3 +341,65 @@ def test_distinct_routes_are_estimated_within_five_percent(spark, data_dir, duck
     assert len(found) == len(exact)
     for hour, trips, routes in found:
         assert [trips, pytest.approx(routes, rel=0.05, abs=2)] == exact[hour]
+
+
+def test_a_ride_before_1970_is_not_late_for_that(city):
+    long_ago = -100 * 365 * 86_400
+    city.send(city.yellow, yellow_payload(long_ago), yellow_payload(0))
+    with city.job() as job:
+        table = windows.emit_closed_windows(job, city.yellow)
+    assert rows_of(table.read()) == [(after(long_ago), 1, 1)]
+
+
+def test_bounded_revenue_updates_open_hours_forgets_closed_ones_and_reports_drops(city):
+    waves = [
+        [(10, 1, 1.0), (3604, None, 2.0)],
+        [(20, 1, 4.0), (3605, None, None)],
+        [(30, 1, 8.0), (31, 1, 8.0), (40, 2, None), (3700, None, 16.0)],
+    ]
+    for rides in waves:
+        city.send(city.yellow, *(yellow_payload(*ride) for ride in rides))
+        with city.job() as job:
+            table = totals.keep_bounded_hourly_revenue(job, city.yellow)
+        city.forget_last_batch()
+    assert rows_of(totals.bounded_revenue_report(table.read())) == [
+        (after(0), 1, 2, 5.0, 2, 16.0),
+        (after(0), 2, 0, None, 1, None),
+        (after(3600), None, 3, 18.0, 0, None),
+    ]
+    assert job.queries["bounded_revenue"].lastProgress.stateOperators[0].numRowsTotal == 1
+
+
+@pytest.mark.parametrize("statement", ["COMPETING_PICKUPS", "DISTINCT_RIDES", "LOCATION_SESSIONS"])
+def test_a_small_batch_neither_reads_nor_writes_the_distant_past(city, statement):
+    step = 86_400 if "SESSIONS" in statement else 3600
+
+    def run(*seconds):
+        for topic, payload in ((city.yellow, yellow_payload), (city.green, green_payload)):
+            city.send(topic, *map(payload, seconds))
+        with city.job(keeps_dead_letters=False) as job:
+            JOBS[statement](job, city)
+
+    run(*range(1800, 4 * step, step))
+    earlier = list(city.folder.glob("*/data/*/*.parquet"))
+    for path in earlier:
+        path.write_text("corrupted on purpose")
+    run(6 * step + 1800)
+    assert len(earlier) >= 4 and all(path.read_text() == "corrupted on purpose" for path in earlier)
+
+
+def test_damaged_payloads_are_objects_exactly_if_a_strict_parser_says_so(spark):
+    sound, draw = yellow_payload(0, note=[None, "null"]), random.Random(5)
+    tails = ['],"x":[1', ',null],"x":[1', ",null]}", '],"values":[{}', '],"values":[null,{}', ",{}", " "]
+    texts = [start + tail for start in (sound, "{}", "null") for tail in tails]
+    for place in draw.choices(range(len(sound)), k=600):
+        texts.append(sound[:place] + draw.choice(["", *tails, *'{}[],:"0 ']) + sound[place + 1 :])
+
+    def is_object(text):
+        try:
+            return isinstance(json.loads(text), dict)
+        except ValueError:
+            return False
+
+    for row in decode(literal_rows(spark, zip(texts), "payload string"), YELLOW).collect():
+        assert (row.reason != "not_object") == is_object(row.payload), row.payload

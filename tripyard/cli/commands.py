@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tripyard import plans, streaming
 from tripyard.fleets import TAXI_TYPES, YELLOW, Fleet
 from tripyard.periods import Month
-from tripyard.plans.api import books, trip_feeds
-from tripyard.plans.ingestion import lake, lookups, typed_csv
+from tripyard.plans.api import books, deliveries, trip_feeds
+from tripyard.plans.ingestion import changing_files, lake, lookups, typed_csv
 from tripyard.plans.ingestion.monthly_load import MonthlyLoader
 from tripyard.plans.warehouse.daily_report import Warehouse
 from tripyard.sources.database import CHUNK_ROWS, session_database
@@ -99,7 +99,7 @@ def stream_job(
     continuous: bool = False,
     from_latest: bool = False,
     dead_letters: bool = True,
-    grain: str = "day",
+    grain: str | None = None,
     copy_to_database: bool = False,
 ) -> StreamJob:
     """The options that all streams share."""
@@ -114,6 +114,11 @@ def stream_job(
     )
 
 
+def keep_revenue_in_database(job: StreamJob, topic: Topic, table: str) -> None:
+    """Keep hourly revenue up to date in a table of the database at `spark.tripyard.jdbc.url`."""
+    windows.keep_revenue_in_database(job, topic, session_database(job.spark), table)
+
+
 BATCH_JOBS = (
     typed_csv.ingest_csv_months,
     load_month,
@@ -123,11 +128,14 @@ BATCH_JOBS = (
     load_database,
     lake.land_parquet,
     lake.land_csv_folder,
+    changing_files.load_through_lake,
+    changing_files.account_for_columns,
     refresh_warehouse,
     trip_feeds.load_trip_api,
     trip_feeds.load_trip_pages,
     books.load_book_api,
     books.load_books,
+    deliveries.load_delivery,
     publish,
     sql,
 )
@@ -138,6 +146,8 @@ STREAMS = (
     ingest.copy_distinct_rides,
     ingest.ingest_landing_files,
     windows.keep_hourly_revenue,
+    keep_revenue_in_database,
+    totals.keep_bounded_hourly_revenue,
     windows.keep_five_minute_counts,
     windows.keep_hourly_tips,
     windows.keep_late_corrections,

@@ -30,6 +30,7 @@ SCHEMAS = {
     "green_messages": MESSAGE_SCHEMA,
     "trip_pages": "feed_id bigint, page_no bigint, http_status int, body string",
     "book_pages": "search_id bigint, search_text string, page_offset bigint, body string",
+    "book_deliveries": "record_id bigint, delivery_no bigint, body string",
     "taxi_zones": "location_id bigint, borough string, zone_name string, service_zone string",
     "payment_lookup": "payment_type_id bigint, payment_type_name string",
 }

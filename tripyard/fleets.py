@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripyard.functions.columns import ColumnOrName
+from tripyard.functions.columns import ColumnOrName, as_column
 from tripyard.periods import Month
 
 ROUTE = ("pu_location_id", "do_location_id")
@@ -51,3 +51,9 @@ def file_month(file_name: ColumnOrName) -> Column:
     """The first day of the month in a monthly Parquet file's name; null for any other name."""
     pattern = rf"^(?:{'|'.join(TAXI_TYPES)})_tripdata_(\d{{4}}-\d\d)\.parquet\z"
     return F.regexp_extract(file_name, pattern, 1).try_cast("date")
+
+
+def filed_on_time(pickup: ColumnOrName) -> Column:
+    """Whether a trip's `source_file` is that of its pickup month, as all but a few are."""
+    day = as_column(pickup).cast("date").cast("string")
+    return F.col("source_file").contains(F.substring(day, 1, len("yyyy-MM")))

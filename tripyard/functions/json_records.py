@@ -30,16 +30,25 @@ def record_type(fields: Mapping[str, str]) -> str:
 def parse_as(text: Column, data_type: str) -> Column:
     """A struct of the `value` that the text spells, and whether all of the text `fits` the type.
 
-    A mistyped field does not fit. It is null, while the fields around it are still read. Spark
-    ignores whatever follows the first value of a text, so the text is parsed inside an envelope
-    whose seal is reached only if nothing follows.
+    A mistyped field does not fit. It is null, while the fields around it are still read.
+
+    Spark ignores whatever follows the first value of a text, so the text is parsed in a list between
+    two seals. Each is a run of more nulls than the text itself has, which no text that closes the
+    list or opens another can imitate.
     """
-    envelope = F.concat(F.lit('{"values":['), text, F.lit('],"sealed":true}'))
-    schema = f"values array<{data_type}>, sealed boolean, unparsed string"
+    nulls = F.when(text.contains("null"), F.regexp_count(text, F.lit("null"))).otherwise(0)
+    return let(nulls + 1, lambda seal: _parse_between_nulls(text, data_type, seal))
+
+
+def _parse_between_nulls(text: Column, data_type: str, seal: Column) -> Column:
+    opening, closing = F.repeat(F.lit("null,"), seal), F.repeat(F.lit(",null"), seal)
+    envelope = F.concat(F.lit('{"values":['), opening, text, closing, F.lit("]}"))
+    schema = f"values array<{data_type}>, unparsed string"
 
     def opened(parsed: Column) -> Column:
-        value = F.get(parsed["values"], 0)
-        is_one_value = parsed["sealed"] & (F.array_size(parsed["values"]) == 1) & value.isNotNull()
+        values = parsed["values"]
+        value, is_sealed = F.get(values, seal), F.array_size(values) == 2 * seal + 1
+        is_one_value = is_sealed & (F.array_size(F.array_compact(values)) == 1)
         fits = parsed["unparsed"].isNull() & is_one_value.eqNullSafe(True)
         return F.struct(value.alias("value"), fits.alias("fits"))
 

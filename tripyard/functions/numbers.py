@@ -29,15 +29,22 @@ def floor_divide(number: Column, divisor: int) -> Column:
 
 
 def plain_decimal(column: ColumnOrName) -> Column:
-    """A double as its shortest decimal text without exponent: 12, 2.5, and 0 for either zero.
-
-    Beyond 10^16, Java 17 sometimes prints more digits than are needed.
-    """
+    """A double as its shortest decimal text without exponent: 12, 2.5, and 0 for either zero."""
     value = as_column(column)
     size = F.abs(value)
     return (
         F.when((size < 1e15) & (value == F.rint(value)), value.try_cast("bigint").cast("string"))
         # Spark prints an exponent only outside this range.
         .when((size >= 1e-3) & (size < 1e7), value.cast("string"))
+        .when((size >= 1e16) & (size < math.inf), _shortest_whole_number(value))
         .otherwise(F.call_function("format_number", value, F.lit(_PLAIN_FORMAT)))
     )
+
+
+def _shortest_whole_number(value: Column) -> Column:
+    """Java 17 may print needless digits of a huge double, so take the fewest that read back."""
+    texts = (F.format_string(f"%.{digits - 1}e", value) for digits in (15, 16, 17))
+    exact = F.coalesce(*(F.when(text.cast("double") == value, text) for text in texts))
+    digits = F.replace(F.substring_index(exact, "e", 1), F.lit("."))
+    length = F.substring_index(exact, "e", -1).cast("int") + 1 + (value < 0).cast("int")
+    return F.rpad(digits, length, "0")

@@ -5,14 +5,16 @@ running. NaN counts as null, and a null fails no check but `not_null`.
 """
 
 import logging
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tripyard.functions.columns import all_present
 from tripyard.operators.frames import without_nan
+from tripyard.session import literal_rows
 
 logger = logging.getLogger(__name__)
 
@@ -145,15 +147,27 @@ def _describe(outcome: Row) -> str:
     return f"{outcome.check_name} on {subject}: {found}"
 
 
-def key_uniqueness(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row on whether a composite key is unique. Rows with a null in it are not checked."""
-    values = rows.select(*(without_nan(rows, name).alias(name) for name in key))
-    groups = values.where(all_present(*key)).groupBy(*key).count()
-    checked = F.coalesce(F.sum("count"), F.lit(0))
-    return groups.agg(
+def key_uniqueness(rows: DataFrame, keys: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Whether each named composite key is unique, in one scan. Rows with a null in it are skipped."""
+    columns = list(dict.fromkeys(name for key in keys.values() for name in key))
+
+    def value_of(key_name: str, key: Sequence[str]) -> Column:
+        fields = (F.when(F.lit(name in key), F.col(name)).alias(name) for name in columns)
+        return F.when(all_present(*key), F.struct(F.lit(key_name).alias("key_name"), *fields))
+
+    groups = (
+        rows.select(*(without_nan(rows, name).alias(name) for name in columns))
+        .select(F.inline(F.array(*starmap(value_of, keys.items()))))
+        .where(F.isnotnull("key_name"))
+        .groupBy("key_name", *columns)
+        .count()
+    )
+    no_rows = literal_rows(rows.sparkSession, [(name, 0) for name in keys], "key string, count bigint")
+    checked, distinct = F.sum("count"), F.count_if(F.col("count") > 0)
+    return groups.select("key_name", "count").union(no_rows).groupBy("key_name").agg(
         checked.alias("rows_checked"),
-        F.count("*").alias("distinct_keys"),
-        (checked - F.count("*")).alias("violations"),
-        F.coalesce(F.max("count"), F.lit(0)).alias("largest_group"),
-        (checked == F.count("*")).alias("passed"),
+        distinct.alias("distinct_keys"),
+        (checked - distinct).alias("violations"),
+        F.max("count").alias("largest_group"),
+        (checked == distinct).alias("passed"),
     )

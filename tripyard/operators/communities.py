@@ -1,31 +1,24 @@
 """Dividing a graph into communities of high modularity (Newman, PNAS 2006).
 
 The search moves single nodes and merges whole communities until neither helps. It climbs once from
-groups that are already known and once from single nodes, and keeps the better result. As in
-`graphs`, a small graph is solved as a matrix and a larger one by repeated joins.
+groups that are already known and once from single nodes, and keeps the better result. Spark
+reduces any number of rows to weighted edges, and the search runs on their matrix. It is meant for
+nodes that come from a lookup table, such as a city's zones, and not for nodes that grow with the rows.
 """
 
-from itertools import count
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripyard.operators.frames import join_null_safe
-from tripyard.operators.graphs import MAX_MATRIX_NODES, small_adjacency
+from tripyard.operators.graphs import adjacency
 from tripyard.storage.scratch import materialize
 
 # A change that gains less than this is rounding noise, and taking it could go in circles.
 _MIN_GAIN = 1e-12
 
-# Another pass of joins is worth its time only while all open moves together gain more than this.
-_MIN_PASS_GAIN = 1e-5
-
 
-def modularity_communities(
-    nodes: DataFrame, edges: DataFrame, max_matrix_nodes: int = MAX_MATRIX_NODES
-) -> DataFrame:
+def modularity_communities(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """`node`, its `strength` and its `community`, which is named after its lowest node.
 
     `nodes` has `node` and a known `group`; `edges` has one `weight` per `source` and `target`.
@@ -39,13 +32,10 @@ def modularity_communities(
     strengths = links.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("strength"))
     linked = materialize(nodes.select("node", "group").join(strengths, "node"), "linked")
 
-    graph = small_adjacency(linked, links, "weight", max_matrix_nodes)
-    if graph is None:
-        labels = _search_by_joins(linked, links)
-    else:
-        groups = dict(linked.select("node", "group").collect())
-        found = _search_matrix(graph.matrix, [groups[node] for node in graph.nodes])
-        labels = nodes.sparkSession.createDataFrame(pa.table({"node": graph.nodes, "label": found}))
+    graph = adjacency(linked, links, "weight")
+    groups = dict(linked.select("node", "group").collect())
+    found = _search_matrix(graph.matrix, [groups[node] for node in graph.nodes])
+    labels = nodes.sparkSession.createDataFrame(pa.table({"node": graph.nodes, "label": found}))
     names = labels.groupBy("label").agg(F.min("node").alias("community"))
     return linked.join(labels, "node").join(names, "label").select("node", "strength", "community")
 
@@ -83,81 +73,3 @@ def _merge_best_pair(surplus: np.ndarray, labels: np.ndarray) -> bool:
     kept, absorbed = names[list(np.unravel_index(gains.argmax(), gains.shape))]
     labels[labels == absorbed] = kept
     return True
-
-
-def _search_by_joins(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    total = links.agg(F.sum("weight")).first()[0]
-    links = links.select("source", "target", (F.col("weight") / total).alias("share"))
-    group_labels = nodes.groupBy("group").agg(F.min("node").alias("label"))
-    starts = (
-        join_null_safe(nodes, group_labels, ["group"], "inner").select("node", "label"),
-        nodes.select("node", F.col("node").alias("label")),
-    )
-    results = (_climb_by_joins(links, materialize(start, "labels")) for start in starts)
-    return max(results, key=lambda labels: _modularity(links, labels))
-
-
-def _climb_by_joins(links: DataFrame, labels: DataFrame) -> DataFrame:
-    while better := _improve(links, labels, "node") or _improve(links, labels, "label"):
-        labels = better
-    return labels
-
-
-def _improve(links: DataFrame, labels: DataFrame, unit: str) -> DataFrame | None:
-    """Better labels from moving nodes, or whole communities, as `unit` says; None if none help.
-
-    Moves that each help can undo one another. So half of them are tried, then a quarter and so on,
-    and always the best one, which cannot fail on its own.
-    """
-    moves = materialize(_best_moves(links, labels, unit), "moves")
-    gain, best = moves.agg(F.sum("gain"), F.max_by(unit, F.struct("gain", unit))).first()
-    if (gain or 0) <= _MIN_PASS_GAIN:
-        return None
-    before = _modularity(links, labels)
-
-    def attempt(halvings: int) -> DataFrame:
-        drawn = F.pmod(F.xxhash64(unit, "destination"), 2**halvings) == 0
-        moved = labels.join(moves.where(drawn | (F.col(unit) == best)), unit, "left")
-        label = F.coalesce("destination", "label").alias("label")
-        return materialize(moved.select("node", label), "labels")
-
-    return next(trial for trial in map(attempt, count(1)) if _modularity(links, trial) > before)
-
-
-def _with_labels(links: DataFrame, labels: DataFrame) -> DataFrame:
-    """Each link as its first `node`, that node's `label`, and the label at its `destination`."""
-    own = links.withColumnRenamed("source", "node").join(labels, "node")
-    return own.join(labels.toDF("target", "destination"), "target")
-
-
-def _modularity(links: DataFrame, labels: DataFrame) -> float:
-    inside = F.when(F.col("label") == F.col("destination"), F.col("share")).otherwise(0.0)
-    surplus = (F.sum(inside) - F.sum("share") ** 2).alias("surplus")
-    communities = _with_labels(links, labels).groupBy("label").agg(surplus)
-    return communities.agg(F.sum("surplus")).first()[0]
-
-
-def _best_moves(links: DataFrame, labels: DataFrame, unit: str) -> DataFrame:
-    """Each `unit` that is better off elsewhere, with its best `destination` and the `gain`."""
-    pulls = _with_labels(links, labels).groupBy(F.col(unit).alias("mover"), "label", "destination")
-    pulls = materialize(pulls.agg(F.sum("share").alias("pull")), "pulls")
-    at_home = F.col("label") == F.col("destination")
-    # A node leaves its links within its community behind. A whole community takes them along.
-    left_behind = F.when(at_home & F.lit(unit == "node"), F.col("pull")).otherwise(0.0)
-    movers = pulls.groupBy("mover").agg(
-        F.sum("pull").alias("own"), F.sum(left_behind).alias("loss")
-    )
-    sizes = pulls.groupBy("label").agg(F.sum("pull").alias("size"))
-    crowding = F.col("own") * (F.col("destination_size") - F.col("size") + F.col("own"))
-    # Rounding keeps the order in which shares were added from deciding between equal moves.
-    gain = F.round(2 * (F.col("pull") - F.col("loss") - crowding), 12).alias("gain")
-    return (
-        pulls.where(~at_home)
-        .join(movers, "mover")
-        .join(sizes, "label")
-        .join(sizes.toDF("destination", "destination_size"), "destination")
-        .groupBy(F.col("mover").alias(unit))
-        .agg(F.max(F.struct(gain, "destination")).alias("best"))
-        .select(unit, "best.*")
-        .where(F.col("gain") > 0)
-    )

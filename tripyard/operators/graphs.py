@@ -30,14 +30,9 @@ class Adjacency(NamedTuple):
     matrix: np.ndarray
 
 
-def small_adjacency(
-    nodes: DataFrame, edges: DataFrame, value: str, max_nodes: int
-) -> Adjacency | None:
-    """The graph as a matrix, or None if it has more than `max_nodes` nodes."""
-    listed = nodes.select("node").take(max_nodes + 1)
-    if len(listed) > max_nodes:
-        return None
-    ids = np.array(sorted(row.node for row in listed), dtype=np.int64)
+def adjacency(nodes: DataFrame, edges: DataFrame, value: str) -> Adjacency:
+    """The graph as a matrix."""
+    ids = np.array(sorted(row.node for row in nodes.select("node").collect()), dtype=np.int64)
     cells = edges.select("source", "target", value).toArrow()
     source, target, values = (column.to_numpy() for column in cells.columns)
     matrix = np.zeros((len(ids), len(ids)), dtype=values.dtype)
@@ -53,9 +48,9 @@ def page_rank(
     A node without outgoing edges spreads its score evenly, just as random jumps do. Both therefore
     only scale the result, and it is enough to solve x = 1 + damping * P'x and normalise.
     """
-    graph = small_adjacency(nodes, edges, "weight", max_matrix_nodes)
-    if graph is None:
+    if nodes.count() > max_matrix_nodes:
         return _page_rank_by_joins(nodes.select("node"), edges, damping)
+    graph = adjacency(nodes, edges, "weight")
     outgoing = graph.matrix.sum(axis=1, keepdims=True)
     shares = graph.matrix / np.where(outgoing > 0, outgoing, 1)
     size = len(graph.nodes)
@@ -77,8 +72,8 @@ def _page_rank_by_joins(nodes: DataFrame, edges: DataFrame, damping: float) -> D
         passed_on = links.join(mass, F.col("source") == F.col("node")).select(
             "target", F.col("mass") * F.col("share")
         )
-        mass = base.union(passed_on).groupBy("node").agg(F.sum("mass").alias("mass"))
-        mass = materialize(mass, "ranks")
+        gathered = base.union(passed_on).groupBy("node").agg(F.sum("mass").alias("mass"))
+        mass = materialize(gathered, "ranks", superseding=mass)
         previous, total = total, mass.agg(F.sum("mass")).first()[0]
         if total - previous <= _RANK_TOLERANCE * total:
             break
@@ -92,10 +87,9 @@ def shortest_paths(
 
     Edges have a whole, positive `cost`. Pairs that no path links have no row.
     """
-    graph = small_adjacency(nodes, edges, "cost", max_matrix_nodes)
-    if graph is None:
+    if nodes.count() > max_matrix_nodes:
         return _shortest_paths_by_joins(edges)
-    return _shortest_paths_in_tasks(nodes, graph)
+    return _shortest_paths_in_tasks(nodes, adjacency(nodes, edges, "cost"))
 
 
 def _shortest_paths_in_tasks(nodes: DataFrame, graph: Adjacency) -> DataFrame:
@@ -141,5 +135,5 @@ def _shortest_paths_by_joins(edges: DataFrame) -> DataFrame:
             .groupBy("source", "target")
             .agg(F.min(F.struct("cost", "legs", "improved")).alias("best"))
         )
-        paths = materialize(best.select("source", "target", "best.*"), "paths")
+        paths = materialize(best.select("source", "target", "best.*"), "paths", superseding=paths)
     return paths.drop("improved")

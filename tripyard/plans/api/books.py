@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.dataset import read_input
-from tripyard.functions.json_values import Shape, conform, member
-from tripyard.operators.discovery import discover_shape, path_census
+from tripyard.functions.json_values import Shape, conform, exceeds, member
+from tripyard.operators.discovery import path_census
 from tripyard.operators.frames import spread, stack
 from tripyard.operators.nested import (
     LIST_INDEX,
@@ -18,11 +18,12 @@ from tripyard.operators.nested import (
     normalize,
     row_id,
 )
+from tripyard.operators.unnest import unnest
 from tripyard.plans.api.loads import Destination
 from tripyard.plans.api.searches import PAGE_KEY, absent_pages, parse_pages
 from tripyard.session import literal_rows, run_concurrently
 from tripyard.sources.pages import OFFSET_PAGE_SIZE, fetch_offset_pages
-from tripyard.storage.scratch import materialize, new_folder
+from tripyard.storage.scratch import materialize, new_folder, release
 
 BOOK_LISTS = ("author_key", "author_name", "language", "ia")
 
@@ -43,13 +44,13 @@ BOOK: dict[str, Shape] = {
 
 
 def _typed_pages(pages: DataFrame, shape: Shape) -> DataFrame:
-    """Parsed pages whose `docs` hold each typed `book`, or its `text` if it has no key."""
+    """Parsed pages whose `docs` hold each typed `book`, and its `text` where that has more to it."""
 
     def typed(doc: Column) -> Column:
         is_keyless = conform(member(doc, "key"), "string").isNull()
         return F.struct(
             conform(doc, shape).alias("book"),
-            F.when(is_keyless, F.to_json(doc)).alias("text"),
+            F.when(is_keyless | exceeds(doc, BOOK), F.to_json(doc)).alias("text"),
         )
 
     return parse_pages(pages).withColumn("docs", F.transform("docs", typed))
@@ -61,55 +62,53 @@ def _latest_books(typed_pages: DataFrame) -> DataFrame:
     return (
         copies.where(F.isnotnull("doc.book.key"))
         .groupBy("doc.book.key")
-        .agg(F.max_by("doc.book", F.struct(*PAGE_KEY, "position")).alias("book"))
-        .select("book.*", row_id("books", "key").alias(ROW_ID))
+        .agg(F.max_by("doc", F.struct(*PAGE_KEY, "position")).alias("doc"))
+        .select("doc.book.*", row_id("books", "key").alias(ROW_ID), F.col("doc.text").alias("body"))
     )
 
 
 def book_tables(pages: DataFrame, fields: Sequence[str]) -> dict[str, DataFrame]:
     """The parent and child tables for some fields of `BOOK`, for work that needs no full load."""
     shape = {name: BOOK[name] for name in ("key", *fields)}
-    return normalize("books", materialize(_latest_books(_typed_pages(pages, shape)), "books"))
+    books = _latest_books(_typed_pages(pages, shape)).drop("body")
+    return normalize("books", materialize(books, "books"))
 
 
 def _rejects(typed_pages: DataFrame) -> DataFrame:
     unreadable = typed_pages.where(~F.col("is_object")).select(
         *PAGE_KEY, F.lit("unreadable_page").alias("reason"), F.col("body").alias("text")
     )
-    keyless = typed_pages.select(*PAGE_KEY, F.posexplode("docs.text").alias("position", "text"))
-    keyless = keyless.where(F.isnotnull("text")).withColumn("reason", F.lit("no_key"))
+    keyless = (
+        typed_pages.select(*PAGE_KEY, F.posexplode("docs").alias("position", "doc"))
+        .where(F.isnull("doc.book.key") & F.isnotnull("doc.text"))
+        .select(*PAGE_KEY, "position", "doc.text", F.lit("no_key").alias("reason"))
+    )
     return stack([unreadable, keyless])
 
 
 def load_books(
-    pages: DataFrame,
-    destination: Destination,
-    *,
-    discover_fields: bool = True,
-    page_size: int = OFFSET_PAGE_SIZE,
+    pages: DataFrame, destination: Destination, *, page_size: int = OFFSET_PAGE_SIZE
 ) -> None:
     """Replace `books` and one child table per list with the latest copy of every book.
 
-    Fields beyond those declared in `BOOK` are loaded too, unless `discover_fields` is off, which
-    saves a pass over the pages. Unreadable pages and documents without a key go to `load_rejects`,
-    absent pages are listed in `load_absent_pages`, and the load is entered in `load_history`.
+    The fields of `BOOK` fill typed tables. Only a book that has others is walked again, and those go
+    to the destination's document store; `Destination.read` shows both together. Unreadable pages and
+    documents without a key go to `load_rejects`, absent pages are listed in `load_absent_pages`, and
+    the load is entered in `load_history`.
     """
     with destination.load() as load:
-        shape = BOOK
-        if discover_fields:
-            shape = discover_shape(spread(pages, *PAGE_KEY), "body", "docs", BOOK)
-        typed = materialize(_typed_pages(pages, shape), "book-pages")
-        books = _latest_books(typed).withColumn(LOAD_ID, F.lit(load.id))
-        tables, gaps = run_concurrently(
+        typed = materialize(_typed_pages(pages, BOOK), "book-pages")
+        books, gaps = run_concurrently(
             destination.spark,
-            lambda: normalize("books", materialize(books, "books")),
+            lambda: materialize(_latest_books(typed), "books"),
             lambda: absent_pages(typed, page_size),
         )
-        load.replace(tables, {"rejects": _rejects(typed), "absent_pages": gaps})
-        # A list that an earlier load discovered, and this one has not, must not keep its old rows.
-        for name in destination.table_names():
-            if name.startswith(f"books{PATH_SEPARATOR}") and name not in tables:
-                destination.table(name).truncate()
+        load.replace(
+            normalize("books", books.drop("body").withColumn(LOAD_ID, F.lit(load.id))),
+            {"rejects": _rejects(typed), "absent_pages": gaps},
+            unnest(books.where("body IS NOT NULL"), "books", BOOK).withColumn(LOAD_ID, F.lit(load.id)),
+        )
+        release(typed, books)
 
 
 def load_book_api(url: str, searches: Sequence[str], destination: Destination) -> None:
@@ -124,10 +123,10 @@ def load_book_api(url: str, searches: Sequence[str], destination: Destination) -
     load_books(pages, destination)
 
 
-def _loaded(spark: SparkSession, data_dir: str, *, discover_fields: bool) -> Destination:
+def _loaded(spark: SparkSession, data_dir: str) -> Destination:
     destination = Destination(spark, new_folder(spark, "catalogue"))
     pages = read_input(spark, data_dir, "book_pages")
-    load_books(pages, destination, discover_fields=discover_fields)
+    load_books(pages, destination)
     return destination
 
 
@@ -141,7 +140,7 @@ def book_pages_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Searches overlap, so a book comes many times. The table has its latest copy.
     """
-    books = _loaded(spark, data_dir, discover_fields=True).table("books").read()
+    books = _loaded(spark, data_dir).table("books").read()
     return books.select(
         F.col("key").alias("book_key"),
         "title",
@@ -162,7 +161,7 @@ def book_list_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Elements keep their position, repeats and nulls, so every list can be put together again.
     """
-    destination = _loaded(spark, data_dir, discover_fields=False)
+    destination = _loaded(spark, data_dir)
     names = [f"books{PATH_SEPARATOR}{name}" for name in BOOK_LISTS]
     items = stack(destination.table(n).read().withColumn("table_name", F.lit(n)) for n in names)
     return items.join(_book_keys(destination), PARENT_ID).select(
@@ -180,7 +179,7 @@ def book_edition_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
     An edition without languages keeps one row, and a book without editions has none.
     """
-    destination = _loaded(spark, data_dir, discover_fields=False)
+    destination = _loaded(spark, data_dir)
     editions = destination.table("books__editions__docs").read()
     languages = destination.table("books__editions__docs__language").read()
     languages = languages.select(PARENT_ID, LIST_INDEX, "value")
@@ -203,8 +202,8 @@ def book_table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The counts are read from the stored tables, so they show that loading again doubles nothing.
     """
-    destination = _loaded(spark, data_dir, discover_fields=False)
-    load_books(read_input(spark, data_dir, "book_pages"), destination, discover_fields=False)
+    destination = _loaded(spark, data_dir)
+    load_books(read_input(spark, data_dir, "book_pages"), destination)
     return destination.row_counts()
 
 

@@ -8,6 +8,7 @@ from tripyard.functions.columns import evaluated_once
 from tripyard.functions.json_values import conform, elements, is_object, member, parse_document
 from tripyard.functions.numbers import floor_divide
 from tripyard.operators.frames import spread
+from tripyard.session import allow_repeated_json_keys, split_hot_joins
 from tripyard.sources.pages import OFFSET_PAGE_SIZE
 from tripyard.storage.scratch import materialize
 
@@ -16,6 +17,7 @@ PAGE_KEY = ("search_id", "page_offset")
 
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Per page: its `num_found`, its `docs` as variants, and its `body` if that is no object."""
+    allow_repeated_json_keys(pages.sparkSession)
     content = F.col("content")
     document = evaluated_once(parse_document(F.col("body")))
     parsed = spread(pages, *PAGE_KEY).withColumn("content", document)
@@ -33,6 +35,7 @@ def _against_totals(parsed_pages: DataFrame, page_size: int) -> DataFrame:
 
     `num_found` and `wanted_pages` are those of the search, as its first page announced them.
     """
+    split_hot_joins(parsed_pages.sparkSession)
     offset, total = F.col("page_offset"), F.col("num_found")
     size = F.when(total.isNotNull(), F.array_size("docs")).alias("size")
     pages = materialize(parsed_pages.select(*PAGE_KEY, total, size), "page-sizes")

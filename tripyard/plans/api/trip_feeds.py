@@ -5,21 +5,24 @@ no rows, if a page on the way is absent, is an error response or is no list of o
 """
 
 import logging
-from collections.abc import Mapping
+import re
+from collections.abc import Collection, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.dataset import read_input
 from tripyard.functions.columns import evaluated_once
 from tripyard.functions.json_records import ANY_OBJECT, parse_as, record_type
+from tripyard.functions.json_values import elements, json_type
+from tripyard.functions.money import money_sum
 from tripyard.functions.naming import snake_case_names
 from tripyard.functions.times import parse_time, utc_now
 from tripyard.operators.frames import spread
 from tripyard.operators.nested import row_id
 from tripyard.operators.running import with_running_sum
 from tripyard.plans.api.loads import Destination
-from tripyard.session import literal_rows
+from tripyard.session import allow_repeated_json_keys, literal_rows, split_hot_joins
 from tripyard.sources.pages import FIRST_ERROR_STATUS, fetch_numbered_pages
 from tripyard.storage.scratch import materialize, new_folder
 from tripyard.storage.table import Table, scratch_table
@@ -49,13 +52,14 @@ AUDIT_SCHEMA = """
     schema_version bigint, loaded_at timestamp_ntz, field_names array<string>"""
 
 _FEEDS_PER_CHUNK = 100_000
+_PLACE = ("feed_id", "page_no", "position")
 
 
 class FailedFeedError(Exception):
     """A strict load met a feed that does not run to its empty page."""
 
 
-def _with_records(pages: DataFrame, element_type: str) -> DataFrame:
+def _with_records(pages: DataFrame, element_type: str, *others: Column) -> DataFrame:
     """Each page's `records`, their number, and whether its `state` is full, empty or broken."""
     body, records = F.col("body"), F.col("parsed.value")
     # A page with a mistyped value does not fit its type, but is still a list of objects.
@@ -72,6 +76,7 @@ def _with_records(pages: DataFrame, element_type: str) -> DataFrame:
             F.when(readable, state).otherwise("broken").alias("state"),
             F.array_size(records).alias("size"),
             records.alias("records"),
+            *others,
         )
     )
 
@@ -105,6 +110,7 @@ def _feed_outcomes(pages: DataFrame) -> DataFrame:
 
 
 def _loaded_pages(pages: DataFrame, outcomes: DataFrame) -> DataFrame:
+    split_hot_joins(pages.sparkSession)
     completed = outcomes.where(F.col("status") == "completed")
     in_walk = (F.col("page_no") >= 1) & (F.col("page_no") < F.col("stop_page"))
     return pages.join(completed, "feed_id").where(in_walk)
@@ -119,27 +125,56 @@ def load_trip_pages(
 ) -> None:
     """Replace the table `trips` with the records of the completed feeds.
 
+    The keys of `record` become typed columns. The values under all other keys, of whatever type, are
+    rows of `trips__fields`, so an empty `record` keeps everything just as it was sent.
+
     Failed feeds are listed in `load_failed_feeds`; with `strict`, one of them fails the load before
     the table has changed. The load is entered in `load_history`.
     """
     with destination.load() as load:
         columns = dict(zip(snake_case_names(record), record.values(), strict=True))
         as_sent = {key: "string" if kind == _TIME else kind for key, kind in record.items()}
-        typed = materialize(_with_records(pages, record_type(as_sent)), "trip-pages")
+        wider_body = F.when(_may_have_other_keys(record), F.col("body")).alias("body")
+        typed = _with_records(pages, record_type(as_sent) if record else ANY_OBJECT, wider_body)
+        typed = materialize(typed, "trip-pages")
         outcomes = _feed_outcomes(typed)
         failed = outcomes.where(F.col("status") == "failed")
         _report_failures(failed, strict)
 
-        place = ["feed_id", "page_no", "position"]
+        loaded = _loaded_pages(typed, outcomes)
         times = {name: parse_time(name) for name, kind in columns.items() if kind == _TIME}
         trips = (
-            _loaded_pages(typed, outcomes)
-            .select("feed_id", "page_no", F.posexplode("records").alias("position", "record"))
-            .select(*place, "record.*")
-            .toDF(*place, *columns)
-            .withColumns({**times, "row_id": row_id("trips", *place), "load_id": F.lit(load.id)})
+            loaded.select("feed_id", "page_no", F.posexplode("records").alias("position", "record"))
+            .select(*_PLACE, *(F.col("record")[key] for key in record))
+            .toDF(*_PLACE, *columns)
+            .withColumns({**times, "row_id": row_id("trips", *_PLACE), "load_id": F.lit(load.id)})
         )
-        load.replace({"trips": trips}, {"failed_feeds": failed})
+        fields = _other_fields(loaded, record)
+        load.replace({"trips": trips, "trips__fields": fields}, {"failed_feeds": failed})
+        load.note_fields("trips", destination.table("trips__fields").read().select("field", "json_type"))
+
+
+def _may_have_other_keys(keys: Collection[str]) -> Column:
+    """A quick look that spares most pages a second parse. Every key follows a brace or a comma."""
+    declared = "".join(f'(?!{re.escape(key)}")' for key in keys)
+    return F.col("body").rlike(rf'[{{,]\s*"{declared}')
+
+
+def _other_fields(pages: DataFrame, keys: Collection[str]) -> DataFrame:
+    """Each non-null value that is under none of the keys, as text, with the `row_id` of its trip."""
+    allow_repeated_json_keys(pages.sparkSession)
+    records = F.posexplode(elements(F.try_parse_json("body"))).alias("position", "record")
+    members = F.explode(F.col("record").cast("map<string, variant>")).alias("field", "value")
+    return (
+        pages.where(F.isnotnull("body"))
+        .select("feed_id", "page_no", records)
+        .withColumn("row_id", row_id("trips", *_PLACE))
+        .select("feed_id", "row_id", members)
+        .where(~F.col("field").isin(list(keys)))
+        .withColumn("json_type", evaluated_once(json_type(F.col("value"))))
+        .where(F.isnotnull("json_type"))
+        .withColumn("value", F.col("value").cast("string"))
+    )
 
 
 def _report_failures(failed: DataFrame, strict: bool) -> None:
@@ -171,6 +206,23 @@ def trip_pages_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return destination.table("trips").read()
 
 
+def trip_pages_all_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a load without declared fields has stored, per feed, field and JSON type.
+
+    It accounts for every value that the API sent: how many there are, the sum of the numbers and the
+    range of the strings. New fields and values of an unexpected type show as rows of their own.
+    """
+    destination = Destination(spark, new_folder(spark, "trip-api"))
+    load_trip_pages(read_input(spark, data_dir, "trip_pages"), destination, {})
+    number, text = (F.when(F.col("json_type") == kind, F.col("value")) for kind in ("number", "string"))
+    return destination.table("trips__fields").read().groupBy("feed_id", "field", "json_type").agg(
+        F.count("*").alias("records"),
+        money_sum(number.try_cast("double")).alias("total"),
+        F.min(text).alias("min_text"),
+        F.max(text).alias("max_text"),
+    )
+
+
 def audit_feeds(pages: DataFrame, audit: Table) -> None:
     """Append one row per feed that `audit` lacks, taking each feed as a load, in the order of ids.
 

@@ -7,7 +7,7 @@ differ are copied again.
 
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -15,16 +15,19 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.dataset import SCHEMAS, read_input
-from tripyard.fleets import TAXI_TYPES, fleet_named
+from tripyard.fleets import FLEETS, TAXI_TYPES, fleet_named
 from tripyard.functions.columns import ColumnOrName
 from tripyard.functions.money import money_sum
+from tripyard.functions.naming import snake_case
 from tripyard.operators.frames import stack
-from tripyard.periods import months_of
+from tripyard.periods import Month, months_of
 from tripyard.session import literal_rows, map_concurrently
 from tripyard.sources.csv_files import CsvFolder, part_size, write_csv_parts
 from tripyard.sources.trip_files import (
+    FILE_NAME,
     MonthlyFile,
     TripArchive,
+    TripFolder,
     TripSource,
     monthly_files,
     report_missing,
@@ -35,6 +38,7 @@ from tripyard.storage.scratch import new_folder
 logger = logging.getLogger(__name__)
 
 MAX_ATTEMPTS = 3
+ALL_MONTHS = tuple(range(1, 13))
 
 _HASH_BITS = 22
 
@@ -43,6 +47,27 @@ class LandingError(Exception):
     """A month could not be landed intact."""
 
 
+class TripLake(TripFolder):
+    """The Parquet files that have landed in a lake, under the names that they came with."""
+
+    def names(self) -> list[str]:
+        def numbered(folder: str) -> dict[int, str]:
+            names = files.list_names(self.spark, folder)
+            return {int(name.partition("=")[2]): f"{folder}/{name}" for name in names}
+
+        return [
+            MonthlyFile(fleet, Month(year, month)).name()
+            for fleet in FLEETS
+            for year, folder in numbered(f"{self.folder}/taxi_type={fleet.name}").items()
+            for month in numbered(folder)
+        ]
+
+    def path_of(self, name: str) -> str:
+        taxi_type, _, rest = name.split("_")
+        month = Month.parse(rest.removesuffix(".parquet"))
+        return f"{self.folder}/taxi_type={taxi_type}/year={month.year}/month={month.month}"
+
+
 class _Landing(ABC):
     """One fleet's year. A subclass says how to copy the months of its format and total them up."""
 
@@ -68,8 +93,9 @@ class _Landing(ABC):
     def lake_totals(self, months: list[int]) -> DataFrame:
         """The `rows`, `checksum` and reported `measure` of some months, read from the lake."""
 
-    def run(self, attempts: int) -> DataFrame:
-        """Land every month that the source has, and return the status of all twelve."""
+    def run(self, attempts: int, months: Sequence[int] = ALL_MONTHS) -> DataFrame:
+        """Land those of the months that the source has, and return the status of each."""
+        self.files = {month: self.files[month] for month in months}
         expected = {totals.month: totals for totals in self.source_totals().collect()}
         report_missing(self.files.values(), [self.files[month] for month in expected])
         landed = self._land(expected, attempts)
@@ -124,33 +150,44 @@ class _ParquetLanding(_Landing):
     ) -> None:
         super().__init__(spark, taxi_type, year, destination)
         self.source = source
+        self.lake = TripLake(spark, destination)
 
     def source_totals(self) -> DataFrame:
-        found = self.source.find(list(self.files.values()))
-        return self._totals(self._source_rows(found)).drop("measure")
+        groups = self._source_rows(self.source.find(list(self.files.values())))
+        none = literal_rows(self.spark, [], "month int")
+        return stack(map(self._totals, groups or [none])).drop("measure")
 
     def copy(self, months: list[int], rows: int) -> None:
-        writer = self._source_rows(self.files[month] for month in months).write.partitionBy("month")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.folder, mode="overwrite")
+        for group in self._source_rows(self.files[month] for month in months):
+            writer = group.write.partitionBy("month").option("partitionOverwriteMode", "dynamic")
+            writer.parquet(self.folder, mode="overwrite")
 
     def lake_totals(self, months: list[int]) -> DataFrame:
-        reader = self.spark.read.schema(SCHEMAS[f"{self.fleet.name}_trips"] + ", month int")
-        lake = reader.parquet(files.escape_glob(self.folder))
-        return self._totals(lake.where(F.col("month").isin(months)))
+        """Each month is read under the schema that it landed with, not the one that it should have."""
+        names = [self.files[month].name() for month in months]
+        groups = self.lake.read_unchanged(self.fleet, names)
+        return stack(self._totals(_with_month(rows)) for rows in groups)
 
-    def _source_rows(self, wanted: Iterable[MonthlyFile]) -> DataFrame:
-        rows = self.source.read(self.fleet, [file.name() for file in wanted])
-        return rows.withColumn("month", _month_in("source_file"))
+    def _source_rows(self, wanted: Iterable[MonthlyFile]) -> list[DataFrame]:
+        groups = self.source.read_unchanged(self.fleet, [file.name() for file in wanted])
+        return [_with_month(rows) for rows in groups]
 
     @staticmethod
     def _totals(rows: DataFrame) -> DataFrame:
+        """The checksum covers the names and types of the columns as well as their values."""
+        amounts = [name for name in rows.columns if snake_case(name) == "total_amount"]
+        amount = F.col(amounts[0]) if amounts else F.lit(None)
         return rows.groupBy("month").agg(
             F.count("*").alias("rows"),
-            F.sum(_row_hash(*rows.columns)).alias("checksum"),
-            money_sum("total_amount").alias("measure"),
+            F.sum(_row_hash(F.xxhash64(F.lit(rows.schema.simpleString())), "*")).alias("checksum"),
+            money_sum(amount.try_cast("double")).alias("measure"),
         )
 
 
+def _with_month(rows: DataFrame) -> DataFrame:
+    return rows.select("*", _month_in(FILE_NAME).alias("month")).drop(FILE_NAME)
+
+
 class _CsvLanding(_Landing):
     result_columns = "source_lines bigint, landed_lines bigint, landed_bytes bigint"
     missing_measure = 0
@@ -204,9 +241,10 @@ def land_parquet(
     year: int,
     destination: str,
     attempts: int = MAX_ATTEMPTS,
+    months: Sequence[int] = ALL_MONTHS,
 ) -> DataFrame:
-    """Land a fleet's Parquet files of a year. Each row stays with the month of its file."""
-    return _ParquetLanding(spark, source, taxi_type, year, destination).run(attempts)
+    """Land a fleet's Parquet files of a year, each with its own column names, types and values."""
+    return _ParquetLanding(spark, source, taxi_type, year, destination).run(attempts, months)
 
 
 def land_csv_gzip(

@@ -69,13 +69,11 @@ class MonthlyLoader:
         Returns their parsed lines, good and bad.
         """
         csv = positional_format(fleet)
-        lines = CsvFolder(self.spark, self.source).read(names, csv)
+        row_id = fingerprint(*fingerprint_texts(fleet.pickup, fleet.dropoff), separator=self.separator)
+        lines = CsvFolder(self.spark, self.source).read(names, csv, unique_row_id=row_id)
         rejected = rejected_lines(lines, strict=self.strict)
-        texts = fingerprint_texts(fleet.pickup, fleet.dropoff)
         trips = lines.where(F.isnull("reason")).select(
-            fingerprint(*texts, separator=self.separator).alias("unique_row_id"),
-            F.col("file_name").alias("filename"),
-            *csv.columns,
+            "unique_row_id", F.col("file_name").alias("filename"), *csv.columns
         )
         run_concurrently(
             self.spark,

@@ -2,23 +2,27 @@
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripyard.fleets import GREEN, TAXI_TYPES, YELLOW, Fleet, fleet_named
-from tripyard.operators.frames import conform_to, stack
+from tripyard.fleets import GREEN, TAXI_TYPES, YELLOW, Fleet, filed_on_time, fleet_named
+from tripyard.operators.frames import common_schema, conform_to, stack
 from tripyard.periods import Interval
+from tripyard.session import literal_rows
 from tripyard.sources.trip_files import (
     MonthlyFile,
     TripSource,
     by_fleet,
     monthly_files,
     report_missing,
+    with_source_file,
 )
+from tripyard.storage.strategies import make_room
 from tripyard.storage.table import Layout, Table
 
-RAW_SCHEMA = """
-    taxi_type string, source_file string, vendor_id bigint, tpep_pickup_datetime timestamp_ntz,
+LINEAGE_SCHEMA = "taxi_type string, source_file string"
+RAW_SCHEMA = f"""
+    {LINEAGE_SCHEMA}, vendor_id bigint, tpep_pickup_datetime timestamp_ntz,
     tpep_dropoff_datetime timestamp_ntz, passenger_count double, trip_distance double,
     ratecode_id bigint, store_and_fwd_flag string, pu_location_id bigint, do_location_id bigint,
     payment_type bigint, fare_amount double, extra double, mta_tax double, tip_amount double,
@@ -37,17 +41,20 @@ def append_raw_trips(
 ) -> list[MonthlyFile]:
     """Append every file whose month overlaps the window, whole, and return the missing ones.
 
-    Nothing is deduplicated here, so a file that is appended twice is stored twice.
+    Nothing is deduplicated here, so a file that is appended twice is stored twice. The table
+    gains the columns that it lacks, and widens those that a file has in a wider type.
     """
     wanted = monthly_files(taxi_types, window.months())
     found = source.find(wanted)
     raw.create_if_absent(RAW_SCHEMA)
-    if found:
-        rows = stack(
-            _raw_rows(source, fleet, [file.name() for file in files])
-            for fleet, files in by_fleet(found).items()
-        )
-        raw.append(rows, clustered=True)
+    groups = [
+        rows
+        for fleet, files in by_fleet(found).items()
+        for rows in _raw_rows(source, fleet, [file.name() for file in files])
+    ]
+    if groups:
+        make_room(raw, common_schema(rows.schema for rows in groups))
+        raw.append(stack(conform_to(rows, raw.schema) for rows in groups), clustered=_in_place(raw))
     return report_missing(wanted, found)
 
 
@@ -55,13 +62,21 @@ def reload_raw_trips(
     source: TripSource, raw: Table, taxi_types: Iterable[str] = TAXI_TYPES
 ) -> None:
     """Replace the raw table with all files that the source has."""
-    fleets = map(fleet_named, taxi_types)
-    raw.replace(stack(_raw_rows(source, fleet, None) for fleet in fleets), clustered=True)
+    groups = [literal_rows(raw.spark, [], RAW_SCHEMA)]
+    groups += (rows for name in taxi_types for rows in _raw_rows(source, fleet_named(name), None))
+    schema = common_schema(rows.schema for rows in groups)
+    raw.replace(stack(conform_to(rows, schema) for rows in groups), clustered=_in_place(raw))
 
 
-def _raw_rows(source: TripSource, fleet: Fleet, names: Sequence[str] | None) -> DataFrame:
-    tagged = source.read(fleet, names).withColumn("taxi_type", F.lit(fleet.name))
-    return conform_to(tagged, RAW_SCHEMA)
+def _in_place(raw: Table) -> Column | bool:
+    """The rows that need no shuffle. Without one, each task would scatter slivers of late trips."""
+    by_pickup = raw.layout and raw.layout.grain
+    return filed_on_time(F.expr(raw.layout.source)) if by_pickup else True
+
+
+def _raw_rows(source: TripSource, fleet: Fleet, names: Sequence[str] | None) -> list[DataFrame]:
+    groups = map(with_source_file, source.read_unchanged(fleet, names))
+    return [rows.withColumn("taxi_type", F.lit(fleet.name)) for rows in groups]
 
 
 def with_common_times(raw_trips: DataFrame) -> DataFrame:

@@ -2,23 +2,23 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripyard.dataset import read_input
 from tripyard.fleets import GREEN, YELLOW, Fleet, fleet_named
 from tripyard.functions.columns import evaluated_once
 from tripyard.functions.csv_fields import FieldType, parse_line
-from tripyard.operators.frames import spread, stack
-from tripyard.operators.running import with_running_sum
+from tripyard.operators.frames import MAX_BROADCAST_ROWS, spread, stack
 from tripyard.periods import Month
 from tripyard.plans.ingestion.csv_formats import named_format
 from tripyard.session import run_concurrently
 from tripyard.sources.csv_files import CsvFolder, CsvFormat, files_by_header, rejected_lines
 from tripyard.sources.trip_files import MonthlyFile, monthly_files, report_missing
+from tripyard.storage.scratch import materialize
 from tripyard.storage.table import Table, scratch_table
 
-_LINES_PER_CHUNK = 20_000
+_LINES_PER_CHUNK = 1000
 
 
 def ingest_csv_months(
@@ -62,22 +62,31 @@ def ingest_csv_files(
     csv = named_format(fleet)
     parsed = source.read(names, csv)
     rejected = rejected_lines(parsed.where(F.col("reason") != "empty_line"), strict=strict)
-    counted = with_running_sum(
-        parsed.where(F.isnull("reason")),
-        "lines_so_far",
-        F.lit(1),
-        by=["file_name"],
-        order="line_no",
-        chunk=F.floor(F.col("line_no") / _LINES_PER_CHUNK),
-    )
-    row_index = (F.col("lines_so_far") - 1).alias("row_index")
     run_concurrently(
         target.spark,
-        lambda: target.replace(counted.select("file_name", row_index, *csv.columns)),
+        lambda: target.replace(good_lines(parsed).select("file_name", "row_index", *csv.columns)),
         lambda: quarantine.replace(rejected),
     )
 
 
+def good_lines(parsed: DataFrame) -> DataFrame:
+    """The good lines with their `row_index`, found without sorting them.
+
+    Line numbers start at 2 and have no gaps, so it is enough to know the bad lines of each chunk and
+    how many came before it.
+    """
+    is_bad, line = F.isnotnull("reason"), F.col("line_no")
+    chunked = parsed.withColumn("chunk", F.floor(line / _LINES_PER_CHUNK))
+    bad_so_far = F.sum(F.size("bad")).over(Window.partitionBy("file_name").orderBy("chunk"))
+    chunks = chunked.groupBy("file_name", "chunk").agg(F.collect_list(F.when(is_bad, line)).alias("bad"))
+    chunks = materialize(chunks.withColumn("bad_so_far", bad_so_far), "bad-lines")
+    if chunks.select(F.explode_outer("bad")).count() <= MAX_BROADCAST_ROWS:
+        chunks = F.broadcast(chunks)
+    bad_before = F.col("bad_so_far") - F.size(F.filter("bad", lambda other: other > line))
+    good = chunked.where(~is_bad).join(chunks, ["file_name", "chunk"])
+    return good.withColumn("row_index", line - 2 - bad_before)
+
+
 def audit_lines(lines: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     """The lines of either fleet's files that a typed load cannot take, and why."""
     columns = {**named_format(YELLOW).columns, **named_format(GREEN).columns}

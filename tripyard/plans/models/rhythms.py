@@ -1,10 +1,10 @@
 """Grouping zones by the hours of the day at which they are busy."""
 
-from itertools import count
+import math
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.dataset import all_trips, read_input
@@ -42,12 +42,15 @@ def cluster_profiles(profiles: DataFrame, clusters: int) -> DataFrame:
     """
     centred = _with_centre(materialize(profiles, "profiles"), clusters)
     names = centred.groupBy("centre").agg(F.min("location_id").alias("cluster_id"))
-    gaps = F.zip_with("profile", "centre", lambda share, mean: share - mean)
-    distance = F.sqrt(F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap))
-    named = centred.join(names, "centre").withColumn("centre_distance", distance)
+    named = centred.join(names, "centre").withColumn("centre_distance", _distance(F.col("centre")))
     return named.drop("centre", "profile")
 
 
+def _distance(centre: Column) -> Column:
+    gaps = F.zip_with("profile", centre, lambda share, mean: share - mean)
+    return F.sqrt(F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap))
+
+
 def _with_centre(profiles: DataFrame, clusters: int) -> DataFrame:
     zones, distinct = profiles.agg(F.count("*"), F.count_distinct("profile")).first()
     if distinct <= clusters:
@@ -56,12 +59,28 @@ def _with_centre(profiles: DataFrame, clusters: int) -> DataFrame:
     # The first centres are drawn by position, so a fixed layout makes a rerun give the same rows.
     laid_out = points.repartition(zones // _ZONES_PER_TASK + 1, "location_id")
     laid_out = laid_out.sortWithinPartitions("location_id")
-    k_means = KMeans(k=clusters, maxIter=_MAX_PASSES, tol=_STANDSTILL)
-    fits = (k_means.setSeed(seed).fit(laid_out) for seed in count())
-    model = next(fit for fit in fits if sum(map(bool, fit.summary.clusterSizes)) == clusters)
-    centres = F.lit([centre.tolist() for centre in model.clusterCenters()])
-    centre = centres[F.col("prediction")].alias("centre")
-    return model.transform(points).select(*profiles.columns, centre)
+    model = KMeans(k=clusters, maxIter=_MAX_PASSES, tol=_STANDSTILL, seed=0).fit(laid_out)
+    return settle_clusters(profiles, [centre.tolist() for centre in model.clusterCenters()], clusters)
+
+
+def settle_clusters(profiles: DataFrame, centres: list[list[float]], clusters: int) -> DataFrame:
+    """Add each profile's `centre`, going on from `centres` until they stand still and none is empty.
+
+    An empty cluster starts anew at the profile that is farthest from its centre. That lowers the sum
+    of squared distances, as does every other step, so the search ends.
+    """
+    means = F.array(*(F.avg(F.col("profile")[hour]) for hour in range(len(centres[0]))))
+    for _ in range(_MAX_PASSES):
+        offers = F.transform(F.lit(centres), lambda c: F.struct(_distance(c), c.alias("centre")))
+        placed = profiles.withColumn("centre", F.array_min(offers)["centre"])
+        outlier = F.max(F.struct(_distance(F.col("centre")), "profile")).alias("outlier")
+        groups = sorted(placed.groupBy("centre").agg(means.alias("mean"), outlier).collect())
+        centres = [group.mean for group in groups]
+        if len(groups) < clusters:
+            centres.append(max(group.outlier for group in groups).profile)
+        elif all(math.dist(group.centre, group.mean) <= _STANDSTILL for group in groups):
+            break
+    return placed
 
 
 def zone_demand_clusters(spark: SparkSession, data_dir: str, clusters: int = 4) -> DataFrame:

@@ -24,11 +24,10 @@ def trip_key_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
     Trips have no id, so this shows how many rows deduplicating on each stand-in would remove.
     """
     return stack(
-        key_uniqueness(fleet_trips(spark, data_dir, fleet), key).select(
-            F.lit(fleet.name).alias("taxi_type"), F.lit(name).alias("key_name"), "*"
+        key_uniqueness(fleet_trips(spark, data_dir, fleet), CANDIDATE_KEYS).select(
+            F.lit(fleet.name).alias("taxi_type"), "*"
         )
         for fleet in FLEETS
-        for name, key in CANDIDATE_KEYS.items()
     )
 
 
@@ -61,7 +60,7 @@ def duplicate_trip_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     Two rows are linked if they agree in the staging key or in the route key, where a null agrees
     with nothing. A cluster is two or more rows that links connect.
     """
-    versions = materialize(repeated_versions(fleet_trips(spark, data_dir, YELLOW)), "versions")
+    versions = _contested(distinct_versions(fleet_trips(spark, data_dir, YELLOW)))
     keys = F.array_compact(F.array(_key_value(STAGING_KEY), _key_value(ROUTE_KEY)))
     members = versions.select(F.col("node").alias("source"), F.explode(keys).alias("key"))
     # Linking each version to the first with its key takes one edge per version, not one per pair.
@@ -79,19 +78,24 @@ def duplicate_trip_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return clusters.where(F.col("row_count") > 1).drop("cluster")
 
 
-def repeated_versions(trips: DataFrame) -> DataFrame:
-    """One numbered row per distinct version of the trips whose two times occur more than once."""
+def distinct_versions(trips: DataFrame) -> DataFrame:
+    """One row per version of a trip. Copies collapse before the shuffle, however many there are."""
     rows = with_finite(trips.select(*_IDENTIFYING, "source_file"), "trip_distance", "fare_amount")
     rows = rows.where(all_present(*STAGING_KEY) | all_present(*ROUTE_KEY))
-    repeated = rows.groupBy(*_TIMES).count().where(F.col("count") > 1)
-    # Copies collapse before the join, so a trip that was sent endlessly is one row to it.
-    versions = rows.groupBy(*_IDENTIFYING).agg(
+    return rows.groupBy(*_IDENTIFYING).agg(
         F.count("*").alias("copies"),
         F.min("source_file").alias("first_file"),
         F.max("source_file").alias("last_file"),
     )
+
+
+def _contested(versions: DataFrame) -> DataFrame:
+    """The versions whose two times occur in more than one row, numbered."""
+    versions = materialize(versions, "versions")
+    repeated = versions.groupBy(*_TIMES).agg(F.sum("copies").alias("rows")).where("rows > 1")
     contested = versions.join(materialize(repeated, "repeated"), _TIMES, "left_semi")
-    return contested.withColumn("node", F.monotonically_increasing_id())
+    numbered = contested.withColumn("node", F.monotonically_increasing_id())
+    return materialize(numbered, "contested", superseding=versions)
 
 
 def _key_value(key: tuple[str, ...]) -> Column:

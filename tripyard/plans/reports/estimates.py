@@ -10,6 +10,7 @@ from tripyard.functions.numbers import finite
 from tripyard.functions.sketches import distinct_sketch
 from tripyard.functions.times import month_of
 from tripyard.operators.frames import with_finite
+from tripyard.storage.scratch import materialize
 from tripyard.storage.strategies import upsert
 from tripyard.storage.table import Table, scratch_table
 
@@ -73,5 +74,6 @@ def approx_heavy_routes(spark: SparkSession, data_dir: str, min_share: float = 0
     """
     located = all_trips(spark, data_dir).where(all_present(*ROUTE))
     routes = located.groupBy(*ROUTE).agg(F.count("*").alias("estimated_trips"))
+    routes = materialize(routes, "routes")
     with_total = routes.withColumn("all_trips", routes.agg(F.sum("estimated_trips")).scalar())
     return with_total.where(F.col("estimated_trips") >= min_share * F.col("all_trips"))

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from tripyard.dataset import fleet_trips
 from tripyard.fleets import DECLARED_KEY, STAGING_KEY, YELLOW
-from tripyard.functions.columns import all_present
+from tripyard.functions.columns import all_present, any_of
 from tripyard.functions.times import day_of
 from tripyard.operators.frames import with_finite
+from tripyard.periods import Interval, merge_intervals
 from tripyard.session import run_concurrently
 from tripyard.storage.scratch import materialize
 from tripyard.storage.strategies import delete_insert, upsert
@@ -86,13 +87,19 @@ def build_daily_counts(trips: DataFrame, report: Table) -> None:
     report.replace(_count_per_day(_countable(trips)))
 
 
+def on_same_days(trips: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The trips on the pickup dates of `arrived`, as time ranges that a Parquet scan can skip by."""
+    days = arrived.select(day_of("pickup_datetime")).dropna().distinct().collect()
+    spans = merge_intervals(Interval.of_days(day, day) for (day,) in days)
+    return trips.where(any_of(span.contains("pickup_datetime") for span in spans))
+
+
 def repair_daily_counts(trips: DataFrame, arrived: DataFrame, report: Table) -> DataFrame:
     """Recount from `trips`, which include `arrived`, only the days that `arrived` has trips on.
 
     Returns those days with their `trips_before`, which is 0 for a day that is new to the report.
     """
-    touched = materialize(_countable(arrived).select("pickup_date").distinct(), "touched-days")
-    recounted = _count_per_day(_countable(trips).join(touched, "pickup_date", "left_semi"))
+    recounted = _count_per_day(_countable(on_same_days(trips, _countable(arrived))))
     before = report.read().withColumnRenamed("total_trips", "trips_before")
     changes = recounted.join(before, "pickup_date", "left").fillna({"trips_before": 0})
     changes = materialize(changes, "repairs")

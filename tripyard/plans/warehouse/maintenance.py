@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.dataset import fleet_trips, read_input
-from tripyard.fleets import GREEN, YELLOW
+from tripyard.fleets import GREEN, YELLOW, filed_on_time
 from tripyard.functions.money import money_sum
 from tripyard.functions.numbers import finite
 from tripyard.functions.times import day_of
@@ -23,10 +23,11 @@ LOAD_TABLE_SCHEMA = """
     pu_location_id bigint, do_location_id bigint, payment_type bigint, fare_amount double,
     total_amount double"""
 
-# The cast gives null for NaN and the infinities, and makes the sum exact.
+# The sum is that of `money_sum`: finite fares in cents, cleared of binary noise.
 DAILY_FARES_VIEW = """
     SELECT CAST(pickup_datetime AS DATE) AS pickup_date, taxi_type, count(*) AS total_trips,
-        CAST(round(sum(try_cast(fare_amount AS DECIMAL(30, 6))), 2) AS DOUBLE) AS total_fare_amount
+        round(sum(rint(fare_amount * 104857600) / 1048576)
+            FILTER (WHERE abs(fare_amount) < double('inf'))) / 100 AS total_fare_amount
     FROM {table}
     GROUP BY ALL"""
 
@@ -44,7 +45,7 @@ def trip_delete_insert(
     trips = read_input(spark, data_dir, "yellow_trips")
     is_new = F.col("source_file") >= first_new_file
     target = scratch_table(spark, "yellow-trips", Layout(YELLOW.pickup, "month"))
-    target.replace(trips.where(~is_new), clustered=True)
+    target.replace(trips.where(~is_new), clustered=filed_on_time(YELLOW.pickup))
     delete_insert(target, trips.where(is_new), YELLOW.pickup)
     return target.read()
 
@@ -61,7 +62,7 @@ def time_interval_refresh(
     """
     trips = read_input(spark, data_dir, "yellow_trips")
     target = scratch_table(spark, "yellow-trips", Layout(YELLOW.pickup, "month"))
-    target.replace(trips, clustered=True)
+    target.replace(trips, clustered=filed_on_time(YELLOW.pickup))
     paid = trips.where(cleaned.contains(YELLOW.pickup) & (finite("total_amount") > 0))
     refresh_interval(target, paid, YELLOW.pickup, cleaned)
     refresh_interval(target, trips.where(F.lit(False)), YELLOW.pickup, withdrawn)

@@ -5,13 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tripyard.dataset import all_trips, fleet_trips, read_input
-from tripyard.fleets import GREEN, STAGING_KEY
-from tripyard.functions.numbers import whole_number
+from tripyard.dataset import fleet_trips, read_input
+from tripyard.fleets import FLEETS, GREEN, STAGING_KEY
 from tripyard.functions.times import time_literal
 from tripyard.operators.checks import QueryCheck, not_null, report_checks
 from tripyard.operators.dedup import highest, lowest, one_per_key
-from tripyard.operators.frames import with_finite
+from tripyard.operators.frames import conform_to, stack, with_finite
 from tripyard.periods import Interval
 from tripyard.storage.strategies import refresh_interval
 from tripyard.storage.table import Layout, Table, scratch_table
@@ -29,6 +28,11 @@ STAGING_COLUMNS = (
     "taxi_type",
 )
 
+_VERSION_SCHEMA = """
+    pickup_datetime timestamp_ntz, dropoff_datetime timestamp_ntz, vendor_id bigint,
+    trip_distance double, fare_amount double, payment_type bigint, taxi_type string,
+    passenger_count bigint"""
+
 STAGING_CHECKS = (
     not_null("pickup_datetime"),
     QueryCheck("row_count_positive", "SELECT EXISTS (SELECT 1 FROM {table})", expected=True),
@@ -43,8 +47,7 @@ def staging_layout(grain: str = "month") -> Layout:
 def stage_trips(trips: DataFrame, payments: DataFrame, window: Interval) -> DataFrame:
     """The staging rows for the pickups in a window, from trips with the shared column names."""
     survivors = _one_per_trip(trips.where(window.contains("pickup_datetime")))
-    counted = survivors.withColumn("passenger_count", whole_number("passenger_count"))
-    return _with_payment_name(counted, payments, "payment_type")
+    return _with_payment_name(conform_to(survivors, _VERSION_SCHEMA), payments, "payment_type")
 
 
 def _one_per_trip(trips: DataFrame) -> DataFrame:
@@ -96,7 +99,10 @@ def staging_trips_refresh(
     """
     staging = scratch_table(spark, "staging", staging_layout())
     payments = read_input(spark, data_dir, "payment_lookup")
-    refresh_staging(all_trips(spark, data_dir), payments, staging, start, end)
+    # A union of the fleets' own types would turn every count into a double, and round a huge one.
+    fleets = (fleet_trips(spark, data_dir, fleet) for fleet in FLEETS)
+    trips = stack(conform_to(own, _VERSION_SCHEMA) for own in fleets)
+    refresh_staging(trips, payments, staging, start, end)
     return staging.read()
 
 

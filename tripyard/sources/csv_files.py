@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from csv import reader as csv_reader
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripyard.functions.columns import evaluated_once
@@ -97,31 +97,33 @@ class CsvFolder:
         numbered = self._numbered(materialize(self._scan(names), "csv"))
         return numbered.select("file_name", "line_no", "line_text")
 
-    def read(self, names: Sequence[str], csv: CsvFormat) -> DataFrame:
+    def read(self, names: Sequence[str], csv: CsvFormat, **derived: Column) -> DataFrame:
         """The `lines` as `parse_lines` gives them, with `line_text` kept for bad lines only.
 
-        The text is decompressed and parsed once. Whatever is asked of the result reads a columnar
-        copy.
+        The text is decompressed and parsed once, and the `derived` columns are computed with it.
+        Whatever is asked of the result reads a columnar copy.
         """
         groups = files_by_header(self.headers(names)) if csv.by_name else {None: names}
         parsed = stack(parse_lines(self._scan(own), csv, header) for header, own in groups.items())
         parsed = parsed.withColumn("line_text", F.when(F.isnotnull("reason"), F.col("line_text")))
-        numbered = self._numbered(materialize(parsed, "csv"))
-        return numbered.select(*REJECT_COLUMNS, *csv.columns)
+        numbered = self._numbered(materialize(parsed.withColumns(derived), "csv"))
+        return numbered.select(*REJECT_COLUMNS, *csv.columns, *derived)
 
     def _scan(self, names: Sequence[str]) -> DataFrame:
         """All lines, headers included, each with its part, its split and its order in that."""
         paths = self._paths(names)
-        lines = self.spark.read.text([files.escape_glob(path) for path in paths]).select(
+        whole = [p for p in paths if p.endswith(_GZIP_SUFFIX) and files.is_file(self.spark, p)]
+        split = self._text([path for path in paths if path not in whole])
+        # One task has to decompress all of such a file, but as many as its size calls for parse it.
+        return split.union(self._text(whole).hint("rebalance", "_serial")) if whole else split
+
+    def _text(self, paths: Sequence[str]) -> DataFrame:
+        return self.spark.read.text([files.escape_glob(path) for path in paths]).select(
             F.col("_metadata.file_path").alias("_part"),
             F.col("_metadata.file_block_start").alias("_split"),
             F.monotonically_increasing_id().alias("_serial"),
             F.col("value").alias("line_text"),
         )
-        if any(path.endswith(_GZIP_SUFFIX) and files.is_file(self.spark, path) for path in paths):
-            # One task has to decompress all of such a file, but every core can share in parsing it.
-            return lines.repartition(core_count(self.spark), "_serial")
-        return lines
 
     def _numbered(self, lines: DataFrame) -> DataFrame:
         """Drop each part's first line and number the others, from one summary row per split."""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tripyard.functions.json_values import conform, elements, member, parse_document
 from tripyard.operators.frames import stack
+from tripyard.session import allow_repeated_json_keys
 from tripyard.storage.scratch import materialize
 
 # Takes a URL and gives the HTTP status and the body.
@@ -61,6 +62,7 @@ def fetch_numbered_pages(
     requested in waves that grow in size, until each feed has met a page without records. A wave
     may run past that page; the loader ignores what follows it.
     """
+    allow_repeated_json_keys(feeds.sparkSession)
     waves = []
     first, size = 1, _FIRST_WAVE_PAGES
     unfinished = feeds
@@ -105,6 +107,7 @@ def fetch_offset_pages(
         body = F.when(F.col("http_status") < FIRST_ERROR_STATUS, F.col("body"))
         return pages.withColumn("body", body).drop("http_status")
 
+    allow_repeated_json_keys(searches.sparkSession)
     first_pages = pages_at(searches, F.array(F.lit(0).cast("bigint")))
     total = conform(member(parse_document(F.col("body")), "numFound"), "integer")
     longer = first_pages.withColumn("total", total).where(F.col("total") > page_size)

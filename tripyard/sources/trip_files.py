@@ -9,16 +9,19 @@ from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tripyard.dataset import SCHEMAS, read_input
 from tripyard.fleets import Fleet, fleet_named
-from tripyard.operators.frames import conform_to, snake_case_columns, stack
+from tripyard.operators.frames import common_schema, conform_to, snake_case_columns, stack
 from tripyard.periods import Month
 from tripyard.session import literal_rows, map_concurrently
 from tripyard.storage import files
 
 logger = logging.getLogger(__name__)
 
+FILE_NAME = "_file_name"
+
 
 class MonthlyFile(NamedTuple):
     """One fleet's file for one month."""
@@ -63,36 +66,57 @@ class TripSource(Protocol):
     def read(self, fleet: Fleet, names: Sequence[str] | None = None) -> DataFrame:
         """The rows of a fleet's named files, or of all its files, with their `source_file`."""
 
+    def read_unchanged(self, fleet: Fleet, names: Sequence[str] | None = None) -> list[DataFrame]:
+        """Like `read`, as one frame per schema that the files have, each with `FILE_NAME` added."""
+
 
 @dataclass(frozen=True)
 class TripFolder:
     """A folder with one Parquet file, or folder of parts, per fleet and month.
 
-    The files may differ in column spelling (`VendorID`), order and numeric types; each is cast to
-    its fleet's declared schema. A corrupt file fails the job.
+    The files may differ in their columns, in spelling (`VendorID`), order and numeric types. `read`
+    casts the declared columns to their types and keeps all others. A corrupt file fails the job.
     """
 
     spark: SparkSession
     folder: str
 
+    def names(self) -> list[str]:
+        """The names of the files that are there now."""
+        return files.list_source(self.spark, self.folder)
+
+    def path_of(self, name: str) -> str:
+        """Where a file lies."""
+        return f"{self.folder}/{name}"
+
+    def open(self, name: str) -> DataFrame:
+        """One file, just as it is."""
+        reader = self.spark.read.option("ignoreCorruptFiles", False)
+        return reader.parquet(files.escape_glob(self.path_of(name)))
+
     def find(self, wanted: Sequence[MonthlyFile]) -> list[MonthlyFile]:
-        present = set(files.list_source(self.spark, self.folder))
+        present = set(self.names())
         return [file for file in wanted if file.name() in present]
 
     def read(self, fleet: Fleet, names: Sequence[str] | None = None) -> DataFrame:
-        schema = SCHEMAS[f"{fleet.name}_trips"]
+        declared = literal_rows(self.spark, [], SCHEMAS[f"{fleet.name}_trips"])
+        groups = [with_source_file(rows) for rows in self.read_unchanged(fleet, names)]
+        others = common_schema(rows.drop(*declared.columns).schema for rows in groups)
+        schema = StructType(declared.schema.fields + others.fields)
+        return stack(conform_to(rows, schema) for rows in groups or [declared])
+
+    def read_unchanged(self, fleet: Fleet, names: Sequence[str] | None = None) -> list[DataFrame]:
         if names is None:
-            listed = files.list_source(self.spark, self.folder)
-            names = [name for name in listed if fnmatchcase(name, f"{fleet.name}_*.parquet")]
+            names = [name for name in self.names() if fnmatchcase(name, f"{fleet.name}_*.parquet")]
+        groups = defaultdict(list)
+        for name, rows in zip(names, map_concurrently(self.spark, self.open, names), strict=True):
+            groups[rows.schema.simpleString()].append(rows.withColumn(FILE_NAME, F.lit(name)))
+        return [stack(group) for group in groups.values()]
 
-        def read_file(name: str) -> DataFrame:
-            reader = self.spark.read.option("ignoreCorruptFiles", False)
-            rows = snake_case_columns(reader.parquet(files.escape_glob(f"{self.folder}/{name}")))
-            return conform_to(rows.withColumn("source_file", F.lit(name)), schema)
 
-        if not names:
-            return literal_rows(self.spark, [], schema)
-        return stack(map_concurrently(self.spark, read_file, names))
+def with_source_file(unchanged: DataFrame) -> DataFrame:
+    """Rows of `read_unchanged` with their columns in snake case and their file as `source_file`."""
+    return snake_case_columns(unchanged.drop("source_file").withColumnRenamed(FILE_NAME, "source_file"))
 
 
 @dataclass(frozen=True)
@@ -117,3 +141,6 @@ class TripArchive:
     def read(self, fleet: Fleet, names: Sequence[str] | None = None) -> DataFrame:
         trips = read_input(self.spark, self.data_dir, f"{fleet.name}_trips")
         return trips if names is None else trips.where(F.col("source_file").isin(list(names)))
+
+    def read_unchanged(self, fleet: Fleet, names: Sequence[str] | None = None) -> list[DataFrame]:
+        return [self.read(fleet, names).withColumn(FILE_NAME, F.col("source_file"))]
