@@ -1,7 +1,6 @@
 """The corpus tables, and the bridge between a column of texts and code that works on arrays."""
 
 from collections.abc import Callable, Iterator, Mapping
-from pathlib import Path
 from typing import Any
 
 import numpy as np
@@ -15,7 +14,7 @@ from pyspark.sql.types import StructType
 from tripyard.dataset import input_path
 from tripyard.llm.arrays import bounded_slices
 from tripyard.operators.frames import broadcast_if_small
-from tripyard.session import is_local
+from tripyard.session import expose_package
 from tripyard.storage.scratch import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -71,14 +70,10 @@ def portions(texts: pa.Array, max_bytes: int = PORTION_BYTES) -> Iterator[pa.Arr
 
 
 def prepare_workers(spark: SparkSession) -> None:
-    """Keep the batches of Python workers small, unless the session has a limit of its own.
-
-    Also let a local session's workers import this package. A cluster gets it from `--py-files`.
-    """
+    """Give Python workers this package, and small batches unless the session has its own limit."""
+    expose_package(spark)
     if spark.conf.get(_BATCH_LIMIT, None) is None:
         spark.conf.set(_BATCH_LIMIT, "8m")
-    if is_local(spark):
-        spark.sparkContext.environment.setdefault("PYTHONPATH", str(Path(__file__).parents[2]))
 
 
 def with_text_columns(
