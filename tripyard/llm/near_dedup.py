@@ -19,9 +19,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripyard.llm import arrays
 from tripyard.llm.corpus import portions, text_digest, texts_by_digest, with_text_columns
-from tripyard.llm.order_minhash import OrderMinHash, label_occurrences
+from tripyard.llm.order_minhash import OrderMinHash
+from tripyard.llm.private_shingles import private_shingle_counts
 from tripyard.operators.components import connected_components
 from tripyard.operators.frames import broadcast_if_small
 from tripyard.storage.scratch import materialize
@@ -72,7 +72,7 @@ def _classes(docs: DataFrame, method: OrderMinHash, tile_texts: int) -> DataFram
     members = _neighbourhoods(nodes)
     texts = materialize(texts_by_digest(docs, _digests(nodes, members)), "candidates")
 
-    parts = members.groupBy("anchor").agg(F.ceil(F.sum("places") / tile_texts).alias("parts"))
+    parts = members.groupBy("anchor").agg(F.ceil(_places() / tile_texts).alias("parts"))
     cut = broadcast_if_small(materialize(parts.where("parts > 1"), "cut"))
     links = _verified_links(_first_tiles(members, cut), texts, method)
     components = connected_components(links)
@@ -92,7 +92,7 @@ def _sketched_nodes(docs: DataFrame, method: OrderMinHash) -> DataFrame:
     nodes = sketched.groupBy("digest").agg(
         F.min("doc_id").alias("doc_id"),
         F.count("*").alias("copies"),
-        F.ceil(F.first("shingles") / _SHINGLES_PER_PLACE).alias("places"),
+        F.first("shingles").alias("shingles"),
         F.first("buckets").alias("buckets"),
     )
     return materialize(nodes.withColumn("node", F.monotonically_increasing_id()), "sketches")
@@ -100,7 +100,7 @@ def _sketched_nodes(docs: DataFrame, method: OrderMinHash) -> DataFrame:
 
 def _neighbourhoods(nodes: DataFrame) -> DataFrame:
     """Each node under the `anchor`, or lowest node, of every bucket that it shares."""
-    entries = nodes.select("node", "places", F.explode("buckets").alias("bucket"))
+    entries = nodes.select("node", "shingles", F.explode("buckets").alias("bucket"))
     shared = (
         entries.groupBy("bucket")
         .agg(F.min("node").alias("anchor"), F.count("*").alias("size"))
@@ -108,12 +108,16 @@ def _neighbourhoods(nodes: DataFrame) -> DataFrame:
         .drop("size")
     )
     members = entries.join(broadcast_if_small(materialize(shared, "buckets")), "bucket")
-    return materialize(members.select("anchor", "node", "places").distinct(), "neighbourhoods")
+    return materialize(members.select("anchor", "node", "shingles").distinct(), "neighbourhoods")
 
 
 def _digests(nodes: DataFrame, members: DataFrame) -> DataFrame:
     wanted = broadcast_if_small(members.select("node"))
-    return nodes.join(wanted, "node", "left_semi").select("digest", "node")
+    return nodes.join(wanted, "node", "left_semi").select("digest", "node", "shingles")
+
+
+def _places() -> Column:
+    return F.sum(F.ceil(F.col("shingles") / _SHINGLES_PER_PLACE))
 
 
 def _part(count: str) -> Column:
@@ -130,7 +134,7 @@ def _first_tiles(members: DataFrame, cut: DataFrame) -> DataFrame:
 
 def _remaining_tiles(members: DataFrame, tile_texts: int) -> DataFrame:
     """Tiles in which every two members meet, unless both are in the largest class already."""
-    classes = members.groupBy("anchor", "component").agg(F.sum("places").alias("places"))
+    classes = members.groupBy("anchor", "component").agg(_places().alias("places"))
     shapes = classes.groupBy("anchor").agg(
         F.max_by("component", "places").alias("largest"),
         F.ceil(F.max("places") / tile_texts).alias("inner_parts"),
@@ -155,24 +159,10 @@ def _linkable(members: DataFrame, texts: DataFrame, method: OrderMinHash) -> Dat
     A shingle that no other member has costs an edit against every one of them. This keeps the work
     linear where unrelated texts share a bucket because they share a passage.
     """
-
-    def label(portion: pa.Array) -> dict:
-        labelled = [*map(label_occurrences, method.shingles(portion))]
-        bounds = arrays.bounds_of([len(text) for text in labelled])
-        return {"shingles": arrays.list_array(np.concatenate(labelled).view(np.int64), bounds)}
-
     own_texts = texts.join(broadcast_if_small(members.select("node")), "node", "left_semi")
-    hopeless = (
-        with_text_columns(own_texts, label, "shingles array<bigint>")
-        .select("node", F.size("shingles").alias("length"), F.explode("shingles").alias("shingle"))
-        .groupBy("shingle")
-        .agg(F.count("*").alias("owners"), *(F.min(name).alias(name) for name in ("node", "length")))
-        .where("owners = 1")
-        .groupBy("node", "length")
-        .count()
-        .where(F.col("count") > F.col("length") * method.edit_share)
-    )
-    return members.join(broadcast_if_small(materialize(hopeless, "hopeless")), "node", "left_anti")
+    counts = materialize(private_shingle_counts(own_texts, method), "private")
+    too_many = F.col("private") > F.col("shingles") * method.edit_share
+    return members.join(broadcast_if_small(counts), (F.col("node") == F.col("owner")) & too_many, "left_anti")
 
 
 def _verified_links(tiles: DataFrame, texts: DataFrame, method: OrderMinHash) -> DataFrame:
