@@ -24,6 +24,7 @@ from tripyard.llm.order_minhash import OrderMinHash
 from tripyard.llm.private_shingles import private_shingle_counts
 from tripyard.operators.components import connected_components
 from tripyard.operators.frames import broadcast_if_small
+from tripyard.session import split_hot_joins
 from tripyard.storage.scratch import materialize
 
 TILE_TEXTS = 128
@@ -68,6 +69,7 @@ def _join_classes(docs: DataFrame, classes: DataFrame) -> DataFrame:
 
 def _classes(docs: DataFrame, method: OrderMinHash, tile_texts: int) -> DataFrame:
     """For each text with a copy of any kind, its class's first document and size."""
+    split_hot_joins(docs.sparkSession)
     nodes = _sketched_nodes(docs, method)
     members = _neighbourhoods(nodes)
     texts = materialize(texts_by_digest(docs, _digests(nodes, members)), "candidates")
@@ -201,6 +203,7 @@ def _summarised(nodes: DataFrame, components: DataFrame) -> DataFrame:
         F.min(F.struct(F.isnull("doc_id"), "doc_id", "digest")).alias("first"),
         F.sum("copies").alias("size"),
     )
+    summaries = broadcast_if_small(materialize(summaries, "summaries"))
     classes = copied.join(summaries, "component").select(
         F.col("digest").alias("_digest"),
         F.struct("first.doc_id", "first.digest", "size").alias("_class"),
