@@ -13,6 +13,8 @@ from tripyard.llm import queries
 from tripyard.llm.alignment import within_edits
 from tripyard.llm.near_dedup import drop_near_copies, with_copy_classes
 from tripyard.llm.order_minhash import OrderMinHash
+from tripyard.llm.private_shingles import private_shingle_counts
+from tripyard.session import literal_rows
 
 
 def edit_distance(left, right):
@@ -72,6 +74,13 @@ def test_sketches_notice_order_and_repeats():
     assert near > 0.85 and reordered < 0.25 and repeated < 0.1
 
 
+def test_private_shingles_are_those_of_one_text_in_any_partition(spark):
+    rows = [(node, text, 10**6) for node, text in enumerate(["a b c", "b c d e", "c", "e e f"])]
+    texts = literal_rows(spark, rows, "node bigint, text string, shingles bigint").repartition(3)
+    counts = private_shingle_counts(texts, OrderMinHash(shingle_words=1))
+    assert dict(counts.collect()) == {0: 1, 1: 1, 3: 2}
+
+
 @pytest.mark.parametrize("tile_texts", [4, 128])
 def test_classes_match_brute_force_whatever_the_tiles(spark, tile_texts):
     base, passage, chain = (made_up_words(seed, 100) for seed in range(3))

@@ -1,7 +1,7 @@
 """Counting, for each of many texts, the shingles that none of the others has.
 
 Shingles are first compared within each portion of texts, so a frequent one travels once per portion.
-They are then shuffled in packs, one per range of hash values, instead of one row each.
+Both shuffles move packs of keys and values, one for each part, instead of a row for each key.
 """
 
 from collections.abc import Iterator
@@ -12,30 +12,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripyard.llm import arrays
-from tripyard.llm.corpus import portions
+from tripyard.llm.corpus import portions, prepare_workers
 from tripyard.llm.order_minhash import OrderMinHash, label_occurrences
 
-_SHINGLES_PER_RANGE = 1 << 17
+_SHINGLES_PER_PART = 1 << 17
 _SHARED = -1
+_PACKS = "part bigint, keys array<bigint>, values array<bigint>"
 
 
 def private_shingle_counts(texts: DataFrame, method: OrderMinHash) -> DataFrame:
     """Each `owner` of `private` shingles, among rows of `node`, `text` and number of `shingles`."""
-    total = texts.agg(F.sum("shingles")).first()[0] or 0
-    width = np.uint64((2**64 - 1) // (total // _SHINGLES_PER_RANGE + 1))
+    prepare_workers(texts.sparkSession)
+    parts = (texts.agg(F.sum("shingles")).first()[0] or 0) // _SHINGLES_PER_PART + 1
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def claim(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             nodes = batch["node"].to_numpy()
             for portion in portions(batch["text"]):
                 labelled = [*map(label_occurrences, method.shingles(portion))]
                 owners = np.repeat(nodes[: len(portion)], [*map(len, labelled)])
                 nodes = nodes[len(portion) :]
-                yield _by_range(*_sole_owners(np.concatenate(labelled), owners), width)
+                yield _packed(*_sole_owners(np.concatenate(labelled), owners), parts)
 
-    packs = texts.select("node", "text").mapInArrow(pack, "range bigint, shingles array<bigint>, owners array<bigint>")
-    counts = packs.groupBy("range").applyInArrow(_count_range, "owner bigint, count bigint")
-    return counts.groupBy("owner").agg(F.sum("count").alias("private"))
+    def count(packs: pa.Table) -> pa.Table:
+        _, owners = _sole_owners(*_unpacked(packs))
+        return pa.table(_packed(*np.unique(owners[owners != _SHARED], return_counts=True), parts))
+
+    def add_up(packs: pa.Table) -> pa.Table:
+        groups = pa.table(_unpacked(packs), ["owner", "count"]).group_by("owner", use_threads=False)
+        return groups.aggregate([("count", "sum")]).rename_columns({"count_sum": "private"})
+
+    claims = texts.select("node", "text").mapInArrow(claim, _PACKS)
+    counts = claims.groupBy("part").applyInArrow(count, _PACKS)
+    return counts.groupBy("part").applyInArrow(add_up, "owner bigint, private bigint")
 
 
 def _sole_owners(shingles: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -43,14 +52,14 @@ def _sole_owners(shingles: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray,
     return distinct, np.where(counts == 1, owners[places], _SHARED)
 
 
-def _by_range(shingles: np.ndarray, owners: np.ndarray, width: np.uint64) -> pa.RecordBatch:
-    ranges, starts = np.unique(shingles // width, return_index=True)
-    bounds = np.append(starts, len(shingles))
-    columns = (arrays.list_array(values.view(np.int64), bounds) for values in (shingles, owners))
-    return pa.record_batch([ranges.view(np.int64), *columns], ["range", "shingles", "owners"])
+def _packed(keys: np.ndarray, values: np.ndarray, parts: int) -> pa.RecordBatch:
+    part = arrays.scramble(keys.view(np.uint64)) % np.uint64(parts)
+    order = np.argsort(part)
+    numbers, sizes = np.unique(part, return_counts=True)
+    bounds = arrays.bounds_of(sizes)
+    lists = (arrays.list_array(column[order].view(np.int64), bounds) for column in (keys, values))
+    return pa.record_batch([numbers.view(np.int64), *lists], ["part", "keys", "values"])
 
 
-def _count_range(packs: pa.Table) -> pa.Table:
-    columns = (packs[name].combine_chunks().flatten().to_numpy() for name in ("shingles", "owners"))
-    _, owners = _sole_owners(*columns)
-    return pa.table([*np.unique(owners[owners != _SHARED], return_counts=True)], ["owner", "count"])
+def _unpacked(packs: pa.Table) -> list[np.ndarray]:
+    return [packs[name].combine_chunks().flatten().to_numpy() for name in ("keys", "values")]
