@@ -7,7 +7,10 @@ from itertools import combinations
 
 import pytest
 
+from tests.support import rows_of
+from tripyard.operators.graphs import MAX_MATRIX_NODES, page_rank, shortest_paths
 from tripyard.plans.reports import duckdb_sql, estimates, network
+from tripyard.session import literal_rows
 
 
 @pytest.fixture(scope="module")
@@ -105,3 +108,13 @@ def test_no_move_or_merger_improves_the_communities(spark, data_dir, edges, boro
         for other in {*strengths, "alone"} - {home}:
             assert pulls[zone, other] - own[zone] * strengths[other] < staying + 1e-9
     assert network.zone_communities(spark, data_dir).collect() == found
+
+
+def test_joins_and_the_matrix_agree_on_the_graph_of_all_zones(spark, edges, boroughs):
+    nodes = literal_rows(spark, zip(boroughs), "node bigint")
+    links = literal_rows(spark, edges, "source bigint, target bigint, weight bigint, cost bigint")
+    bounds = (0, MAX_MATRIX_NODES)
+    iterated, solved = (dict(page_rank(nodes, links, 0.3, bound).collect()) for bound in bounds)
+    assert iterated == pytest.approx(solved, abs=1e-9)
+    joined, searched = (rows_of(shortest_paths(nodes, links.dropna(), bound)) for bound in bounds)
+    assert joined == searched

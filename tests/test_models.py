@@ -13,7 +13,7 @@ from tripyard.duckdb_sql import MINUTES, TRIPS
 from tripyard.plans.models.anomalies import trip_anomaly_scores
 from tripyard.plans.models.duration import trip_duration_model
 from tripyard.plans.models.forecast import zone_demand_forecast
-from tripyard.plans.models.rhythms import cluster_profiles, zone_demand_clusters
+from tripyard.plans.models.rhythms import cluster_profiles, settle_clusters, zone_demand_clusters
 from tripyard.plans.models.tariff import fare_regression
 from tripyard.plans.models.tipping import generous_tip_classifier
 from tripyard.session import literal_rows
@@ -55,8 +55,13 @@ def test_predicted_durations_beat_the_median(spark, data_dir, trips):
     assert error < 0.75 * (train.minutes.median() - scored.actual_minutes).abs().mean()
 
 
-def test_generous_tippers_get_higher_probabilities(spark, data_dir):
+def test_generous_tippers_get_higher_probabilities(spark, data_dir, trips):
     scored = generous_tip_classifier(spark, data_dir).toPandas()
+    later = trips.query("payment_type == 1 & 0 < fare_amount < inf & 0 <= tip_amount < inf")
+    later = later[later.pickup_datetime >= "2025-10-01"]
+    later = later.assign(generous=5 * (later.tip_amount * 100).round() >= (later.fare_amount * 100).round())
+    columns = ["pickup_datetime", "fare_amount", "generous"]
+    assert sorted(scored[columns].values.tolist()) == sorted(later[columns].values.tolist())
     assert scored.probability.between(0, 1).all()
     generous, others = scored.generous.sum(), (~scored.generous).sum()
     rank_sum = scored.probability.rank()[scored.generous].sum()
@@ -157,3 +162,9 @@ def test_planted_faults_stand_out_and_few_other_trips_do(spark, given_tables, tm
     flagged = scored[scored.vendor_id > 100].set_index("vendor_id").is_anomaly.to_dict()
     assert flagged == {vendor: bool(fault) for vendor, fault in faults.items()}
     assert scored.is_anomaly.mean() < 0.05
+
+
+def test_an_empty_cluster_starts_anew_at_the_farthest_profile(spark):
+    profiles = literal_rows(spark, [([x],) for x in (0.0, 1.0, 5.0, 30.0)], "profile array<double>")
+    settled = settle_clusters(profiles, [[9.0], [500.0], [9.0]], 3)
+    assert [centre for _, centre in rows_of(settled)] == [[0.5], [0.5], [5.0], [30.0]]
