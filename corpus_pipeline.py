@@ -31,7 +31,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until the sources have their weights. Texts without words go."""
+    """Repeat or leave out documents to give the sources their weights. Texts without words go."""
     return mixing.mix_sources(docs, mixing.cyclic_weights(SOURCE_WEIGHT_CYCLE))
 
 

@@ -13,7 +13,23 @@ from tests.llm.support import ODD_TEXTS, documents, prose, with_clashes
 from tripyard.llm import bpe, queries
 from tripyard.session import literal_rows
 
-PARTS = [" ", "\n", "\t", " ", " ", "\x1c", "\x85", "'s", "'", "a", "the", "é", "00", "=", "<|endoftext|>"]
+PARTS = [
+    " ",
+    "\n",
+    "\t",
+    " ",
+    " ",
+    "\x1c",
+    "\x85",
+    "'s",
+    "'",
+    "a",
+    "the",
+    "é",
+    "00",
+    "=",
+    "<|endoftext|>",
+]
 TEXTS = st.lists(st.sampled_from(PARTS) | st.text(max_size=3), max_size=30).map("".join)
 
 
@@ -44,7 +60,9 @@ def test_odd_long_and_repeated_rows_with_clashing_columns(spark, library):
     assert [row.text for row in rows] == texts
     for row in rows:
         assert row.token_ids == library.encode(row.text or "").ids
-        assert (row.n_tokens, row.decoded_text, row.lossless) == (len(row.token_ids), row.text or "", True)
+        assert (row.n_tokens, row.decoded_text, row.lossless) == (
+            len(row.token_ids), row.text or "", True
+        )
 
 
 def test_decoding_ids_that_no_text_gave(spark, library):
@@ -67,4 +85,6 @@ def test_another_kind_of_tokenizer_is_refused(spark):
 def test_the_query_matches_the_tokenizers_library(spark, corpus_dir, corpus_texts, library):
     for row in queries.token_round_trip(spark, corpus_dir).collect():
         ids = np.array(library.encode(text := corpus_texts[row.doc_id]).ids, "<u4")
-        assert row[1:] == (len(ids), *(hashlib.sha256(data).hexdigest() for data in (ids, text.encode())))
+        assert row[1:] == (
+            len(ids), *(hashlib.sha256(data).hexdigest() for data in (ids, text.encode()))
+        )

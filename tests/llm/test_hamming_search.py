@@ -12,7 +12,9 @@ def codes(spark, rows):
     return with_clashes(literal_rows(spark, rows, "id bigint, code binary"), "shard", "rank")
 
 
-@pytest.mark.parametrize(("count", "width", "k"), [(1, 1, 1), (300, 2, 7), (2000, 8, 10), (90, 21, 90)])
+@pytest.mark.parametrize(
+    ("count", "width", "k"), [(1, 1, 1), (300, 2, 7), (2000, 8, 10), (90, 21, 90)]
+)
 def test_the_index_agrees_with_a_linear_scan(count, width, k):
     items = np.random.default_rng(count).integers(0, 256, (count, width), np.uint8)
     asked = np.concatenate([items[:10], ~items[:10]])
@@ -33,12 +35,16 @@ def test_a_search_stops_as_soon_as_its_distance_is_covered(monkeypatch):
 def test_shards_and_blocks_keep_ties_in_order_when_one_code_is_hot(spark):
     draw = np.random.default_rng(1)
     rows = [(n, b"\0\0\0" if n % 3 == 0 else draw.bytes(3)) for n in range(300)]
-    found = nearest_codes(codes(spark, rows[:20]), codes(spark, rows), 5, shard_rows=70, block_rows=6)
+    found = nearest_codes(
+        codes(spark, rows[:20]), codes(spark, rows), 5, shard_rows=70, block_rows=6
+    )
     expected = [
         (query, rank, item, distance)
         for query, asked in rows[:20]
         for rank, (distance, item) in enumerate(
-            sorted(((int.from_bytes(asked) ^ int.from_bytes(c)).bit_count(), n) for n, c in rows)[:5], 1
+            sorted(
+                ((int.from_bytes(asked) ^ int.from_bytes(c)).bit_count(), n) for n, c in rows
+            )[:5], 1
         )
     ]
     assert rows_of(found) == expected

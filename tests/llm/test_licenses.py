@@ -18,7 +18,13 @@ def plain_scan(text):
         if " ".join(words[at : at + len(phrase.split())]) == phrase
     ]
     starts, labels = [at for at, _ in places], sorted({label for _, label in places})
-    return [len(words), len(places), min(starts, default=None), max(starts, default=None), ",".join(labels)]
+    return [
+        len(words),
+        len(places),
+        min(starts, default=None),
+        max(starts, default=None),
+        ",".join(labels),
+    ]
 
 
 def test_every_keyword_can_occur_in_its_pattern():
@@ -52,7 +58,9 @@ def test_priority_settles_overlaps_and_ties_and_keywords_gate_rules(spark):
         Rule("wide", ("x",), "x b c", 0.5),
     ]
     rows = by_id(scan_licenses(documents(spark, ["a b c d e", "x b c", "a b, a b; c-d"]), rules))
-    assert [([(hit.label, hit.start, hit.end) for hit in row.detections], row.score) for row in rows] == [
+    assert [
+        ([(hit.label, hit.start, hit.end) for hit in row.detections], row.score) for row in rows
+    ] == [
         ([("first", 1, 3)], 0.9),
         ([("wide", 0, 3)], 0.5),
         ([("left", 0, 2), ("first", 3, 5)], 0.9),

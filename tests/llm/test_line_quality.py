@@ -17,7 +17,9 @@ def measures(text):
     words, lines = words_of(text), [line for line in (text or "").split("\n") if words_of(line)]
     triples = list(zip(words, words[1:], words[2:]))
     counts = Counter(triples)
-    repeats = {at + step for at, each in enumerate(triples) if counts[each] > 1 for step in range(3)}
+    repeats = {
+        at + step for at, each in enumerate(triples) if counts[each] > 1 for step in range(3)
+    }
     symbols = sum(mark in "#*$%&|<>" for mark in text or "")
     return [len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeats)]
 
@@ -26,7 +28,9 @@ def test_each_rule_removes_its_line_and_the_document_stays(spark):
     texts = [f"{line}\n{prose(1)}\n\n{prose(2)}" for line in BAD_LINES.values()]
     for rule, row in zip(BAD_LINES, by_id(clean_lines(documents(spark, texts))), strict=True):
         assert row.clean_text == f"{prose(1)}\n\n{prose(2)}" and row.kept
-        assert [row[f"{name}_lines"] for name in LINE_RULES] == [name == rule for name in LINE_RULES]
+        assert [row[f"{name}_lines"] for name in LINE_RULES] == [
+            name == rule for name in LINE_RULES
+        ]
 
 
 def test_a_document_goes_once_it_loses_more_than_its_share(spark):

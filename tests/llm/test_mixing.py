@@ -44,7 +44,9 @@ def test_a_hot_source_meets_its_target_and_reruns_agree(spark):
     draw = random.Random(0)
     sources = draw.choices(["hot", "B", "a", "￮", "😀", None], [9, 4, 3, 2, 1, 5], k=4000)
     rows = [(n, source, "w " * draw.randrange(60)) for n, source in enumerate(sources)]
-    docs, weights = literal_rows(spark, [*rows, (-1, "empty", None)], SCHEMA), cyclic_weights([5, 2, 1])
+    docs, weights = literal_rows(
+        spark, [*rows, (-1, "empty", None)], SCHEMA
+    ), cyclic_weights([5, 2, 1])
     plan = plan_mix(docs, weights)
     assert_meets_targets(plan.collect())
     assert rows_of(plan_mix(docs.repartition(5), weights)) == rows_of(plan)
@@ -61,7 +63,9 @@ def test_chances_follow_importance(spark):
 def test_the_mix_repeats_odd_long_and_repeated_rows_unchanged(spark):
     taken = [(1, None, "a b"), (1, None, "a b"), (None, None, "c"), (2, "x", "w " * 100_000)]
     left_out = [(3, "x", None), (4, "x", ""), (5, "unweighted", "w " * 100_000)]
-    docs = with_clashes(literal_rows(spark, taken + left_out, SCHEMA), "size", "copies", "_row", "_quota")
+    docs = with_clashes(
+        literal_rows(spark, taken + left_out, SCHEMA), "size", "copies", "_row", "_quota"
+    )
     mix = mix_sources(docs, named_weights({None: 1.0, "x": 1.0}))
     assert mix.columns == docs.columns
     assert Counter(tuple(row) for row in mix.collect()) == Counter(

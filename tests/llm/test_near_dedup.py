@@ -101,7 +101,9 @@ def test_one_row_of_each_class_stays_among_odd_long_and_repeated_rows(spark):
         *[(7, " ".join(long)), (8, " ".join(edited(long, 20, 1))), (9, " ".join(long[:100_000]))],
     ]
     ids, texts = zip(*rows, strict=True)
-    docs = with_clashes(documents(spark, texts, ids), "_class", "_digest", "row", "node", "class_id")
+    docs = with_clashes(
+        documents(spark, texts, ids), "_class", "_digest", "row", "node", "class_id"
+    )
     kept = drop_near_copies(docs)
     assert kept.columns == docs.columns
     found = [(row.doc_id, row.text) for row in kept.collect()]

@@ -21,7 +21,9 @@ def plain_scan(text):
         return [int(mark) for mark in value if mark.isdigit()]
 
     def is_card(value):
-        terms = [n if at % 2 == 0 else 2 * n - 9 * (n > 4) for at, n in enumerate(digits(value)[::-1])]
+        terms = [
+            n if at % 2 == 0 else 2 * n - 9 * (n > 4) for at, n in enumerate(digits(value)[::-1])
+        ]
         return 13 <= len(terms) <= 19 and sum(terms) % 10 == 0
 
     formats = [
@@ -38,7 +40,9 @@ def plain_scan(text):
     ]
 
 
-PARTS = ["a", "@", "b.c", ".", "1", "025", "256", "1.2", " ", "-", "+", "é", "(", "4111111111111111"]
+PARTS = [
+    "a", "@", "b.c", ".", "1", "025", "256", "1.2", " ", "-", "+", "é", "(", "4111111111111111"
+]
 
 
 @given(st.lists(st.sampled_from(PARTS), max_size=40).map("".join))
@@ -101,6 +105,8 @@ def test_the_query_keeps_all_strict_spans_and_leaves_prose_alone(spark, corpus_d
         strict = plain_scan(text := corpus_texts[row.doc_id])
         written = [":".join(map(str, span)) for span in strict]
         assert row.base_sha256 == hashlib.sha256(",".join(written).encode()).hexdigest()
-        assert all(row[f"n_{kind}"] == [span[0] for span in strict].count(kind) for kind in CERTAIN_KINDS)
+        assert all(
+            row[f"n_{kind}"] == [span[0] for span in strict].count(kind) for kind in CERTAIN_KINDS
+        )
         assert set(written) <= set(row.spans.split(","))
         assert not row.spans or re.search("[0-9]|AKIA", text)

@@ -28,7 +28,9 @@ def write_corpus(spark, folder, texts):
     docs = [(n, text, None, None if n == 125 else "web", len(text or "")) for n, text in texts]
     labels = [(n, 1, int(n in TOXIC)) for n, _ in texts[:120]]
     for name, rows in (("documents", docs), ("labels", labels)):
-        literal_rows(spark, rows, SCHEMAS[name]).coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+        literal_rows(spark, rows, SCHEMAS[name]).coalesce(1).write.parquet(
+            f"{folder}/{name}.parquet"
+        )
     return str(folder)
 
 
@@ -64,7 +66,9 @@ def test_only_personal_data_changes(outputs):
 
 
 def test_the_mix_is_what_gets_encoded(outputs):
-    assert set(outputs["mixing"]) <= set(outputs["pii"]) and max(ids(outputs["mixing"]).values()) == 2
+    assert set(outputs["mixing"]) <= set(outputs["pii"]) and max(
+        ids(outputs["mixing"]).values()
+    ) == 2
     decode = Tokenizer.from_file(default_tokenizer_path()).decode
     decoded = Counter((row.doc_id, decode(row.token_ids), row.lossless) for row in outputs["bpe"])
     assert decoded == Counter((row.doc_id, row.text, True) for row in outputs["mixing"])

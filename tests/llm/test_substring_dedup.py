@@ -40,7 +40,9 @@ def test_matching_statistics_agree_with_a_search(reference, streamed):
         assert end == NO_MATCH or reference[end - 2 : end + 1] == run
 
 
-@pytest.mark.parametrize(("window", "shard_words", "broadcast_rows"), [(9, 16, 0), (7, 1000, 10**6)])
+@pytest.mark.parametrize(
+    ("window", "shard_words", "broadcast_rows"), [(9, 16, 0), (7, 1000, 10**6)]
+)
 def test_chance_repeats_match_brute_force(spark, monkeypatch, window, shard_words, broadcast_rows):
     for module in (frames, substring_dedup):
         monkeypatch.setattr(module, "MAX_BROADCAST_ROWS", broadcast_rows)
@@ -55,7 +57,9 @@ def test_a_hot_passage_among_odd_long_and_repeated_rows(spark):
     lists = [[f"before{n}", *(hot if n % 2 else short), f"after{n % 6}"] for n in range(60)]
     lists += [own + ["between"] + own, made_up_words(4, 40_000) + hot, *[made_up_words(5, 40)] * 2]
     texts = [*ODD_TEXTS, *map(" ".join, lists), "\t\n".join(hot), " ".join(hot).upper()]
-    docs = with_clashes(documents(spark, texts, [None] * len(texts)), "removed_spans", "n_words", "start")
+    docs = with_clashes(
+        documents(spark, texts, [None] * len(texts)), "removed_spans", "n_words", "start"
+    )
     assert_matches_brute_force(remove_repeated_spans(docs, shard_words=200), texts, 35)
 
 

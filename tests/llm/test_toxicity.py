@@ -34,7 +34,9 @@ def model(spark):
 
 def test_gradients_match_finite_differences():
     draw = np.random.default_rng(0)
-    weights = {name: draw.normal(0, 0.5, w.shape) for name, w in initial_weights(3, 2, draw).items()}
+    weights = {
+        name: draw.normal(0, 0.5, w.shape) for name, w in initial_weights(3, 2, draw).items()
+    }
     inputs, mask = draw.normal(size=(5, 3, 4)), np.arange(5)[:, None] < [5, 3, 1, 4]
     slopes = draw.normal(size=4)
     d_weights, d_inputs = ForwardPass(weights, inputs, mask, training=True).gradients(slopes)

@@ -25,7 +25,12 @@ class BoostedTrees:
 
     @classmethod
     def fit(
-        cls, rows: np.ndarray, labels: np.ndarray, trees: int = 60, depth: int = 5, rate: float = 0.3
+        cls,
+        rows: np.ndarray,
+        labels: np.ndarray,
+        trees: int = 60,
+        depth: int = 5,
+        rate: float = 0.3,
     ) -> "BoostedTrees":
         """Minimise the logistic loss on a matrix of features and labels of 0 or 1."""
         edges = np.stack([_bin_edges(column) for column in rows.T])
@@ -42,7 +47,9 @@ class BoostedTrees:
                 model.features[tree, width : 2 * width] = features
                 model.cuts[tree, width : 2 * width] = edges[features, cuts]
                 nodes = 2 * nodes + (bins[np.arange(len(rows)), features[nodes]] > cuts[nodes])
-            slope, curvature = (np.bincount(nodes, sums, 1 << depth) for sums in (slopes, curvatures))
+            slope, curvature = (
+                np.bincount(nodes, sums, 1 << depth) for sums in (slopes, curvatures)
+            )
             model.leaves[tree] = rate * slope / (curvature + _RIDGE)
             margins += model.leaves[tree, nodes]
         return model

@@ -50,8 +50,9 @@ def with_token_ids(
     Nothing is added, padded or cut off, and the string of a special token becomes its id. With
     `verify`, the ids are also decoded, and `lossless` tells whether that gave the text back.
 
-    A null or empty text has no tokens, and repeated rows get equal ones. Other columns pass through,
-    unless a new one has their name. The vocabulary is broadcast, so only this process needs the file.
+    A null or empty text has no tokens, and repeated rows get equal ones. Other columns pass
+    through, unless a new one has their name. The vocabulary is broadcast, so only this process
+    needs the file.
     """
     tokenizer = _read_tokenizer(tokenizer_path)
     context = docs.sparkSession.sparkContext
@@ -102,7 +103,7 @@ def _byte_spelling() -> dict[int, int]:
 
 
 def _pieces(text: str) -> list[str]:
-    """Cut a text before merging. For the newest letters, the tokenizer's own Unicode tables decide."""
+    """Cut a text before merging. For the newest letters, the tokenizer's Unicode tables decide."""
     if text.isascii() or text.lstrip().isprintable():
         return PIECE.findall(text)
     cut = ByteLevel(add_prefix_space=False).pre_tokenize_str(text)
@@ -185,7 +186,8 @@ class BacktrackingEncoder:
 
         added = sorted(tokenizer["added_tokens"], key=lambda token: -len(token["content"]))
         self._special = {token["content"]: rank for rank, token in enumerate(added, len(tokens))}
-        self._at_special = regex.compile(f"({'|'.join(map(regex.escape, self._special)) or '(?!)'})")
+        any_special = "|".join(map(regex.escape, self._special)) or "(?!)"
+        self._at_special = regex.compile(f"({any_special})")
         if any(regex.search(r"\s", content) for content in self._special):
             raise ValueError("special tokens with white space are not supported")
         self._ids = np.array([*map(ids.get, tokens), *(token["id"] for token in added)], np.int32)
@@ -202,11 +204,12 @@ class BacktrackingEncoder:
     def encode(self, texts: pa.Array) -> pa.Array:
         """The list of ids of each text."""
         data, bounds = arrays.text_bytes(texts)
-        cuts = self._safe_cuts(data, bounds)
-        words = arrays.string_array(data, cuts).cast(pa.large_binary()).dictionary_encode()
+        cuts, kind = self._safe_cuts(data, bounds), pa.large_binary()
+        words = arrays.string_array(data, cuts).cast(kind).dictionary_encode()
         known = self._encoded_words.get
-        encoded = [known(word) or self._encode_word(word) for word in words.dictionary.to_numpy(False)]
-        packed, offsets = arrays.text_bytes(pa.array(encoded, pa.large_binary()).take(words.indices))
+        distinct = words.dictionary.to_numpy(zero_copy_only=False)
+        encoded = pa.array([known(word) or self._encode_word(word) for word in distinct], kind)
+        packed, offsets = arrays.text_bytes(encoded.take(words.indices))
         text_bounds = offsets[np.searchsorted(cuts, bounds)] // self._ids.itemsize
         return arrays.list_array(self._ids.take(packed.view(np.int32)), text_bounds)
 

@@ -51,7 +51,7 @@ def text_digest() -> Column:
 
 
 def texts_by_digest(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Add `text` to narrow rows with a distinct `digest` each. Copies collapse before the shuffle."""
+    """Add `text` to narrow rows with a distinct `digest`. Copies collapse before the shuffle."""
     keyed = docs.select(text_digest().alias("digest"), whole_text().alias("text"))
     found = keyed.join(broadcast_if_small(materialize(wanted, "wanted")), "digest")
     return found.dropDuplicates(["digest"])

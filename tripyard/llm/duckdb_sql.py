@@ -1,8 +1,9 @@
-"""Brute-force statements in DuckDB's SQL, for the corpus queries whose whole result SQL can state."""
+"""Brute-force statements in DuckDB's SQL, for the corpus queries that SQL can state."""
 
 NEAREST_SIGN_CODES = """
 WITH coded AS (
-    SELECT vec_id, array_to_string(list_transform(embedding, lambda x: (x > 0)::INT), '')::BIT AS code
+    SELECT vec_id,
+           array_to_string(list_transform(embedding, lambda x: (x > 0)::INT), '')::BIT AS code
     FROM embeddings WHERE len(embedding) > 0
 )
 SELECT query.vec_id AS query_id,
@@ -18,7 +19,8 @@ QUALIFY rank <= 10
 
 WORDS_IN_REPEATED_WINDOWS = r"""
 WITH texts AS (
-    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
+    FROM documents
 ), words AS (
     SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts
 ), windows AS (
@@ -28,11 +30,13 @@ WITH texts AS (
 ), counted AS (
     SELECT *, count(run) OVER (PARTITION BY run) > 1 AS repeats FROM windows
 ), judged AS (
-    SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 34 PRECEDING) AS removed
+    SELECT *,
+           bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 34 PRECEDING) AS removed
     FROM counted
 )
 SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
-       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), ''))
+           AS kept_sha256
 FROM texts LEFT JOIN judged USING (doc_id)
 GROUP BY doc_id
 """

@@ -1,7 +1,8 @@
 """A bidirectional GRU with attention pooling that scores windows of vectors, in NumPy.
 
-The cell is that of Cho et al. (2014) and the pooling follows Yang et al. (2016). Arrays are laid out
-as [step, direction, feature, window], so each operation runs over many windows and both directions.
+The cell is that of Cho et al. (2014) and the pooling follows Yang et al. (2016). Arrays are laid
+out as [step, direction, feature, window], so each operation runs over many windows and both
+directions.
 """
 
 from dataclasses import dataclass, field
@@ -31,7 +32,9 @@ def initial_weights(inputs: int, hidden: int, draw: np.random.Generator) -> Weig
 class ForwardPass:
     """The `logits` of windows given as inputs [step, feature, window] and a mask [step, window]."""
 
-    def __init__(self, weights: Weights, inputs: np.ndarray, mask: np.ndarray, training: bool = False):
+    def __init__(
+        self, weights: Weights, inputs: np.ndarray, mask: np.ndarray, training: bool = False
+    ):
         self._weights = weights
         self._inputs = _both_ways(inputs)
         self._mask = _both_ways(mask[:, None].astype(inputs.dtype))

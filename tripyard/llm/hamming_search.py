@@ -1,15 +1,15 @@
 """Exact nearest neighbours among binary codes by incremental multi-index hashing.
 
-A code is cut into m segments, each with a hash table. Step t probes table t mod m at radius t div m,
-and after it every code within distance t has been seen, by the pigeonhole principle. A query stops
-once its kth verified distance is at most t (Norouzi, Punjani and Fleet, 2014).
+A code is cut into m segments, each with a hash table. Step t probes table t % m at the radius
+t // m, and after it every code within distance t has been seen, by the pigeonhole principle. A
+query stops once its kth verified distance is at most t (Norouzi, Punjani and Fleet, 2014).
 
 The codes are dealt into shards and the queries into blocks, both of bounded size and by id, so a
-frequent code weighs on no task. A task searches one shard for one block, and Spark merges the lists.
+frequent code weighs on no task. A task searches one shard for one block, and Spark merges the
+lists.
 """
 
 from collections.abc import Iterator
-from functools import partial
 from itertools import count
 from math import ceil
 
@@ -67,14 +67,13 @@ def nearest_codes(
         copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))))
         return copied.groupBy("shard", "block")
 
-    search = partial(_search_shard, k=k, code_bytes=max(query_bytes, item_bytes, 1))
+    def search(block: pa.Table, shard: pa.Table) -> pa.Table:
+        return _search_shard(block, shard, k, max(query_bytes, item_bytes, 1))
+
     hits = (
         dealt(queries, "block", blocks, "shard", shards)
         .cogroup(dealt(items, "shard", shards, "block", blocks))
-        .applyInArrow(
-            lambda block, shard: search(block, shard),
-            "query_id bigint, neighbor_id bigint, distance bigint",
-        )
+        .applyInArrow(search, "query_id bigint, neighbor_id bigint, distance bigint")
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "neighbor_id"))
     ranked = hits.select("query_id", rank.alias("rank"), "neighbor_id", "distance")

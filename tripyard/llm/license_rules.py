@@ -32,17 +32,33 @@ _NC, _SA, _ND = "non ?commercial", "share ?alike", "no ?deriv(?:s|atives|ative w
 _TEXTS = [
     ("mit", "hereby", "permission is hereby granted free of charge to any person obtaining a copy"),
     ("mit", "portions", "shall be included in all copies or substantial portions of the software"),
-    ("boost", "hereby", "permission is hereby granted free of charge to any person or organization"),
+    (
+        "boost",
+        "hereby",
+        "permission is hereby granted free of charge to any person or organization",
+    ),
     ("ofl", "font", "permission is hereby granted free of charge(?: \\S+){6} of the font software"),
-    ("unicode", "unicode", "permission is hereby granted free of charge(?: \\S+){6} of the unicode"),
+    (
+        "unicode",
+        "unicode",
+        "permission is hereby granted free of charge(?: \\S+){6} of the unicode",
+    ),
     ("ncsa", "deal", "to deal with the software without restriction"),
     ("x11", "consortium", "the name of the x consortium shall not be used in advertising"),
     ("bsd", "redistribution", "redistribution and use in source and binary forms"),
     ("bsd", "redistributions", "redistributions of source code must retain the above copyright"),
     ("bsd", "redistributions", "redistributions in binary form must reproduce the above copyright"),
-    ("bsd-3-clause", "endorse", "be used to endorse or promote products derived from this software"),
+    (
+        "bsd-3-clause",
+        "endorse",
+        "be used to endorse or promote products derived from this software",
+    ),
     ("bsd-4-clause", "advertising", "all advertising materials mentioning features or use of this"),
-    ("bsd-3-clause-clear", "patent", "no express or implied licenses to any party\\S?(?: ?s) patent"),
+    (
+        "bsd-3-clause-clear",
+        "patent",
+        "no express or implied licenses to any party\\S?(?: ?s) patent",
+    ),
     ("isc", "distribute", "distribute this software for any purpose with or without fee"),
     ("postgresql", "fee", "for any purpose without fee and without a written agreement"),
     ("hpnd", "fee", "and its documentation for any purpose and without fee is hereby granted"),
@@ -51,14 +67,26 @@ _TEXTS = [
     ("apache-2.0", "reproduction", "terms and conditions for use reproduction and distribution"),
     ("apache-2.0", "compliance", "you may not use this file except in compliance with the license"),
     ("apache-1.1", "apache", "includes software developed by the apache software foundation"),
-    ("gpl-2.0", "licenses", "the licenses for most software are designed to take away your freedom"),
+    (
+        "gpl-2.0",
+        "licenses",
+        "the licenses for most software are designed to take away your freedom",
+    ),
     ("gpl-3.0", "copyleft", f"the gnu general {_PUBLIC} is a free copyleft license"),
     ("agpl-3.0", "affero", f"the {_AGPL} is a free copyleft license"),
     ("agpl-3.0", "interaction", f"remote network interaction use with the {_GPL}"),
     ("lgpl-2.1", "lesser", "this is the first released version of the lesser gpl"),
-    ("lgpl-3.0", "lesser", f"this version of the gnu lesser general {_PUBLIC} incorporates the terms"),
+    (
+        "lgpl-3.0",
+        "lesser",
+        f"this version of the gnu lesser general {_PUBLIC} incorporates the terms",
+    ),
     ("gfdl", "textbook", "the purpose of this license is to make a manual textbook or other"),
-    ("mpl-2.0", "incompatible", "this source code form is \\S?incompatible with secondary licenses\\S?"),
+    (
+        "mpl-2.0",
+        "incompatible",
+        "this source code form is \\S?incompatible with secondary licenses\\S?",
+    ),
     ("epl", "eclipse", f"program is provided under the terms of this eclipse {_PUBLIC}"),
     ("unlicense", "unencumbered", "free and unencumbered software released into the public domain"),
     ("cc0", "affirmer", "affirmer hereby overtly fully permanently irrevocably"),
@@ -67,7 +95,11 @@ _TEXTS = [
     ("openssl", "openssl", "includes software developed by the openssl project"),
     ("artistic", "semblance", "maintains some semblance of artistic control"),
     ("blessing", "blessing", "in place of a legal notice here is a blessing"),
-    ("fsfap", "royalty", "are permitted in any medium without royalty provided the copyright notice"),
+    (
+        "fsfap",
+        "royalty",
+        "are permitted in any medium without royalty provided the copyright notice",
+    ),
     ("ms-pl", "governs", "this license governs use of the accompanying software"),
 ]
 
@@ -83,7 +115,11 @@ _NOTICES = [
     ("gfdl", "invariant", "with no invariant sections no front cover texts"),
     ("apache-2.0", "apache", f"licensed under the apache license {_V}2(?: 0)?"),
     ("apache-2.0", "asf", "licensed to the apache software foundation asf"),
-    ("mit", "mit", f"(?:released|licen[sc]ed|distributed|available) under (?:the |an )?mit(?: {_LICENSE})?"),
+    (
+        "mit",
+        "mit",
+        f"(?:released|licen[sc]ed|distributed|available) under (?:the |an )?mit(?: {_LICENSE})?",
+    ),
     ("mit", "mit", f"governed by (?:an?|the) mit(?: style)? {_LICENSE}"),
     ("bsd", "bsd", f"governed by (?:a|the) bsd(?: style)? {_LICENSE}"),
     ("mpl-2.0", "mpl", "if a copy of the mpl was not distributed with this file"),
@@ -271,12 +307,20 @@ _STATEMENTS = [
     ("all-rights-reserved", "riservati", "tutti i diritti (?:sono )?riservati"),
     ("all-rights-reserved", "voorbehouden", "alle rechten voorbehouden"),
     ("proprietary", "proprietary", "proprietary and confidential|confidential and proprietary"),
-    ("proprietary", "prohibited", "unauthori[sz]ed (?:copying|reproduction)(?: \\S+){1,10} prohibited"),
+    (
+        "proprietary",
+        "prohibited",
+        "unauthori[sz]ed (?:copying|reproduction)(?: \\S+){1,10} prohibited",
+    ),
     ("proprietary", "reproduced", "no part of this \\S+ may be reproduced"),
     ("proprietary", "agreement", f"end user {_LICENSE} agreement"),
     ("non-commercial", "commercial noncommercial", f"for {_NC} (?:use|purposes) only"),
     ("research-only", "research", "for (?:academic )?research (?:use|purposes) only"),
-    ("no-ai-training", "train training", "not be used (?:to train|for training) (?:ai|machine learning)"),
+    (
+        "no-ai-training",
+        "train training",
+        "not be used (?:to train|for training) (?:ai|machine learning)",
+    ),
     ("creative-commons", "commons", f"creative commons {_LICENSE}"),
     ("creative-commons", "reserved", "some rights reserved"),
     ("public-domain", "domain", "(?:is|are) in the public domain"),

@@ -1,8 +1,9 @@
 """License scans by ordered signature rules, in Spark SQL alone.
 
 A text's words are intersected with the keywords of all rules, and only the rules that this leaves
-are run. Their matches are swept in text order: one that lies inside another is suppressed, and of two
-that overlap otherwise, the earlier rule wins. All of it happens within the row, in a single scan.
+are run. Their matches are swept in text order: one that lies inside another is suppressed, and of
+two that overlap otherwise, the earlier rule wins. All of it happens within the row, in a single
+scan.
 """
 
 import json
@@ -18,7 +19,10 @@ from tripyard.llm.license_rules import RULES, Rule
 BASE_PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_RULE_TYPE = "struct<priority int, label string, keywords array<string>, pattern string, confidence double>"
+_RULE_TYPE = (
+    "struct<priority int, label string, keywords array<string>, pattern string, confidence double>"
+)
+# Hits sort by their fields. `back` is the last word negated, so the longer of two comes first.
 _HIT_TYPE = "struct<start int, back int, priority int, end int, label string, confidence double>"
 
 
@@ -27,10 +31,11 @@ def scan_licenses(
 ) -> DataFrame:
     """Add what the rules and some plain phrases find in each whole `text`.
 
-    `detections` has the first match of each label that survives, with `start` and `end` in words from
-    0, end excluded. `score` is the highest confidence of all survivors, or 0. The phrases are never
-    suppressed: `n_base` counts their places, `first_word` and `last_word` are the extreme starts or
-    null, and `base_labels` lists their labels. `labels` lists both kinds, and `n_words` counts words.
+    `detections` has the first match of each label that survives, with `start` and `end` in words
+    from 0, end excluded. `score` is the highest confidence of all survivors, or 0. The phrases are
+    never suppressed: `n_base` counts their places, `first_word` and `last_word` are the extreme
+    starts or null, and `base_labels` lists their labels. `labels` lists both kinds, and `n_words`
+    counts words.
 
     Of matches with the same span, the earlier rule wins. A null text counts as empty, and repeated
     rows get equal results. Other columns pass through, unless a new one has their name.
@@ -69,7 +74,8 @@ def _hits(rules: Sequence[Rule], words: Column, present: Column) -> Column:
         _constant(table, f"array<{_RULE_TYPE}>"),
         lambda rule: F.arrays_overlap(rule["keywords"], present),
     )
-    hits = let(F.array_join(words, " "), lambda text: F.transform(gated, lambda rule: _matches(rule, text)))
+    joined = F.array_join(words, " ")
+    hits = let(joined, lambda text: F.transform(gated, lambda rule: _matches(rule, text)))
     none = _constant([], f"array<{_HIT_TYPE}>")
     return F.when(F.size(present) > 0, F.sort_array(F.flatten(hits))).otherwise(none)
 
@@ -78,7 +84,8 @@ def _matches(rule: Column, text: Column) -> Column:
     """Bracket every match, and read off which words got a bracket. Words hold no punctuation."""
 
     def places(marked: Column, bracket: str) -> Column:
-        return F.array_compact(F.transform(marked, lambda word, at: F.when(word.contains(bracket), at)))
+        found = F.transform(marked, lambda word, at: F.when(word.contains(bracket), at))
+        return F.array_compact(found)
 
     def hit(first: Column, last: Column) -> Column:
         fields = first, -last, rule["priority"], last + 1, rule["label"], rule["confidence"]

@@ -30,7 +30,8 @@ MENU_ENTRY = (
 )
 BOILERPLATE = (
     r"(?i)all rights reserved|privacy policy|terms of (use|service)|cookie (policy|settings)"
-    r"|uses? (of )?cookies|accept (all )?cookies|enable javascript|javascript is (disabled|required)"
+    r"|uses? (of )?cookies|accept (all )?cookies|enable javascript"
+    r"|javascript is (disabled|required)"
     r"|lorem ipsum|subscribe to our|follow us on|click here|powered by|add to (cart|basket)"
     r"|^\W*\d+ (likes|shares|comments|views)\W*$"
 )

@@ -56,8 +56,8 @@ def plan_mix(
 
     The null source is a source like any other. A null or empty text has size 0 and no copies. The
     draw depends only on `seed`, `doc_id` and the size, so reruns agree, and rows that tie in them
-    (repeated rows, null ids) count as one document. Other columns pass through, unless a new one has
-    their name.
+    (repeated rows, null ids) count as one document. Other columns pass through, unless a new one
+    has their name.
     """
     size = word_count() if size is None else F.coalesce(size.cast("bigint"), F.lit(0))
     sized = docs.withColumn("size", size)
@@ -148,7 +148,9 @@ def _cutoffs(sizes: DataFrame, quotas: DataFrame, rank: Callable[[Column], Colum
     ranked = (
         _join_by_source(sizes, quotas)
         .where("size > 0 AND _quota.sample_size > 0")
-        .groupBy("_source", "_quota.sample_size", "_quota.bins", rank(F.col("_quota")).alias("rank"))
+        .groupBy(
+            "_source", "_quota.sample_size", "_quota.bins", rank(F.col("_quota")).alias("rank")
+        )
         .agg(F.sum("size").alias("size"))
     )
     running = with_running_sum(

@@ -38,9 +38,9 @@ def with_copy_classes(
     """Add `class_id` and `class_size`: the lowest `doc_id` and the rows of each class of copies.
 
     A class is a connected set of exact and near copies. Null, empty and blank texts are all copies
-    of each other, and texts of any length are compared whole. Repeated rows are copies too, and each
-    is returned. A null id names a class only if it has no other. Other columns pass through, unless
-    a new one has their name. `tile_texts` bounds a task's work and drops no candidate.
+    of each other, and texts of any length are compared whole. Repeated rows are copies too, and
+    each is returned. A null id names a class only if it has no other. Other columns pass through,
+    unless a new one has their name. `tile_texts` bounds a task's work and drops no candidate.
     """
     found = F.col("_class")
     return (
@@ -151,7 +151,9 @@ def _remaining_tiles(members: DataFrame, tile_texts: int) -> DataFrame:
         .withColumn("part", part)
         .withColumn("other", F.explode(F.sequence(F.lit(0), parts_to_meet - 1)))
         .where("part != other")
-        .withColumn("tile", F.xxhash64("anchor", F.least("part", "other"), F.greatest("part", "other")))
+        .withColumn(
+            "tile", F.xxhash64("anchor", F.least("part", "other"), F.greatest("part", "other"))
+        )
     )
 
 
@@ -164,7 +166,9 @@ def _linkable(members: DataFrame, texts: DataFrame, method: OrderMinHash) -> Dat
     own_texts = texts.join(broadcast_if_small(members.select("node")), "node", "left_semi")
     counts = materialize(private_shingle_counts(own_texts, method), "private")
     too_many = F.col("private") > F.col("shingles") * method.edit_share
-    return members.join(broadcast_if_small(counts), (F.col("node") == F.col("owner")) & too_many, "left_anti")
+    return members.join(
+        broadcast_if_small(counts), (F.col("node") == F.col("owner")) & too_many, "left_anti"
+    )
 
 
 def _verified_links(tiles: DataFrame, texts: DataFrame, method: OrderMinHash) -> DataFrame:
@@ -173,7 +177,9 @@ def _verified_links(tiles: DataFrame, texts: DataFrame, method: OrderMinHash) ->
     def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, np.ndarray]]:
         for batch in batches:
             shingles = (one for part in portions(batch["text"]) for one in method.shingles(part))
-            yield from zip(batch["tile"].tolist(), batch["component"].tolist(), shingles, strict=True)
+            yield from zip(
+                batch["tile"].tolist(), batch["component"].tolist(), shingles, strict=True
+            )
 
     def merges(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int]]:
         for _, tile in groupby(shingled(batches), itemgetter(0)):

@@ -26,9 +26,10 @@ _TAKEN = np.iinfo(np.uint32).max
 class OrderMinHash:
     """What makes two texts near copies, and how they are sketched.
 
-    Similarity is one less the edit distance of the two sequences of shingles over the longer length.
-    A-Z count as a-z, and a text shorter than a shingle is one shingle. With the defaults, a long
-    pair at the threshold shares no sketch about once in 5,000 times, and one at 0.9 all but never.
+    Similarity is one less the edit distance of the two sequences of shingles over the longer
+    length. A-Z count as a-z, and a text shorter than a shingle is one shingle. With the defaults, a
+    long pair at the threshold shares no sketch about once in 5,000 times, and one at 0.9 all but
+    never.
     """
 
     shingle_words: int = 5
@@ -70,7 +71,8 @@ class OrderMinHash:
         for place in range(self.sampled):
             keys = arrays.scramble(keys ^ samples[:, :, place])
         bounds = np.arange(len(texts) + 1) * self.sketches
-        return {"shingles": lengths, "buckets": arrays.list_array(keys.view(np.int64).ravel(), bounds)}
+        buckets = arrays.list_array(keys.view(np.int64).ravel(), bounds)
+        return {"shingles": lengths, "buckets": buckets}
 
     def link(self, texts: Sequence[np.ndarray], classes: np.ndarray) -> Iterator[tuple[int, int]]:
         """Merge the classes of some shingled texts wherever two are near copies; yield the merges.
@@ -107,7 +109,8 @@ def label_occurrences(shingles: np.ndarray) -> np.ndarray:
     if (ordered[1:] != ordered[:-1]).all():
         return shingles
     earlier = np.empty(len(shingles), np.uint64)
-    earlier[np.argsort(shingles, stable=True)] = np.arange(len(ordered)) - ordered.searchsorted(ordered)
+    order = np.argsort(shingles, stable=True)
+    earlier[order] = np.arange(len(ordered)) - ordered.searchsorted(ordered)
     return np.where(earlier > 0, arrays.scramble(shingles + earlier), shingles)
 
 

@@ -36,7 +36,9 @@ class SpanModel:
     thresholds: dict[str, float]
 
     @classmethod
-    def fit(cls, examples: Iterable[tuple[str, Sequence[Span]]], miss_cost: float = 2.0) -> "SpanModel":
+    def fit(
+        cls, examples: Iterable[tuple[str, Sequence[Span]]], miss_cost: float = 2.0
+    ) -> "SpanModel":
         """Learn from a sample of texts with their true spans. Every third text calibrates.
 
         A candidate is right if it is a true span, and wrong if it touches none of its own kind.
@@ -123,7 +125,9 @@ def _scan_portion(texts: pa.Array, model: SpanModel) -> dict:
     spans, redacted = [[]] * len(texts), [None] * len(texts)
     for row, (text, candidates) in zip(suspects.tolist(), proposals, strict=True):
         scored = {span: next(chances) for span in candidates}
-        likely = {span: chance for span, chance in scored.items() if chance >= model.thresholds[span.kind]}
+        likely = {
+            span: chance for span, chance in scored.items() if chance >= model.thresholds[span.kind]
+        }
         if selected := _selected(text, likely):
             spans[row], redacted[row] = selected, _redacted(text, selected)
     return {"pii_spans": spans, "redacted_text": redacted}

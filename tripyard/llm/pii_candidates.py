@@ -1,7 +1,8 @@
 """Spans that are or may be personal data, and the features by which the doubtful ones are judged.
 
-Strict formats with a checksum or range are certain. The generators aim at recall alone: they propose
-anything of roughly the right shape, overlapping each other freely. All patterns take linear time.
+Strict formats with a checksum or range are certain. The generators aim at recall alone: they
+propose anything of roughly the right shape, overlapping each other freely. All patterns take linear
+time.
 """
 
 import math
@@ -50,14 +51,19 @@ GENERATORS = tuple(
         (
             "email",
             r"@|[\[(](?i:at|dot)[\])]| dot ",
-            rf"(?<![\w.%+-])[\w.%+-]{{1,64}}+(?:{_AT})[\w-]{{1,63}}(?:(?:{_DOT})[\w-]{{1,63}}){{1,8}}",
+            rf"(?<![\w.%+-])[\w.%+-]{{1,64}}+(?:{_AT})"
+            rf"[\w-]{{1,63}}(?:(?:{_DOT})[\w-]{{1,63}}){{1,8}}",
         ),
         ("ip", r"\d\.\d+\.\d", r"(?<![0-9])(?=([0-9]{1,3}(?:\.[0-9]{1,3}){3})(?![0-9]))"),
         ("ip", r":[0-9A-Fa-f]{0,4}:", r"(?<![\w:])[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{0,4}){2,7}\b"),
         ("card", r"\d([ .-]?\d){11}", r"[0-9](?<![0-9]{2})(?:[ .-]?[0-9]){11,18}(?![0-9])"),
         ("card", r"\d{13}", r"[0-9](?<![0-9]{2})[0-9]{12,18}(?![0-9])"),
         ("phone", r"\d[\d ()./-]{5,}\d", r"(?<![\w+(])[+(]?[0-9][0-9 ()./-]{5,18}[0-9](?![0-9])"),
-        ("phone", r"\d{3}[ .-]\d{4}", r"(?:\+[0-9]{1,3} )?\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}\b"),
+        (
+            "phone",
+            r"\d{3}[ .-]\d{4}",
+            r"(?:\+[0-9]{1,3} )?\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}\b",
+        ),
         ("national_id", r"\d{3}[ -]?\d\d[ -]?\d{4}", r"\b[0-9]{3}[ -]?[0-9]{2}[ -]?[0-9]{4}\b"),
         ("iban", r"[A-Z]{2}\d\d", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?\b"),
         (
@@ -65,13 +71,22 @@ GENERATORS = tuple(
             rf"\d[\w+/-]{{8}}|[\w+/-]{{8}}\d|{_KEY_PREFIX}",
             rf"(?a)(?<![\w+/-])(?=[\w+/-]{{16}})(?=[\w+/-]*?[0-9]|{_KEY_PREFIX})[\w+/-]+=?=?",
         ),
-        ("secret", rf"{_SECRET_NAME}\W{{0,3}}[:=]", rf"""{_SECRET_NAME}["']? ?[:=] ?["']?([^\s"']{{4,}})"""),
+        (
+            "secret",
+            rf"{_SECRET_NAME}\W{{0,3}}[:=]",
+            rf"""{_SECRET_NAME}["']? ?[:=] ?["']?([^\s"']{{4,}})""",
+        ),
         (
             "birth_date",
             r"(19|20)\d\d",
-            rf"\b(?:\d\d?[./-]\d\d?[./-]|\d\d? {_MONTH} |{_MONTH} \d\d?, )\d{{4}}\b|\b\d{{4}}-\d\d-\d\d\b",
+            rf"\b(?:\d\d?[./-]\d\d?[./-]|\d\d? {_MONTH} |{_MONTH} \d\d?, )\d{{4}}\b"
+            r"|\b\d{4}-\d\d-\d\d\b",
+        ),
+        (
+            "address",
+            rf"\d ([A-Z][a-z]+ )+({_STREET})",
+            rf"\b\d{{1,5}} (?:[A-Z][a-z]+ ){{1,3}}(?:{_STREET})\b",
         ),
-        ("address", rf"\d ([A-Z][a-z]+ )+({_STREET})", rf"\b\d{{1,5}} (?:[A-Z][a-z]+ ){{1,3}}(?:{_STREET})\b"),
     ]
 )
 
@@ -93,7 +108,9 @@ _IMPERSONAL_CUES = re.compile(
     "|tracking|ticket|section|published|updated|timestamp|population|pages|uuid|file|model"
 )
 _UNIT = re.compile(r" ?(?:%(?!%)|[kmg]?b\b|bytes|km|ms|usd|eur|units|items|people|views)")
-_KNOWN_KEY, _HEX, _DIGITS = re.compile(_KEY_PREFIX), re.compile("[0-9a-fA-F]+"), re.compile("[0-9]+")
+_KNOWN_KEY = re.compile(_KEY_PREFIX)
+_HEX = re.compile("[0-9a-fA-F]+")
+_DIGITS = re.compile("[0-9]+")
 _CONTEXT = 32
 
 

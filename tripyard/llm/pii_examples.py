@@ -26,18 +26,46 @@ _BARE = [""]
 
 # The kind, or None for a look-alike; the words that may come before; the shapes of the value.
 _FAMILIES = [
-    ("email", ["", "", "email: ", "write to ", "contact "], ["{w}@{w}.com", "{w}.{d2}@{w}{d1}.{w}.org"]),
-    ("email", ["", "mail "], ["é{w}ü.{d2}@{w}{d1}.{w}.com", "{W}.{W}@ö{w}.de", "{L5}.{d2}@{U5}.{L3}"]),
-    ("email", ["", "reach me: "], ["{w} [at] {w} [dot] com", "{w}(at){w}.net", "{w} at {w} dot org"]),
+    (
+        "email",
+        ["", "", "email: ", "write to ", "contact "],
+        ["{w}@{w}.com", "{w}.{d2}@{w}{d1}.{w}.org"],
+    ),
+    (
+        "email",
+        ["", "mail "],
+        ["é{w}ü.{d2}@{w}{d1}.{w}.com", "{W}.{W}@ö{w}.de", "{L5}.{d2}@{U5}.{L3}"],
+    ),
+    (
+        "email",
+        ["", "reach me: "],
+        ["{w} [at] {w} [dot] com", "{w}(at){w}.net", "{w} at {w} dot org"],
+    ),
     (None, ["", "install "], ["{w}@{d1}.{d2}.{d1}", "{w}-{w}@{d2}.{d1}", "{w} at {d2}.{d2}"]),
     ("ip", ["", "", "IP ", "login from ", "client "], ["{o}.{o}.{o}.{o}"]),
     ("ip", ["", "host "], ["2001:{h3}::{h4}", "fe80::{h4}:{h3}:{h4}", ":".join(["{h4}"] * 8)]),
     (None, ["version ", "release v", "build ", "section "], ["{d1}.{d1}.{d2}.{d1}"]),
     (None, _BARE, ["{m}:{m}:{m}", "{d1}.9{d2}.{d3}.{d3}", "1.3.6.1.{d1}.{d1}.{d2}"]),
-    ("card", ["", "", "card ", "paid by Visa "], ["{d15}?", "{d4} {d4} {d4} {d3}?", "{d4}.{d4}.{d4}.{d3}?"]),
-    ("card", ["card number: ", "Amex ", "credit card "], ["{d4}-{d4}-{d4}-{d4}", "{d4} {d6} {d5}", "{d16}"]),
-    (None, ["", "order #", "tracking ", "serial ", "timestamp "], ["{d9}", "{d10}", "{d12}", "{d20}"]),
-    (None, ["order ", "invoice ", "ticket ", "serial "], ["{d13}", "{d16}", "{d3}-{d7}-{d7}", "{d7}"]),
+    (
+        "card",
+        ["", "", "card ", "paid by Visa "],
+        ["{d15}?", "{d4} {d4} {d4} {d3}?", "{d4}.{d4}.{d4}.{d3}?"],
+    ),
+    (
+        "card",
+        ["card number: ", "Amex ", "credit card "],
+        ["{d4}-{d4}-{d4}-{d4}", "{d4} {d6} {d5}", "{d16}"],
+    ),
+    (
+        None,
+        ["", "order #", "tracking ", "serial ", "timestamp "],
+        ["{d9}", "{d10}", "{d12}", "{d20}"],
+    ),
+    (
+        None,
+        ["order ", "invoice ", "ticket ", "serial "],
+        ["{d13}", "{d16}", "{d3}-{d7}-{d7}", "{d7}"],
+    ),
     (None, _BARE, ["{d13}", "{d14}", "{d16}", "{d18}"]),
     (None, ["", "ISBN "], ["978-{d1}-{d4}-{d4}-{d1}"]),
     ("phone", ["", "", "call ", "tel. "], ["({d3}) {d3}-{d4}", "{d3}-{d3}-{d4}", "{d3}.{d3}.{d4}"]),
@@ -50,17 +78,41 @@ _FAMILIES = [
     ("national_id", ["", "SSN ", "SSN: "], ["{d3}-{d2}-{d4}"]),
     ("national_id", ["social security no. ", "passport ", "tax ID "], ["{d9}", "{d3} {d2} {d4}"]),
     (None, ["part ", "SKU ", "model "], ["{d3}-{d2}-{d4}", "{d3}-{d3}-{d4}", "{d3}-{d4}"]),
-    ("iban", ["", "IBAN ", "account "], ["DE00{d18}", "GB00 {L4} {d4} {d4} {d4} {d2}", "NL00{L4}{d10}"]),
+    (
+        "iban",
+        ["", "IBAN ", "account "],
+        ["DE00{d18}", "GB00 {L4} {d4} {d4} {d4} {d2}", "NL00{L4}{d10}"],
+    ),
     (None, ["", "tracking ", "part "], ["{L2}{d10}", "{L2}{d2} {d4} {d4}", "{L2}{d2}{U8}"]),
-    ("secret", ["", "", "key "], ["AKIA{U16}", "AKIA{L16}", "ghp_{a36}", "AIza{a35}", "sk_live_{a24}"]),
-    ("secret", ['token = "', "API_KEY=", "Bearer ", "secret: '", 'TOKEN => "'], ["{h40}", "{H40}", "{h32}", "{a32}"]),
+    (
+        "secret",
+        ["", "", "key "],
+        ["AKIA{U16}", "AKIA{L16}", "ghp_{a36}", "AIza{a35}", "sk_live_{a24}"],
+    ),
+    (
+        "secret",
+        ['token = "', "API_KEY=", "Bearer ", "secret: '", 'TOKEN => "'],
+        ["{h40}", "{H40}", "{h32}", "{a32}"],
+    ),
     ("secret", ["password: ", "pwd=", 'passwd = "'], ["{a10}", "{W}{d4}!", "{w}{d2}"]),
-    (None, ["password: ", "token = ", "secret: "], ["None", "required", "********", "self.{w}", "${L6}"]),
-    (None, ["", "commit ", "sha256 ", "checksum: "], ["{h40}", "{h64}", "{h8}-{h4}-{h4}-{h4}-{h12}"]),
+    (
+        None,
+        ["password: ", "token = ", "secret: "],
+        ["None", "required", "********", "self.{w}", "${L6}"],
+    ),
+    (
+        None,
+        ["", "commit ", "sha256 ", "checksum: "],
+        ["{h40}", "{h64}", "{h8}-{h4}-{h4}-{h4}-{h12}"],
+    ),
     (None, ["", "file ", "see /"], ["{w}/{y}/{m}/{w}-{w}", "{w}_{w}_{w}_v{d1}", "{W}{W}{W}{d2}"]),
     ("birth_date", ["born ", "born on ", "date of birth: ", "DOB ", "geboren am "], _DATES),
     (None, ["", "", "on ", "published ", "updated "], _DATES),
-    ("address", ["", "lives at ", "ship to "], ["{d3} {W} Street", "{d2} {W} {W} Road", "{d4} {W} Ave"]),
+    (
+        "address",
+        ["", "lives at ", "ship to "],
+        ["{d3} {W} Street", "{d2} {W} {W} Road", "{d4} {W} Ave"],
+    ),
 ]
 
 
@@ -71,7 +123,8 @@ def made_up_examples(count: int = 6000, seed: int = 0) -> Iterator[tuple[str, li
         kind, leads, shapes = draw.choice(_FAMILIES)
         value = _with_checksum(kind, _filled(draw.choice(shapes), draw))
         before = _filled("{w} " * draw.randrange(8), draw) + draw.choice(leads)
-        closing = before[-1] if before.endswith(('"', "'")) else draw.choice(["", "", ".", ",", "!"])
+        is_quoted = before.endswith(('"', "'"))
+        closing = before[-1] if is_quoted else draw.choice(["", "", ".", ",", "!"])
         text = before + value + closing + _filled(" {w}" * draw.randrange(6), draw)
         yield text, [Span(kind, len(before), len(before) + len(value))] if kind else []
 

@@ -1,8 +1,8 @@
 """Prediction by partial matching over bytes, pretrained on a corpus (PPMC; Moffat, 1990).
 
 A byte is predicted in the longest context. If it never followed that context, the model pays for an
-escape, whose weight is the number of distinct bytes that did, and tries the next shorter context with
-those bytes excluded. Below the empty context, all bytes not yet excluded are equally likely.
+escape, whose weight is the number of distinct bytes that did, and tries the next shorter context
+with those bytes excluded. Below the empty context, all bytes not yet excluded are equally likely.
 
 The context trie is one table per depth. An entry is an integer that holds the context's bytes and
 then the predicted one, so masking off its oldest byte gives its parent. A node has at most 256
@@ -28,11 +28,11 @@ BOUNDARY = 0xFF
 
 
 def ppm_model(docs: DataFrame, learn_from: Column, order: int = 4) -> TokenModel:
-    """A model with contexts of up to `order` bytes, counted over all texts where `learn_from` holds.
+    """A model with contexts of up to `order` bytes, counted over all texts to `learn_from`.
 
     It prices every byte of `docs`, with A-Z as a-z, and one end per text; `score_texts` adds the
-    code lengths up. A null text is the empty one, a null condition is false, and repeated rows count
-    each time. With nothing to learn from, every byte has the probability 1/256.
+    code lengths up. A null text is the empty one, a null condition is false, and repeated rows
+    count each time. With nothing to learn from, every byte has the probability 1/256.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"the order must be between 0 and {MAX_ORDER}")

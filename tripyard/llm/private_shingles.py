@@ -1,7 +1,8 @@
 """Counting, for each of many texts, the shingles that none of the others has.
 
-Shingles are first compared within each portion of texts, so a frequent one travels once per portion.
-Both shuffles move packs of keys and values, one for each part, instead of a row for each key.
+Shingles are first compared within each portion of texts, so a frequent one travels once per
+portion. Both shuffles move packs of keys and values, one for each part, instead of a row for each
+key.
 """
 
 from collections.abc import Iterator

@@ -50,7 +50,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's spans of personal data, with counts and a digest of those in a strict format."""
+    """Each document's spans of personal data, with counts and a digest of the certain ones."""
 
     def listed(spans: Column | str) -> Column:
         written = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
@@ -111,7 +111,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_span_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to repeated runs of 35, with a digest of the rest."""
     cut = substring_dedup.remove_repeated_spans(read_table(spark, data_dir, "documents"))
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+    digest = F.sha2("kept_text", 256).alias("kept_sha256")
+    return cut.select("doc_id", "n_words", "n_removed", digest)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,7 +125,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
-    """Each document's number of tokens, with digests of their ids and of the text they decode to."""
+    """Each document's number of tokens, with digests of their ids and their decoded text."""
     encoded = bpe.with_token_ids(read_table(spark, data_dir, "documents"), tokenizer)
     return bpe.with_decoded_text(encoded, tokenizer).select(
         "doc_id",

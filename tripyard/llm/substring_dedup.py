@@ -86,7 +86,9 @@ def _without_spans(words: Column) -> Column:
     starts = F.array_prepend("removed_spans.end", 0)
     ends = F.array_append("removed_spans.start", F.size(words))
     gaps = F.zip_with(starts, ends, lambda start, end: F.slice(words, start + 1, end - start))
-    removed = F.aggregate("removed_spans", F.lit(0), lambda total, span: total + span.end - span.start)
+    removed = F.aggregate(
+        "removed_spans", F.lit(0), lambda total, span: total + span.end - span.start
+    )
     return F.struct(
         F.size(words).cast("bigint").alias("n_words"),
         removed.cast("bigint").alias("n_removed"),
@@ -177,7 +179,8 @@ def _passages(docs: DataFrame, texts: DataFrame, window: int, shard_words: int)
     busy = routes.groupBy("shard").agg(traffic.alias("lanes")).where("lanes > 1")
     lanes = F.least(F.coalesce("lanes", F.lit(1)), F.lit(_MAX_LANES))
     own_lane = F.pmod(F.xxhash64("text_no", "start"), lanes)
-    lane_list = F.when(F.col("streamed"), F.array(own_lane)).otherwise(F.sequence(F.lit(0), lanes - 1))
+    all_lanes = F.sequence(F.lit(0), lanes - 1)
+    lane_list = F.when(F.col("streamed"), F.array(own_lane)).otherwise(all_lanes)
 
     per_text = (
         routes.join(broadcast_if_small(materialize(busy, "lanes")), "shard", "left")
@@ -210,7 +213,8 @@ def _stream_through_shards(passages: DataFrame, window: int) -> DataFrame:
         for rows in batched(findings(batches), 10_000):
             yield pa.record_batch([*zip(*rows, strict=True)], schema=_FINDINGS)
 
-    ordered = passages.repartition("shard", "lane").sortWithinPartitions("shard", "lane", "streamed")
+    task_key = ("shard", "lane")
+    ordered = passages.repartition(*task_key).sortWithinPartitions(*task_key, "streamed")
     found = ordered.mapInArrow(match, "text_no bigint, start int, end int, unmatched binary")
     return materialize(found, "matches")
 

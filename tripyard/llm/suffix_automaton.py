@@ -8,8 +8,8 @@ NO_MATCH = -1
 class SuffixAutomaton:
     """Recognises every run of words in the passages added so far.
 
-    Words are numbered across passages, with one number left out after each. Both methods report, for
-    every word given, where a run of at least `min_length` words that ends with it first ended.
+    Words are numbered across passages, with one number left out after each. Both methods report,
+    for every word given, where a run of at least `min_length` words that ends with it first ended.
     """
 
     def __init__(self, min_length: int):
@@ -23,7 +23,8 @@ class SuffixAutomaton:
 
     def add(self, words: Iterable[str]) -> list[int]:
         """Add a passage, and match it against all that came before, its own start included."""
-        moves, suffix, longest, first_end = self._moves, self._suffix, self._longest, self._first_end
+        moves, suffix = self._moves, self._suffix
+        longest, first_end = self._longest, self._first_end
         last, matches = self._last, []
         separator = object()
         for position, word in enumerate((*words, separator), self.size):
@@ -37,14 +38,15 @@ class SuffixAutomaton:
             if state >= 0:
                 solid = longest[known] == longest[state] + 1
                 suffix[last] = known if solid else self._split(state, word, known)
-            repeated = suffix[last]
-            matches.append(first_end[repeated] if longest[repeated] >= self._min_length else NO_MATCH)
+            repeats = longest[suffix[last]] >= self._min_length
+            matches.append(first_end[suffix[last]] if repeats else NO_MATCH)
         self._last, self.size = last, self.size + len(matches)
         return matches[:-1]
 
     def match(self, words: Iterable[str]) -> list[int]:
         """Stream a passage through the automaton, following the longest match at every word."""
-        moves, suffix, longest, first_end = self._moves, self._suffix, self._longest, self._first_end
+        moves, suffix = self._moves, self._suffix
+        longest, first_end = self._longest, self._first_end
         state, length, matches = 0, 0, []
         for word in words:
             while state and word not in moves[state]:

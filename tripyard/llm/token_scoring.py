@@ -87,14 +87,15 @@ def score_texts(
 ) -> DataFrame:
     """`doc_id` and, under each model's name, a struct of `tokens`, `known` and `log10p`.
 
-    The models must come from these same documents. `known` counts the tokens seen in training. There
-    is one row per input row, repeats and null ids included. A null text is scored as the empty one,
-    and other columns are ignored.
+    The models must come from these same documents. `known` counts the tokens seen in training.
+    There is one row per input row, repeats and null ids included. A null text is scored as the
+    empty one, and other columns are ignored.
     """
     context = docs.sparkSession.sparkContext
     floors = {name: _usage_floor(model.table, max_broadcast) for name, model in models.items()}
     lookups = {
-        name: context.broadcast(_CommonTokens(model, floors[name])) for name, model in models.items()
+        name: context.broadcast(_CommonTokens(model, floors[name]))
+        for name, model in models.items()
     }
     partial = "struct<tokens bigint, known bigint, log10p double, rare array<bigint>>"
     scanned = with_text_columns(
@@ -106,7 +107,8 @@ def score_texts(
     scores = stored = materialize(numbered, "scores")
     for name, model in models.items():
         if floors[name]:
-            scores = _add_rare(scores, stored, name, model.table.where(F.col("uses") < floors[name]))
+            rare = model.table.where(F.col("uses") < floors[name])
+            scores = _add_rare(scores, stored, name, rare)
     return scores.select("doc_id", *(F.col(name).dropFields("rare").alias(name) for name in models))
 
 

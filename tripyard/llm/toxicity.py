@@ -22,9 +22,10 @@ def train_toxicity(
 ) -> ToxicityModel | None:
     """A model of `labels.toxic` by `text`, or None if the labelled texts lack a class.
 
-    It learns from at most `max_toxic` and `max_clean` labelled ids, drawn by hash, and of those from
-    as many whole texts as fit in `max_bytes`. That also bounds the size of the model. Null ids, labels
-    and texts are skipped, copies of a text count once, and conflicting labels count as toxic.
+    It learns from at most `max_toxic` and `max_clean` labelled ids, drawn by hash, and of those
+    from as many whole texts as fit in `max_bytes`. That also bounds the size of the model. Null
+    ids, labels and texts are skipped, copies of a text count once, and conflicting labels count as
+    toxic.
     """
     draw = F.xxhash64(F.lit(settings.seed), "doc_id")
     known = labels.select("doc_id", "toxic").dropna()
@@ -50,9 +51,9 @@ def with_toxicity(
 ) -> DataFrame:
     """Add `score`, from 0 to 1, and `predicted`: 1 if the score reaches `threshold`, else 0.
 
-    The score depends on `text` alone, and is that of its worst window, however long the text. A text
-    that is null or has no words scores 0, as do all texts without a model. Repeated rows are each
-    scored. Other columns pass through, unless a new one has their name.
+    The score depends on `text` alone, and is that of its worst window, however long the text. A
+    text that is null or has no words scores 0, as do all texts without a model. Repeated rows are
+    each scored. Other columns pass through, unless a new one has their name.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -63,7 +64,9 @@ def with_toxicity(
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def drop_toxic(docs: DataFrame, model: ToxicityModel | None, threshold: float = THRESHOLD) -> DataFrame:
+def drop_toxic(
+    docs: DataFrame, model: ToxicityModel | None, threshold: float = THRESHOLD
+) -> DataFrame:
     """The rows, unchanged, that `with_toxicity` does not predict to be toxic."""
     scored = with_toxicity(docs.select("text", F.struct("*").alias("row")), model, threshold)
     return scored.where("predicted = 0").select("row.*")

@@ -17,7 +17,9 @@ from tripyard.llm.arrays import Words, sigmoid
 from tripyard.llm.corpus import portions
 from tripyard.llm.gru import Adam, ForwardPass, Weights, initial_weights
 
-_PUNCTUATION_AS_SPACE = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256))
+_PUNCTUATION_AS_SPACE = bytes(
+    byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)
+)
 _GRAM_BYTES = 6
 _WINDOWS_AT_ONCE = 512
 _PADDING = -1
@@ -58,7 +60,9 @@ class _Tokens:
             strings.append(words.strings())
             counts.append(words.counts)
         encoded = pa.concat_arrays(strings).dictionary_encode()
-        return cls(encoded.indices.to_numpy(), arrays.bounds_of(np.concatenate(counts)), encoded.dictionary)
+        return cls(
+            encoded.indices.to_numpy(), arrays.bounds_of(np.concatenate(counts)), encoded.dictionary
+        )
 
     def features(self) -> list[tuple[np.ndarray, np.ndarray]]:
         """Two ragged arrays of keys by distinct word: the word itself, and its character n-grams.
@@ -98,7 +102,9 @@ class _Bags:
     bounds: np.ndarray
 
     @classmethod
-    def of(cls, keys: np.ndarray, bounds: np.ndarray, known: pd.Index, table: np.ndarray) -> "_Bags":
+    def of(
+        cls, keys: np.ndarray, bounds: np.ndarray, known: pd.Index, table: np.ndarray
+    ) -> "_Bags":
         rows = known.get_indexer(keys)
         return cls(table, rows[rows >= 0], arrays.bounds_of(arrays.row_sums(rows >= 0, bounds)))
 
@@ -128,13 +134,17 @@ class ToxicityModel:
     weights: Weights
 
     @classmethod
-    def fit(cls, texts: pa.Array, toxic: np.ndarray, settings: Settings = Settings()) -> "ToxicityModel | None":
+    def fit(
+        cls, texts: pa.Array, toxic: np.ndarray, settings: Settings = Settings()
+    ) -> "ToxicityModel | None":
         """Train on texts with boolean labels. None if one class has no text with a word."""
         tokens = _Tokens.of(texts) if len(texts) else None
         if tokens is None or len(set(toxic[np.diff(tokens.bounds) > 0])) < 2:
             return None
         draw = np.random.default_rng(settings.seed)
-        embeddings = [_initial_embedding(*keys, tokens, toxic, settings) for keys in tokens.features()]
+        embeddings = [
+            _initial_embedding(*keys, tokens, toxic, settings) for keys in tokens.features()
+        ]
         weights = initial_weights(2 * settings.embedding_size, settings.hidden_size, draw)
         model = cls(settings, *map(list, zip(*embeddings, strict=True)), weights)
         model._train(tokens, toxic, draw)
@@ -172,18 +182,24 @@ class ToxicityModel:
             worst = np.lexsort((suspicion, text))[bounds[1:][np.diff(bounds) > 0] - 1]
             classes = worst[toxic[text[worst]]], worst[~toxic[text[worst]]]
             for _ in range(settings.steps_per_pass):
-                batch = np.concatenate([draw.choice(each, settings.batch_windows // 2) for each in classes])
+                batch = np.concatenate(
+                    [draw.choice(each, settings.batch_windows // 2) for each in classes]
+                )
                 self._step(bags, windows[:, batch], toxic[text[batch]], optimiser)
             optimiser.rate *= 0.6
 
-    def _step(self, bags: list[_Bags], windows: np.ndarray, toxic: np.ndarray, optimiser: Adam) -> None:
+    def _step(
+        self, bags: list[_Bags], windows: np.ndarray, toxic: np.ndarray, optimiser: Adam
+    ) -> None:
         places, words = pd.factorize(np.maximum(windows, 0).ravel())
         used = [each.take(words) for each in bags]
         inputs = _word_vectors(used).take(places.reshape(windows.shape), axis=1).swapaxes(0, 1)
         forward = ForwardPass(self.weights, inputs, windows != _PADDING, training=True)
         d_weights, d_inputs = forward.gradients((sigmoid(forward.logits) - toxic) / len(toxic))
         optimiser.step(self.weights, d_weights)
-        d_vectors = np.stack([np.bincount(places, each.ravel()) for each in d_inputs.swapaxes(0, 1)])
+        d_vectors = np.stack(
+            [np.bincount(places, each.ravel()) for each in d_inputs.swapaxes(0, 1)]
+        )
         for each, gradients in zip(used, np.split(d_vectors, len(used)), strict=True):
             each.descend(gradients, self.settings.embedding_rate)
 
