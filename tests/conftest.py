@@ -10,7 +10,7 @@ from tests.support import duckdb_views, write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A plain session in a zone with daylight saving: no job may depend on a setting or the zone."""
+    """A plain session in a zone with daylight saving: no job may rely on settings or the zone."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",

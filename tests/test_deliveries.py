@@ -17,7 +17,11 @@ EDITIONS = '"editions": {"numFound": 2, "docs": [{"language": ["en", "en"]}, 7]}
 RECORDS = [
     (1, 1, '{"key": "a", "title": "overruled", "gone": 1}'),
     (2, 1, '{"key": "a", "title": "A", "author_key": ["x", null, "x"], "grid": [[1], []]}'),
-    (3, 1, '{"key": "b", "title": 5, "edition_count": 2, "void": null, "none": [], ' + EDITIONS + "}"),
+    (
+        3,
+        1,
+        '{"key": "b", "title": 5, "edition_count": 2, "void": null, "none": [], ' + EDITIONS + "}",
+    ),
     (4, 1, '{"key": 7}'),
     (5, 1, '{"key": "cut'),
     (6, 2, '{"key": "a", "title": "x", "title": "\\u00c5", "author_key": ["y"], "pageCount": 1}'),
@@ -48,7 +52,9 @@ def test_tables_and_columns_stay_once_known(spark, small_dir):
         ("books__editions__docs__language", None): (2, 0),
         ("books__editions__docs__language", "value"): (2, 0),
     }
-    expected = [(n, *entry, counts[n - 1], n == 1) for entry, counts in filled.items() for n in (1, 2)]
+    expected = [
+        (n, *entry, counts[n - 1], n == 1) for entry, counts in filled.items() for n in (1, 2)
+    ]
     expected += [(2, "books", "page_count", 2, True), (2, "books", "author_key", 1, True)]
     assert_same_rows(book_schema_evolution(spark, small_dir).collect(), expected)
 
@@ -62,17 +68,23 @@ def test_a_merge_replaces_delivered_books_whole_and_keeps_the_others(spark, smal
 
 
 def test_merging_again_changes_nothing_and_leaves_no_orphans(spark, small_dir, tmp_path):
-    destination, records = Destination(spark, str(tmp_path)), read_input(spark, small_dir, "book_deliveries")
+    destination, records = Destination(spark, str(tmp_path)), read_input(
+        spark, small_dir, "book_deliveries"
+    )
     states = []
     for number in (2, 1, 1):
         load_delivery(records.where(f"delivery_no = {number}"), destination, merge=True)
         states.append(rows_of(destination.documents().rows.read(), "_row_id", "_parent_id"))
     assert states[1] == states[2]
     assert {parent for _, parent in states[2]} <= {None, *(own for own, _ in states[2])}
-    assert rows_of(destination.read("books"), "key", "title") == [("a", "A"), ("a ", None), ("b", "5")]
+    assert rows_of(destination.read("books"), "key", "title") == [
+        ("a", "A"), ("a ", None), ("b", "5")
+    ]
     rejects = rows_of(destination.bookkeeping("rejects").read(), "record_id", "reason")
     assert rejects == [(4, "no_key"), (5, "not_object")]
-    assert rows_of(destination.bookkeeping("history").read(), "schema_version") == [(1,), (2,), (2,)]
+    assert rows_of(
+        destination.bookkeeping("history").read(), "schema_version"
+    ) == [(1,), (2,), (2,)]
 
 
 def elements_below(value):
@@ -92,7 +104,9 @@ def test_the_given_deliveries_merge_as_in_plain_python(spark, data_dir, duck):
         if isinstance(book, dict) and isinstance(book.get("key"), str):
             title = book.get("title") if isinstance(book.get("title"), str) else None
             books[book["key"]] = (book["key"], number, title, elements_below(book))
-    merged = book_delivery_merge(spark, data_dir).select("book_key", "delivery_no", "title", "child_rows")
+    merged = book_delivery_merge(spark, data_dir).select(
+        "book_key", "delivery_no", "title", "child_rows"
+    )
     assert_same_rows(merged.collect(), books.values())
 
 

@@ -266,8 +266,12 @@ def test_a_database_load_replaces_the_table_whatever_the_chunk_size(spark):
 @pytest.fixture
 def changing_files(spark, inbox):
     months = {
-        "01": {"VendorID": [1, 2], "passenger_count": [1, None], "unused": pa.nulls(2, pa.string())},
-        "03": {"passenger_count": [1.5, float("nan")], "vendor_id": [2, 2], "Airport_fee": [1.25, 0.0]},
+        "01": {
+            "VendorID": [1, 2], "passenger_count": [1, None], "unused": pa.nulls(2, pa.string())
+        },
+        "03": {
+            "passenger_count": [1.5, float("nan")], "vendor_id": [2, 2], "Airport_fee": [1.25, 0.0]
+        },
     }
     for month, columns in months.items():
         pq.write_table(pa.table(columns), inbox / f"yellow_tripdata_2025-{month}.parquet")
@@ -280,7 +284,9 @@ def test_changing_files_land_unchanged_and_widen_the_raw_table(spark, changing_f
     assert [file.month for file in missing] == [Month(2025, 2)]
     march = pq.read_table(tmp_path / "lake/taxi_type=yellow/year=2025/month=3", partitioning=None)
     assert march.to_pylist()[0] == {"passenger_count": 1.5, "vendor_id": 2, "Airport_fee": 1.25}
-    assert [(row[1][-10:-8], *row[2:]) for row in rows_of(account_for_columns(spark, str(tmp_path)))] == [
+    assert [
+        (row[1][-10:-8], *row[2:]) for row in rows_of(account_for_columns(spark, str(tmp_path)))
+    ] == [
         ("01", "airport_fee", None, "double", 2, 0, None),
         ("01", "passenger_count", "bigint", "double", 2, 1, 1.0),
         ("01", "unused", "string", "string", 2, 0, None),
@@ -320,4 +326,6 @@ def test_good_lines_are_numbered_across_chunks_without_a_sort(spark, inbox):
     write_lines(inbox / "a.csv", "header", *lines)
     good = good_lines(CsvFolder(spark, str(inbox)).read(["a.csv"], positional_format(YELLOW)))
     assert "Sort" not in plan_of(good) and ") Exchange" not in plan_of(good)
-    assert rows_of(good, "row_index", "fare_amount") == [*enumerate(n for n in range(2500) if n % 700)]
+    assert rows_of(good, "row_index", "fare_amount") == [
+        *enumerate(n for n in range(2500) if n % 700)
+    ]

@@ -59,7 +59,9 @@ def test_generous_tippers_get_higher_probabilities(spark, data_dir, trips):
     scored = generous_tip_classifier(spark, data_dir).toPandas()
     later = trips.query("payment_type == 1 & 0 < fare_amount < inf & 0 <= tip_amount < inf")
     later = later[later.pickup_datetime >= "2025-10-01"]
-    later = later.assign(generous=5 * (later.tip_amount * 100).round() >= (later.fare_amount * 100).round())
+    later = later.assign(
+        generous=5 * (later.tip_amount * 100).round() >= (later.fare_amount * 100).round()
+    )
     columns = ["pickup_datetime", "fare_amount", "generous"]
     assert sorted(scored[columns].values.tolist()) == sorted(later[columns].values.tolist())
     assert scored.probability.between(0, 1).all()

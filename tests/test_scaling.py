@@ -67,7 +67,9 @@ def test_staging_skips_by_time_and_collapses_copies_before_its_only_shuffle(spar
 
 def test_a_repair_skips_by_time_to_the_days_that_it_touches(spark, data_dir):
     history = all_trips(spark, data_dir)
-    arrived = history.where("CAST(pickup_datetime AS DATE) IN ('2025-03-04', '2025-03-05', '2025-08-01')")
+    arrived = history.where(
+        "CAST(pickup_datetime AS DATE) IN ('2025-03-04', '2025-03-05', '2025-08-01')"
+    )
     pushed = re.search("PushedFilters: .*", plan_of(on_same_days(history, arrived)))[0]
     assert re.findall(r"2025-(\d\d-\d\d)", pushed) == ["03-04", "03-06", "08-01", "08-02"]
 
@@ -130,11 +132,15 @@ def test_a_hot_feed_or_search_is_split_though_its_pages_are_then_grouped(skewed,
     pages = skewed.select(F.col("key").alias(key), F.abs(F.hash("text")).alias("page_no"))
     if key == "feed_id":
         ends = {"status": F.lit("completed"), "stop_page": F.lit(2**30) + F.col(key)}
-        joined = trip_feeds._loaded_pages(pages, pages.sparkSession.range(ROWS).toDF(key).withColumns(ends))
+        joined = trip_feeds._loaded_pages(
+            pages, pages.sparkSession.range(ROWS).toDF(key).withColumns(ends)
+        )
     else:
         firsts = pages.sparkSession.range(ROWS).select("id", F.lit(0))
         parsed = pages.union(firsts).toDF(key, "page_offset")
-        joined = searches._against_totals(parsed.withColumns({"num_found": F.lit(9), "docs": F.lit([1])}), 100)
+        joined = searches._against_totals(
+            parsed.withColumns({"num_found": F.lit(9), "docs": F.lit([1])}), 100
+        )
     totals = joined.groupBy(key).agg(F.sum(joined.columns[1]))
     totals.collect()
     assert "skew=true" in plan_of(totals)

@@ -390,7 +390,9 @@ def test_a_small_batch_neither_reads_nor_writes_the_distant_past(city, statement
 
 def test_damaged_payloads_are_objects_exactly_if_a_strict_parser_says_so(spark):
     sound, draw = yellow_payload(0, note=[None, "null"]), random.Random(5)
-    tails = ['],"x":[1', ',null],"x":[1', ",null]}", '],"values":[{}', '],"values":[null,{}', ",{}", " "]
+    tails = [
+        '],"x":[1', ',null],"x":[1', ",null]}", '],"values":[{}', '],"values":[null,{}', ",{}", " "
+    ]
     texts = [start + tail for start in (sound, "{}", "null") for tail in tails]
     for place in draw.choices(range(len(sound)), k=600):
         texts.append(sound[:place] + draw.choice(["", *tails, *'{}[],:"0 ']) + sound[place + 1 :])

@@ -29,7 +29,9 @@ def run(spark, tmp_path):
 
 
 def test_hourly_payment_mix(run):
-    cards = [trip(), trip(fare_amount=8.0, tip_amount=1.0), trip(tip_amount=-1.0), trip(fare_amount=inf)]
+    cards = [
+        trip(), trip(fare_amount=8.0, tip_amount=1.0), trip(tip_amount=-1.0), trip(fare_amount=inf)
+    ]
     others = [trip(payment_type=kind, pickup="2025-01-19 23:59") for kind in (2, 9, None)]
     assert rows_of(run(demand.hourly_payment_mix, [*cards, *others, trip(pickup=None)])) == [
         ("yellow", 3, 8, 4, 0, 0, 0.2),
@@ -62,7 +64,9 @@ def test_peak_trips_in_progress(run):
 
 
 def test_refund_matching(run):
-    trips = [trip(total_amount=total) for total in (15.0, -15.0, -15.001, 7.0, 7.0, -7.0, 9.0, -inf)]
+    trips = [
+        trip(total_amount=total) for total in (15.0, -15.0, -15.001, 7.0, 7.0, -7.0, 9.0, -inf)
+    ]
     assert [row[6:] for row in rows_of(run(filings.refund_matching, trips))] == [
         (7.0, 1, 2, 0),
         (15.0, 2, 1, 1),
@@ -72,31 +76,45 @@ def test_refund_matching(run):
 def test_late_filed_trips(run):
     pickups = [START, START, "2024-11-30", "2025-02-01", None]
     result = run(filings.late_filed_trips, [trip(pickup=time, month="2025-01") for time in pickups])
-    assert [row[2:] for row in rows_of(result)] == [(None, 1, 0.2), (-1, 1, 0.2), (0, 2, 0.4), (2, 1, 0.2)]
+    assert [row[2:] for row in rows_of(result)] == [
+        (None, 1, 0.2), (-1, 1, 0.2), (0, 2, 0.4), (2, 1, 0.2)
+    ]
 
 
 def test_total_amount_check(run):
     trips = [trip(total_amount=total) for total in (15.004, 16.0, 12.5, nan)]
     result = run(values.total_amount_check, [*trips, trip(vendor_id=None, extra=nan)])
-    assert rows_of(result) == [(JANUARY, None, 1, 0, 0.0, 0.0, True), (JANUARY, 2, 3, 2, -1.5, 2.5, False)]
+    assert rows_of(result) == [
+        (JANUARY, None, 1, 0, 0.0, 0.0, True), (JANUARY, 2, 3, 2, -1.5, 2.5, False)
+    ]
 
 
 def test_route_fare_outliers(run):
-    judged = [trip(fare_amount=fare) for fare in (9.0, 10.0, 11.0, 11.0, 11.0, 12.0, 18.0, 18.01, -1.0)]
+    judged = [
+        trip(fare_amount=fare) for fare in (9.0, 10.0, 11.0, 11.0, 11.0, 12.0, 18.0, 18.01, -1.0)
+    ]
     too_few = [trip(fare_amount=fare, do_location_id=1) for fare in [10.0] * 6 + [999.0]]
-    assert rows_of(run(routes.route_fare_outliers, judged + too_few)) == [(1, 23, START, 2, 18.01, 18.0)]
+    assert rows_of(run(routes.route_fare_outliers, judged + too_few)) == [
+        (1, 23, START, 2, 18.01, 18.0)
+    ]
 
 
 def test_top_routes_by_month(run):
     trips = [trip(do_location_id=end) for end in (23, 23, None, *range(30, 44))]
     rows = rows_of(run(routes.top_routes_by_month, trips))
     assert rows[0] == ("yellow", date(2025, 1, 1), 1, 1, 23, "Quay", "Mill", 2, 1 / 8)
-    assert [row[2:] for row in rows[1:]] == [(n, 1, 28 + n, "Quay", None, 1, 1 / 16) for n in range(2, 11)]
+    assert [row[2:] for row in rows[1:]] == [
+        (n, 1, 28 + n, "Quay", None, 1, 1 / 16) for n in range(2, 11)
+    ]
 
 
 def test_monthly_zone_revenue(run):
-    later = [trip(pickup="2025-02-01", total_amount=-5.0, tip_amount=nan), trip(pickup="2025-04-01")]
-    assert [row[1:] for row in rows_of(run(zones.monthly_zone_revenue, [trip(), trip(), *later]))] == [
+    later = [
+        trip(pickup="2025-02-01", total_amount=-5.0, tip_amount=nan), trip(pickup="2025-04-01")
+    ]
+    assert [
+        row[1:] for row in rows_of(run(zones.monthly_zone_revenue, [trip(), trip(), *later]))
+    ] == [
         (date(2025, 1, 1), 1, "North", "Quay", 2, 24.0, 6.0, 30.0, None),
         (date(2025, 2, 1), 1, "North", "Quay", 1, 12.0, None, -5.0, -35.0),
         (date(2025, 4, 1), 1, "North", "Quay", 1, 12.0, 3.0, 15.0, None),
@@ -104,7 +122,9 @@ def test_monthly_zone_revenue(run):
 
 
 def test_borough_flow_subtotals(run):
-    assert rows_of(run(zones.borough_flow_subtotals, [trip(), trip(do_location_id=99, total_amount=nan)])) == [
+    assert rows_of(
+        run(zones.borough_flow_subtotals, [trip(), trip(do_location_id=99, total_amount=nan)])
+    ) == [
         (0, None, None, None, 2, 15.0),
         (1, "yellow", None, None, 2, 15.0),
         (2, "yellow", "North", None, 2, 15.0),
@@ -115,8 +135,13 @@ def test_borough_flow_subtotals(run):
 
 def test_late_trip_report_repair(run):
     earlier = [trip(pickup=f"2025-01-0{day}") for day in (1, 2, 3)]
-    late = [trip("yellow", time, month="2025-02") for time in ("2025-01-02", "2025-01-03 09:00", "2025-01-04")]
-    assert [row[1:] for row in rows_of(run(corrections.late_trip_report_repair, earlier + late))] == [
+    late = [
+        trip("yellow", time, month="2025-02")
+        for time in ("2025-01-02", "2025-01-03 09:00", "2025-01-04")
+    ]
+    assert [
+        row[1:] for row in rows_of(run(corrections.late_trip_report_repair, earlier + late))
+    ] == [
         (1, 1, "kept"),
         (1, 1, "rebuilt"),
         (1, 2, "rebuilt"),
@@ -139,7 +164,12 @@ def test_trip_quarantine_split(run):
 
 
 def test_trip_key_uniqueness(run):
-    trips = [trip(), trip(trip_distance=3.0), trip(trip_distance=nan, fare_amount=1.0), trip(minutes=None)]
+    trips = [
+        trip(),
+        trip(trip_distance=3.0),
+        trip(trip_distance=nan, fare_amount=1.0),
+        trip(minutes=None),
+    ]
     assert rows_of(run(identity.trip_key_uniqueness, trips)) == [
         *(("green", key, 0, 0, 0, 0, True) for key in ("declared", "route", "staging")),
         ("yellow", "declared", 3, 1, 2, 3, False),
@@ -162,7 +192,12 @@ def test_duplicate_trip_clusters(run):
 def test_author_language_catalog(run):
     books = [
         {"key": "a", "author_key": ["old"], "language": ["de"]},
-        {"key": "a", "author_key": ["x", "x", 7], "language": [" EN", "en"], "first_publish_year": 1990},
+        {
+            "key": "a",
+            "author_key": ["x", "x", 7],
+            "language": [" EN", "en"],
+            "first_publish_year": 1990,
+        },
         {"key": "b", "author_key": ["x", "y"], "language": ["en"], "first_publish_year": "1900"},
         {"key": "c", "author_key": ["x"]},
     ]
@@ -171,11 +206,15 @@ def test_author_language_catalog(run):
 
 
 def test_the_live_view_keeps_a_huge_fare(run):
-    result = run(maintenance.live_trips_view, [trip(fare_amount=fare) for fare in (1e25, 5.0, inf, nan)])
+    result = run(
+        maintenance.live_trips_view, [trip(fare_amount=fare) for fare in (1e25, 5.0, inf, nan)]
+    )
     assert_same_rows(result.collect(), [(START.date(), "yellow", 4, 1e25)])
 
 
 def test_staging_changes_no_count_but_for_its_fraction(run):
     green = [trip("green", minutes=5, passenger_count=1.5)]
-    result = run(staging.staging_trips_refresh, [trip(passenger_count=2**53 + 1)], green_trips=green)
+    result = run(
+        staging.staging_trips_refresh, [trip(passenger_count=2**53 + 1)], green_trips=green
+    )
     assert rows_of(result, "passenger_count") == [(1,), (2**53 + 1,)]

@@ -32,9 +32,9 @@ def parse_as(text: Column, data_type: str) -> Column:
 
     A mistyped field does not fit. It is null, while the fields around it are still read.
 
-    Spark ignores whatever follows the first value of a text, so the text is parsed in a list between
-    two seals. Each is a run of more nulls than the text itself has, which no text that closes the
-    list or opens another can imitate.
+    Spark ignores whatever follows the first value of a text, so the text is parsed in a list
+    between two seals. Each is a run of more nulls than the text itself has, which no text that
+    closes the list or opens another can imitate.
     """
     nulls = F.when(text.contains("null"), F.regexp_count(text, F.lit("null"))).otherwise(0)
     return let(nulls + 1, lambda seal: _parse_between_nulls(text, data_type, seal))

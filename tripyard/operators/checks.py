@@ -148,7 +148,7 @@ def _describe(outcome: Row) -> str:
 
 
 def key_uniqueness(rows: DataFrame, keys: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Whether each named composite key is unique, in one scan. Rows with a null in it are skipped."""
+    """Whether each named composite key is unique, in one scan. Incomplete keys are skipped."""
     columns = list(dict.fromkeys(name for key in keys.values() for name in key))
 
     def value_of(key_name: str, key: Sequence[str]) -> Column:
@@ -162,7 +162,9 @@ def key_uniqueness(rows: DataFrame, keys: Mapping[str, Sequence[str]]) -> DataFr
         .groupBy("key_name", *columns)
         .count()
     )
-    no_rows = literal_rows(rows.sparkSession, [(name, 0) for name in keys], "key string, count bigint")
+    no_rows = literal_rows(
+        rows.sparkSession, [(name, 0) for name in keys], "key string, count bigint"
+    )
     checked, distinct = F.sum("count"), F.count_if(F.col("count") > 0)
     return groups.select("key_name", "count").union(no_rows).groupBy("key_name").agg(
         checked.alias("rows_checked"),

@@ -1,9 +1,9 @@
 """Dividing a graph into communities of high modularity (Newman, PNAS 2006).
 
 The search moves single nodes and merges whole communities until neither helps. It climbs once from
-groups that are already known and once from single nodes, and keeps the better result. Spark
-reduces any number of rows to weighted edges, and the search runs on their matrix. It is meant for
-nodes that come from a lookup table, such as a city's zones, and not for nodes that grow with the rows.
+groups that are already known and once from single nodes, and keeps the better result. Spark reduces
+any number of rows to weighted edges, and the search runs on their matrix. It is meant for nodes
+that come from a lookup table, such as a city's zones, and not for nodes that grow with the rows.
 """
 
 import numpy as np

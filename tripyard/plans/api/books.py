@@ -44,7 +44,7 @@ BOOK: dict[str, Shape] = {
 
 
 def _typed_pages(pages: DataFrame, shape: Shape) -> DataFrame:
-    """Parsed pages whose `docs` hold each typed `book`, and its `text` where that has more to it."""
+    """Parsed pages whose `docs` hold each typed `book`, and its `text` if that says more."""
 
     def typed(doc: Column) -> Column:
         is_keyless = conform(member(doc, "key"), "string").isNull()
@@ -91,10 +91,10 @@ def load_books(
 ) -> None:
     """Replace `books` and one child table per list with the latest copy of every book.
 
-    The fields of `BOOK` fill typed tables. Only a book that has others is walked again, and those go
-    to the destination's document store; `Destination.read` shows both together. Unreadable pages and
-    documents without a key go to `load_rejects`, absent pages are listed in `load_absent_pages`, and
-    the load is entered in `load_history`.
+    The fields of `BOOK` fill typed tables. Only a book that has others is walked again, and those
+    go to the destination's document store; `Destination.read` shows both together. Unreadable pages
+    and documents without a key go to `load_rejects`, absent pages are listed in
+    `load_absent_pages`, and the load is entered in `load_history`.
     """
     with destination.load() as load:
         typed = materialize(_typed_pages(pages, BOOK), "book-pages")
@@ -103,10 +103,11 @@ def load_books(
             lambda: materialize(_latest_books(typed), "books"),
             lambda: absent_pages(typed, page_size),
         )
+        undeclared = unnest(books.where("body IS NOT NULL"), "books", BOOK)
         load.replace(
             normalize("books", books.drop("body").withColumn(LOAD_ID, F.lit(load.id))),
             {"rejects": _rejects(typed), "absent_pages": gaps},
-            unnest(books.where("body IS NOT NULL"), "books", BOOK).withColumn(LOAD_ID, F.lit(load.id)),
+            undeclared.withColumn(LOAD_ID, F.lit(load.id)),
         )
         release(typed, books)
 

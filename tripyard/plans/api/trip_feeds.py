@@ -125,8 +125,8 @@ def load_trip_pages(
 ) -> None:
     """Replace the table `trips` with the records of the completed feeds.
 
-    The keys of `record` become typed columns. The values under all other keys, of whatever type, are
-    rows of `trips__fields`, so an empty `record` keeps everything just as it was sent.
+    The keys of `record` become typed columns. The values under all other keys, of whatever type,
+    are rows of `trips__fields`, so an empty `record` keeps everything just as it was sent.
 
     Failed feeds are listed in `load_failed_feeds`; with `strict`, one of them fails the load before
     the table has changed. The load is entered in `load_history`.
@@ -151,7 +151,8 @@ def load_trip_pages(
         )
         fields = _other_fields(loaded, record)
         load.replace({"trips": trips, "trips__fields": fields}, {"failed_feeds": failed})
-        load.note_fields("trips", destination.table("trips__fields").read().select("field", "json_type"))
+        stored = destination.table("trips__fields").read()
+        load.note_fields("trips", stored.select("field", "json_type"))
 
 
 def _may_have_other_keys(keys: Collection[str]) -> Column:
@@ -161,7 +162,7 @@ def _may_have_other_keys(keys: Collection[str]) -> Column:
 
 
 def _other_fields(pages: DataFrame, keys: Collection[str]) -> DataFrame:
-    """Each non-null value that is under none of the keys, as text, with the `row_id` of its trip."""
+    """Each non-null value under none of the keys, as text, with the `row_id` of its trip."""
     allow_repeated_json_keys(pages.sparkSession)
     records = F.posexplode(elements(F.try_parse_json("body"))).alias("position", "record")
     members = F.explode(F.col("record").cast("map<string, variant>")).alias("field", "value")
@@ -209,12 +210,14 @@ def trip_pages_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_pages_all_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a load without declared fields has stored, per feed, field and JSON type.
 
-    It accounts for every value that the API sent: how many there are, the sum of the numbers and the
-    range of the strings. New fields and values of an unexpected type show as rows of their own.
+    It accounts for every value that the API sent: how many there are, the sum of the numbers and
+    the range of the strings. New fields and values of an unexpected type show as rows of their own.
     """
     destination = Destination(spark, new_folder(spark, "trip-api"))
     load_trip_pages(read_input(spark, data_dir, "trip_pages"), destination, {})
-    number, text = (F.when(F.col("json_type") == kind, F.col("value")) for kind in ("number", "string"))
+    number, text = (
+        F.when(F.col("json_type") == kind, F.col("value")) for kind in ("number", "string")
+    )
     return destination.table("trips__fields").read().groupBy("feed_id", "field", "json_type").agg(
         F.count("*").alias("records"),
         money_sum(number.try_cast("double")).alias("total"),

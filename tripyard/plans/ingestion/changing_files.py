@@ -44,7 +44,9 @@ def load_through_lake(
     window, (lake, raw) = Interval.of(start, end), _layers(spark, destination)
     for year, own in groupby(window.months(), lambda month: month.year):
         months = [month.month for month in own]
-        land = partial(land_parquet, spark, source, year=year, destination=lake.folder, months=months)
+        land = partial(
+            land_parquet, spark, source, year=year, destination=lake.folder, months=months
+        )
         map_concurrently(spark, land, taxi_types)
     raw.create_if_absent(LINEAGE_SCHEMA)
     return append_raw_trips(lake, raw, window, taxi_types)
@@ -55,7 +57,8 @@ def account_for_columns(spark: SparkSession, destination: str) -> DataFrame:
     lake, raw = _layers(spark, destination)
     accounts = [_account(field) for field in raw.schema if field.name not in _FILE]
     listed = F.array(*accounts).cast(f"array<{_ACCOUNT}>").alias("accounts")
-    per_file = materialize(raw.read().groupBy(*_FILE).agg(F.count("*").alias("row_count"), listed), "accounts")
+    per_file = raw.read().groupBy(*_FILE).agg(F.count("*").alias("row_count"), listed)
+    per_file = materialize(per_file, "accounts")
 
     def landed_types(file: Row) -> tuple[str, str, dict[str, str]]:
         return *file, dict(snake_case_columns(lake.open(file.source_file)).dtypes)

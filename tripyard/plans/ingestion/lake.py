@@ -163,7 +163,7 @@ class _ParquetLanding(_Landing):
             writer.parquet(self.folder, mode="overwrite")
 
     def lake_totals(self, months: list[int]) -> DataFrame:
-        """Each month is read under the schema that it landed with, not the one that it should have."""
+        """Each month is read under the schema that it landed with, whatever it should be."""
         names = [self.files[month].name() for month in months]
         groups = self.lake.read_unchanged(self.fleet, names)
         return stack(self._totals(_with_month(rows)) for rows in groups)

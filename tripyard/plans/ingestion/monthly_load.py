@@ -69,7 +69,9 @@ class MonthlyLoader:
         Returns their parsed lines, good and bad.
         """
         csv = positional_format(fleet)
-        row_id = fingerprint(*fingerprint_texts(fleet.pickup, fleet.dropoff), separator=self.separator)
+        row_id = fingerprint(
+            *fingerprint_texts(fleet.pickup, fleet.dropoff), separator=self.separator
+        )
         lines = CsvFolder(self.spark, self.source).read(names, csv, unique_row_id=row_id)
         rejected = rejected_lines(lines, strict=self.strict)
         trips = lines.where(F.isnull("reason")).select(

@@ -72,13 +72,14 @@ def ingest_csv_files(
 def good_lines(parsed: DataFrame) -> DataFrame:
     """The good lines with their `row_index`, found without sorting them.
 
-    Line numbers start at 2 and have no gaps, so it is enough to know the bad lines of each chunk and
-    how many came before it.
+    Line numbers start at 2 and have no gaps, so it is enough to know the bad lines of each chunk
+    and how many came before it.
     """
     is_bad, line = F.isnotnull("reason"), F.col("line_no")
     chunked = parsed.withColumn("chunk", F.floor(line / _LINES_PER_CHUNK))
     bad_so_far = F.sum(F.size("bad")).over(Window.partitionBy("file_name").orderBy("chunk"))
-    chunks = chunked.groupBy("file_name", "chunk").agg(F.collect_list(F.when(is_bad, line)).alias("bad"))
+    bad_lines = F.collect_list(F.when(is_bad, line)).alias("bad")
+    chunks = chunked.groupBy("file_name", "chunk").agg(bad_lines)
     chunks = materialize(chunks.withColumn("bad_so_far", bad_so_far), "bad-lines")
     if chunks.select(F.explode_outer("bad")).count() <= MAX_BROADCAST_ROWS:
         chunks = F.broadcast(chunks)

@@ -60,14 +60,15 @@ def _with_centre(profiles: DataFrame, clusters: int) -> DataFrame:
     laid_out = points.repartition(zones // _ZONES_PER_TASK + 1, "location_id")
     laid_out = laid_out.sortWithinPartitions("location_id")
     model = KMeans(k=clusters, maxIter=_MAX_PASSES, tol=_STANDSTILL, seed=0).fit(laid_out)
-    return settle_clusters(profiles, [centre.tolist() for centre in model.clusterCenters()], clusters)
+    centres = [centre.tolist() for centre in model.clusterCenters()]
+    return settle_clusters(profiles, centres, clusters)
 
 
 def settle_clusters(profiles: DataFrame, centres: list[list[float]], clusters: int) -> DataFrame:
-    """Add each profile's `centre`, going on from `centres` until they stand still and none is empty.
+    """Add each profile's `centre`, moving `centres` until they stand still and none is empty.
 
-    An empty cluster starts anew at the profile that is farthest from its centre. That lowers the sum
-    of squared distances, as does every other step, so the search ends.
+    An empty cluster starts anew at the profile that is farthest from its centre. That lowers the
+    sum of squared distances, as does every other step, so the search ends.
     """
     means = F.array(*(F.avg(F.col("profile")[hour]) for hour in range(len(centres[0]))))
     for _ in range(_MAX_PASSES):

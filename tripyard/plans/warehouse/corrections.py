@@ -88,7 +88,7 @@ def build_daily_counts(trips: DataFrame, report: Table) -> None:
 
 
 def on_same_days(trips: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The trips on the pickup dates of `arrived`, as time ranges that a Parquet scan can skip by."""
+    """The trips on the pickup dates of `arrived`, as ranges that a Parquet scan can skip by."""
     days = arrived.select(day_of("pickup_datetime")).dropna().distinct().collect()
     spans = merge_intervals(Interval.of_days(day, day) for (day,) in days)
     return trips.where(any_of(span.contains("pickup_datetime") for span in spans))

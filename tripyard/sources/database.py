@@ -139,7 +139,8 @@ def _key_matches(left: str, right: str, keys: Sequence[tuple[str, str]]) -> list
         # Some databases store text in a type without equality. They can still hash its start, and
         # two texts are equal if each begins with the other.
         starts = " = ".join(f"CAST({side} AS VARCHAR({_HASHED_LENGTH}))" for side in (a, b))
-        return f"{starts} AND {{fn LOCATE({a}, {b})}} = 1 AND {{fn LOCATE({b}, {a})}} = 1", both_null
+        whole = f"{{fn LOCATE({a}, {b})}} = 1 AND {{fn LOCATE({b}, {a})}} = 1"
+        return f"{starts} AND {whole}", both_null
 
     first, *others = starmap(cases, keys)
     rest = "".join(f" AND ({equal} OR {both_null})" for equal, both_null in others)

@@ -10,6 +10,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from tripyard.dataset import MESSAGE_SCHEMA
 from tripyard.functions.times import from_epoch_millis, utc_now
@@ -43,7 +44,10 @@ class Topic(Protocol):
 
 
 def file_stream(
-    spark: SparkSession, schema: str, files_per_batch: int | None, bytes_per_batch: int | None
+    spark: SparkSession,
+    schema: StructType | str,
+    files_per_batch: int | None,
+    bytes_per_batch: int | None,
 ) -> DataStreamReader:
     """A reader of new files, however old their times. Spark's default skips those a week behind."""
     reader = spark.readStream.schema(schema).option("maxFileAge", "365000d")
@@ -81,7 +85,8 @@ class FolderTopic:
         """The highest offset that each shard had at the reader's first start."""
         saved = Table(spark, bookmark)
         if not saved.exists():
-            saved.replace(self.read(spark).groupBy("shard_id").agg(F.max("msg_offset").alias("end")))
+            shards = self.read(spark).groupBy("shard_id")
+            saved.replace(shards.agg(F.max("msg_offset").alias("end")))
         return saved.read()
 
     def publish(self, messages: DataFrame) -> None:

@@ -116,7 +116,9 @@ class TripFolder:
 
 def with_source_file(unchanged: DataFrame) -> DataFrame:
     """Rows of `read_unchanged` with their columns in snake case and their file as `source_file`."""
-    return snake_case_columns(unchanged.drop("source_file").withColumnRenamed(FILE_NAME, "source_file"))
+    return snake_case_columns(
+        unchanged.drop("source_file").withColumnRenamed(FILE_NAME, "source_file")
+    )
 
 
 @dataclass(frozen=True)

@@ -76,7 +76,7 @@ def materialize(rows: DataFrame, label: str, superseding: DataFrame | None = Non
 
 
 def release(*frames: DataFrame) -> None:
-    """Free the disk of results of `materialize` that nothing will read again. Others are ignored."""
+    """Free the disk of results of `materialize` that nothing reads any more. Others stay."""
     for frame in frames:
         if folder := _materialized.pop(frame, None):
             folder.remove()

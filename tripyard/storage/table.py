@@ -11,6 +11,7 @@ import json
 import secrets
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -171,7 +172,7 @@ class Table:
     def stage_replacement(
         self, rows: DataFrame, *, clustered: bool | Column = False
     ) -> Callable[[], None]:
-        """Write the rows for a `replace` beside the table, and return the step that swaps them in."""
+        """Write the rows for a `replace` beside the table, and return the step that swaps."""
         self.recover()
         successor = Table(self.spark, self.path)
         successor._definition = self._described(rows.schema, self._wanted_layout or self.layout)
@@ -259,9 +260,9 @@ class Table:
             names = files.list_names(self.spark, root)
             folders = {unquote(name.removeprefix(f"{_PART}=")): f"{root}/{name}" for name in names}
         else:
-            paths = ((label, files.partition_folder(self.spark, _PART, label)) for label in among)
-            folders = {label: f"{root}/{name}" for label, name in paths}
-            return {label: path for label, path in folders.items() if files.exists(self.spark, path)}
+            name_of = partial(files.partition_folder, self.spark, _PART)
+            paths = ((label, f"{root}/{name_of(label)}") for label in among)
+            return {label: path for label, path in paths if files.exists(self.spark, path)}
         return {label: path for label, path in folders.items() if among is None or label in among}
 
     def _scan(self, root: str, partitions: Collection[str] | None) -> DataFrame:
@@ -294,7 +295,9 @@ class Table:
         else:
             writer.option("partitionOverwriteMode", mode).parquet(root, mode="overwrite")
 
-    def _overwrite(self, rows: DataFrame, partitions: Collection[str], clustered: bool | Column) -> None:
+    def _overwrite(
+        self, rows: DataFrame, partitions: Collection[str], clustered: bool | Column
+    ) -> None:
         if not self.layout:
             self._write(rows, self.data_path, "static", clustered)
             return

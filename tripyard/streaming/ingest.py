@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from tripyard.dataset import SCHEMAS
 from tripyard.fleets import FLEETS, GREEN, ROUTE, STAGING_KEY, YELLOW, Fleet
@@ -47,8 +47,8 @@ def ingest_landing_files(
     declared = StructType.fromDDL(SCHEMAS[f"{fleet.name}_trips"])
     # Spark ignores the case of a file's columns, so only the underscores make a difference.
     joined = {field.name: field.name.replace("_", "") for field in declared if "_" in field.name}
-    spellings = (f"{other} {declared[name].dataType.simpleString()}" for name, other in joined.items())
-    reader = file_stream(job.spark, ", ".join([declared.toDDL(), *spellings]), files_per_batch, None)
+    spellings = [StructField(other, declared[name].dataType) for name, other in joined.items()]
+    reader = file_stream(job.spark, StructType(declared.fields + spellings), files_per_batch, None)
     landed = reader.option("recursiveFileLookup", True).parquet(files.escape_glob(inbox))
     landed = landed.withColumns({name: F.coalesce(name, other) for name, other in joined.items()})
     source_file = F.coalesce("source_file", files.entry_name(job.spark, inbox)).alias("source_file")

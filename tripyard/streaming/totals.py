@@ -46,7 +46,8 @@ def accumulate(
         def combined(name: str) -> Column:
             old, new = stored[name], incoming[name]
             total = new if name in latest else F.greatest(old, new) if name in maxima else old + new
-            return F.when(stored["batch_id"] >= batch_id, old).otherwise(F.coalesce(total, old, new))
+            is_replay = stored["batch_id"] >= batch_id
+            return F.when(is_replay, old).otherwise(F.coalesce(total, old, new))
 
         return {name: combined(name) for name in increments.columns if name not in keys}
 
@@ -58,14 +59,16 @@ def keep_bounded_hourly_revenue(
 ) -> Table:
     """Keep hourly revenue under a watermark, beside the totals of all rides that were received.
 
-    The state holds only the hours that are still open. Spark does not tell which rides its watermark
-    drops, so the same batches also carry every ride past the state, to be added up in the table.
-    `bounded_revenue_report` gives the difference.
+    The state holds only the hours that are still open. Spark does not tell which rides its
+    watermark drops, so the same batches also carry every ride past the state, to be added up in the
+    table. `bounded_revenue_report` gives the difference.
     """
 
     def measures(kind: str) -> list[Column]:
         totals = F.count("*"), F.count("total_amount"), F.sum(cents("total_amount"))
-        return [total.alias(f"{kind}_{name}") for total, name in zip(totals, _MEASURES, strict=True)]
+        return [
+            total.alias(f"{kind}_{name}") for total, name in zip(totals, _MEASURES, strict=True)
+        ]
 
     table = job.table("bounded_revenue", "window_start")
     table.create_if_absent(_BOUNDED_SCHEMA)
