@@ -5,7 +5,6 @@ of an executor never costs more than part of one stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tripyard.llm import bpe, mixing, near_dedup, pii, toxicity
 from tripyard.llm.corpus import in_fold, read_table

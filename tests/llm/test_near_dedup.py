@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.support import by_id, documents, made_up_words, with_clashes, words_of
+from tests.llm.support import documents, made_up_words, with_clashes, words_of
 from tripyard.llm import queries
 from tripyard.llm.alignment import within_edits
 from tripyard.llm.near_dedup import drop_near_copies, with_copy_classes

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from tripyard.dataset import input_path
 from tripyard.llm.arrays import bounded_slices
 from tripyard.operators.frames import broadcast_if_small
-from tripyard.session import expose_package
+from tripyard.session import expose_package, split_hot_joins
 from tripyard.storage.scratch import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -52,6 +52,7 @@ def text_digest() -> Column:
 
 def texts_by_digest(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """Add `text` to narrow rows with a distinct `digest`. Copies collapse before the shuffle."""
+    split_hot_joins(docs.sparkSession)
     keyed = docs.select(text_digest().alias("digest"), whole_text().alias("text"))
     found = keyed.join(broadcast_if_small(materialize(wanted, "wanted")), "digest")
     return found.dropDuplicates(["digest"])

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tripyard.llm.corpus import word_count
 from tripyard.operators.frames import broadcast_if_small
 from tripyard.operators.running import with_running_sum
+from tripyard.session import split_hot_joins
 from tripyard.storage.scratch import materialize
 
 # The ranks of a source are cut into bins of about this many documents, which are sorted apart.
@@ -87,6 +88,7 @@ def mix_sources(docs: DataFrame, weight: Column, **options) -> DataFrame:
 
 
 def _join_by_source(rows: DataFrame, per_source: DataFrame) -> DataFrame:
+    split_hot_joins(rows.sparkSession)
     # Inside a struct, null equals null.
     keyed = rows.drop(*per_source.columns).withColumn("_source", F.struct("source"))
     return keyed.join(broadcast_if_small(per_source), "_source")

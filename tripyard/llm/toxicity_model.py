@@ -23,6 +23,8 @@ _PUNCTUATION_AS_SPACE = bytes(
 _GRAM_BYTES = 6
 _WINDOWS_AT_ONCE = 512
 _PADDING = -1
+# Every key is taken to be in this many more clean texts, so that a rare one is no evidence.
+_PRESUMED_CLEAN_TEXTS = 4
 
 
 @dataclass(frozen=True)
@@ -177,14 +179,15 @@ class ToxicityModel:
         text = arrays.row_numbers(bounds)
         optimiser = Adam(settings.network_rate)
         evidence = np.append(_word_vectors(bags).sum(0), np.float32(0))
+        # Any window of a clean text is clean. Those that were ever the worst are drawn more often.
+        clean, hard = np.flatnonzero(~toxic[text]), np.zeros(0, np.int64)
         for done in range(settings.passes):
-            suspicion = self._logits(bags, windows) if done else evidence[windows].max(0)
+            suspicion = self._logits(bags, windows) if done else evidence[windows].sum(0)
             worst = np.lexsort((suspicion, text))[bounds[1:][np.diff(bounds) > 0] - 1]
-            classes = worst[toxic[text[worst]]], worst[~toxic[text[worst]]]
+            hard = np.append(hard, worst[~toxic[text[worst]]])
+            pools = worst[toxic[text[worst]]], hard, clean
             for _ in range(settings.steps_per_pass):
-                batch = np.concatenate(
-                    [draw.choice(each, settings.batch_windows // 2) for each in classes]
-                )
+                batch = np.ravel([draw.choice(pool, settings.batch_windows // 3) for pool in pools])
                 self._step(bags, windows[:, batch], toxic[text[batch]], optimiser)
             optimiser.rate *= 0.6
 
@@ -222,9 +225,9 @@ def _initial_embedding(
         counts[int(label), bags.take(tokens.ids[start:end]).rows] += 1
     frequent = counts.sum(0) >= settings.min_texts
     share = counts[1].sum() / counts.sum()
-    in_clean, in_toxic = counts[:, frequent] + [[1 - share], [share]]
+    in_clean, in_toxic = counts[:, frequent] + [[_PRESUMED_CLEAN_TEXTS], [share]]
     ratio = np.log(in_toxic / in_clean * (1 - share) / share)
     table = np.zeros((settings.embedding_size, len(ratio)), np.float32)
-    three_standard_errors = 3 / np.sqrt(in_toxic)
-    table[0] = np.maximum(ratio - three_standard_errors - 1, 0) / 2
+    standard_error = 1 / np.sqrt(in_toxic)
+    table[0] = np.maximum(ratio - 2 * standard_error, 0) / 2
     return pd.Index(distinct[frequent]), table
