@@ -5,9 +5,10 @@ of an executor never costs more than part of one stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripyard.llm import bpe, mixing, near_dedup, pii, toxicity
-from tripyard.llm.corpus import in_fold, read_table
+from tripyard.llm.corpus import in_fold, read_table, whole_text
 from tripyard.llm.queries import SOURCE_WEIGHT_CYCLE, TOXICITY_TEST_FOLD
 from tripyard.storage.scratch import materialize
 
@@ -36,8 +37,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of every row, and whether they decode to its text. A null text has none."""
-    encoded = bpe.with_token_ids(docs.select("doc_id", "lang", "source", "text"), verify=True)
-    return encoded.drop("text")
+    lossless = (F.col("decoded_text") == whole_text()).alias("lossless")
+    encoded = bpe.with_token_ids(docs, decode=True)
+    return encoded.select("doc_id", "lang", "source", "token_ids", "n_tokens", lossless)
 
 
 STAGES = [

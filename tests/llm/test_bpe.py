@@ -56,13 +56,11 @@ def test_ids_are_those_of_the_tokenizers_library_and_decode_back(library, codec,
 def test_odd_long_and_repeated_rows_with_clashing_columns(spark, library):
     texts = [*ODD_TEXTS, "a՘b", "-" * 5001, " " * 5000, prose(1, 30_000).replace(" ", ""), "one"]
     docs = with_clashes(documents(spark, texts, [None] * len(texts)), "token_ids", "decoded_text")
-    rows = bpe.with_decoded_text(bpe.with_token_ids(docs, verify=True)).collect()
+    rows = bpe.with_decoded_text(bpe.with_token_ids(docs)).collect()
     assert [row.text for row in rows] == texts
     for row in rows:
         assert row.token_ids == library.encode(row.text or "").ids
-        assert (row.n_tokens, row.decoded_text, row.lossless) == (
-            len(row.token_ids), row.text or "", True
-        )
+        assert (row.n_tokens, row.decoded_text) == (len(row.token_ids), row.text or "")
 
 
 def test_decoding_ids_that_no_text_gave(spark, library):

@@ -14,7 +14,6 @@ from pathlib import Path
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,10 +30,10 @@ PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 # The first UTF-8 bytes of white space beyond ASCII.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 _BYTES = 256
+# A prime above every rank, so that pairs spread over a hash table.
+_PAIR_BASE = 10_000_019
 _MEMO_ENTRIES = 1 << 18
 _MAX_MEMO_WORD_BYTES = 48
-# A larger portion repeats more of its words, and each distinct word is encoded once.
-_PORTION_BYTES = 4 << 20
 
 
 def default_tokenizer_path() -> str:
@@ -43,12 +42,17 @@ def default_tokenizer_path() -> str:
 
 
 def with_token_ids(
-    docs: DataFrame, tokenizer_path: str | None = None, verify: bool = False
+    docs: DataFrame,
+    tokenizer_path: str | None = None,
+    *,
+    packed: bool = False,
+    decode: bool = False,
 ) -> DataFrame:
     """Add `token_ids` and `n_tokens`: each whole `text` as the tokenizers library encodes it.
 
-    Nothing is added, padded or cut off, and the string of a special token becomes its id. With
-    `verify`, the ids are also decoded, and `lossless` tells whether that gave the text back.
+    Nothing is added, padded or cut off, and the string of a special token becomes its id. `packed`
+    ids are one binary of little-endian 32-bit integers, as trainers read them, and not a list.
+    `decode` also adds their `decoded_text` in the same pass.
 
     A null or empty text has no tokens, and repeated rows get equal ones. Other columns pass
     through, unless a new one has their name. The vocabulary is broadcast, so only this process
@@ -61,13 +65,14 @@ def with_token_ids(
     def encode(texts: pa.Array) -> dict:
         encoder, decoder = codec.value
         token_ids = encoder.encode(texts)
-        columns = {"token_ids": token_ids, "n_tokens": token_ids.value_lengths()}
-        if verify:
-            columns["lossless"] = pc.equal(decoder.decode(token_ids), texts.cast(pa.binary()))
-        return columns
+        return {
+            "token_ids": _packed(token_ids) if packed else token_ids,
+            "n_tokens": token_ids.value_lengths(),
+            "decoded_text": decode and decoder.decode(token_ids),
+        }
 
-    schema = "token_ids array<int>, n_tokens bigint" + (", lossless boolean" if verify else "")
-    return with_text_columns(docs, encode, schema, _PORTION_BYTES)
+    schema = f"token_ids {'binary' if packed else 'array<int>'}, n_tokens bigint"
+    return with_text_columns(docs, encode, schema + (", decoded_text string" if decode else ""))
 
 
 def with_decoded_text(rows: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
@@ -86,6 +91,12 @@ def with_decoded_text(rows: DataFrame, tokenizer_path: str | None = None) -> Dat
     return rows.withColumn("decoded_text", F.make_valid_utf8(decode("token_ids").cast("string")))
 
 
+def _packed(token_ids: pa.Array) -> pa.Array:
+    ids = token_ids.values.to_numpy().astype("<u4")
+    bounds = token_ids.offsets.to_numpy().astype(np.int64) * ids.itemsize
+    return arrays.string_array(ids.view(np.uint8), bounds)
+
+
 def _read_tokenizer(path: str | None) -> dict:
     path = path or default_tokenizer_path()
     tokenizer = json.loads(Path(path).read_bytes())
@@ -141,7 +152,8 @@ class OffsetTable:
 class _PairTable(dict):
     """Whether BPE would leave two tokens side by side, worked out when a pair first comes up.
 
-    Tokens are ranks: the bytes first, and then one for each merge in order.
+    Tokens are ranks: the bytes first, and then one for each merge in order. A pair is the one
+    integer `left * _PAIR_BASE + right`, which takes a third of the memory of a tuple.
     """
 
     def __init__(self, halves: list[tuple[int, int]]):
@@ -149,10 +161,10 @@ class _PairTable(dict):
         self._halves = halves
         self._merged = {pair: rank for rank, pair in enumerate(halves, _BYTES)}
 
-    def __missing__(self, pair: tuple[int, int]) -> bool:
+    def __missing__(self, pair: int) -> bool:
         if len(self) >= _MEMO_ENTRIES:
             self.clear()
-        self[pair] = compatible = self._never_merge(*pair)
+        self[pair] = compatible = self._never_merge(*divmod(pair, _PAIR_BASE))
         return compatible
 
     def _never_merge(self, left: int, right: int) -> bool:
@@ -188,8 +200,8 @@ class BacktrackingEncoder:
         self._special = {token["content"]: rank for rank, token in enumerate(added, len(tokens))}
         any_special = "|".join(map(regex.escape, self._special)) or "(?!)"
         self._at_special = regex.compile(f"({any_special})")
-        if any(regex.search(r"\s", content) for content in self._special):
-            raise ValueError("special tokens with white space are not supported")
+        if any(regex.search(r"\s|^[A-Za-z]+$", content) for content in self._special):
+            raise ValueError("a special token must be neither a plain word nor hold white space")
         self._ids = np.array([*map(ids.get, tokens), *(token["id"] for token in added)], np.int32)
         self._lengths = [len(token) for token in tokens]
         self._shorter = [longest_proper_prefix(token) for token in tokens]
@@ -224,20 +236,26 @@ class BacktrackingEncoder:
         return np.flatnonzero(cut)
 
     def _encode_word(self, word: bytes) -> bytes:
-        ranks = array("i")
-        for part in self._at_special.split(word.decode(errors="replace")):
-            if part in self._special:
-                ranks.append(self._special[part])
-            else:
-                for piece in _pieces(part):
-                    ranks.fromlist(self._encode_piece(piece.encode().decode("latin-1")))
-        packed = ranks.tobytes()
+        is_one_piece = word.removeprefix(b" ").isalpha()
+        text = word.decode(errors="replace")
+        ranks = self._encode_piece(text) if is_one_piece else self._ranks(text)
+        packed = array("i", ranks).tobytes()
         if len(self._encoded_words) >= _MEMO_ENTRIES:
             self._encoded_words.clear()
         if len(word) <= _MAX_MEMO_WORD_BYTES:
             self._encoded_words[word] = packed
         return packed
 
+    def _ranks(self, text: str) -> list[int]:
+        ranks = []
+        for part in self._at_special.split(text):
+            if part in self._special:
+                ranks.append(self._special[part])
+            else:
+                for piece in _pieces(part):
+                    ranks += self._encode_piece(piece.encode().decode("latin-1"))
+        return ranks
+
     def _encode_piece(self, piece: str) -> list[int]:
         """Positions count down from the first byte to 0 at the last."""
         lengths, shorter, compatible = self._lengths, self._shorter, self._compatible
@@ -251,7 +269,8 @@ class BacktrackingEncoder:
         token = longest[position]
         while position >= 0:
             after = position - lengths[token]
-            if after not in dead_ends and (not tokens or compatible[tokens[-1], token]):
+            fits = not tokens or compatible[tokens[-1] * _PAIR_BASE + token]
+            if fits and after not in dead_ends:
                 tokens.append(token)
                 position, token = after, longest[after]
             elif (token := shorter[token]) is None:

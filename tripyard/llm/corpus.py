@@ -63,10 +63,10 @@ def in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
-def portions(texts: pa.Array, max_bytes: int = PORTION_BYTES) -> Iterator[pa.Array]:
-    """The texts in order, with null as empty. A portion over `max_bytes` is one whole text."""
+def portions(texts: pa.Array) -> Iterator[pa.Array]:
+    """The texts in order, with null as empty. A portion over `PORTION_BYTES` is one whole text."""
     texts = texts.fill_null("")
-    for rows in bounded_slices(pc.binary_length(texts).to_numpy() + 1, max_bytes):
+    for rows in bounded_slices(pc.binary_length(texts).to_numpy() + 1, PORTION_BYTES):
         yield texts[rows]
 
 
@@ -74,14 +74,11 @@ def prepare_workers(spark: SparkSession) -> None:
     """Give Python workers this package, and small batches unless the session has its own limit."""
     expose_package(spark)
     if spark.conf.get(_BATCH_LIMIT, None) is None:
-        spark.conf.set(_BATCH_LIMIT, "8m")
+        spark.conf.set(_BATCH_LIMIT, "4m")
 
 
 def with_text_columns(
-    docs: DataFrame,
-    compute: Callable[[pa.Array], Mapping[str, Any]],
-    schema: str,
-    portion_bytes: int = PORTION_BYTES,
+    docs: DataFrame, compute: Callable[[pa.Array], Mapping[str, Any]], schema: str
 ) -> DataFrame:
     """Add the columns of `schema`, which `compute` derives from one portion of texts at a time.
 
@@ -97,7 +94,9 @@ def with_text_columns(
 
     @F.arrow_udf(added)
     def derive(texts: pa.Array) -> pa.Array:
-        results = [as_struct(compute(portion)) for portion in portions(texts, portion_bytes)]
+        results = [as_struct(compute(portion)) for portion in portions(texts)]
+        # Workers are reused, and Arrow would keep the most that any batch has ever needed.
+        pa.default_memory_pool().release_unused()
         return pa.chunked_array(results, pa.struct(fields)).combine_chunks()
 
     # Spark cannot push a later filter through `inline`, which would run the function twice.

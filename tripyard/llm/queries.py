@@ -1,13 +1,9 @@
 """Each operator applied to a whole corpus table, with a compact result per row."""
 
-import hashlib
 import math
-from itertools import pairwise
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from tripyard.llm import (
     bpe,
@@ -126,18 +122,10 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of their ids and their decoded text."""
-    encoded = bpe.with_token_ids(read_table(spark, data_dir, "documents"), tokenizer)
-    return bpe.with_decoded_text(encoded, tokenizer).select(
+    docs = read_table(spark, data_dir, "documents")
+    return bpe.with_token_ids(docs, tokenizer, packed=True, decode=True).select(
         "doc_id",
         "n_tokens",
-        _ids_sha256("token_ids").alias("ids_sha256"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded_text", 256).alias("decoded_sha256"),
     )
-
-
-@F.arrow_udf(StringType())
-def _ids_sha256(token_ids: pa.Array) -> pa.Array:
-    """The digest of each list of ids, written as little-endian 32-bit integers."""
-    ids, rows = token_ids.values.to_numpy().astype("<i4", copy=False), token_ids.offsets.to_pylist()
-    digests = [hashlib.sha256(ids[start:end]).hexdigest() for start, end in pairwise(rows)]
-    return pa.array(digests, pa.string())
