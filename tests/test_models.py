@@ -57,7 +57,8 @@ def test_predicted_durations_beat_the_median(spark, data_dir, trips):
 
 def test_generous_tippers_get_higher_probabilities(spark, data_dir, trips):
     scored = generous_tip_classifier(spark, data_dir).toPandas()
-    later = trips.query("payment_type == 1 & 0 < fare_amount < inf & 0 <= tip_amount < inf")
+    later = trips.query("taxi_type == 'yellow' & payment_type == 1")
+    later = later.query("0 < fare_amount < inf & 0 <= tip_amount < inf")
     later = later[later.pickup_datetime >= "2025-10-01"]
     later = later.assign(
         generous=5 * (later.tip_amount * 100).round() >= (later.fare_amount * 100).round()
