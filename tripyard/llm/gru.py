@@ -17,14 +17,19 @@ _IGNORED = np.float32(-1e4)
 
 
 def initial_weights(inputs: int, hidden: int, draw: np.random.Generator) -> Weights:
-    """Random weights. The rows of a cell's matrices are its reset, update and candidate gates."""
+    """Random weights under which large inputs draw attention and raise the score.
+
+    From an arbitrary start, a network may instead learn to count on the inputs of ordinary windows,
+    and then raise an alarm at unfamiliar ones. The rows of a cell's matrices are its reset, update
+    and candidate gates.
+    """
     weights = {
-        "input": draw.normal(0, inputs**-0.5, (2, 3 * hidden, inputs)),
+        "input": abs(draw.normal(0, inputs**-0.5, (2, 3 * hidden, inputs))),
         "recurrent": draw.normal(0, 0.5 * hidden**-0.5, (2, 3 * hidden, hidden)),
         "bias": np.zeros((2, 3 * hidden, 1)),
-        "attention": draw.normal(0, 0.1, 2 * hidden),
-        "output": draw.normal(0, 0.1, 2 * hidden),
-        "offset": np.zeros(1),
+        "attention": np.full(2 * hidden, 4 / hidden),
+        "output": np.full(2 * hidden, 4 / hidden),
+        "offset": np.full(1, -4.0),
     }
     return {name: values.astype(np.float32) for name, values in weights.items()}
 

@@ -54,17 +54,15 @@ class _Tokens:
 
     @classmethod
     def of(cls, texts: pa.Array) -> "_Tokens":
-        strings, counts = [], []
+        encoded, counts = [], []
         for portion in portions(texts):
             data, bounds = arrays.text_bytes(pc.utf8_lower(portion))
             plain = np.frombuffer(data.tobytes().translate(_PUNCTUATION_AS_SPACE), np.uint8)
             words = Words.of_bytes(plain, bounds)
-            strings.append(words.strings())
+            encoded.append(words.strings().dictionary_encode())
             counts.append(words.counts)
-        encoded = pa.concat_arrays(strings).dictionary_encode()
-        return cls(
-            encoded.indices.to_numpy(), arrays.bounds_of(np.concatenate(counts)), encoded.dictionary
-        )
+        merged, bounds = pa.concat_arrays(encoded), arrays.bounds_of(np.concatenate(counts))
+        return cls(merged.indices.to_numpy(), bounds, merged.dictionary)
 
     def features(self) -> list[tuple[np.ndarray, np.ndarray]]:
         """Two ragged arrays of keys by distinct word: the word itself, and its character n-grams.
@@ -143,6 +141,7 @@ class ToxicityModel:
         tokens = _Tokens.of(texts) if len(texts) else None
         if tokens is None or len(set(toxic[np.diff(tokens.bounds) > 0])) < 2:
             return None
+        pa.default_memory_pool().release_unused()
         draw = np.random.default_rng(settings.seed)
         embeddings = [
             _initial_embedding(*keys, tokens, toxic, settings) for keys in tokens.features()
