@@ -11,6 +11,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashes
 from tripyard.llm import bpe, queries
+from tripyard.llm.aho_corasick import NO_MATCH, AhoCorasick
 from tripyard.session import literal_rows
 
 PARTS = [
@@ -28,6 +29,8 @@ PARTS = [
     "é",
     "00",
     "=",
+    ".",
+    "!",
     "<|endoftext|>",
 ]
 TEXTS = st.lists(st.sampled_from(PARTS) | st.text(max_size=3), max_size=30).map("".join)
@@ -44,6 +47,17 @@ def codec():
     return bpe.BacktrackingEncoder(tokenizer), bpe.OffsetTable(tokenizer)
 
 
+@settings(deadline=None)
+@given(st.sets(st.text("ab", min_size=1, max_size=5), min_size=1), st.text("abc", min_size=1))
+def test_the_automaton_finds_the_longest_match_across_its_lanes(patterns, text):
+    patterns, text = sorted(patterns, key=len, reverse=True), (text * 600)[:600]
+    symbols = np.frombuffer(text.encode(), np.uint8)
+    assert AhoCorasick(patterns).longest_matches(symbols, np.array([0])).tolist() == [
+        next((n for n, pattern in enumerate(patterns) if text.endswith(pattern, 0, end)), NO_MATCH)
+        for end in range(1, len(text) + 1)
+    ]
+
+
 @settings(deadline=None, max_examples=300)
 @given(texts=st.lists(TEXTS, min_size=1, max_size=5))
 def test_ids_are_those_of_the_tokenizers_library_and_decode_back(library, codec, texts):

@@ -8,10 +8,10 @@ linear (van Antwerpen and Neubeck, "So many tokens, so little time", 2024).
 
 import json
 import os
-from array import array
+import re
+from itertools import compress
 from pathlib import Path
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
 from tripyard.llm import arrays
+from tripyard.llm.aho_corasick import NO_MATCH, AhoCorasick
 from tripyard.llm.corpus import prepare_workers, with_text_columns
 
 DEFAULT_FILE = "byte_bpe_50k.json"
@@ -30,9 +31,12 @@ PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 # The first UTF-8 bytes of white space beyond ASCII.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 _BYTES = 256
-# A prime above every rank, so that pairs spread over a hash table.
-_PAIR_BASE = 10_000_019
-_MEMO_ENTRIES = 1 << 18
+_IS_ASCII_LETTER = np.array([bytes([byte]).isalpha() for byte in range(_BYTES)])
+# Among the characters that stand for bytes, this one ends a piece, and those above are specials.
+_PIECE_END = chr(_BYTES)
+_NO_TOKEN = NO_MATCH
+_PAIR_SLOTS = 1 << 21
+_MEMO_WORDS = 1 << 18
 _MAX_MEMO_WORD_BYTES = 48
 
 
@@ -149,23 +153,27 @@ class OffsetTable:
         return pa.chunked_array(decoded, pa.binary()).combine_chunks()
 
 
-class _PairTable(dict):
+class _PairTable:
     """Whether BPE would leave two tokens side by side, worked out when a pair first comes up.
 
-    Tokens are ranks: the bytes first, and then one for each merge in order. A pair is the one
-    integer `left * _PAIR_BASE + right`, which takes a third of the memory of a tuple.
+    Tokens are ranks: the bytes first, and then one for each merge in order. The table has a fixed
+    size, and a pair displaces whichever had its slot before.
     """
 
     def __init__(self, halves: list[tuple[int, int]]):
-        super().__init__()
         self._halves = halves
         self._merged = {pair: rank for rank, pair in enumerate(halves, _BYTES)}
-
-    def __missing__(self, pair: int) -> bool:
-        if len(self) >= _MEMO_ENTRIES:
-            self.clear()
-        self[pair] = compatible = self._never_merge(*divmod(pair, _PAIR_BASE))
-        return compatible
+        self._entries = np.full(_PAIR_SLOTS, -1)
+
+    def compatible(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        pairs = left << 31 | right
+        slots = arrays.scramble(pairs.view(np.uint64)).view(np.int64) & (_PAIR_SLOTS - 1)
+        entries = self._entries[slots]
+        if len(absent := np.flatnonzero(entries >> 1 != pairs)):
+            distinct, places = np.unique(pairs[absent], return_inverse=True)
+            verdicts = [self._never_merge(*divmod(pair, 1 << 31)) for pair in distinct.tolist()]
+            self._entries[slots[absent]] = entries[absent] = (distinct << 1 | verdicts)[places]
+        return entries & 1 == 1
 
     def _never_merge(self, left: int, right: int) -> bool:
         """Undo the merges at the seam, latest first: none across it may come before them."""
@@ -192,89 +200,113 @@ class BacktrackingEncoder:
         ranks = {token: rank for rank, token in enumerate(tokens)}
         ids = {token.translate(spelling): token_id for token, token_id in model["vocab"].items()}
 
-        def longest_proper_prefix(token: str) -> int | None:
+        def longest_proper_prefix(token: str) -> int:
             prefixes = (token[:end] for end in range(len(token) - 1, 0, -1))
-            return next((ranks[prefix] for prefix in prefixes if prefix in ranks), None)
+            return next((ranks[prefix] for prefix in prefixes if prefix in ranks), _NO_TOKEN)
 
         added = sorted(tokenizer["added_tokens"], key=lambda token: -len(token["content"]))
-        self._special = {token["content"]: rank for rank, token in enumerate(added, len(tokens))}
-        any_special = "|".join(map(regex.escape, self._special)) or "(?!)"
-        self._at_special = regex.compile(f"({any_special})")
-        if any(regex.search(r"\s|^[A-Za-z]+$", content) for content in self._special):
+        self._special = {token["content"]: chr(n) for n, token in enumerate(added, _BYTES + 1)}
+        any_special = "|".join(map(re.escape, self._special)) or "(?!)"
+        self._at_special = re.compile(f"({any_special})")
+        if any(content.isalpha() or re.search(r"\s", content) for content in self._special):
             raise ValueError("a special token must be neither a plain word nor hold white space")
         self._ids = np.array([*map(ids.get, tokens), *(token["id"] for token in added)], np.int32)
-        self._lengths = [len(token) for token in tokens]
-        self._shorter = [longest_proper_prefix(token) for token in tokens]
-        self._compatible = _PairTable([(ranks[left], ranks[right]) for left, right in merges])
+        tokens += self._special.values()
+        self._lengths = np.array([*map(len, tokens)])
+        self._shorter = np.array([*map(longest_proper_prefix, tokens)])
+        self._pairs = _PairTable([(ranks[left], ranks[right]) for left, right in merges])
         self._encoded_words: dict[bytes, bytes] = {}
         # Run backwards, the automaton reports the tokens that start at each position.
-        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        for token, rank in ranks.items():
-            self._automaton.add_word(token[::-1], rank)
-        self._automaton.make_automaton()
+        self._automaton = AhoCorasick([token[::-1] for token in tokens])
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The list of ids of each text."""
         data, bounds = arrays.text_bytes(texts)
         cuts, kind = self._safe_cuts(data, bounds), pa.large_binary()
         words = arrays.string_array(data, cuts).cast(kind).dictionary_encode()
-        known = self._encoded_words.get
-        distinct = words.dictionary.to_numpy(zero_copy_only=False)
-        encoded = pa.array([known(word) or self._encode_word(word) for word in distinct], kind)
+        encoded = pa.array(self._remembered(words.dictionary.to_numpy(zero_copy_only=False)), kind)
         packed, offsets = arrays.text_bytes(encoded.take(words.indices))
         text_bounds = offsets[np.searchsorted(cuts, bounds)] // self._ids.itemsize
-        return arrays.list_array(self._ids.take(packed.view(np.int32)), text_bounds)
+        return arrays.list_array(packed.view(np.int32), text_bounds)
 
     def _safe_cuts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Places where a piece starts whatever surrounds them: the last blank before a word."""
+        """Places where a piece starts whatever surrounds them.
+
+        These are the last blank before a word, and the punctuation that follows a letter.
+        """
         opens_word = np.arange(_BYTES) > 0x20
         opens_word[[*_WIDE_SPACE_LEADS, *(token.encode()[0] for token in self._special)]] = False
         blanks = np.flatnonzero(arrays.is_space(data[:-1]))
         cut = np.zeros(len(data) + 1, bool)
         cut[blanks[opens_word[data[blanks + 1]]]] = True
+        for mark in set(b".,;:!?").difference("".join(self._special).encode()):
+            before = np.flatnonzero(data[1:] == mark)
+            cut[before[_IS_ASCII_LETTER[data[before]]] + 1] = True
         cut[bounds] = True
         return np.flatnonzero(cut)
 
-    def _encode_word(self, word: bytes) -> bytes:
-        is_one_piece = word.removeprefix(b" ").isalpha()
+    def _remembered(self, words: np.ndarray) -> np.ndarray:
+        """The packed ids of each word. Those of recent portions are not worked out again."""
+        encoded = np.fromiter(map(self._encoded_words.get, words), object, len(words))
+        if len(new := np.flatnonzero(np.equal(encoded, None))):
+            encoded[new] = self._encode_words(words[new])
+            if len(self._encoded_words) + len(new) > _MEMO_WORDS:
+                self._encoded_words.clear()
+            is_short = (len(word) <= _MAX_MEMO_WORD_BYTES for word in words[new])
+            self._encoded_words.update(compress(zip(words[new], encoded[new]), is_short))
+        return encoded
+
+    def _encode_words(self, words: np.ndarray) -> np.ndarray:
+        spelled = [*map(self._as_pieces, words)]
+        ending_at = self._backtrack("".join(spelled))
+        ends = np.flatnonzero(ending_at != _NO_TOKEN)
+        ids = self._ids[ending_at[ends]]
+        bounds = np.searchsorted(ends, arrays.bounds_of([*map(len, spelled)])) * ids.itemsize
+        packed = arrays.string_array(ids.view(np.uint8), bounds).cast(pa.large_binary())
+        return packed.to_numpy(zero_copy_only=False)
+
+    def _as_pieces(self, word: bytes) -> str:
+        """One character for each byte or special token, with `_PIECE_END` after every piece."""
         text = word.decode(errors="replace")
-        ranks = self._encode_piece(text) if is_one_piece else self._ranks(text)
-        packed = array("i", ranks).tobytes()
-        if len(self._encoded_words) >= _MEMO_ENTRIES:
-            self._encoded_words.clear()
-        if len(word) <= _MAX_MEMO_WORD_BYTES:
-            self._encoded_words[word] = packed
-        return packed
-
-    def _ranks(self, text: str) -> list[int]:
-        ranks = []
+        if text.removeprefix(" ").isalpha():
+            return word.decode("latin-1") + _PIECE_END
+        pieces = []
         for part in self._at_special.split(text):
             if part in self._special:
-                ranks.append(self._special[part])
+                pieces.append(self._special[part])
             else:
-                for piece in _pieces(part):
-                    ranks += self._encode_piece(piece.encode().decode("latin-1"))
-        return ranks
-
-    def _encode_piece(self, piece: str) -> list[int]:
-        """Positions count down from the first byte to 0 at the last."""
-        lengths, shorter, compatible = self._lengths, self._shorter, self._compatible
-        longest = [None] * len(piece)
-        for position, token in self._automaton.iter(piece[::-1]):
-            if longest[position] is None:
-                longest[position] = token
-
-        tokens, dead_ends = [], set()
-        position = len(piece) - 1
+                pieces += [piece.encode().decode("latin-1") for piece in _pieces(part)]
+        return _PIECE_END.join(pieces) + _PIECE_END
+
+    def _longest_tokens(self, pieces: str) -> np.ndarray:
+        """The longest token that starts at each position."""
+        backwards = np.frombuffer(pieces.encode("utf-16-le"), "<u2")[::-1]
+        starts = np.flatnonzero(backwards == ord(_PIECE_END))
+        return self._automaton.longest_matches(backwards, starts)[::-1]
+
+    def _backtrack(self, pieces: str) -> np.ndarray:
+        """The token that ends at each position. All pieces take their next step together.
+
+        A piece goes on after a token that fits, or else tries a shorter one. If there is none, its
+        position is a dead end, and it steps back over the token before.
+        """
+        longest = self._longest_tokens(pieces)
+        ending_at, dead_end = np.full(len(pieces), _NO_TOKEN), np.zeros(len(pieces), bool)
+        position = np.flatnonzero(np.roll(longest, 1) == _NO_TOKEN)
         token = longest[position]
-        while position >= 0:
-            after = position - lengths[token]
-            fits = not tokens or compatible[tokens[-1] * _PAIR_BASE + token]
-            if fits and after not in dead_ends:
-                tokens.append(token)
-                position, token = after, longest[after]
-            elif (token := shorter[token]) is None:
-                dead_ends.add(position)
-                token = tokens.pop()
-                position += lengths[token]
-        return tokens
+        while len(token):
+            before, end = ending_at[position], position + self._lengths[token]
+            fits = ~dead_end[end]
+            paired = np.flatnonzero(fits & (before != _NO_TOKEN))
+            fits[paired] = self._pairs.compatible(before[paired], token[paired])
+            ending_at[end[fits]] = token[fits]
+            position = np.where(fits, end, position)
+            token = np.where(fits, longest[end], self._shorter[token])
+
+            if len(stuck := np.flatnonzero(~fits & (token == _NO_TOKEN))):
+                dead_end[position[stuck]], ending_at[position[stuck]] = True, _NO_TOKEN
+                token[stuck] = before[stuck]
+                position[stuck] -= self._lengths[token[stuck]]
+            unfinished = token != _NO_TOKEN
+            position, token = position[unfinished], token[unfinished]
+        return ending_at
