@@ -176,8 +176,7 @@ class Table:
         self.recover()
         successor = Table(self.spark, self.path)
         successor._definition = self._described(rows.schema, self._wanted_layout or self.layout)
-        staged = OwnFolder(self.spark, self.path, "staged")
-        successor._write(rows, staged.path, "append", clustered)
+        staged = successor._stage(rows, clustered)
 
         def swap() -> None:
             self._definition = successor._definition
@@ -209,8 +208,7 @@ class Table:
         else. The new contents are therefore staged in full first. From then on readers use the
         staged files, and the next writer finishes the swap if this one does not.
         """
-        staged = OwnFolder(self.spark, self.path, "staged")
-        self._write(rows, staged.path, "append", clustered)
+        staged = self._stage(rows, clustered)
         self._swap(staged, {*partitions, *self._folders(staged.path)})
 
     def recover(self) -> None:
@@ -227,6 +225,15 @@ class Table:
             self._store(pending["definition"])
         self._note({})
 
+    def _stage(self, rows: DataFrame, clustered: bool | Column) -> OwnFolder:
+        staged = OwnFolder(self.spark, self.path, "staged")
+        try:
+            self._write(rows, staged.path, "append", clustered)
+        except Exception:
+            staged.remove()
+            raise
+        return staged
+
     def _swap(self, staged: OwnFolder, outdated: Collection[str], **changes: dict) -> None:
         self._note({"folder": staged.name, "outdated": sorted(outdated), **changes})
         self.recover()
