@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from tests.llm.support import ODD_TEXTS, documents, made_up_words, with_clashes, words_of
 from tests.support import assert_matches_sql
 from tripyard.llm import duckdb_sql, queries, substring_dedup
+from tripyard.llm.reference_shards import Finding, Passage
 from tripyard.llm.substring_dedup import remove_repeated_spans
 from tripyard.llm.suffix_automaton import NO_MATCH, SuffixAutomaton
 from tripyard.operators import frames
@@ -41,18 +42,37 @@ def test_matching_statistics_agree_with_a_search(reference, streamed):
 
 
 @pytest.mark.parametrize(
-    ("window", "shard_words", "broadcast_rows"), [(9, 16, 0), (7, 1000, 10**6)]
+    ("window", "shard_words", "broadcast_rows", "broadcast_bytes"),
+    [(9, 16, 0, 0), (8, 16, 10**6, 600), (7, 1000, 10**6, 10**6)],
+    ids=["nothing broadcast", "some shards broadcast", "all broadcast"],
 )
-def test_chance_repeats_match_brute_force(spark, monkeypatch, window, shard_words, broadcast_rows):
+def test_chance_repeats_match_brute_force(
+    spark, monkeypatch, window, shard_words, broadcast_rows, broadcast_bytes
+):
     for module in (frames, substring_dedup):
         monkeypatch.setattr(module, "MAX_BROADCAST_ROWS", broadcast_rows)
     draw = random.Random(window)
     texts = [" ".join(draw.choices("abcd", [4, 3, 2, 1], k=draw.randrange(80))) for _ in range(60)]
-    result = remove_repeated_spans(documents(spark, texts), window, shard_words)
+    result = remove_repeated_spans(documents(spark, texts), window, shard_words, broadcast_bytes)
     assert_matches_brute_force(result, texts, window)
 
 
-def test_a_hot_passage_among_odd_long_and_repeated_rows(spark):
+def test_the_most_quoted_shard_is_broadcast_within_the_bound(spark, monkeypatch):
+    hot, rare = (" ".join(made_up_words(seed, 35)) for seed in (1, 2))
+    texts = [hot + " " * n for n in range(20)] + [rare + " " * n for n in range(2)]
+    sent, broadcast = [], spark.sparkContext.broadcast
+    monkeypatch.setattr(
+        spark.sparkContext, "broadcast", lambda value: sent.append(value) or broadcast(value)
+    )
+    bound = len(hot.encode()) + len(rare.encode()) - 1
+    result = remove_repeated_spans(documents(spark, texts), broadcast_bytes=bound)
+    assert_matches_brute_force(result, texts, 35)
+    (shard,) = sent[0].values()
+    assert list(shard.stream(Passage(0, True, 7, 0, hot), set())) == [Finding(7, 0, 35)]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 10**6])
+def test_a_hot_passage_among_odd_long_and_repeated_rows(spark, broadcast_bytes):
     hot, short, own = made_up_words(1, 35), made_up_words(2, 34), made_up_words(3, 50)
     lists = [[f"before{n}", *(hot if n % 2 else short), f"after{n % 6}"] for n in range(60)]
     lists += [own + ["between"] + own, made_up_words(4, 40_000) + hot, *[made_up_words(5, 40)] * 2]
@@ -60,7 +80,8 @@ def test_a_hot_passage_among_odd_long_and_repeated_rows(spark):
     docs = with_clashes(
         documents(spark, texts, [None] * len(texts)), "removed_spans", "n_words", "start"
     )
-    assert_matches_brute_force(remove_repeated_spans(docs, shard_words=200), texts, 35)
+    result = remove_repeated_spans(docs, shard_words=200, broadcast_bytes=broadcast_bytes)
+    assert_matches_brute_force(result, texts, 35)
 
 
 def test_an_empty_table(spark):

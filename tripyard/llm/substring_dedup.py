@@ -5,50 +5,36 @@ Streaming every document through every shard would be quadratic, so passages are
 1. A window's anchor is the lowest-hashing short run of words inside it. Equal windows have equal
    anchors, and a window whose anchor occurs once cannot repeat.
 2. A shard is a bounded stretch of one text. The lowest shard that has an anchor is its reference.
-3. Each reference is sent to all tasks that need it, and becomes a suffix automaton there. The other
-   passages with its anchors stream through it, and matches of a window or more are removed on both
-   sides. A shard that much of the corpus quotes is simply sent to more tasks.
+3. The references become suffix automata, and the most quoted of them are broadcast. The other
+   passages with a shard's anchors stream through it, and matches of a window or more are removed on
+   both sides.
 4. Streamed windows that their reference lacks may still equal each other. Counting 128-bit
    fingerprints of just those windows makes the result complete.
 """
 
-from collections.abc import Iterable, Iterator
-from itertools import batched, groupby
-from typing import NamedTuple
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
 
 from tripyard.llm import arrays
 from tripyard.llm.arrays import Words
 from tripyard.llm.corpus import WORD, text_digest, texts_by_digest, whole_text, with_text_columns
-from tripyard.llm.suffix_automaton import NO_MATCH, SuffixAutomaton
+from tripyard.llm.reference_shards import BROADCAST_BYTES, stream_through_shards
 from tripyard.operators.frames import MAX_BROADCAST_ROWS, broadcast_if_small
-from tripyard.storage.scratch import materialize
+from tripyard.session import split_hot_joins
+from tripyard.storage.scratch import materialize, release
 
 SHARD_WORDS = 1 << 14
-# Passages are streamed and never held, so lanes beyond this many would only add copies of a shard.
-_MAX_LANES = 1 << 16
-
-_FINDINGS = pa.schema(
-    {"text_no": pa.int64(), "start": pa.int32(), "end": pa.int32(), "unmatched": pa.binary()}
-)
-
-
-class _Passage(NamedTuple):
-    shard: int
-    lane: int
-    streamed: bool
-    text_no: int
-    start: int
-    words: str
+# A task streams about as much through a copy of a shard as the largest shard holds.
+_LANE_BYTES_PER_SHARD_WORD = 8
 
 
 def remove_repeated_spans(
-    docs: DataFrame, window: int = 35, shard_words: int = SHARD_WORDS
+    docs: DataFrame,
+    window: int = 35,
+    shard_words: int = SHARD_WORDS,
+    broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """Add `n_words`, `n_removed`, `removed_spans` and `kept_text` to rows with a `text`.
 
@@ -58,11 +44,17 @@ def remove_repeated_spans(
 
     A null text counts as empty, and one shorter than a window stays whole. Repeated rows are
     occurrences like any other, and ids play no part. Other columns pass through, unless a new one
-    has their name. `shard_words` bounds a task's automaton and does not change the result.
+    has their name. `shard_words` bounds one automaton and `broadcast_bytes` the text of all that
+    are broadcast. Neither changes the result.
     """
+    split_hot_joins(docs.sparkSession)
     texts = _anchored_texts(docs, window)
-    findings = _stream_through_shards(_passages(docs, texts, window, shard_words), window)
+    passages = _passages(docs, texts, window, shard_words)
+    lane_bytes = _LANE_BYTES_PER_SHARD_WORD * shard_words
+    findings = stream_through_shards(passages, window, lane_bytes, broadcast_bytes)
     spans = _maximal_spans(findings, texts)
+    release(texts, passages, findings)
+
     listed = spans.groupBy(F.col("digest").alias("_digest")).agg(
         F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed_spans")
     )
@@ -168,87 +160,28 @@ def _routes(texts: DataFrame, window: int, shard_words: int) -> DataFrame:
     )
     routed = runs.join(broadcast_if_small(materialize(references, "references")), "anchor")
     routed = routed.withColumn("streamed", F.col("shard") != own_shard)
-    return materialize(_merged(routed, "shard", "streamed"), "routes")
+    return materialize(_with_digest(_merged(routed, "shard", "streamed"), texts), "routes")
+
+
+def _with_digest(spans: DataFrame, texts: DataFrame) -> DataFrame:
+    return spans.join(broadcast_if_small(texts.select("text_no", "digest")), "text_no")
 
 
 def _passages(docs: DataFrame, texts: DataFrame, window: int, shard_words: int) -> DataFrame:
-    """The words of each route. A stream goes down one lane of its shard, a reference down all."""
+    """The words of each route. A text is shuffled once, by its digest, and split once."""
     routes = _routes(texts, window, shard_words)
+    route = F.struct("shard", "streamed", "text_no", "start", "end")
+    per_text = routes.groupBy("digest").agg(F.collect_list(route).alias("routes"))
     length = F.col("end") - F.col("start") + window - 1
-    traffic = F.ceil(F.sum(F.when(F.col("streamed"), length)) / shard_words)
-    busy = routes.groupBy("shard").agg(traffic.alias("lanes")).where("lanes > 1")
-    lanes = F.least(F.coalesce("lanes", F.lit(1)), F.lit(_MAX_LANES))
-    own_lane = F.pmod(F.xxhash64("text_no", "start"), lanes)
-    all_lanes = F.sequence(F.lit(0), lanes - 1)
-    lane_list = F.when(F.col("streamed"), F.array(own_lane)).otherwise(all_lanes)
-
-    per_text = (
-        routes.join(broadcast_if_small(materialize(busy, "lanes")), "shard", "left")
-        .groupBy("text_no")
-        .agg(F.collect_list(F.struct("shard", "lanes", "streamed", "start", "end")).alias("routes"))
-    )
-    routed_texts = broadcast_if_small(routes.select("text_no"))
-    wanted = texts.select("digest", "text_no").join(routed_texts, "text_no", "left_semi")
-    return (
-        texts_by_digest(docs, wanted)
-        .join(per_text, "text_no")
+    passages = (
+        texts_by_digest(docs, per_text.select("digest"))
+        .join(per_text, "digest")
         .withColumn("words", _words())
-        .select("text_no", "words", F.inline("routes"))
+        .select("words", F.inline("routes"))
         .withColumn("words", F.array_join(F.slice("words", F.col("start") + 1, length), " "))
-        .withColumn("lane", F.explode(lane_list))
-        .select(*_Passage._fields)
+        .drop("end")
     )
-
-
-def _stream_through_shards(passages: DataFrame, window: int) -> DataFrame:
-    """Spans that repeat, and single windows, with a fingerprint, that their reference lacks."""
-
-    def findings(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        parts = (part for batch in batches for part in pa.table(batch).to_batches(256))
-        rows = (row for part in parts for row in map(_Passage, *part.to_pydict().values()))
-        for _, lane in groupby(rows, lambda passage: (passage.shard, passage.lane)):
-            yield from _match_lane(lane, window)
-
-    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batched(findings(batches), 10_000):
-            yield pa.record_batch([*zip(*rows, strict=True)], schema=_FINDINGS)
-
-    task_key = ("shard", "lane")
-    ordered = passages.repartition(*task_key).sortWithinPartitions(*task_key, "streamed")
-    found = ordered.mapInArrow(match, "text_no bigint, start int, end int, unmatched binary")
-    return materialize(found, "matches")
-
-
-def _match_lane(passages: Iterable[_Passage], window: int) -> Iterator[tuple]:
-    """Build a shard from its reference passages, which come first, and stream the others."""
-    automaton, references, repeated_ends = SuffixAutomaton(window), [], set()
-    for passage in passages:
-        words = passage.words.split(" ")
-        if passage.streamed:
-            matches = automaton.match(words)[window - 1 :]
-            yield from _covered(passage, [end != NO_MATCH for end in matches], window)
-            for first in (first for first, end in enumerate(matches) if end == NO_MATCH):
-                fingerprint = xxh3_128_digest(" ".join(words[first : first + window]).encode())
-                start = passage.start + first
-                yield passage.text_no, start, start + window, fingerprint
-        else:
-            ends = range(automaton.size + window - 1, automaton.size + len(words))
-            references.append((passage, ends))
-            matches = automaton.add(words)[window - 1 :]
-            repeated_ends.update(own for own, end in zip(ends, matches) if end != NO_MATCH)
-        repeated_ends.update(matches)
-    for passage, ends in references:
-        yield from _covered(passage, [end in repeated_ends for end in ends], window)
-
-
-def _covered(passage: _Passage, repeats: list[bool], window: int) -> Iterator[tuple]:
-    """The span of words under each stretch of repeated windows."""
-    start = passage.start
-    for repeated, windows in groupby(repeats):
-        count = len([*windows])
-        if repeated:
-            yield passage.text_no, start, start + count + window - 1, None
-        start += count
+    return materialize(passages, "passages", superseding=routes)
 
 
 def _maximal_spans(findings: DataFrame, texts: DataFrame) -> DataFrame:
@@ -261,5 +194,4 @@ def _maximal_spans(findings: DataFrame, texts: DataFrame) -> DataFrame:
         .select("text_no", "start", "end")
         .union(texts.where("copies > 1").select("text_no", F.lit(0), "n_words"))
     )
-    merged = _merged(spans).join(broadcast_if_small(texts.select("text_no", "digest")), "text_no")
-    return materialize(merged.drop("text_no"), "spans")
+    return materialize(_with_digest(_merged(spans), texts).drop("text_no"), "spans")
