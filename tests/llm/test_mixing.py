@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 from tests.llm.support import with_clashes, words_of
 from tests.support import plan_of, rows_of
 from tripyard.llm import queries
-from tripyard.llm.mixing import cyclic_weights, mix_sources, named_weights, plan_mix
+from tripyard.llm.mixing import (
+    cyclic_weights,
+    mix_sources,
+    named_weights,
+    pareto_rank,
+    plan_mix,
+    rank_bin,
+)
 from tripyard.session import literal_rows
 
 SCHEMA = "doc_id bigint, source string, text string"
@@ -44,9 +51,8 @@ def test_a_hot_source_meets_its_target_and_reruns_agree(spark):
     draw = random.Random(0)
     sources = draw.choices(["hot", "B", "a", "￮", "😀", None], [9, 4, 3, 2, 1, 5], k=4000)
     rows = [(n, source, "w " * draw.randrange(60)) for n, source in enumerate(sources)]
-    docs, weights = literal_rows(
-        spark, [*rows, (-1, "empty", None)], SCHEMA
-    ), cyclic_weights([5, 2, 1])
+    docs = literal_rows(spark, [*rows, (-1, "empty", None)], SCHEMA)
+    weights = cyclic_weights([5, 2, 1])
     plan = plan_mix(docs, weights)
     assert_meets_targets(plan.collect())
     assert rows_of(plan_mix(docs.repartition(5), weights)) == rows_of(plan)
@@ -60,6 +66,21 @@ def test_chances_follow_importance(spark):
     assert chances == pytest.approx({1: 0.2, 3: 0.6}, abs=0.03)
 
 
+@pytest.mark.parametrize("chance", [1e-9, 0.5, 1 - 1e-9])
+def test_no_bin_holds_much_of_a_source_whatever_its_chances(spark, chance):
+    docs = spark.range(40_000).select(F.col("id").alias("doc_id"), F.lit(1).alias("size"))
+    bins = docs.groupBy(rank_bin(pareto_rank(F.lit(chance), 0), F.lit(40_000))).count()
+    sizes = [size for _, size in bins.collect()]
+    assert max(sizes) < 300 and len(sizes) < 1500
+
+
+def test_documents_whose_chance_reaches_one_are_all_taken(spark):
+    docs = spark.range(2000).select(F.col("id").alias("doc_id"), F.lit("a").alias("source"))
+    size = F.when(F.col("doc_id") < 10, 100).otherwise(1)
+    plan = plan_mix(docs, F.lit(1.0), total_share=0.5, size=size, importance=lambda size: size)
+    assert dict(plan.groupBy("size").sum("copies").collect()) == {100: 10, 1: 495}
+
+
 def test_the_mix_repeats_odd_long_and_repeated_rows_unchanged(spark):
     taken = [(1, None, "a b"), (1, None, "a b"), (None, None, "c"), (2, "x", "w " * 100_000)]
     left_out = [(3, "x", None), (4, "x", ""), (5, "unweighted", "w " * 100_000)]

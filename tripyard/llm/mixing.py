@@ -17,10 +17,7 @@ from tripyard.llm.corpus import word_count
 from tripyard.operators.frames import broadcast_if_small
 from tripyard.operators.running import with_running_sum
 from tripyard.session import split_hot_joins
-from tripyard.storage.scratch import materialize
-
-# The ranks of a source are cut into bins of about this many documents, which are sorted apart.
-DOCS_PER_BIN = 256
+from tripyard.storage.scratch import materialize, release
 
 _PLAN_COLUMNS = ("source_size", "target")
 
@@ -66,10 +63,11 @@ def plan_mix(
     quotas = materialize(_quotas(sizes, weight, total_share, max_copies, importance), "quotas")
 
     def rank(quota: Column) -> Column:
-        return _pareto_rank(quota["chance_per_importance"] * importance(F.col("size")), seed)
+        return pareto_rank(quota["chance_per_importance"] * importance(F.col("size")), seed)
 
     cutoffs = _cutoffs(sizes, quotas, rank)
     plan = materialize(quotas.join(cutoffs, "_source", "left"), "mix")
+    release(sizes, quotas)
     quota = F.col("_quota")
     sampled = F.coalesce(rank(quota) <= F.col("_cutoff"), F.lit(False))
     copies = F.when(F.col("size") > 0, quota["whole_copies"] + sampled.cast("int")).otherwise(0)
@@ -105,14 +103,14 @@ def _quotas(
     sources = sizes.groupBy("source").agg(
         F.sum("size").alias("source_size"),
         F.sum(F.col("size") * importance(F.col("size"))).alias("mass"),
-        F.ceil(F.count("*") / DOCS_PER_BIN).alias("bins"),
+        F.count("*").alias("documents"),
     )
     targets = _with_targets(sources.withColumn("weight", weight), total_share, max_copies)
     whole_copies = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     sample_size = F.col("target") - whole_copies * F.col("source_size")
     quota = F.struct(
         *_PLAN_COLUMNS,
-        "bins",
+        "documents",
         whole_copies.cast("int").alias("whole_copies"),
         sample_size.alias("sample_size"),
         F.try_divide(sample_size, "mass").alias("chance_per_importance"),
@@ -137,31 +135,35 @@ def _with_targets(sources: DataFrame, total_share: float, max_copies: int) -> Da
     return sources.withColumn("level", level).withColumn("target", F.least(cap, share))
 
 
-def _pareto_rank(chance: Column, seed: int) -> Column:
-    """Random odds over inclusion odds, Q, as Q / (1 + Q): 0 for a certain document, at most 1."""
+def pareto_rank(chance: Column, seed: int) -> Column:
+    """Random odds over inclusion odds: 0 for a certain document, null for one without a chance."""
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "size"), 12) + 0.5) / 2**52
     chance = F.least(chance, F.lit(1.0))
-    against = uniform * (1 - chance)
-    return against / (against + (1 - uniform) * chance)
+    return F.try_divide(uniform * (1 - chance), (1 - uniform) * chance)
+
+
+def rank_bin(rank: Column, documents: Column) -> Column:
+    """Cut the ranks of a source into ordered bins, with null first for the certain documents.
+
+    The logarithm of a rank is logistic, so its density is at most 1/4 whatever the chances are. A
+    bin thus expects no more than the square root of the source's `documents`, and the bins that
+    hold any are not many more than that.
+    """
+    return F.floor(F.log(rank) * F.sqrt(documents) / 4)
 
 
 def _cutoffs(sizes: DataFrame, quotas: DataFrame, rank: Callable[[Column], Column]) -> DataFrame:
     """The last rank of each source's sample: the one that brings it closest to its fixed size."""
+    quota = F.col("_quota")
     ranked = (
         _join_by_source(sizes, quotas)
         .where("size > 0 AND _quota.sample_size > 0")
-        .groupBy(
-            "_source", "_quota.sample_size", "_quota.bins", rank(F.col("_quota")).alias("rank")
-        )
+        .groupBy("_source", "_quota.sample_size", "_quota.documents", rank(quota).alias("rank"))
         .agg(F.sum("size").alias("size"))
     )
+    chunk = rank_bin(F.col("rank"), F.col("documents"))
     running = with_running_sum(
-        ranked,
-        "taken",
-        F.col("size"),
-        by=["_source"],
-        order="rank",
-        chunk=F.floor(F.col("rank") * F.col("bins")),
+        ranked, "taken", F.col("size"), by=["_source"], order="rank", chunk=chunk
     )
     sample = running.where("taken - size / 2 <= sample_size")
     return sample.groupBy("_source").agg(F.max("rank").alias("_cutoff"))
