@@ -1,7 +1,7 @@
 """From raw documents to training tokens, in five stages.
 
 Each stage is written as Parquet to the shared working folder and read back by the next, so the loss
-of an executor never costs more than part of one stage.
+of an executor never costs more than part of one stage. Its files go once the next stage is stored.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,5 +55,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        docs = materialize(stage(spark, docs, sf_dir), name, superseding=docs)
     return docs

@@ -66,9 +66,8 @@ def test_only_personal_data_changes(outputs):
 
 
 def test_the_mix_is_what_gets_encoded(outputs):
-    assert set(outputs["mixing"]) <= set(outputs["pii"]) and max(
-        ids(outputs["mixing"]).values()
-    ) == 2
+    assert set(outputs["mixing"]) <= set(outputs["pii"])
+    assert max(ids(outputs["mixing"]).values()) == 2
     decode = Tokenizer.from_file(default_tokenizer_path()).decode
     decoded = Counter((row.doc_id, decode(row.token_ids), row.lossless) for row in outputs["bpe"])
     assert decoded == Counter((row.doc_id, row.text, True) for row in outputs["mixing"])

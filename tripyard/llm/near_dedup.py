@@ -25,7 +25,7 @@ from tripyard.llm.private_shingles import private_shingle_counts
 from tripyard.operators.components import connected_components
 from tripyard.operators.frames import broadcast_if_small
 from tripyard.session import split_hot_joins
-from tripyard.storage.scratch import materialize
+from tripyard.storage.scratch import materialize, release
 
 TILE_TEXTS = 128
 # A longer text takes up the room of several in a tile.
@@ -84,7 +84,9 @@ def _classes(docs: DataFrame, method: OrderMinHash, tile_texts: int) -> DataFram
         more_links = _verified_links(tiles, texts, method)
         if not more_links.isEmpty():
             components = connected_components(links.union(more_links))
-    return _summarised(nodes, components)
+    classes = _summarised(nodes, components)
+    release(nodes, members, texts, links, components)
+    return classes
 
 
 def _sketched_nodes(docs: DataFrame, method: OrderMinHash) -> DataFrame:
