@@ -31,6 +31,7 @@ from tripyard.sources.database import session_database
 from tripyard.sources.topics import FolderTopic, from_kafka_records
 from tripyard.storage.table import Table
 from tripyard.streaming import competition, duckdb_sql, ingest, publish, sessions, totals, windows
+from tripyard.streaming.closed_windows import dropped_rides, emit_closed_windows
 from tripyard.streaming.job import StreamJob, stored_topic
 from tripyard.streaming.messages import decode, is_plain_ride
 
@@ -190,12 +191,30 @@ def test_a_closed_window_is_emitted_once_and_later_rides_are_reported(city):
     for seconds in ([10, 299, 304.999], [100, 305], [20, 301]):
         city.send(city.yellow, *map(yellow_payload, seconds))
         with city.job() as job:
-            table = windows.emit_closed_windows(job, city.yellow)
+            table = emit_closed_windows(job, city.yellow)
         emitted.append(rows_of(table.read()))
     assert emitted == [[], [(after(0), 1, 3)], [(after(0), 1, 3)]]
     assert job.late_groups_dropped == 1
 
 
+def test_dropped_rides_are_counted_one_by_one_and_once_despite_replays(city):
+    waves = [
+        [(10, 1), (610, 1), (905, 1)],
+        [(20, 1), (20, 1), (30, None), (310, 2), (906, 1)],
+        [(40, 1)],
+    ]
+    for rides in waves:
+        city.send(city.yellow, *(yellow_payload(*ride) for ride in rides))
+        with city.job() as job:
+            emit_closed_windows(job, city.yellow)
+        city.forget_last_batch()
+    assert set(rows_of(dropped_rides(city.spark, job.folder))) == {
+        (after(0), 1, 1, 3),
+        (after(0), None, 0, 1),
+        (after(300), 2, 0, 1),
+    }
+
+
 def test_a_batch_writes_one_file_per_day_and_not_one_per_state_partition(city):
     city.send(city.yellow, *(yellow_payload(3600 * hour) for hour in range(48)))
     with city.job() as job:
@@ -289,6 +308,20 @@ def test_landing_files_add_only_new_trips_whatever_their_age_and_spelling(city,
     ]
 
 
+def test_the_rows_of_a_landing_file_without_a_key_column_are_set_aside(city, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    rows = arrow_rows("yellow_trips", [trip(), trip(trip_distance=9.0)])
+    pq.write_table(rows.drop_columns(["source_file", "vendor_id"]), inbox / "keyless.parquet")
+    with city.job() as job:
+        table = ingest.ingest_landing_files(job, str(inbox))
+    assert table.read().isEmpty()
+    assert rows_of(job.table("unkeyed_trips").read(), "trip_distance", "source_file") == [
+        (2.5, "keyless.parquet"),
+        (9.0, "keyless.parquet"),
+    ]
+
+
 def test_publishing_writes_every_key_and_quarantines_incomplete_trips(spark, tmp_path):
     complete = trip(pickup="1970-01-01 00:00:01.0019", total_amount=float("inf"))
     rows = [complete, trip(do_location_id=None)]
@@ -347,7 +380,7 @@ def test_a_ride_before_1970_is_not_late_for_that(city):
     long_ago = -100 * 365 * 86_400
     city.send(city.yellow, yellow_payload(long_ago), yellow_payload(0))
     with city.job() as job:
-        table = windows.emit_closed_windows(job, city.yellow)
+        table = emit_closed_windows(job, city.yellow)
     assert rows_of(table.read()) == [(after(long_ago), 1, 1)]
 
 

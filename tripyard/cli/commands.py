@@ -22,7 +22,7 @@ from tripyard.sources.sql import run_sql
 from tripyard.sources.topics import Topic
 from tripyard.sources.trip_files import TripSource
 from tripyard.storage.table import Table, read_rows
-from tripyard.streaming import competition, ingest, sessions, totals, windows
+from tripyard.streaming import closed_windows, competition, ingest, sessions, totals, windows
 from tripyard.streaming.job import StreamJob
 from tripyard.streaming.publish import publish_green, publish_yellow
 
@@ -137,6 +137,7 @@ BATCH_JOBS = (
     books.load_books,
     deliveries.load_delivery,
     publish,
+    closed_windows.dropped_rides,
     sql,
 )
 
@@ -151,7 +152,7 @@ STREAMS = (
     windows.keep_five_minute_counts,
     windows.keep_hourly_tips,
     windows.keep_late_corrections,
-    windows.emit_closed_windows,
+    closed_windows.emit_closed_windows,
     windows.keep_borough_demand,
     windows.keep_distinct_routes,
     windows.keep_busiest_zones,

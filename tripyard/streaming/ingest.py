@@ -42,7 +42,8 @@ def ingest_landing_files(
     """Watch a folder for a fleet's Parquet files, and append the trips not stored before.
 
     Columns may also be spelled in camel case, such as `VendorID`. A row that does not name its own
-    `source_file` gets the name of the file that it came in.
+    `source_file` gets the name of the file that it came in. Rows without a pickup time or a vendor,
+    and so all rows of a file that lacks such a column, are listed in the table `unkeyed_trips`.
     """
     declared = StructType.fromDDL(SCHEMAS[f"{fleet.name}_trips"])
     # Spark ignores the case of a file's columns, so only the underscores make a difference.
@@ -52,9 +53,10 @@ def ingest_landing_files(
     landed = reader.option("recursiveFileLookup", True).parquet(files.escape_glob(inbox))
     landed = landed.withColumns({name: F.coalesce(name, other) for name, other in joined.items()})
     source_file = F.coalesce("source_file", files.entry_name(job.spark, inbox)).alias("source_file")
-    trips = fleet.to_common(landed).where(all_present("pickup_datetime", "vendor_id"))
-    trips = with_finite(trips.select(*STAGING_KEY, source_file), "trip_distance")
-    return job.append_unseen("trips", trips, STAGING_KEY, "pickup_datetime", "day")
+    trips = with_finite(fleet.to_common(landed).select(*STAGING_KEY, source_file), "trip_distance")
+    is_keyed = all_present("pickup_datetime", "vendor_id")
+    job.set_aside("unkeyed_trips", trips.where(~is_keyed))
+    return job.append_unseen("trips", trips.where(is_keyed), STAGING_KEY, "pickup_datetime", "day")
 
 
 def stream_yellow_pass_through(spark: SparkSession, data_dir: str) -> DataFrame:

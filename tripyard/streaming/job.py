@@ -93,11 +93,15 @@ class StreamJob:
         is_usable = F.isnull("reason")
         if not needs_pickup:
             is_usable |= F.col("reason") == NO_PICKUP_TIME
-        if self.keeps_dead_letters:
-            unusable = decode(messages.where(~is_plain_ride(fleet)), fleet).where(~is_usable)
-            self._append_files(f"{fleet.name}_dead_letters", unusable.select(*_DEAD_LETTER_COLUMNS))
+        unusable = decode(messages.where(~is_plain_ride(fleet)), fleet).where(~is_usable)
+        self.set_aside(f"{fleet.name}_dead_letters", unusable.select(*_DEAD_LETTER_COLUMNS))
         return decode(messages, fleet).where(is_usable).drop("reason")
 
+    def set_aside(self, name: str, unusable: DataFrame) -> None:
+        """Append a stream of unusable input to a table, if the job keeps dead letters."""
+        if self.keeps_dead_letters:
+            self._append_files(name, unusable)
+
     def append(self, name: str, stream: DataFrame) -> Table:
         """Append a stream to a table, which takes each batch exactly once."""
         if self.database:
