@@ -52,14 +52,8 @@ def remove_repeated_spans(
     passages = _passages(docs, texts, window, shard_words)
     lane_bytes = _LANE_BYTES_PER_SHARD_WORD * shard_words
     findings = stream_through_shards(passages, window, lane_bytes, broadcast_bytes)
-    spans = _maximal_spans(findings, texts)
+    listed = _listed_by_text(_maximal_spans(findings, texts))
     release(texts, passages, findings)
-
-    listed = spans.groupBy(F.col("digest").alias("_digest")).agg(
-        F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed_spans")
-    )
-    if spans.count() <= MAX_BROADCAST_ROWS:
-        listed = F.broadcast(listed)
     return (
         docs.drop("removed_spans", "n_words", "n_removed", "kept_text")
         .withColumn("_digest", text_digest())
@@ -195,3 +189,13 @@ def _maximal_spans(findings: DataFrame, texts: DataFrame) -> DataFrame:
         .union(texts.where("copies > 1").select("text_no", F.lit(0), "n_words"))
     )
     return materialize(_with_digest(_merged(spans), texts).drop("text_no"), "spans")
+
+
+def _listed_by_text(spans: DataFrame) -> DataFrame:
+    """A lookup of `removed_spans`. It is stored, as no hot key is split against an aggregate."""
+    is_small = spans.count() <= MAX_BROADCAST_ROWS
+    listed = spans.groupBy(F.col("digest").alias("_digest")).agg(
+        F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed_spans")
+    )
+    stored = materialize(listed, "removals", superseding=spans)
+    return F.broadcast(stored) if is_small else stored
