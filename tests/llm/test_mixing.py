@@ -67,11 +67,14 @@ def test_chances_follow_importance(spark):
 
 
 @pytest.mark.parametrize("chance", [1e-9, 0.5, 1 - 1e-9])
-def test_no_bin_holds_much_of_a_source_whatever_its_chances(spark, chance):
+def test_each_step_has_few_bins_and_none_holds_much_whatever_the_chances(spark, chance):
     docs = spark.range(40_000).select(F.col("id").alias("doc_id"), F.lit(1).alias("size"))
-    bins = docs.groupBy(rank_bin(pareto_rank(F.lit(chance), 0), F.lit(40_000))).count()
-    sizes = [size for _, size in bins.collect()]
-    assert max(sizes) < 300 and len(sizes) < 1500
+    rank = pareto_rank(F.lit(chance), 0)
+    bins = docs.groupBy(rank_bin(rank, 0), rank_bin(rank, 1)).count().collect()
+    splits = Counter(coarse for coarse, _, _ in bins)
+    assert len(splits) <= 32 and max(splits.values()) <= 32
+    # The logistic density is at most 1/4, so the fullest of these bins expects 40,000 / 128.
+    assert max(size for _, _, size in bins) < 400
 
 
 def test_documents_whose_chance_reaches_one_are_all_taken(spark):

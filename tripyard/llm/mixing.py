@@ -9,17 +9,22 @@ texts are not shuffled as long as the sources are few enough to broadcast.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from math import inf
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripyard.llm.corpus import word_count
 from tripyard.operators.frames import broadcast_if_small
-from tripyard.operators.running import with_running_sum
 from tripyard.session import split_hot_joins
 from tripyard.storage.scratch import materialize, release
 
 _PLAN_COLUMNS = ("source_size", "target")
+# Each step towards a cutoff splits one bin of ranks. After the last, they differ by rounding only.
+_BINS_PER_STEP = 32
+_MAX_STEPS = 11
+# Below the logarithm of any positive double.
+_CERTAIN_RANK = -1000.0
 
 
 def named_weights(weights: Mapping[str | None, float]) -> Column:
@@ -68,8 +73,9 @@ def plan_mix(
     cutoffs = _cutoffs(sizes, quotas, rank)
     plan = materialize(quotas.join(cutoffs, "_source", "left"), "mix")
     release(sizes, quotas)
-    quota = F.col("_quota")
-    sampled = F.coalesce(rank(quota) <= F.col("_cutoff"), F.lit(False))
+    quota, cutoff = F.col("_quota"), F.col("_cutoff")
+    ranks_first = F.when(cutoff["taken"], rank(quota) <= cutoff["high"])
+    sampled = F.coalesce(ranks_first, rank(quota) < cutoff["low"], F.lit(False))
     copies = F.when(F.col("size") > 0, quota["whole_copies"] + sampled.cast("int")).otherwise(0)
     return (
         _join_by_source(sized, plan)
@@ -103,14 +109,12 @@ def _quotas(
     sources = sizes.groupBy("source").agg(
         F.sum("size").alias("source_size"),
         F.sum(F.col("size") * importance(F.col("size"))).alias("mass"),
-        F.count("*").alias("documents"),
     )
     targets = _with_targets(sources.withColumn("weight", weight), total_share, max_copies)
     whole_copies = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     sample_size = F.col("target") - whole_copies * F.col("source_size")
     quota = F.struct(
         *_PLAN_COLUMNS,
-        "documents",
         whole_copies.cast("int").alias("whole_copies"),
         sample_size.alias("sample_size"),
         F.try_divide(sample_size, "mass").alias("chance_per_importance"),
@@ -136,34 +140,41 @@ def _with_targets(sources: DataFrame, total_share: float, max_copies: int) -> Da
 
 
 def pareto_rank(chance: Column, seed: int) -> Column:
-    """Random odds over inclusion odds: 0 for a certain document, null for one without a chance."""
+    """The logarithm of random odds over inclusion odds; null for a document without a chance."""
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "size"), 12) + 0.5) / 2**52
-    chance = F.least(chance, F.lit(1.0))
-    return F.try_divide(uniform * (1 - chance), (1 - uniform) * chance)
-
+    odds_ratio = F.try_divide(uniform * (1 - chance), (1 - uniform) * chance)
+    return F.when(chance >= 1, _CERTAIN_RANK).otherwise(F.log(odds_ratio))
 
-def rank_bin(rank: Column, documents: Column) -> Column:
-    """Cut the ranks of a source into ordered bins, with null first for the certain documents.
 
-    The logarithm of a rank is logistic, so its density is at most 1/4 whatever the chances are. A
-    bin thus expects no more than the square root of the source's `documents`, and the bins that
-    hold any are not many more than that.
-    """
-    return F.floor(F.log(rank) * F.sqrt(documents) / 4)
+def rank_bin(rank: Column, step: int) -> Column:
+    """Ordered bins within those of the step before. Step 0 has a few dozen, whatever the chance."""
+    return F.floor(rank * float(_BINS_PER_STEP**step))
 
 
 def _cutoffs(sizes: DataFrame, quotas: DataFrame, rank: Callable[[Column], Column]) -> DataFrame:
-    """The last rank of each source's sample: the one that brings it closest to its fixed size."""
+    """The rank at which each source's sample reaches its size; `taken` if that brings it closer."""
     quota = F.col("_quota")
-    ranked = (
-        _join_by_source(sizes, quotas)
-        .where("size > 0 AND _quota.sample_size > 0")
-        .groupBy("_source", "_quota.sample_size", "_quota.documents", rank(quota).alias("rank"))
-        .agg(F.sum("size").alias("size"))
-    )
-    chunk = rank_bin(F.col("rank"), F.col("documents"))
-    running = with_running_sum(
-        ranked, "taken", F.col("size"), by=["_source"], order="rank", chunk=chunk
+    ranked = _join_by_source(sizes.where("size > 0"), quotas)
+    ranked = materialize(ranked.select("source", "size", rank(quota).alias("rank")), "ranks")
+    whole_range = {"low": F.lit(-inf), "high": F.lit(inf), "missing": quota["sample_size"]}
+    ranges = quotas.withColumns(whole_range)
+    for step in range(_MAX_STEPS):
+        ranges = materialize(_narrowed(ranges, ranked, step), "cutoffs", superseding=ranges)
+        if ranges.where("low < high").isEmpty():
+            break
+    release(ranked)
+    taken = (F.col("words") / 2 <= F.col("missing")).alias("taken")
+    return ranges.select("_source", F.struct("low", "high", taken).alias("_cutoff"))
+
+
+def _narrowed(ranges: DataFrame, ranked: DataFrame, step: int) -> DataFrame:
+    """The bin of each source's range of ranks that holds the last of its `missing` words."""
+    bins = (
+        _join_by_source(ranked, ranges)
+        .where("rank BETWEEN low AND high")
+        .groupBy("_source", "missing", rank_bin(F.col("rank"), step).alias("bin"))
+        .agg(F.min("rank").alias("low"), F.max("rank").alias("high"), F.sum("size").alias("words"))
     )
-    sample = running.where("taken - size / 2 <= sample_size")
-    return sample.groupBy("_source").agg(F.max("rank").alias("_cutoff"))
+    earlier = F.sum("words").over(Window.partitionBy("_source").orderBy("bin")) - F.col("words")
+    remaining = bins.withColumn("missing", F.col("missing") - earlier)
+    return remaining.where("missing > 0 AND missing <= words").drop("bin")
